@@ -29,6 +29,9 @@ KEYS = {
     "misc_cost_totals": ["job_id", "side"],
     "open_nominations": ["nomination_id"],
     "payee_names": ["id"],
+    "load_trading_tables": ["table_name"],
+    "current_seller_invoices": ["id"],
+    "customer_invoice_stream_merge": ["id"],
 }
 
 

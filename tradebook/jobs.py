@@ -152,3 +152,35 @@ def job_settlement_status(spark: SparkSession, root: str) -> DataFrame:
 
 def job_currency_lists(spark: SparkSession, root: str) -> DataFrame:
     return rollups.job_currency_lists(_t(spark, root))
+
+
+def load_trading_tables(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.sources.checkpoints import work_folder
+    from tradebook.sources.loading import load_trading_tables as load
+
+    return load(spark, root, work_folder(spark, "load_trading_tables"))
+
+
+def current_seller_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the whole seller extract into a new stored current table and read it back."""
+    from tradebook.schema import schema_of
+    from tradebook.sources.checkpoints import work_folder
+    from tradebook.sources.tables import read_table
+    from tradebook.sources.upsert import current_table, merge_into
+
+    target = work_folder(spark, "current_seller_invoices")
+    schema = schema_of("seller_invoices")
+    merge_into(spark, target, read_table(spark, root, "seller_invoices"), schema)
+    return current_table(spark, target, schema)
+
+
+def customer_invoice_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the customer document rows into an upserted current table and read it back."""
+    from tradebook.sources.checkpoints import work_folder
+    from tradebook.sources.tables import table_path
+    from tradebook.streaming.invoice_merge import run_document_merge
+
+    run = work_folder(spark, "customer_invoice_stream_merge")
+    return run_document_merge(
+        spark, table_path(root, "customer_invoices"), f"{run}/current", f"{run}/checkpoint"
+    )

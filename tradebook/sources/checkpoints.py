@@ -30,3 +30,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="tradebook-checkpoint-")
     sc.setCheckpointDir(_LOCAL_FALLBACK[key])
     return sc.getCheckpointDir() or _LOCAL_FALLBACK[key]
+
+
+def work_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job that stores tables, inside the shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/tradebook-runs/{job}-{uuid.uuid4().hex}"
