@@ -184,3 +184,51 @@ def customer_invoice_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     return run_document_merge(
         spark, table_path(root, "customer_invoices"), f"{run}/current", f"{run}/checkpoint"
     )
+
+
+def payables_report(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import aging
+
+    return aging.payables_report(_t(spark, root))
+
+
+def payables_export(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import aging
+
+    return aging.payables_export(_t(spark, root))
+
+
+def receivables_report(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import aging
+
+    return aging.receivables_report(_t(spark, root))
+
+
+def receivables_export(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import aging
+
+    return aging.receivables_export(_t(spark, root))
+
+
+def booked_payable_items(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import aging
+
+    return aging.booked_payable_items(_t(spark, root))
+
+
+def invoiced_payable_items(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import aging
+
+    return aging.invoiced_payable_items(_t(spark, root))
+
+
+def booked_receivable_items(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import aging
+
+    return aging.booked_receivable_items(_t(spark, root))
+
+
+def invoiced_receivable_items(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import aging
+
+    return aging.invoiced_receivable_items(_t(spark, root))
