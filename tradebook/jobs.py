@@ -232,3 +232,69 @@ def invoiced_receivable_items(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.plans import aging
 
     return aging.invoiced_receivable_items(_t(spark, root))
+
+
+def management_by_job(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.management_by_job(_t(spark, root))
+
+
+def management_by_fuel(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.management_by_fuel(_t(spark, root))
+
+
+def management_detail(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.management_detail(_t(spark, root))
+
+
+def management_base_lines(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.management_base_lines(_t(spark, root))
+
+
+def customer_note_lines(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.note_lines(_t(spark, root), "customer")
+
+
+def seller_note_lines(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.note_lines(_t(spark, root), "seller")
+
+
+def seller_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.invoice_lines(_t(spark, root), "seller")
+
+
+def customer_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.invoice_lines(_t(spark, root), "customer")
+
+
+def seller_proforma_lines(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.proforma_lines(_t(spark, root), "seller")
+
+
+def customer_proforma_lines(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.proforma_lines(_t(spark, root), "customer")
+
+
+def job_and_fuel_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.job_and_fuel_reconciliation(_t(spark, root))
