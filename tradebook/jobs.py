@@ -298,3 +298,37 @@ def job_and_fuel_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.plans import management
 
     return management.job_and_fuel_reconciliation(_t(spark, root))
+
+
+def purchase_ledger(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import ledgers
+
+    return ledgers.purchase_ledger(_t(spark, root))
+
+
+def sales_ledger(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import ledgers
+
+    return ledgers.sales_ledger(_t(spark, root))
+
+
+def purchase_export(spark: SparkSession, root: str) -> DataFrame:
+    """Store the export purchase ledger as a new snapshot in ledger order and read it back."""
+    from tradebook.plans import ledgers
+    from tradebook.sources.checkpoints import work_folder
+    from tradebook.sources.snapshots import snapshot_sorted
+
+    rows = ledgers.purchase_export_rows(_t(spark, root))
+    return snapshot_sorted(rows, work_folder(spark, "purchase_export"), ledgers.ledger_order(rows))
+
+
+def sales_export(spark: SparkSession, root: str) -> DataFrame:
+    """Load the export sales ledger into a declared-schema snapshot in ledger order, read it back
+    in that order and hide the sort keys."""
+    from tradebook.plans import ledgers
+    from tradebook.sources.checkpoints import work_folder
+    from tradebook.sources.snapshots import snapshot_sorted
+
+    rows = ledgers.sales_export_rows(_t(spark, root))
+    stored = snapshot_sorted(rows, work_folder(spark, "sales_export"), ledgers.ledger_order(rows))
+    return stored.drop(*ledgers.SORT_KEYS)
