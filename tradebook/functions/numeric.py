@@ -30,3 +30,8 @@ def safe_divide(a: Column, b: Column) -> Column:
 
 def zero_if_null(x: Column) -> Column:
     return F.coalesce(x, F.lit(0.0))
+
+
+def null(data_type: str) -> Column:
+    """A typed NULL literal."""
+    return F.lit(None).cast(data_type)

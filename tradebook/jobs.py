@@ -332,3 +332,48 @@ def sales_export(spark: SparkSession, root: str) -> DataFrame:
     rows = ledgers.sales_export_rows(_t(spark, root))
     stored = snapshot_sorted(rows, work_folder(spark, "sales_export"), ledgers.ledger_order(rows))
     return stored.drop(*ledgers.SORT_KEYS)
+
+
+def report_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh all eleven reports at the default as-of date into a new run folder."""
+    from tradebook.plans.refresh import refresh_reports
+    from tradebook.sources.checkpoints import work_folder
+
+    return refresh_reports(spark, root, work_folder(spark, "report_refresh"), ReportConfig())
+
+
+def sorted_report_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans.refresh import sorted_job_register
+    from tradebook.sources.checkpoints import work_folder
+
+    return sorted_job_register(_t(spark, root), work_folder(spark, "sorted_report_snapshot"))
+
+
+def open_exposure(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans.positions import open_exposure as build
+
+    return build(_t(spark, root))
+
+
+def open_position_by_counterparty(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans.positions import open_position_by_counterparty as build
+
+    return build(_t(spark, root))
+
+
+def line_values(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.line_values(_t(spark, root))
+
+
+def job_unit_economics(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import management
+
+    return management.job_unit_economics(_t(spark, root))
+
+
+def counter_side_figures(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import ledgers
+
+    return ledgers.counter_side_figures(_t(spark, root))

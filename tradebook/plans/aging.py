@@ -30,14 +30,11 @@ from tradebook.functions.labels import (
     SELLER_INVOICE_STATUS,
     decode,
 )
-from tradebook.functions.numeric import money
+from tradebook.functions.numeric import money, null
 from tradebook.operators.dimensions import registry_slice
 from tradebook.operators.documents import side_documents
 from tradebook.sources.tables import Tables, is_live
 
-NULL_STR = F.lit(None).cast("string")
-NULL_DATE = F.lit(None).cast("date")
-NULL_INT = F.lit(None).cast("int")
 
 # Receivables write the lost-stem status without a space.
 RECEIVABLES_STATUS = {**AGING_STATUS, 1500: "LostStem"}
@@ -231,10 +228,10 @@ def booked_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataF
         "broker_name",
         "seller_group",
         "job_number",
-        NULL_STR.alias("seller_invoice_number"),
+        null("string").alias("seller_invoice_number"),
         due.alias("payment_due_date"),
-        NULL_DATE.alias("invoice_date"),
-        NULL_INT.alias("overdue_days"),
+        null("date").alias("invoice_date"),
+        null("int").alias("overdue_days"),
         out_amt.alias("outstanding_amount"),
         out_usd.alias("outstanding_amount_usd"),
         inv_amt.alias("invoice_amount"),
@@ -245,12 +242,12 @@ def booked_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataF
         "port_name",
         "assignee",
         day(F.col("delivery_start_at")).alias("delivery_date"),
-        NULL_DATE.alias("expected_payment_date"),
+        null("date").alias("expected_payment_date"),
         "currency",
         F.lit("Uninvoiced").alias("invoice_status"),
-        NULL_STR.alias("cancellation_status"),
+        null("string").alias("cancellation_status"),
         decode(F.col("job_status_code"), AGING_STATUS).alias("job_status"),
-        NULL_STR.alias("payment_status"),
+        null("string").alias("payment_status"),
     ).distinct()
 
 
@@ -361,7 +358,7 @@ def payables_report(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     stacked = booked_payable_items(t, cfg).unionByName(invoiced_payable_items(t, cfg))
     grouped = stacked.groupBy(*PAYABLES_KEYS).agg(*[F.sum(m).alias(m) for m in PAYABLES_MEASURES])
     overdue = (
-        F.when(F.col("job_status").isin("Booked", "Partly Booked"), NULL_INT)
+        F.when(F.col("job_status").isin("Booked", "Partly Booked"), null("int"))
         .when(F.col("invoice_status") == F.lit("Paid"), F.lit(0))
         .otherwise(F.col("overdue_days"))
     )
@@ -444,10 +441,10 @@ def booked_receivable_items(
         "customer_group",
         "financing_facility",
         "job_number",
-        NULL_STR.alias("invoice_number"),
+        null("string").alias("invoice_number"),
         due.alias("payment_due_date"),
-        NULL_DATE.alias("invoice_date"),
-        NULL_INT.alias("overdue_days"),
+        null("date").alias("invoice_date"),
+        null("int").alias("overdue_days"),
         out_amt.alias("outstanding_amount"),
         out_usd.alias("outstanding_amount_usd"),
         inv_amt.alias("invoice_amount"),
@@ -458,17 +455,17 @@ def booked_receivable_items(
         "port_name",
         "assignee",
         day(F.col("delivery_start_at")).alias("delivery_date"),
-        NULL_DATE.alias("expected_payment_received_date"),
+        null("date").alias("expected_payment_received_date"),
         F.col("currency_code").alias("currency"),
         F.lit("Uninvoiced").alias("invoice_status"),
-        NULL_STR.alias("cancellation_status"),
+        null("string").alias("cancellation_status"),
         decode(F.col("job_status_code"), RECEIVABLES_STATUS).alias("job_status"),
     )
 
 
 def _with_facility(rows: DataFrame, facilities: DataFrame | None) -> DataFrame:
     if facilities is None:
-        return rows.withColumn("financing_facility", NULL_STR)
+        return rows.withColumn("financing_facility", null("string"))
     return rows.join(facilities.select("customer_id", "financing_facility"), "customer_id", "left")
 
 
@@ -574,7 +571,7 @@ def receivables_report(
         *[F.sum(m).alias(m) for m in RECEIVABLES_MEASURES], F.max("delivery_date").alias("delivery_date")
     )
     overdue = (
-        F.when(F.col("job_status").isin("Booked", "Partly Booked"), NULL_INT)
+        F.when(F.col("job_status").isin("Booked", "Partly Booked"), null("int"))
         .when(F.col("invoice_status") == F.lit("Received"), F.lit(0))
         .otherwise(_overdue(cfg.as_of, F.col("payment_due_date")))
     )

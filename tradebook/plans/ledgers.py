@@ -39,7 +39,7 @@ from tradebook.functions.labels import (
     decode,
 )
 from tradebook.functions.money import to_usd
-from tradebook.functions.numeric import money
+from tradebook.functions.numeric import money, null
 from tradebook.functions.units import UNIT_LABELS, to_tonnes
 from tradebook.operators.dimensions import registry_slice
 from tradebook.operators.documents import side_documents
@@ -52,8 +52,6 @@ OTHER_SIDE = {"seller": "customer", "customer": "seller"}
 LEDGER_TRADE_TYPE = {0: "spot", 1: "Contract"}
 UNIT_LABEL_MAP = dict(enumerate(UNIT_LABELS))
 
-NULL_S = F.lit(None).cast("string")
-NULL_D = F.lit(None).cast("double")
 
 # Columns of both ledgers, in report order. Side-specific columns follow the side's own names.
 _COMMON_HEAD = [
@@ -146,7 +144,7 @@ def ledger_brokerage(t: Tables, peg: float) -> DataFrame:
         cols += [
             F.col(f"{side}_broker_name"),
             F.when(basis == F.lit(0), F.lit("Unit")).otherwise(F.lit("Lumpsum")).alias(f"{side}_broker_basis"),
-            F.when(basis == F.lit(1), NULL_S)
+            F.when(basis == F.lit(1), null("string"))
             .otherwise(decode(F.col(f"{side}_unit"), UNIT_LABEL_MAP))
             .alias(f"{side}_broker_unit"),
             fee.alias(f"{side}_brokerage"),
@@ -472,8 +470,8 @@ def ledger_rows(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> Dat
         "last_modification_date": day(F.col("d_modified_at")),
     }
     for item in MISC_ITEMS:
-        values[f"misc_cost_item_{item}_name"] = NULL_S
-        values[f"misc_cost_item_{item}_amount"] = NULL_D
+        values[f"misc_cost_item_{item}_name"] = null("string")
+        values[f"misc_cost_item_{item}_amount"] = null("double")
     if purchase:
         kind, name = F.col("_cp_kind"), F.col("_cp_name")
         by_kind = lambda k: F.when(kind == F.lit(k), name)
@@ -547,3 +545,164 @@ def purchase_export_rows(t: Tables, cfg: ReportConfig = ReportConfig(), legacy:
 def sales_export_rows(t: Tables, cfg: ReportConfig = ReportConfig(), legacy: DataFrame | None = None) -> DataFrame:
     """Export sales ledger rows with the sort keys, before storing."""
     return _with_legacy(ledger_rows(t, "customer", cfg.export()), legacy)
+
+
+# ---------------------------------------------------------------------------------------------
+# The other side's figures on ledger rows
+
+
+def counter_figure(own_type: Column, value: Column) -> Column:
+    """The other side's invoice figure, shown only on rows whose own document is an invoice
+    (type 0), so credit and debit notes do not repeat it."""
+    return F.when(own_type == F.lit(0), value)
+
+
+def counter_misc_cost(own_type: Column, counter_misc: Column, deal_cost: Column) -> Column:
+    """The other side's extra cost: the deal's when the row has no own document, the other
+    side's invoice figure on invoice rows, else NULL."""
+    return F.when(own_type.isNull(), deal_cost).when(own_type == F.lit(0), counter_misc)
+
+
+def counter_side_figures(t: Tables) -> DataFrame:
+    """Per side, every live, not-lost line of a winning line-seller with its own current live
+    documents (or none) and the other side's type-0 invoices on the same line: the other side's
+    total, subtotal, additional cost and extra cost as a ledger row shows them."""
+    lines = t.raw("fuel_lines").where(is_live() & (F.col("is_lost") == F.lit(False))).select(
+        "line_id", F.col("job_id").alias("_line_job"), F.col("seller_id").alias("_line_seller")
+    )
+    ls = t.raw("line_sellers").where(is_live()).select(
+        "line_seller_id", F.col("job_id").alias("_ls_job"), F.col("line_id").alias("_ls_line"),
+        F.col("seller_id").alias("_ls_seller"),
+    )
+    base = lines.join(ls, (F.col("_ls_line") == F.col("line_id")) & (F.col("_ls_seller") == F.col("_line_seller")))
+    out = []
+    for side in ("seller", "customer"):
+        other = OTHER_SIDE[side]
+        flag = "is_from_customer" if other == "customer" else "is_to_seller"
+        own = _documents(t, side, "d_", type0_only=False).select(
+            F.col("line_id").alias("_d_line"), "d_id", "d_type"
+        )
+        counter = _documents(t, other, "o_", type0_only=True).select(
+            F.col("line_id").alias("_o_line"), "o_id", "o_total", "o_subtotal", "o_additional_usd", "o_misc_cost"
+        )
+        costs = _side_costs(t, flag, "deal_cost").withColumnRenamed("line_seller_id", "_cost_ls")
+        rows = (
+            base.join(own, F.col("_d_line") == F.col("line_id"), "left")
+            .join(counter, F.col("_o_line") == F.col("line_id"), "left")
+            .join(costs, (F.col("_cost_ls") == F.col("line_seller_id")) & (F.col("_cost_job") == F.col("_ls_job")), "left")
+        )
+        own_type = F.col("d_type")
+        out.append(
+            rows.select(
+                F.lit(side).alias("side"),
+                "line_id",
+                F.col("d_id").alias("id"),
+                decode(own_type, INVOICE_TYPE).alias("invoice_type"),
+                counter_figure(own_type, F.col("o_id")).alias("counter_id"),
+                counter_figure(own_type, F.col("o_total")).alias("counter_total"),
+                counter_figure(own_type, F.col("o_subtotal")).alias("counter_subtotal"),
+                counter_figure(own_type, F.col("o_additional_usd")).alias("counter_additional_cost"),
+                counter_misc_cost(own_type, F.col("o_misc_cost"), F.col("deal_cost")).alias("counter_misc_cost"),
+            )
+        )
+    return out[0].unionByName(out[1])
+
+
+# ---------------------------------------------------------------------------------------------
+# Legacy ledger rows
+
+# Text the legacy extracts write for a missing value.
+LEGACY_MISSING = "N\\A"
+# Legacy columns, all text: the live ledger columns they carry.
+LEGACY_TEXT_COLUMNS = (
+    "data_source", "job_code", "vessel_name", "port_name", "invoice_number", "job_status",
+    "fuel_name", "grade_spec_name", "assignee", "trade_type",
+)
+LEGACY_DATE_COLUMNS = (
+    "stem_date", "delivery_start_date", "delivery_date", "invoice_date", "inquiry_received_date",
+    "payment_due_date", "date_settled", "creation_date", "last_modification_date",
+)
+LEGACY_NUMBER_COLUMNS = (
+    "quantity_min", "quantity_max", "bdn_billing_quantity", "selling_price", "buying_price", "margin",
+    "customer_invoice_total_amount", "seller_invoice_total_amount",
+)
+
+
+def _legacy_text(c: str) -> Column:
+    """A legacy text value with the missing marker and blank text read as NULL."""
+    value = F.trim(F.col(c))
+    return F.when((value == F.lit(LEGACY_MISSING)) | (value == F.lit("")), null("string")).otherwise(F.col(c))
+
+
+def conform_legacy(legacy: DataFrame, side: str) -> DataFrame:
+    """Fit loosely typed legacy ledger rows (every column text) to the live ledger layout.
+
+    Dates and numbers are parsed with ``try_cast`` (junk gives NULL), the missing marker ``N\\A``
+    reads as NULL, payment terms count only when they are whole days written in digits, the five
+    extra-cost amounts add up to the grade extra cost of both sides (NULL when any is missing),
+    margin and invoice totals are rounded to cents, and every column the legacy rows do not carry
+    is a typed NULL. Rows get the legacy sort keys (``source_rank`` 1).
+    """
+    purchase = side == "seller"
+    columns = PURCHASE_LEDGER_COLUMNS if purchase else SALES_LEDGER_COLUMNS
+    live_types = {c: "string" for c in columns}
+    for c in LEGACY_DATE_COLUMNS:
+        live_types[c] = "date"
+    doubles = set(LEGACY_NUMBER_COLUMNS) | {
+        "quantity_min_mt", "quantity_max_mt", "bdn_qty_mt", "selling_price_usd", "buying_price_usd",
+        "seller_brokerage", "seller_brokerage_usd", "customer_brokerage", "customer_brokerage_usd",
+        "customer_invoice_total_amount_usd", "customer_invoice_subtotal", "customer_invoice_subtotal_usd",
+        "customer_grade_misc_cost", "customer_invoice_additional_cost", "seller_invoice_total_amount_usd",
+        "seller_invoice_subtotal", "seller_invoice_subtotal_usd", "seller_grade_misc_cost",
+        "seller_invoice_additional_cost", "amount_paid", "amount_paid_usd", "amount_received",
+        "amount_received_usd",
+    } | {f"misc_cost_item_{n}_amount" for n in MISC_ITEMS}
+    for c in doubles:
+        live_types[c] = "double"
+    live_types["payment_terms"] = "int"
+    live_types["seller_nomination_sent_on"] = "timestamp_ntz"
+    live_types["customer_nomination_sent_on"] = "timestamp_ntz"
+
+    values: dict[str, Column] = {}
+    for c in LEGACY_TEXT_COLUMNS:
+        values[c] = _legacy_text(c)
+    for c in LEGACY_DATE_COLUMNS:
+        values[c] = _legacy_text(c).try_cast("timestamp_ntz").cast("date")
+    for c in LEGACY_NUMBER_COLUMNS:
+        values[c] = _legacy_text(c).try_cast("double")
+    for c in ("margin", "customer_invoice_total_amount", "seller_invoice_total_amount"):
+        values[c] = money(values[c])
+    for n in MISC_ITEMS:
+        values[f"misc_cost_item_{n}_name"] = _legacy_text(f"misc_cost_item_{n}_name")
+        values[f"misc_cost_item_{n}_amount"] = _legacy_text(f"misc_cost_item_{n}_amount").try_cast("double")
+    misc_total = None
+    for n in MISC_ITEMS:
+        amount = values[f"misc_cost_item_{n}_amount"]
+        misc_total = amount if misc_total is None else misc_total + amount
+    values["customer_grade_misc_cost"] = misc_total
+    values["seller_grade_misc_cost"] = misc_total
+    terms = F.trim(F.col("payment_terms"))
+    values["payment_terms"] = F.when(terms.rlike("^[0-9]{1,9}$"), terms.try_cast("int"))
+    if purchase:
+        values["seller_name"] = _legacy_text("seller_name")
+        values["supplier_name"] = _legacy_text("supplier_name")
+    else:
+        values["customer_name"] = _legacy_text("customer_name")
+        values["customer_group"] = _legacy_text("customer_group")
+        values["supplier_name"] = _legacy_text("supplier_name")
+    stem_date = values["stem_date"]
+    return legacy.select(
+        *[values.get(c, F.lit(None)).cast(live_types[c]).alias(c) for c in columns],
+        F.lit(1).alias("source_rank"),
+        F.when(stem_date.isNull(), F.lit(0)).otherwise(F.lit(1)).alias("undated_rank"),
+        ledger_job_number(values["job_code"]).alias("job_number"),
+    )
+
+
+def legacy_text_columns(side: str) -> list[str]:
+    """Columns of a legacy extract of one side, all text."""
+    names = list(LEGACY_TEXT_COLUMNS) + list(LEGACY_DATE_COLUMNS) + list(LEGACY_NUMBER_COLUMNS)
+    names += [f"misc_cost_item_{n}_{k}" for n in MISC_ITEMS for k in ("name", "amount")]
+    names += ["payment_terms"]
+    names += ["seller_name", "supplier_name"] if side == "seller" else ["customer_name", "customer_group", "supplier_name"]
+    return names

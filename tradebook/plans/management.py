@@ -30,7 +30,7 @@ from tradebook.functions.labels import (
     TRADE_TYPE,
     decode,
 )
-from tradebook.functions.numeric import money, round_half_away, safe_divide, zero_if_null
+from tradebook.functions.numeric import money, null, round_half_away, safe_divide, zero_if_null
 from tradebook.functions.units import to_tonnes
 from tradebook.operators.allocation import (
     group_window,
@@ -49,8 +49,6 @@ from tradebook.sources.tables import Tables, is_live
 
 MANAGED_STATUSES = (650, 700, 800, 900, 1000, 9000)
 REPORTED_LABELS = ("Partly Booked", "Booked", "Partly Delivered", "Delivered", "Cancelled Stem")
-NULL_D = F.lit(None).cast("double")
-NULL_S = F.lit(None).cast("string")
 
 
 def _usd(amount: Column, code: Column, rate: Column, peg: float) -> Column:
@@ -187,7 +185,7 @@ def _side_costs(t: Tables, flag: str, out: str) -> DataFrame:
         t.raw("misc_costs")
         .where(is_live() & (F.col(flag) == F.lit(True)))
         .groupBy("line_seller_id")
-        .agg(F.sum("amount_usd").alias(out))
+        .agg(F.sum("amount_usd").alias(out), F.sum("amount").alias(out.replace("_usd", "_local")))
     )
 
 
@@ -260,7 +258,7 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
     s_open = qmax * F.col("buy_price_usd") + s_cost
 
     def received(code: Column, paid: Column, rate: Column) -> Column:
-        return F.when(is_open, NULL_D).when(realised & (code == F.lit("AED")), rnd(paid / F.lit(peg))).otherwise(
+        return F.when(is_open, null("double")).when(realised & (code == F.lit("AED")), rnd(paid / F.lit(peg))).otherwise(
             rnd(paid * rate)
         )
 
@@ -318,8 +316,12 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
         sell_code.alias("selling_currency"),
         brokerage.alias("total_brokerage"),
         # Local-currency figures and dates for the detail report.
-        F.when(is_open, c_open_aed * F.lit(peg) / F.lit(1.0)).otherwise(F.col("c_subtotal")).alias("customer_amount_local"),
-        F.when(is_open, s_open_aed * F.lit(peg) / F.lit(1.0)).otherwise(F.col("s_subtotal")).alias("seller_amount_local"),
+        F.when(is_open, qmax * F.col("sell_price") + zero_if_null(F.col("customer_cost_local")))
+        .otherwise(F.col("c_subtotal"))
+        .alias("customer_amount_local"),
+        F.when(is_open, qmax * F.col("buy_price") + zero_if_null(F.col("seller_cost_local")))
+        .otherwise(F.col("s_subtotal"))
+        .alias("seller_amount_local"),
         F.col("c_paid").alias("received_local"),
         F.col("s_paid").alias("paid_local"),
         day(F.col("c_due_at")).alias("customer_due_date"),
@@ -327,6 +329,9 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
         day(F.col("c_approved_at")).alias("customer_invoice_date"),
         F.lit(None).cast("string").alias("payee"),
         F.lit("line").alias("row_kind"),
+        "stage",
+        F.col("c_rate").alias("customer_rate"),
+        F.col("s_rate").alias("seller_rate"),
     )
 
 
@@ -431,7 +436,7 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
             t,
         ).withColumnRenamed("seller_id", "n_seller_id").withColumnRenamed("_line_seller_id", "seller_id")
     else:
-        rows = rows.withColumn("payee_name", NULL_S)
+        rows = rows.withColumn("payee_name", null("string"))
     doc_type = F.col("n_type")
     deal_code = F.col("deal_sell_code") if side == "customer" else F.col("deal_buy_code")
     code = F.coalesce(F.col("n_code"), deal_code)
@@ -480,25 +485,25 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
         delivery.alias("delivery_date"),
         F.col("margin").alias("margin_per_mt"),
         to_tonnes(best_qty, F.coalesce(F.col("bdn_unit"), F.col("unit")), F.col("grade_group")).alias("qty"),
-        (F.col("n_number") if is_c else NULL_S).alias("customer_invoice_number"),
-        (subtotal_usd if is_c else NULL_D).alias("customer_invoice_amount"),
-        (total_usd if is_c else NULL_D).alias("customer_invoice_total_amount"),
-        (NULL_S if is_c else F.col("n_number")).alias("seller_invoice_number"),
-        (NULL_D if is_c else subtotal_usd).alias("seller_invoice_amount"),
-        (NULL_D if is_c else total_usd).alias("seller_invoice_total_amount"),
-        (paid_usd if is_c else NULL_D).alias("amount_received"),
-        (NULL_D if is_c else paid_usd).alias("amount_paid"),
-        (NULL_S if is_c else label).alias("payment_status"),
-        (label if is_c else NULL_S).alias("receipt_status"),
-        (NULL_D if is_c else price).alias("buying_price"),
-        (NULL_S if is_c else code).alias("buying_currency"),
-        (price if is_c else NULL_D).alias("selling_price"),
-        (code if is_c else NULL_S).alias("selling_currency"),
-        NULL_D.alias("total_brokerage"),
-        (s_sub if is_c else NULL_D).alias("customer_amount_local"),
-        (NULL_D if is_c else s_sub).alias("seller_amount_local"),
-        (s_paid if is_c else NULL_D).alias("received_local"),
-        (NULL_D if is_c else s_paid).alias("paid_local"),
+        (F.col("n_number") if is_c else null("string")).alias("customer_invoice_number"),
+        (subtotal_usd if is_c else null("double")).alias("customer_invoice_amount"),
+        (total_usd if is_c else null("double")).alias("customer_invoice_total_amount"),
+        (null("string") if is_c else F.col("n_number")).alias("seller_invoice_number"),
+        (null("double") if is_c else subtotal_usd).alias("seller_invoice_amount"),
+        (null("double") if is_c else total_usd).alias("seller_invoice_total_amount"),
+        (paid_usd if is_c else null("double")).alias("amount_received"),
+        (null("double") if is_c else paid_usd).alias("amount_paid"),
+        (null("string") if is_c else label).alias("payment_status"),
+        (label if is_c else null("string")).alias("receipt_status"),
+        (null("double") if is_c else price).alias("buying_price"),
+        (null("string") if is_c else code).alias("buying_currency"),
+        (price if is_c else null("double")).alias("selling_price"),
+        (code if is_c else null("string")).alias("selling_currency"),
+        null("double").alias("total_brokerage"),
+        (s_sub if is_c else null("double")).alias("customer_amount_local"),
+        (null("double") if is_c else s_sub).alias("seller_amount_local"),
+        (s_paid if is_c else null("double")).alias("received_local"),
+        (null("double") if is_c else s_paid).alias("paid_local"),
         (day(F.col("n_due_at")) if is_c else F.lit(None).cast("date")).alias("customer_due_date"),
         (day(F.coalesce(F.col("n_settled_at"), F.col("n_acknowledged_at"))) if is_c else F.lit(None).cast("date")).alias(
             "received_date"
@@ -506,6 +511,9 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
         (day(F.col("n_approved_at")) if is_c else F.lit(None).cast("date")).alias("customer_invoice_date"),
         F.col("payee_name").alias("payee"),
         F.lit(f"{side}_note").alias("row_kind"),
+        "stage",
+        (F.col("n_rate") if is_c else null("double")).alias("customer_rate"),
+        (null("double") if is_c else F.col("n_rate")).alias("seller_rate"),
     )
 
 
@@ -521,10 +529,14 @@ def management_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_lines:
 # ---------------------------------------------------------------------------------------------
 # Reports
 
-_BILLED_QTY = F.when(
-    (F.col("invoice_type") == F.lit("Invoice")) | F.col("job_status").isin("Booked", "Partly Booked", "Cancelled Stem"),
-    F.col("qty"),
-)
+def _billed_qty() -> Column:
+    """Quantity that counts as billed: invoice rows, or every row of booked, partly booked and
+    cancelled jobs."""
+    return F.when(
+        (F.col("invoice_type") == F.lit("Invoice"))
+        | F.col("job_status").isin("Booked", "Partly Booked", "Cancelled Stem"),
+        F.col("qty"),
+    )
 
 MANAGEMENT_BY_JOB_COLUMNS = [
     "job_code", "vessel", "port", "trader", "user_id", "user_email", "buyer", "payment_performance",
@@ -548,15 +560,16 @@ def _job_currency_lists(rows: DataFrame) -> DataFrame:
 
 
 def _unit_economics(sum_fn, rounding) -> list[Column]:
-    qty = sum_fn(_BILLED_QTY)
+    qty = sum_fn(_billed_qty())
     return [
-        rounding(safe_divide(sum_fn(F.col("margin_per_mt") * _BILLED_QTY), qty)).alias("margin_per_mt"),
+        rounding(safe_divide(sum_fn(F.col("margin_per_mt") * _billed_qty()), qty)).alias("margin_per_mt"),
         qty.alias("qty"),
     ]
 
 
-def management_by_job(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Profitability per job in USD: lines rounded, then each sum rounded (brokerage is not)."""
+def job_rollup(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Per job in the reported statuses: lines rounded, then each sum rounded (brokerage is not);
+    keeps ``job_id`` next to the report columns."""
     rows = management_lines(t, cfg, round_lines=True)
     trade = trade_type_summary(rows.select("job_id", "trade_type")).withColumnRenamed("trade_types", "trade_type")
     agg = rows.groupBy(*_JOB_KEYS).agg(
@@ -574,7 +587,7 @@ def management_by_job(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFram
         F.sum("total_brokerage").alias("total_brokerage"),
     )
     cancelled = F.col("job_status") == F.lit("Cancelled Stem")
-    out = (
+    return (
         agg.where(F.col("job_status").isin(*REPORTED_LABELS))
         .join(_job_currency_lists(rows), "job_id", "left")
         .join(trade, "job_id", "left")
@@ -585,7 +598,48 @@ def management_by_job(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFram
         .withColumn("margin_per_mt", F.when(~cancelled, F.col("margin_per_mt")))
         .withColumn("qty", F.when(~cancelled, F.col("qty")))
     )
-    return out.select(*MANAGEMENT_BY_JOB_COLUMNS)
+
+
+def management_by_job(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Profitability per job in USD (28 columns)."""
+    return job_rollup(t, cfg).select(*MANAGEMENT_BY_JOB_COLUMNS)
+
+
+def job_unit_economics(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Per job: billed quantity in tonnes (invoice rows, or every row of booked, partly booked and
+    cancelled jobs), quantity-weighted margin, and buy and sell prices per tonne; all four are
+    NULL on cancelled jobs."""
+    return job_rollup(t, cfg).select(
+        "job_id", "job_code", "job_status", "qty", "margin_per_mt", "buying_price", "selling_price"
+    )
+
+
+def line_values(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Value of each management base line per side.
+
+    Open lines are valued at the nominated maximum times the deal price plus the deal's extra
+    cost; realised lines at their invoice line's rebuilt subtotal, total and paid amount (paid is
+    NULL on open lines). Amounts are given in USD and in the local currency of the document, or
+    of the deal when there is none.
+    """
+    base = management_base_lines(t, cfg, round_lines=True)
+    sides = []
+    for side, amount, total, paid, local, paid_local, number, currency, rate in (
+        ("customer", "customer_invoice_amount", "customer_invoice_total_amount", "amount_received",
+         "customer_amount_local", "received_local", "customer_invoice_number", "selling_currency", "customer_rate"),
+        ("seller", "seller_invoice_amount", "seller_invoice_total_amount", "amount_paid",
+         "seller_amount_local", "paid_local", "seller_invoice_number", "buying_currency", "seller_rate"),
+    ):
+        sides.append(
+            base.select(
+                "job_id", "line_id", F.lit(side).alias("side"), "stage",
+                F.col(number).alias("invoice_number"), F.col(currency).alias("currency"),
+                F.col(local).alias("amount_local"),
+                F.when(F.col("stage") == F.lit("open"), null("double")).otherwise(F.col(paid_local)).alias("paid_local"),
+                F.col(amount).alias("amount_usd"), F.col(total).alias("total_usd"), F.col(paid).alias("paid_usd"),
+            )
+        )
+    return sides[0].unionByName(sides[1])
 
 
 MANAGEMENT_BY_FUEL_COLUMNS = (
@@ -608,8 +662,8 @@ def management_by_fuel(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFra
     )
     agg = rows.groupBy(*keys).agg(
         F.avg("payment_performance").alias("payment_performance"),
-        zsum(F.col("margin_per_mt") * _BILLED_QTY).alias("_margin_qty"),
-        F.sum(_BILLED_QTY).alias("qty"),
+        zsum(F.col("margin_per_mt") * _billed_qty()).alias("_margin_qty"),
+        F.sum(_billed_qty()).alias("qty"),
         F.min("stem_date").alias("stem_date"),
         F.min("delivery_date").alias("delivery_date"),
         *[zsum(F.col(c)).alias(c) for c in amounts],

@@ -67,6 +67,10 @@ class Tables:
             self._current[name] = latest_versions(self.raw(name))
         return self._current[name]
 
+    def use_current(self, name: str, df: DataFrame) -> None:
+        """Serve ``df`` (for example a stored current table) as the current rows of ``name``."""
+        self._current[name] = df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
