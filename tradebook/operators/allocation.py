@@ -79,17 +79,17 @@ def with_allocated_charges(
     """
     if additional is None:
         additional = F.try_divide(F.col("additional_usd"), F.col("rate"))
-    df = df.withColumn("_additional", additional)
     weight = safe_divide(F.col("qty"), F.sum("qty").over(group_window()))
-    df = df.withColumn("weight", F.when(_merged(), weight))
+    df = df.withColumns({"_additional": additional, "weight": F.when(_merged(), weight)})
     charges = {"alloc_additional": "_additional", "alloc_vat": "vat"}
     if with_discount:
         charges["alloc_discount"] = "discount"
-    for out, src in charges.items():
-        df = df.withColumn(
-            out,
-            F.when(_merged(), fill(F.col(src), whole_group) * F.col("weight")).otherwise(F.col(src)),
-        )
+    df = df.withColumns(
+        {
+            out: F.when(_merged(), fill(F.col(src), whole_group) * F.col("weight")).otherwise(F.col(src))
+            for out, src in charges.items()
+        }
+    )
     return df.drop("_additional")
 
 
@@ -128,8 +128,8 @@ def with_net_paid(df: DataFrame, whole_group: bool = False) -> DataFrame:
         (p - p * F.try_divide(sum_t - sum_s, F.nullif(sum_t, F.lit(0.0)))) * share
     )
     unmerged = net_of_tax(F.col("paid"), F.col("subtotal"), F.col("total"))
-    return df.withColumn("share", F.when(_merged(), share)).withColumn(
-        "net_paid", F.when(_merged(), merged).otherwise(unmerged)
+    return df.withColumns(
+        {"share": F.when(_merged(), share), "net_paid": F.when(_merged(), merged).otherwise(unmerged)}
     )
 
 
@@ -180,6 +180,11 @@ def net_of_tax_payments(t: Tables) -> DataFrame:
 
 
 def proforma_rows(t: Tables, side: str, whole_group: bool = False) -> DataFrame:
+    """Valued proformas of one side (see ``build_proforma_rows``), built once per ``Tables``."""
+    return t.memo(("proforma_rows", side, whole_group), lambda: build_proforma_rows(t, side, whole_group))
+
+
+def build_proforma_rows(t: Tables, side: str, whole_group: bool = False) -> DataFrame:
     """Live proformas of one side on live, not-lost lines, valued at the deal price.
 
     Merged proformas get their header charges allocated and their subtotal and total rebuilt
@@ -209,18 +214,24 @@ def proforma_rows(t: Tables, side: str, whole_group: bool = False) -> DataFrame:
         pf.withColumn("id", F.col("proforma_id"))
         .join(lines, "line_id", "inner")
         .join(deal, "line_seller_id", "left")
-        .withColumn("misc_cost", F.lit(None).cast("double"))
-        .withColumn("discount", F.lit(None).cast("double"))
+        .withColumns({"misc_cost": F.lit(None).cast("double"), "discount": F.lit(None).cast("double")})
     )
     rows = with_rebuilt_totals(with_allocated_charges(rows, whole_group))
-    rows = rows.withColumn(
-        "rebuilt_subtotal", F.when(_merged(), F.col("rebuilt_subtotal")).otherwise(F.col("subtotal"))
-    ).withColumn("rebuilt_total", F.when(_merged(), F.col("rebuilt_total")).otherwise(F.col("total")))
+    rows = rows.withColumns(
+        {
+            "rebuilt_subtotal": F.when(_merged(), F.col("rebuilt_subtotal")).otherwise(F.col("subtotal")),
+            "rebuilt_total": F.when(_merged(), F.col("rebuilt_total")).otherwise(F.col("total")),
+        }
+    )
     return with_net_paid(rows, whole_group)
 
 
 def proforma_net_payments(t: Tables, whole_group: bool = False) -> DataFrame:
     """(side, line_id, proforma_id, net_paid) for the live proformas of both sides."""
+    return t.memo(("proforma_net_payments", whole_group), lambda: _build_net_payments(t, whole_group))
+
+
+def _build_net_payments(t: Tables, whole_group: bool) -> DataFrame:
     parts = [
         proforma_rows(t, side, whole_group).select("side", "line_id", "proforma_id", "net_paid")
         for side in ("seller", "customer")

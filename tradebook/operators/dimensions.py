@@ -30,6 +30,11 @@ def registry_slice(t: Tables, kinds: tuple[str, ...] | None, columns: dict[str,
 
     ``columns`` maps output names to registry columns; ``entity_id`` is always kept.
     """
+    key = ("registry_slice", kinds, tuple(columns.items()))
+    return t.memo(key, lambda: _build_slice(t, kinds, columns))
+
+
+def _build_slice(t: Tables, kinds: tuple[str, ...] | None, columns: dict[str, str]) -> DataFrame:
     reg = t.raw("registry")
     if kinds is not None:
         reg = reg.where(F.col("kind").isin(*kinds))

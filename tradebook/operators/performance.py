@@ -34,6 +34,12 @@ def merged_receipt_dates(t: Tables) -> DataFrame:
 
 
 def customer_payment_performance(t: Tables) -> DataFrame:
+    """Per-customer payment performance (see ``build_payment_performance``), built once per
+    ``Tables`` object."""
+    return t.memo("customer_payment_performance", lambda: build_payment_performance(t))
+
+
+def build_payment_performance(t: Tables) -> DataFrame:
     """Per customer, mean days from due date to receipt over settled documents (status 50 or 60)
     of live jobs, notes included; a merged invoice counts once, as its first row, with the
     receipt date of its merge code. Two digits."""

@@ -77,6 +77,12 @@ def live_lines_with_description(t: Tables) -> DataFrame:
 
 
 def invoice_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Allocated type-0 invoice lines of one side (see ``build_invoice_lines``), built once per
+    ``Tables`` object."""
+    return t.memo(("invoice_lines", side, cfg), lambda: build_invoice_lines(t, side, cfg))
+
+
+def build_invoice_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Type-0 invoice rows of one side on live, not-lost lines, with header charges allocated,
     subtotal and total rebuilt for merged invoices (stored for unmerged ones), the payment net of
     tax and the line's proforma advances added.
@@ -96,8 +102,12 @@ def invoice_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> D
     rows = docs.join(live_lines_with_description(t), "line_id", "inner")
     rows = with_rebuilt_totals(with_allocated_charges(rows, whole))
     merged = F.col("merge_code").isNotNull()
-    rows = rows.withColumn("line_subtotal", F.when(merged, F.col("rebuilt_subtotal")).otherwise(F.col("subtotal")))
-    rows = rows.withColumn("line_total", F.when(merged, F.col("rebuilt_total")).otherwise(F.col("total")))
+    rows = rows.withColumns(
+        {
+            "line_subtotal": F.when(merged, F.col("rebuilt_subtotal")).otherwise(F.col("subtotal")),
+            "line_total": F.when(merged, F.col("rebuilt_total")).otherwise(F.col("total")),
+        }
+    )
     rows = with_net_paid(rows, whole)
     advances = (
         proforma_net_payments(t, whole)
@@ -151,6 +161,10 @@ def proforma_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) ->
 
 def _job_frame(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Jobs in the managed statuses with names of vessel, port, trader, buyer and segment."""
+    return t.memo(("management_job_frame", cfg), lambda: _build_job_frame(t, cfg))
+
+
+def _build_job_frame(t: Tables, cfg: ReportConfig) -> DataFrame:
     jobs = t.raw("jobs").where(F.col("status").isin(*MANAGED_STATUSES)).select(
         "job_id", F.col("code").alias("job_code"), F.col("status").alias("job_status_code"),
         "delivery_start_at", "customer_id", "vessel_id", "port_id", "trader_id",
@@ -519,11 +533,11 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
 
 def management_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_lines: bool = True) -> DataFrame:
     """Base lines and both sides' notes, stacked."""
-    return (
+    return t.memo(("management_lines", cfg, round_lines), lambda: (
         management_base_lines(t, cfg, round_lines)
         .unionByName(note_lines(t, "customer", cfg, round_lines))
         .unionByName(note_lines(t, "seller", cfg, round_lines))
-    )
+    ))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -591,12 +605,18 @@ def job_rollup(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
         agg.where(F.col("job_status").isin(*REPORTED_LABELS))
         .join(_job_currency_lists(rows), "job_id", "left")
         .join(trade, "job_id", "left")
-        .withColumn("receipt_status", settlement_status(F.lit("customer"), F.col("amount_received"), F.col("customer_invoice_amount")))
-        .withColumn("payment_status", settlement_status(F.lit("seller"), F.col("amount_paid"), F.col("seller_invoice_amount")))
-        .withColumn("selling_price", F.when(~cancelled, money(safe_divide(F.col("customer_invoice_amount"), F.col("qty")))))
-        .withColumn("buying_price", F.when(~cancelled, money(safe_divide(F.col("seller_invoice_amount"), F.col("qty")))))
-        .withColumn("margin_per_mt", F.when(~cancelled, F.col("margin_per_mt")))
-        .withColumn("qty", F.when(~cancelled, F.col("qty")))
+        .withColumns(
+            {
+                "receipt_status": settlement_status(
+                    F.lit("customer"), F.col("amount_received"), F.col("customer_invoice_amount")
+                ),
+                "payment_status": settlement_status(F.lit("seller"), F.col("amount_paid"), F.col("seller_invoice_amount")),
+                "selling_price": F.when(~cancelled, money(safe_divide(F.col("customer_invoice_amount"), F.col("qty")))),
+                "buying_price": F.when(~cancelled, money(safe_divide(F.col("seller_invoice_amount"), F.col("qty")))),
+                "margin_per_mt": F.when(~cancelled, F.col("margin_per_mt")),
+                "qty": F.when(~cancelled, F.col("qty")),
+            }
+        )
     )
 
 
@@ -675,16 +695,22 @@ def management_by_fuel(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFra
         .withColumn("_k", F.concat_ws("|", F.col("line_id").cast("string"), F.coalesce(F.col("cancellation_status"), F.lit(""))))
         .join(_job_currency_lists(rows), "job_id", "left")
         .join(trade, "_k", "left")
-        .withColumn("receipt_status", settlement_status(F.lit("customer"), F.col("amount_received"), F.col("customer_invoice_amount"), "fuel"))
-        .withColumn("payment_status", settlement_status(F.lit("seller"), F.col("amount_paid"), F.col("seller_invoice_amount"), "fuel"))
-        .withColumn("margin_per_mt", F.when(~cancelled, money(safe_divide(F.col("_margin_qty"), F.col("qty")))))
-        .withColumn("selling_price", F.when(~cancelled, money(safe_divide(F.col("customer_invoice_amount"), F.col("qty")))))
-        .withColumn("buying_price", F.when(~cancelled, money(safe_divide(F.col("seller_invoice_amount"), F.col("qty")))))
-        .withColumn("qty", F.when(~cancelled, round_half_away(F.col("qty"), 4)))
-    )
-    for c in amounts:
-        out = out.withColumn(c, money(F.col(c)))
-    out = out.withColumn("total_brokerage", money(F.col("total_brokerage")))
+        .withColumns(
+            {
+                "receipt_status": settlement_status(
+                    F.lit("customer"), F.col("amount_received"), F.col("customer_invoice_amount"), "fuel"
+                ),
+                "payment_status": settlement_status(
+                    F.lit("seller"), F.col("amount_paid"), F.col("seller_invoice_amount"), "fuel"
+                ),
+                "margin_per_mt": F.when(~cancelled, money(safe_divide(F.col("_margin_qty"), F.col("qty")))),
+                "selling_price": F.when(~cancelled, money(safe_divide(F.col("customer_invoice_amount"), F.col("qty")))),
+                "buying_price": F.when(~cancelled, money(safe_divide(F.col("seller_invoice_amount"), F.col("qty")))),
+                "qty": F.when(~cancelled, round_half_away(F.col("qty"), 4)),
+                **{c: money(F.col(c)) for c in (*amounts, "total_brokerage")},
+            }
+        )
+    )
     return out.select(*MANAGEMENT_BY_FUEL_COLUMNS)
 
 

@@ -53,6 +53,7 @@ class Tables:
         self.root = root
         self._raw: dict[str, DataFrame] = {}
         self._current: dict[str, DataFrame] = {}
+        self._memo: dict[object, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -67,6 +68,17 @@ class Tables:
             self._current[name] = latest_versions(self.raw(name))
         return self._current[name]
 
+    def memo(self, key: object, build) -> DataFrame:
+        """The DataFrame built by ``build()`` for ``key``, built once per ``Tables`` object.
+
+        Operators that share a sub-plan (the job frame, payment performance, allocated invoice
+        lines) build it once, which keeps plan construction short and lets Spark reuse the
+        sub-plan's exchanges when it occurs several times in one query.
+        """
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
     def use_current(self, name: str, df: DataFrame) -> None:
         """Serve ``df`` (for example a stored current table) as the current rows of ``name``."""
         self._current[name] = df
