@@ -151,7 +151,11 @@ def ledger_brokerage(t: Tables, peg: float) -> DataFrame:
             code.alias(f"{side}_brokerage_currency"),
             money(usd).alias(f"{side}_brokerage_usd"),
         ]
-    return out.select(F.col("line_id").alias("_brk_line"), F.col("job_id").alias("_brk_job"), *cols)
+    # Keep only brokerage rows of their line's own job here, on the small side, so that the
+    # ledger joins them on the line id alone and reuses the line partitioning of its facts.
+    own_job = t.raw("fuel_lines").select(F.col("line_id").alias("_bl_line"), F.col("job_id").alias("_bl_job"))
+    out = out.join(own_job, (F.col("_bl_line") == F.col("line_id")) & (F.col("_bl_job") == F.col("job_id")), "left_semi")
+    return out.select(F.col("line_id").alias("_brk_line"), *cols)
 
 
 def _side_costs(t: Tables, flag: str, out: str) -> DataFrame:
@@ -262,7 +266,7 @@ def ledger_rows(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> Dat
         .join(own, F.col("_d_line") == F.col("line_id"), "left")
         .join(proformas, F.col("_pf_line") == F.col("line_id"), "left")
         .join(counter, F.col("_o_line") == F.col("line_id"), "left")
-        .join(brk, (F.col("_brk_line") == F.col("line_id")) & (F.col("_brk_job") == F.col("job_id")), "left")
+        .join(brk, F.col("_brk_line") == F.col("line_id"), "left")
     )
 
     # Registry lookups (broadcast).
