@@ -311,3 +311,31 @@ def settlement_label() -> Column:
     return F.when(F.col("stage") == "open", open_label).when(
         (F.col("stage") == "realised") & F.col("id").isNotNull(), realised
     )
+
+
+def trade_type_counts() -> list[Column]:
+    """Aggregate columns counting a group's rows per trade-type label, labels in binary order.
+
+    With ``trade_types_from_counts`` they give the same text as ``trade_type_summary`` inside any
+    other aggregation, without a separate pass over the rows.
+    """
+    label = decode(F.col("trade_type"), TRADE_TYPE)
+    return [
+        F.count_if(label == F.lit(name)).alias(f"_trade_type_{i}")
+        for i, name in enumerate(sorted(TRADE_TYPE.values()))
+    ]
+
+
+def trade_types_from_counts() -> Column:
+    """The one trade-type label of the group, or all labels sorted with duplicates kept; NULL
+    when no row has a known trade type."""
+    names = sorted(TRADE_TYPE.values())
+    counts = [F.col(f"_trade_type_{i}") for i in range(len(names))]
+    present = sum((F.when(c > 0, F.lit(1)).otherwise(F.lit(0)) for c in counts), F.lit(0))
+    single = F.coalesce(*[F.when(c > 0, F.lit(n)) for c, n in zip(counts, names)])
+    repeated = F.concat(*[F.array_repeat(F.lit(n), c.cast("int")) for c, n in zip(counts, names)])
+    return F.when(present == 1, single).when(present > 1, F.array_join(repeated, ", "))
+
+
+def drop_trade_type_counts(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_trade_type_")])

@@ -42,9 +42,16 @@ from tradebook.operators.allocation import (
 )
 from tradebook.operators.dimensions import registry_slice
 from tradebook.operators.documents import side_documents, signed, with_payee
-from tradebook.operators.lines import segment_of, settlement_label, stage, trade_type_summary
+from tradebook.operators.lines import (
+    drop_trade_type_counts,
+    segment_of,
+    settlement_label,
+    stage,
+    trade_type_counts,
+    trade_types_from_counts,
+)
 from tradebook.operators.performance import customer_payment_performance
-from tradebook.operators.rollups import currency_list, settlement_status
+from tradebook.operators.rollups import settlement_status
 from tradebook.sources.tables import Tables, is_live
 
 MANAGED_STATUSES = (650, 700, 800, 900, 1000, 9000)
@@ -563,14 +570,17 @@ MANAGEMENT_BY_JOB_COLUMNS = [
 _JOB_KEYS = ["job_id", "job_code", "vessel", "port", "trader", "user_id", "user_email", "buyer", "customer_in_out", "job_status"]
 
 
-def _job_currency_lists(rows: DataFrame) -> DataFrame:
-    codes = rows.select("job_id", "buying_currency", "selling_currency")
-    buy = codes.select("job_id", F.col("buying_currency").alias("c")).distinct()
-    sell = codes.select("job_id", F.col("selling_currency").alias("c")).distinct()
-    return (
-        buy.groupBy("job_id").agg(currency_list(F.col("c")).alias("buying_currency"))
-        .join(sell.groupBy("job_id").agg(currency_list(F.col("c")).alias("selling_currency")), "job_id", "full")
-    )
+def _currency_sets() -> list[Column]:
+    """Aggregate columns: the distinct buying and selling currency codes of a group."""
+    return [
+        F.collect_set("buying_currency").alias("_buy_codes"),
+        F.collect_set("selling_currency").alias("_sell_codes"),
+    ]
+
+
+def _code_list(codes: Column) -> Column:
+    """Distinct codes sorted in binary order, joined by ','; NULL instead of an empty list."""
+    return F.nullif(F.array_join(F.array_sort(F.array_distinct(codes)), ","), F.lit(""))
 
 
 def _unit_economics(sum_fn, rounding) -> list[Column]:
@@ -585,7 +595,6 @@ def job_rollup(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Per job in the reported statuses: lines rounded, then each sum rounded (brokerage is not);
     keeps ``job_id`` next to the report columns."""
     rows = management_lines(t, cfg, round_lines=True)
-    trade = trade_type_summary(rows.select("job_id", "trade_type")).withColumnRenamed("trade_types", "trade_type")
     agg = rows.groupBy(*_JOB_KEYS).agg(
         F.avg("payment_performance").alias("payment_performance"),
         *_unit_economics(F.sum, lambda c: money(c)),
@@ -599,25 +608,26 @@ def job_rollup(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
             )
         ],
         F.sum("total_brokerage").alias("total_brokerage"),
+        *_currency_sets(),
+        *trade_type_counts(),
     )
     cancelled = F.col("job_status") == F.lit("Cancelled Stem")
-    return (
-        agg.where(F.col("job_status").isin(*REPORTED_LABELS))
-        .join(_job_currency_lists(rows), "job_id", "left")
-        .join(trade, "job_id", "left")
-        .withColumns(
-            {
-                "receipt_status": settlement_status(
-                    F.lit("customer"), F.col("amount_received"), F.col("customer_invoice_amount")
-                ),
-                "payment_status": settlement_status(F.lit("seller"), F.col("amount_paid"), F.col("seller_invoice_amount")),
-                "selling_price": F.when(~cancelled, money(safe_divide(F.col("customer_invoice_amount"), F.col("qty")))),
-                "buying_price": F.when(~cancelled, money(safe_divide(F.col("seller_invoice_amount"), F.col("qty")))),
-                "margin_per_mt": F.when(~cancelled, F.col("margin_per_mt")),
-                "qty": F.when(~cancelled, F.col("qty")),
-            }
-        )
+    out = agg.where(F.col("job_status").isin(*REPORTED_LABELS)).withColumns(
+        {
+            "buying_currency": _code_list(F.col("_buy_codes")),
+            "selling_currency": _code_list(F.col("_sell_codes")),
+            "trade_type": trade_types_from_counts(),
+            "receipt_status": settlement_status(
+                F.lit("customer"), F.col("amount_received"), F.col("customer_invoice_amount")
+            ),
+            "payment_status": settlement_status(F.lit("seller"), F.col("amount_paid"), F.col("seller_invoice_amount")),
+            "selling_price": F.when(~cancelled, money(safe_divide(F.col("customer_invoice_amount"), F.col("qty")))),
+            "buying_price": F.when(~cancelled, money(safe_divide(F.col("seller_invoice_amount"), F.col("qty")))),
+            "margin_per_mt": F.when(~cancelled, F.col("margin_per_mt")),
+            "qty": F.when(~cancelled, F.col("qty")),
+        }
     )
+    return drop_trade_type_counts(out).drop("_buy_codes", "_sell_codes")
 
 
 def management_by_job(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
@@ -673,9 +683,6 @@ def management_by_fuel(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFra
     rows = management_lines(t, cfg, round_lines=False)
     keys = _JOB_KEYS + ["line_id", "fuel", "cancellation_status"]
     zsum = lambda c: F.sum(F.coalesce(c, F.lit(0.0)))
-    trade = trade_type_summary(rows.select("job_id", "line_id", "cancellation_status", "trade_type").withColumn(
-        "_k", F.concat_ws("|", F.col("line_id").cast("string"), F.coalesce(F.col("cancellation_status"), F.lit("")))
-    ), key="_k").withColumnRenamed("trade_types", "trade_type")
     amounts = (
         "customer_invoice_amount", "customer_invoice_total_amount", "seller_invoice_amount",
         "seller_invoice_total_amount", "amount_received", "amount_paid",
@@ -688,28 +695,30 @@ def management_by_fuel(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFra
         F.min("delivery_date").alias("delivery_date"),
         *[zsum(F.col(c)).alias(c) for c in amounts],
         zsum(F.col("total_brokerage")).alias("total_brokerage"),
+        *_currency_sets(),
+        *trade_type_counts(),
     )
+    # Currency lists stay per job: the per-fuel code sets are merged over the job's rows of the
+    # (already aggregated) result.
+    job = Window.partitionBy("job_id")
     cancelled = F.col("job_status") == F.lit("Cancelled Stem")
-    out = (
-        agg.where(F.col("job_status").isin(*REPORTED_LABELS))
-        .withColumn("_k", F.concat_ws("|", F.col("line_id").cast("string"), F.coalesce(F.col("cancellation_status"), F.lit(""))))
-        .join(_job_currency_lists(rows), "job_id", "left")
-        .join(trade, "_k", "left")
-        .withColumns(
-            {
-                "receipt_status": settlement_status(
-                    F.lit("customer"), F.col("amount_received"), F.col("customer_invoice_amount"), "fuel"
-                ),
-                "payment_status": settlement_status(
-                    F.lit("seller"), F.col("amount_paid"), F.col("seller_invoice_amount"), "fuel"
-                ),
-                "margin_per_mt": F.when(~cancelled, money(safe_divide(F.col("_margin_qty"), F.col("qty")))),
-                "selling_price": F.when(~cancelled, money(safe_divide(F.col("customer_invoice_amount"), F.col("qty")))),
-                "buying_price": F.when(~cancelled, money(safe_divide(F.col("seller_invoice_amount"), F.col("qty")))),
-                "qty": F.when(~cancelled, round_half_away(F.col("qty"), 4)),
-                **{c: money(F.col(c)) for c in (*amounts, "total_brokerage")},
-            }
-        )
+    out = agg.where(F.col("job_status").isin(*REPORTED_LABELS)).withColumns(
+        {
+            "buying_currency": _code_list(F.flatten(F.collect_list("_buy_codes").over(job))),
+            "selling_currency": _code_list(F.flatten(F.collect_list("_sell_codes").over(job))),
+            "trade_type": trade_types_from_counts(),
+            "receipt_status": settlement_status(
+                F.lit("customer"), F.col("amount_received"), F.col("customer_invoice_amount"), "fuel"
+            ),
+            "payment_status": settlement_status(
+                F.lit("seller"), F.col("amount_paid"), F.col("seller_invoice_amount"), "fuel"
+            ),
+            "margin_per_mt": F.when(~cancelled, money(safe_divide(F.col("_margin_qty"), F.col("qty")))),
+            "selling_price": F.when(~cancelled, money(safe_divide(F.col("customer_invoice_amount"), F.col("qty")))),
+            "buying_price": F.when(~cancelled, money(safe_divide(F.col("seller_invoice_amount"), F.col("qty")))),
+            "qty": F.when(~cancelled, round_half_away(F.col("qty"), 4)),
+            **{c: money(F.col(c)) for c in (*amounts, "total_brokerage")},
+        }
     )
     return out.select(*MANAGEMENT_BY_FUEL_COLUMNS)
 
