@@ -30,6 +30,7 @@ KEYS = {
     "open_nominations": ["nomination_id"],
     "payee_names": ["id"],
     "purchase_ledger": ["job_code", "invoice_number"],
+    "sales_ledger": ["job_code", "invoice_number"],
     "load_trading_tables": ["table_name"],
     "current_seller_invoices": ["id"],
     "customer_invoice_stream_merge": ["id"],
