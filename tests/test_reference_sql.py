@@ -31,6 +31,9 @@ KEYS = {
     "payee_names": ["id"],
     "purchase_ledger": ["job_code", "invoice_number"],
     "sales_ledger": ["job_code", "invoice_number"],
+    "open_exposure": ["side", "nomination_id"],
+    "counter_side_figures": ["side", "line_id", "id"],
+    "sorted_report_snapshot": ["position"],
     "load_trading_tables": ["table_name"],
     "current_seller_invoices": ["id"],
     "customer_invoice_stream_merge": ["id"],

@@ -1,0 +1,67 @@
+-- open_exposure: reference result in DuckDB SQL over the raw tables, used to test the Spark job.
+WITH open_lines AS (
+  SELECT line_id FROM fuel_lines
+  WHERE is_deleted = false AND is_delivered = false AND is_cancelled = false
+), open_noms AS (
+  SELECT n.nomination_id, n.job_id, n.line_seller_id, n.qty_max
+  FROM nominations n
+  WHERE n.is_deleted = false AND n.is_booked = true AND n.is_nominated = true
+    AND n.line_seller_id IN (
+      SELECT line_seller_id FROM line_sellers
+      WHERE is_deleted = false AND line_id IN (SELECT line_id FROM open_lines))
+), bookings AS (
+  SELECT o.*, ls.line_id, ls.currency_id AS offer_currency_id, ls.rate AS offer_rate,
+         m.buy_price, m.buy_price_usd, m.sell_price, m.sell_price_usd,
+         m.currency_id AS margin_currency_id, m.rate AS margin_rate
+  FROM open_noms o
+  JOIN line_sellers ls ON ls.line_seller_id = o.line_seller_id
+  LEFT JOIN margins m ON m.line_seller_id = o.line_seller_id AND m.is_deleted = false
+), pf AS (
+  SELECT side, line_id, sum(balance) AS pf_balance, sum(total) AS pf_total,
+         sum(coalesce(paid, 0.0)) AS pf_paid
+  FROM proformas WHERE is_deleted = false GROUP BY side, line_id
+), job_cost AS (
+  SELECT 'seller' AS side, job_id, sum(amount_usd) AS cost FROM misc_costs WHERE is_to_seller = true GROUP BY job_id
+  UNION ALL
+  SELECT 'customer' AS side, job_id, sum(amount_usd) AS cost FROM misc_costs WHERE is_from_customer = true GROUP BY job_id
+), sides AS (
+  SELECT 'seller' AS side, b.nomination_id, b.job_id, b.line_id, b.qty_max, b.buy_price AS price,
+         b.buy_price_usd AS price_usd, b.offer_currency_id AS currency_id, b.offer_rate AS rate
+  FROM bookings b
+  UNION ALL
+  SELECT 'customer' AS side, b.nomination_id, b.job_id, b.line_id, b.qty_max, b.sell_price AS price,
+         b.sell_price_usd AS price_usd, b.margin_currency_id AS currency_id, b.margin_rate AS rate
+  FROM bookings b
+), valued AS (
+  SELECT s.side, s.nomination_id, s.job_id, s.line_id, r.code AS currency, s.rate,
+         pf.pf_balance, pf.pf_total, pf.pf_paid,
+         (pf.pf_total IS NOT NULL OR pf.pf_balance IS NOT NULL OR pf.pf_paid <> 0) AS has_pf,
+         s.qty_max * s.price + coalesce(jc.cost, 0.0) AS estimate,
+         CASE WHEN r.code = 'AED' THEN (s.qty_max * s.price + coalesce(jc.cost, 0.0)) / 3.6725
+              ELSE s.qty_max * s.price_usd + coalesce(jc.cost, 0.0) END AS estimate_usd
+  FROM sides s
+  LEFT JOIN pf ON pf.side = s.side AND pf.line_id = s.line_id
+  LEFT JOIN job_cost jc ON jc.side = s.side AND jc.job_id = s.job_id
+  LEFT JOIN registry r ON r.entity_id = s.currency_id
+), picked AS (
+  SELECT side, nomination_id, job_id, line_id, currency,
+         CASE WHEN has_pf THEN 'proforma' ELSE 'estimate' END AS basis,
+         CASE WHEN has_pf THEN pf_balance ELSE estimate END AS balance,
+         CASE WHEN has_pf THEN (CASE WHEN currency = 'AED' THEN pf_balance / 3.6725 ELSE pf_balance * rate END)
+              ELSE estimate_usd END AS balance_usd,
+         CASE WHEN has_pf THEN pf_total ELSE estimate END AS total,
+         CASE WHEN has_pf THEN (CASE WHEN currency = 'AED' THEN pf_total / 3.6725 ELSE pf_total * rate END)
+              ELSE estimate_usd END AS total_usd,
+         CASE WHEN has_pf THEN pf_paid ELSE 0.0 END AS paid,
+         CASE WHEN has_pf THEN (CASE WHEN currency = 'AED' THEN pf_paid / 3.6725 ELSE pf_paid * rate END)
+              ELSE 0.0 END AS paid_usd
+  FROM valued
+)
+SELECT side, nomination_id, job_id, line_id, currency, basis,
+       sign(balance) * floor(abs(balance) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS balance,
+       sign(balance_usd) * floor(abs(balance_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS balance_usd,
+       sign(total) * floor(abs(total) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS total,
+       sign(total_usd) * floor(abs(total_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS total_usd,
+       sign(paid) * floor(abs(paid) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS paid,
+       sign(paid_usd) * floor(abs(paid_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS paid_usd
+FROM picked
