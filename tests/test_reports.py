@@ -207,3 +207,15 @@ def test_counter_figures_follow_the_own_document_type(spark):
         ledgers.counter_misc_cost(F.col("own_type"), F.col("counter"), F.col("deal")).alias("misc"),
     ).collect()
     assert [(r["shown"], r["misc"]) for r in got] == [(None, 7.0), (5.0, 5.0), (None, None)]
+
+
+def test_aging_buckets_add_up(spark, data_dir):
+    for root in _roots(data_dir):
+        t = Tables(spark, root)
+        buckets = positions.aging_buckets(t)
+        parts = [c for _, _, c in positions.AGING_BUCKETS] + ["unaged_usd"]
+        total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in parts), F.lit(0.0))
+        assert buckets.where(F.abs(total - F.coalesce(F.col("total_usd"), F.lit(0.0))) > 0.01 * 7).count() == 0
+        seller_total = aging.payables_report(t).agg(F.sum("outstanding_amount_usd")).first()[0] or 0.0
+        got = buckets.where(F.col("side") == "seller").agg(F.sum("total_usd")).first()[0] or 0.0
+        assert abs(seller_total - got) < 0.01 * max(1, buckets.count())

@@ -377,3 +377,9 @@ def counter_side_figures(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.plans import ledgers
 
     return ledgers.counter_side_figures(_t(spark, root))
+
+
+def aging_buckets(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans.positions import aging_buckets as build
+
+    return build(_t(spark, root))

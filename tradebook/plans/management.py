@@ -678,8 +678,13 @@ MANAGEMENT_BY_FUEL_COLUMNS = (
 
 
 def management_by_fuel(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Profitability per fuel line and cancellation status: unrounded lines, NULL sums as 0,
-    rounded once at the end; currency lists stay per job."""
+    """Profitability per fuel line and cancellation status (31 columns)."""
+    return fuel_rollup(t, cfg).select(*MANAGEMENT_BY_FUEL_COLUMNS)
+
+
+def fuel_rollup(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Per fuel line and cancellation status: unrounded lines, NULL sums as 0, rounded once at
+    the end; currency lists stay per job. Keeps ``job_id`` next to the report columns."""
     rows = management_lines(t, cfg, round_lines=False)
     keys = _JOB_KEYS + ["line_id", "fuel", "cancellation_status"]
     zsum = lambda c: F.sum(F.coalesce(c, F.lit(0.0)))
@@ -720,7 +725,7 @@ def management_by_fuel(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFra
             **{c: money(F.col(c)) for c in (*amounts, "total_brokerage")},
         }
     )
-    return out.select(*MANAGEMENT_BY_FUEL_COLUMNS)
+    return drop_trade_type_counts(out).drop("_buy_codes", "_sell_codes", "_margin_qty")
 
 
 MANAGEMENT_DETAIL_COLUMNS = [
@@ -745,21 +750,22 @@ def management_detail(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFram
 def job_and_fuel_reconciliation(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Per job, the management totals next to the per-fuel report summed over the job, and their
     differences. Rounding per line in one and once at the end in the other leaves differences of
-    a few cents per line; ``within_rounding`` flags those within one cent per line."""
-    by_job = management_by_job(t, cfg).select(
-        "job_code", F.col("customer_invoice_amount").alias("job_sales"), F.col("seller_invoice_amount").alias("job_purchases")
+    a few cents per line; ``within_rounding`` flags those within ten cents per fuel row."""
+    by_job = job_rollup(t, cfg).select(
+        "job_id", "job_code", F.col("customer_invoice_amount").alias("job_sales"),
+        F.col("seller_invoice_amount").alias("job_purchases"),
     )
-    by_fuel = management_by_fuel(t, cfg).groupBy("job_code").agg(
+    by_fuel = fuel_rollup(t, cfg).groupBy("job_id").agg(
         F.sum("customer_invoice_amount").alias("fuel_sales"),
         F.sum("seller_invoice_amount").alias("fuel_purchases"),
         F.count(F.lit(1)).alias("fuel_rows"),
     )
-    out = by_job.join(by_fuel, "job_code", "full")
+    out = by_job.join(by_fuel, "job_id", "full")
     sales_diff = zero_if_null(F.col("job_sales")) - zero_if_null(F.col("fuel_sales"))
     purchase_diff = zero_if_null(F.col("job_purchases")) - zero_if_null(F.col("fuel_purchases"))
-    tolerance = F.lit(0.01) * (zero_if_null(F.col("fuel_rows").cast("double")) + F.lit(1.0)) * F.lit(10.0)
+    tolerance = F.lit(0.1) * (zero_if_null(F.col("fuel_rows").cast("double")) + F.lit(1.0))
     return out.select(
-        "job_code", "job_sales", "fuel_sales", money(sales_diff).alias("sales_difference"),
+        "job_id", "job_code", "job_sales", "fuel_sales", money(sales_diff).alias("sales_difference"),
         "job_purchases", "fuel_purchases", money(purchase_diff).alias("purchase_difference"),
         ((F.abs(sales_diff) <= tolerance) & (F.abs(purchase_diff) <= tolerance)).alias("within_rounding"),
     )

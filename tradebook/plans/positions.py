@@ -129,3 +129,45 @@ def open_position_by_counterparty(t: Tables, cfg: ReportConfig = ReportConfig())
         F.coalesce(F.col("payable_usd_rows"), F.lit(0)).alias("payable_rows"),
         F.lit(cfg.as_of).alias("as_of"),
     )
+
+
+# Overdue-day buckets of the aging summary: (first day, last day, column); None is open-ended.
+AGING_BUCKETS = (
+    (None, 0, "not_due_usd"),
+    (1, 30, "overdue_1_30_usd"),
+    (31, 60, "overdue_31_60_usd"),
+    (61, 90, "overdue_61_90_usd"),
+    (91, None, "overdue_over_90_usd"),
+)
+
+
+def _bucket(days: Column, first: int | None, last: int | None) -> Column:
+    cond = days.isNotNull()
+    if first is not None:
+        cond = cond & (days >= F.lit(first))
+    if last is not None:
+        cond = cond & (days <= F.lit(last))
+    return cond
+
+
+def aging_buckets(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Outstanding USD per side and counterparty at ``cfg.as_of``, split by days past due:
+    not yet due, 1-30, 31-60, 61-90 and over 90 days, plus rows that are not aged (booked and
+    partly booked jobs) and the total. Reads the payables and receivables aging reports."""
+    parts = []
+    for side, report, name in (
+        ("seller", payables_report(t, cfg), "seller_name"),
+        ("customer", receivables_report(t, cfg), "customer_name"),
+    ):
+        days, amount = F.col("overdue_days"), F.col("outstanding_amount_usd")
+        parts.append(
+            report.groupBy(F.lit(side).alias("side"), F.col(name).alias("counterparty")).agg(
+                *[F.sum(F.when(_bucket(days, a, b), amount)).alias(col) for a, b, col in AGING_BUCKETS],
+                F.sum(F.when(days.isNull(), amount)).alias("unaged_usd"),
+                F.sum(amount).alias("total_usd"),
+                F.count(F.lit(1)).alias("rows"),
+            )
+        )
+    out = parts[0].unionByName(parts[1])
+    money_cols = [c for _, _, c in AGING_BUCKETS] + ["unaged_usd", "total_usd"]
+    return out.withColumns({c: money(F.col(c)) for c in money_cols}).withColumn("as_of", F.lit(cfg.as_of))
