@@ -34,6 +34,7 @@ KEYS = {
     "open_exposure": ["side", "nomination_id"],
     "counter_side_figures": ["side", "line_id", "id"],
     "sorted_report_snapshot": ["position"],
+    "payables_report": ["job_number", "seller_invoice_number"],
     "load_trading_tables": ["table_name"],
     "current_seller_invoices": ["id"],
     "customer_invoice_stream_merge": ["id"],
