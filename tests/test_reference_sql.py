@@ -36,6 +36,8 @@ KEYS = {
     "sorted_report_snapshot": ["position"],
     "payables_report": ["job_number", "seller_invoice_number"],
     "receivables_report": ["job_number", "invoice_number"],
+    "payables_export": ["job_number", "seller_invoice_number"],
+    "receivables_export": ["job_number", "invoice_number"],
     "load_trading_tables": ["table_name"],
     "current_seller_invoices": ["id"],
     "customer_invoice_stream_merge": ["id"],
