@@ -17,12 +17,16 @@ from tradebook.sources.tables import Tables
 REGISTRY_BROADCAST_ROWS = 2_000_000
 
 
+# Result of the size check per (application, registry path): master data does not grow during a
+# run, so the count runs once per session and folder rather than once per report.
+_REGISTRY_SMALL: dict[tuple[str, str], bool] = {}
+
+
 def _registry_is_small(t: Tables) -> bool:
-    cached = getattr(t, "_registry_small", None)
-    if cached is None:
-        cached = t.raw("registry").count() <= REGISTRY_BROADCAST_ROWS
-        t._registry_small = cached
-    return cached
+    key = (t.spark.sparkContext.applicationId, t.root)
+    if key not in _REGISTRY_SMALL:
+        _REGISTRY_SMALL[key] = t.raw("registry").count() <= REGISTRY_BROADCAST_ROWS
+    return _REGISTRY_SMALL[key]
 
 
 def registry_slice(t: Tables, kinds: tuple[str, ...] | None, columns: dict[str, str]) -> DataFrame:
