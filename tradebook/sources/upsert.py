@@ -64,14 +64,19 @@ def merge_into(
 ) -> int:
     """Upsert ``extract`` into the current table under ``target``; returns the new snapshot number.
 
-    With an explicit ``version`` (as a streaming batch id) the snapshot is rebuilt from the
-    greatest snapshot below it, so replaying the same batch rewrites the same result.
+    With an explicit ``version`` (as a streaming batch id) the snapshot is built from the
+    greatest snapshot below it; a batch replayed after its snapshot was committed is skipped, so
+    the table is the same as after one uninterrupted run.
     """
+    done = committed_versions(spark, target)
     if version is None:
-        done = committed_versions(spark, target)
         version = (done[-1] + 1) if done else 0
+    elif version in done:
+        # A replayed batch: its snapshot was rebuilt from the same inputs and committed already.
+        return version
     base = read_current(spark, target, schema, before=version)
     merged = latest_versions(base.unionByName(extract.select(*schema.fieldNames())), key, order)
+    # Overwrite only replaces an uncommitted folder left by an attempt that died mid-write.
     merged.to(schema).write.mode("overwrite").parquet(os.path.join(target, f"version={version}"))
     return version
 

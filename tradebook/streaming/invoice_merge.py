@@ -2,9 +2,10 @@
 
 Document rows arrive as Parquet files, in any order and any batch split. Each micro-batch is
 merged into the stored current table (newest ``modified_at`` per id wins) by ``foreachBatch``.
-The snapshot written for a batch is numbered by the batch id and rebuilt from the snapshot before
-it, so a batch replayed after a restart rewrites the same snapshot: with the checkpoint, the
-final table equals that of one uninterrupted run, with no row lost or applied twice.
+The snapshot written for a batch is numbered by the batch id and built from the snapshot before
+it; a batch replayed after a restart finds its snapshot committed and leaves it. With the
+checkpoint, the final table equals that of one uninterrupted run, with no row lost or applied
+twice.
 """
 
 from __future__ import annotations
