@@ -25,9 +25,9 @@ WITH seller AS (
     END AS stage
   FROM fuel_lines WHERE is_deleted = false AND is_lost = false
 ), sided AS (
-  SELECT s.line_id, s.stage, x.side FROM staged s
-  CROSS JOIN (VALUES ('seller'), ('customer')) x(side)
-  WHERE s.stage IS NOT NULL
+  SELECT line_id, stage, 'seller' AS side FROM staged WHERE stage IS NOT NULL
+  UNION ALL
+  SELECT line_id, stage, 'customer' AS side FROM staged WHERE stage IS NOT NULL
 )
 SELECT s.line_id, s.side, d.id,
   CASE WHEN s.stage = 'open' THEN CASE WHEN s.side = 'seller' THEN 'Not paid' ELSE 'Not received' END

@@ -17,13 +17,15 @@ WITH seller AS (
   UNION ALL
   SELECT 'seller' AS side, job_id, line_seller_id, sum(amount_usd) AS amount FROM misc_costs
   WHERE is_deleted = false AND is_to_seller = true GROUP BY job_id, line_seller_id
-), base AS (
-  SELECT l.line_id, ls.line_seller_id, ls.job_id AS ls_job, s.side,
-         CASE s.side WHEN 'seller' THEN 'customer' ELSE 'seller' END AS other
+), winners AS (
+  SELECT l.line_id, ls.line_seller_id, ls.job_id AS ls_job
   FROM fuel_lines l
   JOIN line_sellers ls ON ls.line_id = l.line_id AND ls.seller_id = l.seller_id AND ls.is_deleted = false
-  CROSS JOIN (VALUES ('seller'), ('customer')) s(side)
   WHERE l.is_deleted = false AND l.is_lost = false
+), base AS (
+  SELECT *, 'seller' AS side, 'customer' AS other FROM winners
+  UNION ALL
+  SELECT *, 'customer' AS side, 'seller' AS other FROM winners
 )
 SELECT b.side, b.line_id, d.id,
        CASE d.type WHEN 0 THEN 'Invoice' WHEN 1 THEN 'Credit Note' WHEN 2 THEN 'Debit Note' END AS invoice_type,

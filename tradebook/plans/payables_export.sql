@@ -38,15 +38,15 @@ WITH seller AS (
          CAST(NULL AS DATE) AS invoice_date, CAST(NULL AS INTEGER) AS overdue_days,
          CASE WHEN est AND pf.balance IS NOT NULL THEN sign(pf.balance) * floor(abs(pf.balance) * 100 + 0.5 + 1e-6) / 100 + 0.0
               WHEN est THEN estimate ELSE 0.0 END AS outstanding_amount,
-         CASE WHEN est AND pf.balance IS NOT NULL THEN sign(pfb_usd) * floor(abs(pfb_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0
+         CASE WHEN est AND pf.balance IS NOT NULL THEN sign((CASE WHEN n.code = 'AED' THEN pf.balance / 3.6725 ELSE pf.balance * n.offer_rate END)) * floor(abs((CASE WHEN n.code = 'AED' THEN pf.balance / 3.6725 ELSE pf.balance * n.offer_rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0
               WHEN est THEN estimate_usd ELSE 0.0 END AS outstanding_amount_usd,
          CASE WHEN est AND pf.total IS NOT NULL THEN sign(pf.total) * floor(abs(pf.total) * 100 + 0.5 + 1e-6) / 100 + 0.0
               WHEN est THEN estimate ELSE 0.0 END AS invoice_amount,
-         CASE WHEN est AND pf.total IS NOT NULL THEN sign(pft_usd) * floor(abs(pft_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0
+         CASE WHEN est AND pf.total IS NOT NULL THEN sign((CASE WHEN n.code = 'AED' THEN pf.total / 3.6725 ELSE pf.total * n.offer_rate END)) * floor(abs((CASE WHEN n.code = 'AED' THEN pf.total / 3.6725 ELSE pf.total * n.offer_rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0
               WHEN est THEN estimate_usd ELSE 0.0 END AS invoice_amount_usd,
          CASE WHEN est AND pf.paid IS NOT NULL THEN sign(pf.paid) * floor(abs(pf.paid) * 100 + 0.5 + 1e-6) / 100 + 0.0
               ELSE 0.0 END AS amount_paid_so_far,
-         CASE WHEN est AND pf.paid IS NOT NULL THEN sign(pfp_usd) * floor(abs(pfp_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0
+         CASE WHEN est AND pf.paid IS NOT NULL THEN sign((CASE WHEN n.code = 'AED' THEN pf.paid / 3.6725 ELSE pf.paid * n.offer_rate END)) * floor(abs((CASE WHEN n.code = 'AED' THEN pf.paid / 3.6725 ELSE pf.paid * n.offer_rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0
               ELSE 0.0 END AS amount_paid_so_far_usd,
          ja.vessel, ja.port_name, ja.assignee, CAST(ja.delivery_start_at AS DATE) AS delivery_date,
          CAST(NULL AS DATE) AS expected_payment_date, n.code AS currency, 'Uninvoiced' AS invoice_status,
@@ -78,11 +78,6 @@ WITH seller AS (
   LEFT JOIN (SELECT * FROM registry WHERE is_deleted = false) bn ON bn.entity_id = brk.seller_broker_id
   LEFT JOIN registry sn ON sn.entity_id = n.line_seller
   LEFT JOIN registry sg ON sg.entity_id = sn.group_id
-  CROSS JOIN LATERAL (
-    SELECT CASE WHEN n.code = 'AED' THEN pf.balance / 3.6725 ELSE pf.balance * n.offer_rate END AS pfb_usd,
-           CASE WHEN n.code = 'AED' THEN pf.total / 3.6725 ELSE pf.total * n.offer_rate END AS pft_usd,
-           CASE WHEN n.code = 'AED' THEN pf.paid / 3.6725 ELSE pf.paid * n.offer_rate END AS pfp_usd
-  ) usd
   WHERE ja.job_status_code IN (700, 800, 900) OR (ja.job_status_code = 1000 AND n.is_delivered = false)
 ), docs AS (
   SELECT s.* FROM seller s
@@ -96,18 +91,18 @@ WITH seller AS (
          CAST(d.due_at AS DATE) AS payment_due_date, CAST(d.invoiced_at AS DATE) AS invoice_date,
          date_diff('day', CAST(d.due_at AS DATE), DATE '2025-12-31') AS overdue_days,
          sign(d.balance) * floor(abs(d.balance) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS outstanding_amount,
-         sign(bal_usd) * floor(abs(bal_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS outstanding_amount_usd,
+         sign((CASE WHEN cur.code = 'AED' THEN d.balance / 3.6725 ELSE d.balance * o.rate END)) * floor(abs((CASE WHEN cur.code = 'AED' THEN d.balance / 3.6725 ELSE d.balance * o.rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS outstanding_amount_usd,
          sign(d.total) * floor(abs(d.total) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS invoice_amount,
-         sign(tot_usd) * floor(abs(tot_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS invoice_amount_usd,
-         sign(v.paid_so_far) * floor(abs(v.paid_so_far) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS amount_paid_so_far,
-         sign(paid_usd) * floor(abs(paid_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS amount_paid_so_far_usd,
+         sign((CASE WHEN cur.code = 'AED' THEN d.total / 3.6725 ELSE d.total * o.rate END)) * floor(abs((CASE WHEN cur.code = 'AED' THEN d.total / 3.6725 ELSE d.total * o.rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS invoice_amount_usd,
+         sign((CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END)) * floor(abs((CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS amount_paid_so_far,
+         sign((CASE WHEN cur.code = 'AED' THEN (CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END) / 3.6725 ELSE (CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END) * o.rate END)) * floor(abs((CASE WHEN cur.code = 'AED' THEN (CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END) / 3.6725 ELSE (CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END) * o.rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS amount_paid_so_far_usd,
          ja.vessel, ja.port_name, ja.assignee,
          CAST(dl.delivered_at AS DATE) AS delivery_date,
          CAST(d.expected_at AS DATE) AS expected_payment_date, cur.code AS currency,
          CASE coalesce(d.status, 0) WHEN 0 THEN 'Uninvoiced' WHEN 10 THEN 'Invoice Received'
               WHEN 20 THEN 'Pending Approval' WHEN 30 THEN 'Invoice Approved' WHEN 40 THEN 'Partly Paid'
               WHEN 50 THEN 'Paid' END AS invoice_status,
-         CASE WHEN penalty THEN 'With Penalty' END AS cancellation_status,
+         CASE WHEN coalesce(l.cancel_type = 0, false) THEN 'With Penalty' END AS cancellation_status,
          CASE ja.job_status_code WHEN 0 THEN 'Draft' WHEN 100 THEN 'Raised By Client' WHEN 200 THEN 'Sent For Approval'
               WHEN 300 THEN 'Rejected' WHEN 400 THEN 'Approved' WHEN 500 THEN 'PreApproved' WHEN 600 THEN 'Auction'
               WHEN 700 THEN 'Partly Booked' WHEN 800 THEN 'Booked' WHEN 900 THEN 'Partly Delivered'
@@ -125,17 +120,7 @@ WITH seller AS (
   LEFT JOIN registry sn ON sn.entity_id = d.seller_id
   LEFT JOIN (SELECT * FROM registry WHERE is_deleted = false) bn ON bn.entity_id = d.counterparty_id
   LEFT JOIN registry sg ON sg.entity_id = sn.group_id
-  CROSS JOIN LATERAL (
-    SELECT coalesce(l.cancel_type = 0, false) AS penalty,
-           CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0)
-                ELSE coalesce(d.total - d.balance, 0.0) END AS paid_so_far
-  ) v
-  CROSS JOIN LATERAL (
-    SELECT CASE WHEN cur.code = 'AED' THEN d.balance / 3.6725 ELSE d.balance * o.rate END AS bal_usd,
-           CASE WHEN cur.code = 'AED' THEN d.total / 3.6725 ELSE d.total * o.rate END AS tot_usd,
-           CASE WHEN cur.code = 'AED' THEN v.paid_so_far / 3.6725 ELSE v.paid_so_far * o.rate END AS paid_usd
-  ) usd
-  WHERE ja.job_status_code IN (700, 800, 900, 1000) OR (ja.job_status_code = 9000 AND penalty)
+  WHERE ja.job_status_code IN (700, 800, 900, 1000) OR (ja.job_status_code = 9000 AND coalesce(l.cancel_type = 0, false))
 ), stacked AS (
   SELECT * FROM booked UNION ALL SELECT * FROM invoiced
 ), grouped AS (
