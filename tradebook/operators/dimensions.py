@@ -22,7 +22,8 @@ REGISTRY_BROADCAST_ROWS = 2_000_000
 _REGISTRY_SMALL: dict[tuple[str, str], bool] = {}
 
 
-def _registry_is_small(t: Tables) -> bool:
+def registry_is_small(t: Tables) -> bool:
+    """Whether the registry is within the broadcast bound (checked once per session and folder)."""
     key = (t.spark.sparkContext.applicationId, t.root)
     if key not in _REGISTRY_SMALL:
         _REGISTRY_SMALL[key] = t.raw("registry").count() <= REGISTRY_BROADCAST_ROWS
@@ -43,7 +44,7 @@ def _build_slice(t: Tables, kinds: tuple[str, ...] | None, columns: dict[str, st
     if kinds is not None:
         reg = reg.where(F.col("kind").isin(*kinds))
     out = reg.select(*[F.col(src).alias(dst) for dst, src in columns.items()])
-    return F.broadcast(out) if _registry_is_small(t) else out
+    return F.broadcast(out) if registry_is_small(t) else out
 
 
 def lookup(

@@ -40,7 +40,7 @@ from tradebook.operators.allocation import (
     with_net_paid,
     with_rebuilt_totals,
 )
-from tradebook.operators.dimensions import registry_slice
+from tradebook.operators.dimensions import registry_is_small, registry_slice
 from tradebook.operators.documents import side_documents, signed, with_payee
 from tradebook.operators.lines import (
     drop_trade_type_counts,
@@ -188,6 +188,10 @@ def _build_job_frame(t: Tables, cfg: ReportConfig) -> DataFrame:
     ).where(live("_cd"))
     groups = registry_slice(t, None, {"_cg": "entity_id", "_group_name": "name", "_gd": "is_deleted"}).where(live("_gd"))
     perf = customer_payment_performance(t).withColumnRenamed("days_late", "payment_performance")
+    # One row per customer at most, and customers live in the bounded registry: broadcasting it
+    # keeps a customer that holds many jobs from landing in a single join task.
+    if registry_is_small(t):
+        perf = F.broadcast(perf)
     out = (
         jobs.join(vessels, "vessel_id", "left")
         .join(ports, "port_id", "left")
