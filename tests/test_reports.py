@@ -219,3 +219,34 @@ def test_aging_buckets_add_up(spark, data_dir):
         seller_total = aging.payables_report(t).agg(F.sum("outstanding_amount_usd")).first()[0] or 0.0
         got = buckets.where(F.col("side") == "seller").agg(F.sum("total_usd")).first()[0] or 0.0
         assert abs(seller_total - got) < 0.01 * max(1, buckets.count())
+
+
+def test_whole_group_fill_conserves_header_vat(spark, data_dir):
+    """With the corrected fill every merged invoice allocates exactly its header VAT, wherever
+    the header row sits; the established backward fill may fall short."""
+    from tradebook.operators.allocation import invoice_rows, with_allocated_charges
+
+    for root in _roots(data_dir):
+        rows = with_allocated_charges(invoice_rows(Tables(spark, root)).where(F.col("merge_code").isNotNull()), True)
+        groups = rows.groupBy("side", "job_id", "merge_code").agg(
+            F.max("vat").alias("header"),
+            F.sum("alloc_vat").alias("allocated"),
+            F.sum("weight").alias("weights"),
+            F.count_if(F.col("qty").isNull()).alias("missing_qty"),
+        )
+        # Groups whose quantities are all known, so the weights add up to 1.
+        complete = groups.where((F.col("missing_qty") == 0) & (F.abs(F.col("weights") - 1) < 1e-9))
+        assert complete.count() > 0
+        off = complete.where(F.abs(F.col("header") - F.col("allocated")) > 1e-6 * (F.abs(F.col("header")) + 1))
+        assert off.count() == 0
+
+
+def test_export_sales_ledger_repeated_aed_test_and_its_correction(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    non_aed = (F.col("selling_price_currency") != F.lit("AED")) & F.col("amount_received").isNotNull()
+    kept = ledgers.sales_export_rows(Tables(spark, root))
+    # As established: the export tests AED twice, so other currencies get no USD receipt.
+    assert kept.where(non_aed & F.col("amount_received_usd").isNotNull()).count() == 0
+    fixed = ledgers.sales_export_rows(Tables(spark, root), ReportConfig(fix_defects=True))
+    assert fixed.where(non_aed & F.col("amount_received_usd").isNotNull()).count() > 0
+    assert fixed.count() == kept.count()
