@@ -38,6 +38,8 @@ KEYS = {
     "receivables_report": ["job_number", "invoice_number"],
     "payables_export": ["job_number", "seller_invoice_number"],
     "receivables_export": ["job_number", "invoice_number"],
+    "seller_invoice_lines": ["id"],
+    "customer_invoice_lines": ["id"],
     "load_trading_tables": ["table_name"],
     "current_seller_invoices": ["id"],
     "customer_invoice_stream_merge": ["id"],
