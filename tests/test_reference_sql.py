@@ -40,6 +40,8 @@ KEYS = {
     "receivables_export": ["job_number", "invoice_number"],
     "seller_invoice_lines": ["id"],
     "customer_invoice_lines": ["id"],
+    "seller_proforma_lines": ["proforma_id"],
+    "customer_proforma_lines": ["proforma_id"],
     "load_trading_tables": ["table_name"],
     "current_seller_invoices": ["id"],
     "customer_invoice_stream_merge": ["id"],
