@@ -41,6 +41,10 @@ KEYS = {
     "seller_invoice_lines": ["id"],
     "customer_invoice_lines": ["id"],
     "seller_proforma_lines": ["proforma_id"],
+    "booked_payable_items": ["job_number"],
+    "invoiced_payable_items": ["job_number", "seller_invoice_number"],
+    "booked_receivable_items": ["job_number"],
+    "invoiced_receivable_items": ["job_number", "invoice_number"],
     "customer_proforma_lines": ["proforma_id"],
     "load_trading_tables": ["table_name"],
     "current_seller_invoices": ["id"],
