@@ -42,6 +42,8 @@ KEYS = {
     "customer_invoice_lines": ["id"],
     "seller_proforma_lines": ["proforma_id"],
     "booked_payable_items": ["job_number"],
+    "purchase_export": ["position"],
+    "sales_export": ["position"],
     "invoiced_payable_items": ["job_number", "seller_invoice_number"],
     "booked_receivable_items": ["job_number"],
     "invoiced_receivable_items": ["job_number", "invoice_number"],

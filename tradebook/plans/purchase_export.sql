@@ -1,0 +1,247 @@
+-- purchase_export: reference result in DuckDB SQL over the raw tables, used to test the Spark job.
+WITH reg AS (
+  SELECT * FROM registry WHERE is_deleted = false
+), seller AS (
+  SELECT * FROM seller_invoices
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+), customer AS (
+  SELECT * FROM customer_invoices
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+), tonnes_per_unit(factor_group, factor_unit, factor) AS (
+  -- Tonnes per unit by grade group; units 0-7 are MT, KG, Litres, IG, CBM, US Gallons, Barrels, KL.
+  VALUES ('GO', 0, 1.0), ('GO', 1, 0.001), ('GO', 2, 0.00085), ('GO', 3, 0.0038641765),
+         ('GO', 4, 0.85), ('GO', 5, 0.0032), ('GO', 6, 0.134), ('GO', 7, 0.85),
+         ('FO', 0, 1.0), ('FO', 1, 0.001), ('FO', 2, 0.00094), ('FO', 3, 0.0042733246),
+         ('FO', 4, 0.94), ('FO', 5, 0.0037), ('FO', 6, 0.157), ('FO', 7, 0.94)
+), unit_label(label_unit, label) AS (
+  VALUES (0, 'MT'), (1, 'KG'), (2, 'Litres'), (3, 'IG'), (4, 'CBM'), (5, 'US Gallons'),
+         (6, 'Barrels'), (7, 'KL')
+), cost_c AS (
+  SELECT job_id, line_seller_id, sum(amount_usd) AS amount FROM misc_costs
+  WHERE is_deleted = false AND is_from_customer = true GROUP BY job_id, line_seller_id
+), cost_s AS (
+  SELECT job_id, line_seller_id, sum(amount_usd) AS amount FROM misc_costs
+  WHERE is_deleted = false AND is_to_seller = true GROUP BY job_id, line_seller_id
+), brk AS (
+  SELECT b.line_id, b.job_id,
+         sb.name AS seller_broker_name, cb.name AS customer_broker_name,
+         CASE WHEN b.seller_basis = 0 THEN 'Unit' ELSE 'Lumpsum' END AS seller_broker_basis,
+         CASE WHEN b.seller_basis = 1 THEN NULL ELSE su.label END AS seller_broker_unit,
+         CASE WHEN b.customer_basis = 0 THEN 'Unit' ELSE 'Lumpsum' END AS customer_broker_basis,
+         CASE WHEN b.customer_basis = 1 THEN NULL ELSE cu.label END AS customer_broker_unit,
+         b.seller_fee AS seller_brokerage, sc.code AS seller_brokerage_currency,
+         CASE WHEN sc.code = 'AED' THEN b.seller_fee / 3.6725 ELSE b.seller_fee * b.seller_rate END AS seller_brokerage_raw,
+         b.customer_fee AS customer_brokerage, cc.code AS customer_brokerage_currency,
+         CASE WHEN cc.code = 'AED' THEN b.customer_fee / 3.6725 ELSE b.customer_fee * b.customer_rate END AS customer_brokerage_raw
+  FROM brokerage b
+  LEFT JOIN reg sc ON sc.entity_id = b.seller_currency_id
+  LEFT JOIN reg cc ON cc.entity_id = b.customer_currency_id
+  LEFT JOIN reg sb ON sb.entity_id = b.seller_broker_id
+  LEFT JOIN reg cb ON cb.entity_id = b.customer_broker_id
+  LEFT JOIN unit_label su ON su.label_unit = b.seller_unit
+  LEFT JOIN unit_label cu ON cu.label_unit = b.customer_unit
+  WHERE b.is_deleted = false AND (b.seller_fee IS NOT NULL OR b.customer_fee IS NOT NULL)
+), base AS (
+  SELECT j.job_id, j.code AS job_code, j.status, j.created_at, j.delivery_start_at, j.vessel_id,
+         j.port_id, j.trader_id, l.line_id, l.seller_id AS line_seller, l.fuel_id,
+         l.grade_spec_id AS line_spec_id, l.description, l.unit, l.trade_type, l.is_cancelled,
+         l.cancel_type, coalesce(n.qty_min, l.qty_min) AS qmin, coalesce(n.qty_max, l.qty_max) AS qmax,
+         ls.line_seller_id, ls.supplier_id AS ls_supplier_id, ls.currency_id AS offer_currency_id,
+         ls.rate AS offer_rate, n.seller_credit_days, n.stem_at, n.booked_at, n.nominated_at,
+         n.grade_spec_id AS nom_spec_id, m.currency_id AS margin_currency_id, m.rate AS margin_rate,
+         m.buy_price, m.buy_price_usd, m.sell_price, m.sell_price_usd, m.margin,
+         cc.amount AS deal_customer_cost, cs.amount AS deal_seller_cost
+  FROM jobs j
+  JOIN fuel_lines l ON l.job_id = j.job_id AND l.is_deleted = false AND l.is_lost = false
+  JOIN line_sellers ls ON ls.line_id = l.line_id AND ls.seller_id = l.seller_id AND ls.is_deleted = false
+  JOIN nominations n ON n.line_seller_id = ls.line_seller_id AND n.job_id = l.job_id
+       AND n.is_deleted = false AND n.is_booked = true AND n.is_nominated = true AND n.booked_at IS NOT NULL
+  LEFT JOIN margins m ON m.line_seller_id = ls.line_seller_id AND m.is_deleted = false
+  LEFT JOIN cost_c cc ON cc.line_seller_id = ls.line_seller_id AND cc.job_id = ls.job_id
+  LEFT JOIN cost_s cs ON cs.line_seller_id = ls.line_seller_id AND cs.job_id = ls.job_id
+  WHERE j.status IN (650, 700, 800, 900, 1000, 9000)
+), facts AS (
+  SELECT base.*, d.unit AS bdn_unit, d.delivered_at, coalesce(s.qty, d.qty) AS bdn,
+         s.number AS d_number, s.type AS d_type, s.settlement_type AS d_settlement_type,
+         s.payment_term AS d_payment_term, s.credit_days AS d_credit_days, s.price AS d_price, s.additional_usd AS d_additional,
+         s.misc_cost AS d_misc, s.subtotal AS d_subtotal, s.total AS d_total, s.paid AS d_paid,
+         s.due_at AS d_due_at, s.expected_at AS d_expected_at, s.approved_at AS d_approved_at,
+         s.settled_at AS d_settled_at, s.acknowledged_at AS d_acknowledged_at,
+         s.created_at AS d_created_at, s.modified_at AS d_modified_at, s.invoiced_at AS d_invoiced_at,
+         s.seller_id AS d_seller_id, s.supplier_id AS d_supplier_id, s.counterparty_id AS d_counterparty_id,
+         p.paid AS pf_paid, c.total AS o_total, c.subtotal AS o_subtotal,
+         c.additional_usd AS o_additional, c.misc_cost AS o_misc,
+         brk.seller_broker_name, brk.customer_broker_name, brk.seller_broker_basis,
+         brk.seller_broker_unit, brk.customer_broker_basis, brk.customer_broker_unit,
+         brk.seller_brokerage, brk.seller_brokerage_currency, brk.seller_brokerage_raw,
+         brk.customer_brokerage, brk.customer_brokerage_currency, brk.customer_brokerage_raw
+  FROM base
+  LEFT JOIN deliveries d ON d.line_id = base.line_id AND d.is_deleted = false
+  LEFT JOIN (SELECT * FROM seller WHERE is_deleted = false) s ON s.line_id = base.line_id
+  LEFT JOIN proformas p ON p.line_id = base.line_id AND p.is_deleted = false AND p.side = 'seller'
+  LEFT JOIN (SELECT * FROM customer WHERE is_deleted = false AND type = 0) c ON c.line_id = base.line_id
+  LEFT JOIN brk ON brk.line_id = base.line_id AND brk.job_id = base.job_id
+), named AS (
+  SELECT facts.*, v.name AS vessel_name, pt.name AS port_name, tr.name AS assignee,
+         tr.code AS user_id, tr.email AS user_email, gg.code AS grade_group,
+         coalesce(gs1.name, gs2.name) AS grade_spec_name, sc.code AS sell_code, bc.code AS buy_code,
+         sup.name AS ls_supplier_name, cp.kind AS cp_kind, cp.name AS cp_name,
+         ds.name AS doc_seller, lsn.name AS line_seller_name, dsup.name AS doc_supplier,
+         bu.label AS bdn_unit_label
+  FROM facts
+  LEFT JOIN reg v ON v.entity_id = facts.vessel_id
+  LEFT JOIN reg pt ON pt.entity_id = facts.port_id
+  LEFT JOIN reg tr ON tr.entity_id = facts.trader_id
+  LEFT JOIN reg f ON f.entity_id = facts.fuel_id
+  LEFT JOIN reg gg ON gg.entity_id = f.group_id
+  LEFT JOIN reg gs1 ON gs1.entity_id = facts.line_spec_id
+  LEFT JOIN reg gs2 ON gs2.entity_id = facts.nom_spec_id
+  LEFT JOIN reg sc ON sc.entity_id = facts.margin_currency_id
+  LEFT JOIN reg bc ON bc.entity_id = facts.offer_currency_id
+  LEFT JOIN (SELECT * FROM reg WHERE kind = 'supplier') sup ON sup.entity_id = facts.ls_supplier_id
+  LEFT JOIN (SELECT * FROM reg WHERE kind IN ('surveyor', 'agent', 'supplier', 'broker', 'seller')) cp
+       ON cp.entity_id = facts.d_counterparty_id
+  LEFT JOIN (SELECT * FROM reg WHERE kind = 'seller') ds ON ds.entity_id = facts.d_seller_id
+  LEFT JOIN (SELECT * FROM reg WHERE kind = 'seller') lsn ON lsn.entity_id = facts.line_seller
+  LEFT JOIN (SELECT * FROM reg WHERE kind = 'supplier') dsup ON dsup.entity_id = facts.d_supplier_id
+  LEFT JOIN unit_label bu ON bu.label_unit = facts.bdn_unit
+), valued AS (
+  SELECT named.*,
+         CASE WHEN grade_group IN ('GO', 'FO') THEN
+              CASE WHEN unit = 0 THEN qmin WHEN f1.factor IS NOT NULL THEN
+                   sign(qmin * f1.factor) * floor(abs(qmin * f1.factor) * 10000 + 0.5 + 1e-6) / 10000 + 0.0 END
+              ELSE qmin END AS qmin_mt,
+         CASE WHEN grade_group IN ('GO', 'FO') THEN
+              CASE WHEN unit = 0 THEN qmax WHEN f1.factor IS NOT NULL THEN
+                   sign(qmax * f1.factor) * floor(abs(qmax * f1.factor) * 10000 + 0.5 + 1e-6) / 10000 + 0.0 END
+              ELSE qmax END AS qmax_mt,
+         CASE WHEN grade_group IN ('GO', 'FO') THEN
+              CASE WHEN bdn_unit = 0 THEN bdn WHEN f2.factor IS NOT NULL THEN
+                   sign(bdn * f2.factor) * floor(abs(bdn * f2.factor) * 10000 + 0.5 + 1e-6) / 10000 + 0.0 END
+              ELSE bdn END AS bdn_mt,
+         CASE WHEN sell_code IS NULL THEN NULL WHEN sell_code = 'AED' THEN o_total / 3.6725 ELSE o_total * margin_rate END AS o_total_usd,
+         CASE WHEN sell_code IS NULL THEN NULL WHEN sell_code = 'AED' THEN o_subtotal / 3.6725 ELSE o_subtotal * margin_rate END AS o_subtotal_usd,
+         CASE WHEN buy_code IS NULL THEN NULL WHEN buy_code = 'AED' THEN d_total / 3.6725 ELSE d_total * offer_rate END AS d_total_usd,
+         CASE WHEN buy_code IS NULL THEN NULL WHEN buy_code = 'AED' THEN d_subtotal / 3.6725 ELSE d_subtotal * offer_rate END AS d_subtotal_usd,
+         CASE WHEN buy_code IS NULL THEN NULL WHEN buy_code = 'AED' THEN d_paid / 3.6725 ELSE d_paid * offer_rate END AS d_paid_usd,
+         CASE WHEN buy_code IS NULL THEN NULL WHEN buy_code = 'AED' THEN pf_paid / 3.6725 ELSE pf_paid * offer_rate END AS pf_paid_usd,
+         CASE WHEN buy_code = 'AED' THEN coalesce(d_price / 3.6725, buy_price / 3.6725)
+              WHEN buy_code <> 'AED' THEN coalesce(d_price * offer_rate, buy_price_usd) END AS buying_usd_raw,
+         CASE WHEN sell_code = 'AED' THEN sell_price / 3.6725
+              WHEN sell_code <> 'AED' THEN sell_price_usd END AS selling_usd_raw
+  FROM named
+  LEFT JOIN tonnes_per_unit f1 ON f1.factor_group = named.grade_group AND f1.factor_unit = named.unit
+  LEFT JOIN tonnes_per_unit f2 ON f2.factor_group = named.grade_group AND f2.factor_unit = named.bdn_unit
+)
+, export_rows AS (
+SELECT 'GS' AS data_source, job_code, vessel_name, port_name,
+       CAST(coalesce(stem_at, booked_at) AS DATE) AS stem_date,
+       CAST(delivery_start_at AS DATE) AS delivery_start_date,
+       CAST(delivered_at AS DATE) AS delivery_date,
+       coalesce(CASE WHEN cp_kind = 'surveyor' THEN cp_name END, CASE WHEN cp_kind = 'agent' THEN cp_name END,
+                ls_supplier_name, CASE WHEN cp_kind = 'broker' THEN cp_name END,
+                CASE WHEN cp_kind = 'seller' THEN cp_name END, doc_seller, line_seller_name) AS seller_name,
+       coalesce(doc_supplier, CASE WHEN cp_kind = 'supplier' THEN cp_name END) AS supplier_name,
+       seller_broker_name, customer_broker_name, seller_broker_basis, seller_broker_unit,
+       customer_broker_basis, customer_broker_unit,
+       d_number AS invoice_number, CAST(d_invoiced_at AS DATE) AS invoice_date,
+       CASE d_type WHEN 0 THEN 'Invoice' WHEN 1 THEN 'Credit Note' WHEN 2 THEN 'Debit Note' END AS invoice_type,
+       CASE status WHEN 0 THEN 'Draft' WHEN 100 THEN 'RaisedByClient' WHEN 200 THEN 'Pending Credit Approval'
+            WHEN 300 THEN 'Rejected' WHEN 400 THEN 'Credit Approved' WHEN 500 THEN 'PreApproved'
+            WHEN 600 THEN 'Auction' WHEN 650 THEN 'PartlyBooked' WHEN 700 THEN 'PartlyBooked'
+            WHEN 800 THEN 'Booked' WHEN 900 THEN 'PartlyDelivered' WHEN 1000 THEN 'Delivered'
+            WHEN 1500 THEN 'LostStem' WHEN 9000 THEN 'Cancelled' WHEN 10000 THEN 'Invoiced'
+            WHEN 15000 THEN 'Closed' END AS job_status,
+       CASE cancel_type WHEN 0 THEN 'With Penalty' WHEN 1 THEN 'Without Penalty' END AS cancellation_status,
+       CAST(created_at AS DATE) AS inquiry_received_date,
+       CAST(d_due_at AS DATE) AS payment_due_date,
+       CAST(d_expected_at AS DATE) AS expected_payment_date,
+       CAST(coalesce(d_settled_at, d_acknowledged_at) AS DATE) AS date_settled,
+       qmin AS quantity_min, qmin_mt AS quantity_min_mt, qmax AS quantity_max, qmax_mt AS quantity_max_mt,
+       bdn AS bdn_billing_quantity, bdn_unit_label AS bdn_unit, bdn_mt AS bdn_qty_mt,
+       description AS fuel_name, grade_spec_name,
+       sell_price AS selling_price, sell_code AS selling_price_currency,
+       sign(selling_usd_raw) * floor(abs(selling_usd_raw) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS selling_price_usd,
+       coalesce(d_price, buy_price) AS buying_price, buy_code AS buying_price_currency,
+       sign(buying_usd_raw) * floor(abs(buying_usd_raw) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS buying_price_usd,
+       seller_brokerage, seller_brokerage_currency,
+       sign(seller_brokerage_raw) * floor(abs(seller_brokerage_raw) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS seller_brokerage_usd,
+       customer_brokerage, customer_brokerage_currency,
+       sign(customer_brokerage_raw) * floor(abs(customer_brokerage_raw) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS customer_brokerage_usd,
+       sign(margin) * floor(abs(margin) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS margin,
+       NULL AS misc_cost_item_one_name, NULL AS misc_cost_item_one_amount,
+       NULL AS misc_cost_item_two_name, NULL AS misc_cost_item_two_amount,
+       NULL AS misc_cost_item_three_name, NULL AS misc_cost_item_three_amount,
+       NULL AS misc_cost_item_four_name, NULL AS misc_cost_item_four_amount,
+       NULL AS misc_cost_item_five_name, NULL AS misc_cost_item_five_amount,
+       CASE WHEN d_type = 0 THEN o_total END AS customer_invoice_total_amount,
+       CASE WHEN d_type = 0 THEN sign(o_total_usd) * floor(abs(o_total_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 END
+            AS customer_invoice_total_amount_usd,
+       CASE WHEN d_type = 0 THEN o_subtotal END AS customer_invoice_subtotal,
+       CASE WHEN d_type = 0 THEN sign(o_subtotal_usd) * floor(abs(o_subtotal_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 END
+            AS customer_invoice_subtotal_usd,
+       CASE WHEN d_type IS NULL THEN deal_customer_cost WHEN d_type = 0 THEN o_misc END AS customer_grade_misc_cost,
+       CASE WHEN d_type = 0 THEN o_additional END AS customer_invoice_additional_cost,
+       sell_code AS customer_currency,
+       d_total AS seller_invoice_total_amount,
+       sign(d_total_usd) * floor(abs(d_total_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS seller_invoice_total_amount_usd,
+       d_subtotal AS seller_invoice_subtotal,
+       sign(d_subtotal_usd) * floor(abs(d_subtotal_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS seller_invoice_subtotal_usd,
+       d_paid AS amount_paid,
+       sign(d_paid_usd) * floor(abs(d_paid_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS amount_paid_usd,
+       coalesce(d_misc, deal_seller_cost) AS seller_grade_misc_cost,
+       d_additional AS seller_invoice_additional_cost,
+       buy_code AS seller_currency,
+       assignee,
+       CASE trade_type WHEN 0 THEN 'spot' WHEN 1 THEN 'Contract' END AS trade_type,
+       coalesce(d_credit_days, seller_credit_days) AS payment_terms,
+       CASE d_settlement_type WHEN 0 THEN 'Not paid' WHEN 1 THEN 'Partly paid' WHEN 2 THEN 'Paid'
+            ELSE 'Not paid' END AS payment_status,
+       CAST(d_created_at AS DATE) AS creation_date,
+       CAST(d_modified_at AS DATE) AS last_modification_date,
+       0 AS source_rank,
+       CASE WHEN coalesce(stem_at, booked_at) IS NULL THEN 0 ELSE 1 END AS undated_rank,
+       CASE WHEN job_code IS NULL OR length(rtrim(job_code)) <= 1 THEN 0
+            WHEN regexp_full_match(substr(rtrim(job_code), 2), '[0-9]+')
+            THEN TRY_CAST(substr(rtrim(job_code), 2) AS BIGINT) END AS job_number
+FROM valued
+)
+SELECT *,
+  row_number() OVER (ORDER BY
+    source_rank, undated_rank, stem_date DESC NULLS LAST, job_number DESC NULLS LAST,
+    data_source ASC NULLS FIRST, job_code ASC NULLS FIRST, vessel_name ASC NULLS FIRST,
+    port_name ASC NULLS FIRST, delivery_start_date ASC NULLS FIRST, delivery_date ASC NULLS FIRST,
+    seller_name ASC NULLS FIRST, supplier_name ASC NULLS FIRST, seller_broker_name ASC NULLS FIRST,
+    customer_broker_name ASC NULLS FIRST, seller_broker_basis ASC NULLS FIRST,
+    seller_broker_unit ASC NULLS FIRST, customer_broker_basis ASC NULLS FIRST,
+    customer_broker_unit ASC NULLS FIRST, invoice_number ASC NULLS FIRST,
+    invoice_date ASC NULLS FIRST, invoice_type ASC NULLS FIRST, job_status ASC NULLS FIRST,
+    cancellation_status ASC NULLS FIRST, inquiry_received_date ASC NULLS FIRST,
+    payment_due_date ASC NULLS FIRST, expected_payment_date ASC NULLS FIRST,
+    date_settled ASC NULLS FIRST, quantity_min ASC NULLS FIRST, quantity_min_mt ASC NULLS FIRST,
+    quantity_max ASC NULLS FIRST, quantity_max_mt ASC NULLS FIRST,
+    bdn_billing_quantity ASC NULLS FIRST, bdn_unit ASC NULLS FIRST, bdn_qty_mt ASC NULLS FIRST,
+    fuel_name ASC NULLS FIRST, grade_spec_name ASC NULLS FIRST, selling_price ASC NULLS FIRST,
+    selling_price_currency ASC NULLS FIRST, selling_price_usd ASC NULLS FIRST,
+    buying_price ASC NULLS FIRST, buying_price_currency ASC NULLS FIRST,
+    buying_price_usd ASC NULLS FIRST, seller_brokerage ASC NULLS FIRST,
+    seller_brokerage_currency ASC NULLS FIRST, seller_brokerage_usd ASC NULLS FIRST,
+    customer_brokerage ASC NULLS FIRST, customer_brokerage_currency ASC NULLS FIRST,
+    customer_brokerage_usd ASC NULLS FIRST, margin ASC NULLS FIRST,
+    misc_cost_item_one_name ASC NULLS FIRST, misc_cost_item_one_amount ASC NULLS FIRST,
+    misc_cost_item_two_name ASC NULLS FIRST, misc_cost_item_two_amount ASC NULLS FIRST,
+    misc_cost_item_three_name ASC NULLS FIRST, misc_cost_item_three_amount ASC NULLS FIRST,
+    misc_cost_item_four_name ASC NULLS FIRST, misc_cost_item_four_amount ASC NULLS FIRST,
+    misc_cost_item_five_name ASC NULLS FIRST, misc_cost_item_five_amount ASC NULLS FIRST,
+    customer_invoice_total_amount ASC NULLS FIRST,
+    customer_invoice_total_amount_usd ASC NULLS FIRST, customer_invoice_subtotal ASC NULLS FIRST,
+    customer_invoice_subtotal_usd ASC NULLS FIRST, customer_grade_misc_cost ASC NULLS FIRST,
+    customer_invoice_additional_cost ASC NULLS FIRST, customer_currency ASC NULLS FIRST,
+    seller_invoice_total_amount ASC NULLS FIRST, seller_invoice_total_amount_usd ASC NULLS FIRST,
+    seller_invoice_subtotal ASC NULLS FIRST, seller_invoice_subtotal_usd ASC NULLS FIRST,
+    amount_paid ASC NULLS FIRST, amount_paid_usd ASC NULLS FIRST,
+    seller_grade_misc_cost ASC NULLS FIRST, seller_invoice_additional_cost ASC NULLS FIRST,
+    seller_currency ASC NULLS FIRST, assignee ASC NULLS FIRST, trade_type ASC NULLS FIRST,
+    payment_terms ASC NULLS FIRST, payment_status ASC NULLS FIRST, creation_date ASC NULLS FIRST,
+    last_modification_date ASC NULLS FIRST) AS position
+FROM export_rows
