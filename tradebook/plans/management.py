@@ -45,7 +45,6 @@ from tradebook.operators.documents import side_documents, signed, with_payee
 from tradebook.operators.lines import (
     drop_trade_type_counts,
     segment_of,
-    settlement_label,
     stage,
     trade_type_counts,
     trade_types_from_counts,
