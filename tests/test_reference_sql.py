@@ -43,6 +43,8 @@ KEYS = {
     "seller_proforma_lines": ["proforma_id"],
     "booked_payable_items": ["job_number"],
     "purchase_export": ["position"],
+    "aging_buckets": ["side", "counterparty"],
+    "open_position_by_counterparty": ["party_key"],
     "sales_export": ["position"],
     "invoiced_payable_items": ["job_number", "seller_invoice_number"],
     "booked_receivable_items": ["job_number"],

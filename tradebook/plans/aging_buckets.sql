@@ -1,0 +1,328 @@
+-- aging_buckets: reference result in DuckDB SQL over the raw tables, used to test the Spark job.
+-- Both aging reports at 2025-12-31, the jobs' default as-of date.
+WITH pay AS (
+  WITH seller AS (
+    SELECT * FROM seller_invoices
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+  ), job_attr AS (
+    SELECT j.job_id, j.code AS job_number, j.status AS job_status_code, j.delivery_start_at,
+           v.name AS vessel, p.name AS port_name, a.name AS assignee, g.name AS customer_group
+    FROM jobs j
+    JOIN registry v ON v.entity_id = j.vessel_id
+    JOIN registry p ON p.entity_id = j.port_id
+    JOIN registry a ON a.entity_id = j.trader_id
+    LEFT JOIN (SELECT * FROM registry WHERE is_deleted = false) c ON c.entity_id = j.customer_id
+    LEFT JOIN (SELECT * FROM registry WHERE is_deleted = false) g ON g.entity_id = c.group_id
+  ), job_attr_left AS (
+    SELECT j.job_id, j.code AS job_number, j.status AS job_status_code, j.delivery_start_at,
+           v.name AS vessel, p.name AS port_name, a.name AS assignee, g.name AS customer_group
+    FROM jobs j
+    LEFT JOIN registry v ON v.entity_id = j.vessel_id
+    LEFT JOIN registry p ON p.entity_id = j.port_id
+    LEFT JOIN registry a ON a.entity_id = j.trader_id
+    LEFT JOIN (SELECT * FROM registry WHERE is_deleted = false) c ON c.entity_id = j.customer_id
+    LEFT JOIN (SELECT * FROM registry WHERE is_deleted = false) g ON g.entity_id = c.group_id
+  ), job_cost AS (
+    SELECT job_id, sum(amount_usd) AS job_cost_usd FROM misc_costs WHERE is_to_seller = true GROUP BY job_id
+  ), open_noms AS (
+    SELECT n.* FROM nominations n
+    WHERE n.is_deleted = false AND n.is_booked = true AND n.is_nominated = true
+      AND n.line_seller_id IN (
+        SELECT line_seller_id FROM line_sellers WHERE is_deleted = false AND line_id IN (
+          SELECT line_id FROM fuel_lines
+          WHERE is_deleted = false AND is_delivered = false AND is_cancelled = false))
+  ), booked AS (
+    SELECT DISTINCT
+           sn.name AS seller_name, ja.customer_group AS customer_group_name, bn.name AS broker_name,
+           sg.name AS seller_group, ja.job_number, CAST(NULL AS VARCHAR) AS seller_invoice_number,
+           coalesce(CAST(pf.due_at AS DATE), CAST(ja.delivery_start_at AS DATE) + n.seller_credit_days) AS payment_due_date,
+           CAST(NULL AS DATE) AS invoice_date, CAST(NULL AS INTEGER) AS overdue_days,
+           CASE WHEN est AND pf.balance IS NOT NULL THEN sign(pf.balance) * floor(abs(pf.balance) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                WHEN est THEN estimate ELSE 0.0 END AS outstanding_amount,
+           CASE WHEN est AND pf.balance IS NOT NULL THEN sign((CASE WHEN n.code = 'AED' THEN pf.balance / 3.6725 ELSE pf.balance * n.offer_rate END)) * floor(abs((CASE WHEN n.code = 'AED' THEN pf.balance / 3.6725 ELSE pf.balance * n.offer_rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                WHEN est THEN estimate_usd ELSE 0.0 END AS outstanding_amount_usd,
+           CASE WHEN est AND pf.total IS NOT NULL THEN sign(pf.total) * floor(abs(pf.total) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                WHEN est THEN estimate ELSE 0.0 END AS invoice_amount,
+           CASE WHEN est AND pf.total IS NOT NULL THEN sign((CASE WHEN n.code = 'AED' THEN pf.total / 3.6725 ELSE pf.total * n.offer_rate END)) * floor(abs((CASE WHEN n.code = 'AED' THEN pf.total / 3.6725 ELSE pf.total * n.offer_rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                WHEN est THEN estimate_usd ELSE 0.0 END AS invoice_amount_usd,
+           CASE WHEN est AND pf.paid IS NOT NULL THEN sign(pf.paid) * floor(abs(pf.paid) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                ELSE 0.0 END AS amount_paid_so_far,
+           CASE WHEN est AND pf.paid IS NOT NULL THEN sign((CASE WHEN n.code = 'AED' THEN pf.paid / 3.6725 ELSE pf.paid * n.offer_rate END)) * floor(abs((CASE WHEN n.code = 'AED' THEN pf.paid / 3.6725 ELSE pf.paid * n.offer_rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                ELSE 0.0 END AS amount_paid_so_far_usd,
+           ja.vessel, ja.port_name, ja.assignee, CAST(ja.delivery_start_at AS DATE) AS delivery_date,
+           CAST(NULL AS DATE) AS expected_payment_date, n.code AS currency, 'Uninvoiced' AS invoice_status,
+           CAST(NULL AS VARCHAR) AS cancellation_status,
+           CASE ja.job_status_code WHEN 0 THEN 'Draft' WHEN 100 THEN 'Raised By Client' WHEN 200 THEN 'Sent For Approval'
+                WHEN 300 THEN 'Rejected' WHEN 400 THEN 'Approved' WHEN 500 THEN 'PreApproved' WHEN 600 THEN 'Auction'
+                WHEN 700 THEN 'Partly Booked' WHEN 800 THEN 'Booked' WHEN 900 THEN 'Partly Delivered'
+                WHEN 1000 THEN 'Delivered' WHEN 1500 THEN 'Lost Stem' WHEN 9000 THEN 'Cancelled'
+                WHEN 10000 THEN 'Invoiced' WHEN 15000 THEN 'Closed' END AS job_status,
+           CAST(NULL AS VARCHAR) AS payment_status
+    FROM (
+      SELECT n.*, ls.seller_id AS ls_seller_id, ls.currency_id AS offer_currency_id, ls.rate AS offer_rate,
+             l.line_id AS booked_line, l.seller_id AS line_seller, l.is_delivered, l.is_cancelled,
+             m.buy_price, m.buy_price_usd, cur0.code AS code,
+             (l.is_delivered = false OR l.is_cancelled = true) AS est,
+             n.qty_max * m.buy_price + coalesce(jc.job_cost_usd, 0.0) AS estimate,
+             CASE WHEN cur0.code = 'AED' THEN (n.qty_max * m.buy_price + coalesce(jc.job_cost_usd, 0.0)) / 3.6725
+                  ELSE n.qty_max * m.buy_price_usd + coalesce(jc.job_cost_usd, 0.0) END AS estimate_usd
+      FROM open_noms n
+      JOIN line_sellers ls ON ls.line_seller_id = n.line_seller_id
+      JOIN fuel_lines l ON l.job_id = n.job_id AND l.seller_id = ls.seller_id
+      JOIN margins m ON m.line_seller_id = n.line_seller_id
+      JOIN registry cur0 ON cur0.entity_id = ls.currency_id
+      LEFT JOIN job_cost jc ON jc.job_id = n.job_id
+    ) n
+    JOIN job_attr_left ja ON ja.job_id = n.job_id
+    LEFT JOIN (SELECT * FROM proformas WHERE is_deleted = false AND side = 'seller') pf ON pf.line_id = n.booked_line
+    LEFT JOIN (SELECT line_id, seller_broker_id FROM brokerage WHERE is_deleted = false) brk ON brk.line_id = n.booked_line
+    LEFT JOIN (SELECT * FROM registry WHERE is_deleted = false) bn ON bn.entity_id = brk.seller_broker_id
+    LEFT JOIN registry sn ON sn.entity_id = n.line_seller
+    LEFT JOIN registry sg ON sg.entity_id = sn.group_id
+    WHERE ja.job_status_code IN (700, 800, 900) OR (ja.job_status_code = 1000 AND n.is_delivered = false)
+  ), docs AS (
+    SELECT s.* FROM seller s
+    WHERE s.is_deleted = false AND s.total <> 0 AND s.subtotal <> 0
+      AND s.line_id IN (SELECT line_id FROM fuel_lines WHERE is_deleted = false AND is_lost = false)
+      AND s.job_id IN (SELECT job_id FROM jobs WHERE is_deleted = false)
+  ), invoiced AS (
+    SELECT DISTINCT
+           sn.name AS seller_name, ja.customer_group AS customer_group_name, bn.name AS broker_name,
+           sg.name AS seller_group, ja.job_number, d.number AS seller_invoice_number,
+           CAST(d.due_at AS DATE) AS payment_due_date, CAST(d.invoiced_at AS DATE) AS invoice_date,
+           date_diff('day', CAST(d.due_at AS DATE), DATE '2025-12-31') AS overdue_days,
+           sign(d.balance) * floor(abs(d.balance) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS outstanding_amount,
+           sign((CASE WHEN cur.code = 'AED' THEN d.balance / 3.6725 ELSE d.balance * o.rate END)) * floor(abs((CASE WHEN cur.code = 'AED' THEN d.balance / 3.6725 ELSE d.balance * o.rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS outstanding_amount_usd,
+           sign(d.total) * floor(abs(d.total) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS invoice_amount,
+           sign((CASE WHEN cur.code = 'AED' THEN d.total / 3.6725 ELSE d.total * o.rate END)) * floor(abs((CASE WHEN cur.code = 'AED' THEN d.total / 3.6725 ELSE d.total * o.rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS invoice_amount_usd,
+           sign((CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END)) * floor(abs((CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS amount_paid_so_far,
+           sign((CASE WHEN cur.code = 'AED' THEN (CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END) / 3.6725 ELSE (CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END) * o.rate END)) * floor(abs((CASE WHEN cur.code = 'AED' THEN (CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END) / 3.6725 ELSE (CASE WHEN pf.paid IS NOT NULL THEN pf.paid + coalesce(d.total - d.balance, 0.0) ELSE coalesce(d.total - d.balance, 0.0) END) * o.rate END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS amount_paid_so_far_usd,
+           ja.vessel, ja.port_name, ja.assignee,
+           CASE WHEN coalesce(l.cancel_type = 0, false) AND l.is_cancelled = true THEN CAST(d.approved_at AS DATE)
+                ELSE CAST(dl.delivered_at AS DATE) END AS delivery_date,
+           CAST(d.expected_at AS DATE) AS expected_payment_date, cur.code AS currency,
+           CASE coalesce(d.status, 0) WHEN 0 THEN 'Uninvoiced' WHEN 10 THEN 'Invoice Received'
+                WHEN 20 THEN 'Pending Approval' WHEN 30 THEN 'Invoice Approved' WHEN 40 THEN 'Partly Paid'
+                WHEN 50 THEN 'Paid' END AS invoice_status,
+           CASE WHEN coalesce(l.cancel_type = 0, false) THEN 'With Penalty' END AS cancellation_status,
+           CASE ja.job_status_code WHEN 0 THEN 'Draft' WHEN 100 THEN 'Raised By Client' WHEN 200 THEN 'Sent For Approval'
+                WHEN 300 THEN 'Rejected' WHEN 400 THEN 'Approved' WHEN 500 THEN 'PreApproved' WHEN 600 THEN 'Auction'
+                WHEN 700 THEN 'Partly Booked' WHEN 800 THEN 'Booked' WHEN 900 THEN 'Partly Delivered'
+                WHEN 1000 THEN 'Delivered' WHEN 1500 THEN 'Lost Stem' WHEN 9000 THEN 'Cancelled'
+                WHEN 10000 THEN 'Invoiced' WHEN 15000 THEN 'Closed' END AS job_status,
+           CASE coalesce(d.settlement_type, 0) WHEN 0 THEN 'Not Paid' WHEN 1 THEN 'Partly Paid'
+                WHEN 2 THEN 'Paid' END AS payment_status
+    FROM job_attr ja
+    JOIN fuel_lines l ON l.job_id = ja.job_id
+    JOIN line_sellers o ON o.job_id = ja.job_id AND o.seller_id = l.seller_id
+    JOIN registry cur ON cur.entity_id = o.currency_id
+    LEFT JOIN docs d ON d.line_id = l.line_id
+    LEFT JOIN (SELECT line_id, paid FROM proformas WHERE is_deleted = false AND side = 'seller') pf ON pf.line_id = d.line_id
+    LEFT JOIN deliveries dl ON dl.line_id = d.line_id
+    LEFT JOIN registry sn ON sn.entity_id = d.seller_id
+    LEFT JOIN (SELECT * FROM registry WHERE is_deleted = false) bn ON bn.entity_id = d.counterparty_id
+    LEFT JOIN registry sg ON sg.entity_id = sn.group_id
+    WHERE ja.job_status_code IN (700, 800, 900, 1000) OR (ja.job_status_code = 9000 AND coalesce(l.cancel_type = 0, false))
+  ), stacked AS (
+    SELECT * FROM booked UNION ALL SELECT * FROM invoiced
+  ), grouped AS (
+    SELECT seller_invoice_number, seller_name, customer_group_name, broker_name, seller_group, job_number,
+           payment_due_date, invoice_date, overdue_days, vessel, port_name, assignee, delivery_date,
+           expected_payment_date, currency, invoice_status, cancellation_status, job_status, payment_status,
+           sum(outstanding_amount) AS outstanding_amount, sum(outstanding_amount_usd) AS outstanding_amount_usd,
+           sum(invoice_amount) AS invoice_amount, sum(invoice_amount_usd) AS invoice_amount_usd,
+           sum(amount_paid_so_far) AS amount_paid_so_far, sum(amount_paid_so_far_usd) AS amount_paid_so_far_usd
+    FROM stacked
+    GROUP BY seller_invoice_number, seller_name, customer_group_name, broker_name, seller_group, job_number,
+             payment_due_date, invoice_date, overdue_days, vessel, port_name, assignee, delivery_date,
+             expected_payment_date, currency, invoice_status, cancellation_status, job_status, payment_status
+  )
+  SELECT seller_name, customer_group_name, broker_name, seller_group, job_number, seller_invoice_number,
+         payment_due_date, invoice_date,
+         CASE WHEN job_status IN ('Booked', 'Partly Booked') THEN NULL WHEN invoice_status = 'Paid' THEN 0
+              ELSE overdue_days END AS overdue_days,
+         outstanding_amount, outstanding_amount_usd, invoice_amount, invoice_amount_usd, amount_paid_so_far,
+         amount_paid_so_far_usd, vessel, port_name, assignee, delivery_date, expected_payment_date, currency,
+         invoice_status, cancellation_status, job_status, payment_status,
+         coalesce(expected_payment_date, payment_due_date) AS filter_date
+  FROM grouped
+  WHERE seller_name IS NOT NULL
+), rec AS (
+  WITH customer AS (
+    SELECT * FROM customer_invoices
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+  ), job_attr AS (
+    SELECT j.job_id, j.code AS job_number, j.status AS job_status_code, j.delivery_start_at,
+           v.name AS vessel, p.name AS port_name, a.name AS assignee, c.name AS customer_name,
+           g.name AS customer_group,
+           CASE j.status WHEN 0 THEN 'Draft' WHEN 100 THEN 'Raised By Client' WHEN 200 THEN 'Sent For Approval'
+                WHEN 300 THEN 'Rejected' WHEN 400 THEN 'Approved' WHEN 500 THEN 'PreApproved' WHEN 600 THEN 'Auction'
+                WHEN 700 THEN 'Partly Booked' WHEN 800 THEN 'Booked' WHEN 900 THEN 'Partly Delivered'
+                WHEN 1000 THEN 'Delivered' WHEN 1500 THEN 'LostStem' WHEN 9000 THEN 'Cancelled'
+                WHEN 10000 THEN 'Invoiced' WHEN 15000 THEN 'Closed' END AS job_status
+    FROM jobs j
+    JOIN registry v ON v.entity_id = j.vessel_id
+    JOIN registry p ON p.entity_id = j.port_id
+    JOIN registry a ON a.entity_id = j.trader_id
+    LEFT JOIN registry c ON c.entity_id = j.customer_id
+    LEFT JOIN registry g ON g.entity_id = c.group_id
+    WHERE c.name IS NOT NULL
+  ), job_cost AS (
+    SELECT job_id, sum(amount_usd) AS job_cost_usd FROM misc_costs WHERE is_from_customer = true GROUP BY job_id
+  ), open_noms AS (
+    SELECT n.* FROM nominations n
+    WHERE n.is_deleted = false AND n.is_booked = true AND n.is_nominated = true
+      AND n.line_seller_id IN (
+        SELECT line_seller_id FROM line_sellers WHERE is_deleted = false AND line_id IN (
+          SELECT line_id FROM fuel_lines
+          WHERE is_deleted = false AND is_delivered = false AND is_cancelled = false))
+  ), booked_base AS (
+    SELECT ja.*, n.qty_max, n.customer_credit_days, m.sell_price, m.sell_price_usd, m.rate,
+           cur.code AS currency, jc.job_cost_usd AS cost, l.is_delivered,
+           pf.due_at AS pf_due_at, pf.balance AS pf_balance, pf.total AS pf_total, pf.paid AS pf_paid
+    FROM open_noms n
+    JOIN margins m ON m.line_seller_id = n.line_seller_id AND m.is_deleted = false
+    LEFT JOIN (SELECT * FROM proformas WHERE is_deleted = false AND side = 'customer') pf
+         ON pf.nomination_id = n.nomination_id
+    JOIN job_attr ja ON ja.job_id = n.job_id
+    JOIN fuel_lines l ON l.job_id = n.job_id AND l.is_deleted = false AND l.is_lost = false
+    LEFT JOIN job_cost jc ON jc.job_id = n.job_id
+    JOIN registry cur ON cur.entity_id = m.currency_id
+    WHERE ja.job_status_code IN (700, 800, 900) OR (ja.job_status_code = 1000 AND l.is_delivered = false)
+  ), booked_valued AS (
+    SELECT *,
+           qty_max * sell_price + coalesce(cost, 0.0) AS est_local,
+           qty_max * sell_price_usd + coalesce(cost, 0.0) AS usd_base,
+           (qty_max * sell_price + coalesce(cost, 0.0)) / 3.6725 AS est_aed,
+           CASE WHEN cost IS NULL THEN qty_max * sell_price_usd * rate
+                ELSE (qty_max * sell_price_usd + coalesce(cost, 0.0)) * rate END AS est_out_other,
+           CASE WHEN currency = 'AED' THEN pf_balance / 3.6725 ELSE pf_balance * rate END AS pfb_usd,
+           CASE WHEN currency = 'AED' THEN pf_total / 3.6725 ELSE pf_total * rate END AS pft_usd,
+           CASE WHEN currency = 'AED' THEN pf_paid / 3.6725 ELSE pf_paid * rate END AS pfp_usd
+    FROM booked_base
+  ), booked AS (
+    SELECT customer_name, customer_group, CAST(NULL AS VARCHAR) AS financing_facility, job_number,
+           CAST(NULL AS VARCHAR) AS invoice_number,
+           coalesce(CAST(pf_due_at AS DATE), CAST(delivery_start_at AS DATE) + customer_credit_days) AS payment_due_date,
+           CAST(NULL AS DATE) AS invoice_date, CAST(NULL AS INTEGER) AS overdue_days,
+           CASE WHEN pf_balance IS NOT NULL THEN sign(pf_balance) * floor(abs(pf_balance) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                ELSE sign(est_local) * floor(abs(est_local) * 100 + 0.5 + 1e-6) / 100 + 0.0 END AS outstanding_amount,
+           CASE WHEN pf_balance IS NOT NULL THEN sign(pfb_usd) * floor(abs(pfb_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                WHEN currency = 'AED' THEN sign(est_aed) * floor(abs(est_aed) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                ELSE sign(est_out_other) * floor(abs(est_out_other) * 100 + 0.5 + 1e-6) / 100 + 0.0 END
+                AS outstanding_amount_usd,
+           CASE WHEN pf_total IS NOT NULL THEN sign(pf_total) * floor(abs(pf_total) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                ELSE sign(est_local) * floor(abs(est_local) * 100 + 0.5 + 1e-6) / 100 + 0.0 END AS invoice_amount,
+           CASE WHEN pf_total IS NOT NULL THEN sign(pft_usd) * floor(abs(pft_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                WHEN currency = 'AED' THEN sign(est_aed) * floor(abs(est_aed) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                ELSE sign(usd_base) * floor(abs(usd_base) * 100 + 0.5 + 1e-6) / 100 + 0.0 END AS invoice_amount_usd,
+           coalesce(pf_paid, 0.0) AS amount_received_so_far,
+           CASE WHEN pf_paid IS NOT NULL THEN sign(pfp_usd) * floor(abs(pfp_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0
+                ELSE 0.0 END AS amount_received_so_far_usd,
+           vessel, port_name, assignee, CAST(delivery_start_at AS DATE) AS delivery_date,
+           CAST(NULL AS DATE) AS expected_payment_received_date, currency, 'Uninvoiced' AS invoice_status,
+           CAST(NULL AS VARCHAR) AS cancellation_status, job_status
+    FROM booked_valued
+  ), docs AS (
+    SELECT s.* FROM customer s
+    WHERE s.is_deleted = false AND s.total <> 0 AND s.subtotal <> 0
+      AND s.line_id IN (SELECT line_id FROM fuel_lines WHERE is_deleted = false AND is_lost = false)
+      AND s.job_id IN (SELECT job_id FROM jobs WHERE is_deleted = false)
+  ), invoiced_base AS (
+    SELECT ja.*, d.number, d.due_at, d.approved_at, d.expected_at, d.balance, d.total, d.status, d.type,
+           m.rate, cur.code AS currency, l.is_cancelled, dl.delivered_at,
+           coalesce(l.cancel_type = 0, false) AS penalty,
+           CASE WHEN pf.paid IS NOT NULL THEN coalesce(d.total, 0.0) - coalesce(d.balance, 0.0) + pf.paid
+                ELSE coalesce(d.total, 0.0) - coalesce(d.balance, 0.0) END AS received
+    FROM job_attr ja
+    JOIN fuel_lines l ON l.job_id = ja.job_id
+    JOIN docs d ON d.line_id = l.line_id
+    JOIN margins m ON m.margin_id = d.margin_id AND m.job_id = ja.job_id
+    JOIN registry cur ON cur.entity_id = m.currency_id
+    LEFT JOIN (SELECT line_id, paid FROM proformas WHERE side = 'customer') pf ON pf.line_id = d.line_id
+    LEFT JOIN deliveries dl ON dl.line_id = d.line_id
+  ), invoiced AS (
+    SELECT DISTINCT customer_name, customer_group, CAST(NULL AS VARCHAR) AS financing_facility, job_number,
+           number AS invoice_number, CAST(due_at AS DATE) AS payment_due_date,
+           CAST(approved_at AS DATE) AS invoice_date,
+           date_diff('day', CAST(due_at AS DATE), DATE '2025-12-31') AS overdue_days,
+           sign(balance) * floor(abs(balance) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS outstanding_amount,
+           sign(bal_usd) * floor(abs(bal_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS outstanding_amount_usd,
+           sign(total) * floor(abs(total) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS invoice_amount,
+           sign(tot_usd) * floor(abs(tot_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS invoice_amount_usd,
+           received AS amount_received_so_far,
+           sign(rec_usd) * floor(abs(rec_usd) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS amount_received_so_far_usd,
+           vessel, port_name, assignee,
+           CASE WHEN penalty AND is_cancelled = true THEN CAST(approved_at AS DATE)
+                ELSE CAST(delivered_at AS DATE) END AS delivery_date,
+           CAST(expected_at AS DATE) AS expected_payment_received_date, currency,
+           CASE WHEN type IS NULL THEN 'Uninvoiced'
+                ELSE CASE status WHEN 0 THEN 'Uninvoiced' WHEN 10 THEN 'Invoice Created' WHEN 20 THEN 'Pending Approval'
+                     WHEN 30 THEN 'Invoice Approved' WHEN 40 THEN 'Invoice Sent' WHEN 50 THEN 'Partly Received'
+                     WHEN 60 THEN 'Received' END END AS invoice_status,
+           CASE WHEN penalty THEN 'With Penalty' END AS cancellation_status, job_status
+    FROM (
+      SELECT *, CASE WHEN currency = 'AED' THEN balance / 3.6725 ELSE balance * rate END AS bal_usd,
+                CASE WHEN currency = 'AED' THEN total / 3.6725 ELSE total * rate END AS tot_usd,
+                CASE WHEN currency = 'AED' THEN received / 3.6725 ELSE received * rate END AS rec_usd
+      FROM invoiced_base
+      WHERE job_status_code IN (700, 800, 900, 1000) OR (job_status_code = 9000 AND penalty)
+    )
+  ), stacked AS (
+    SELECT * FROM booked UNION SELECT * FROM invoiced
+  ), firsts AS (
+    SELECT coalesce(invoice_number, job_number) AS invoice_key, min(payment_due_date) AS min_due,
+           min(invoice_date) AS min_invoice
+    FROM stacked GROUP BY coalesce(invoice_number, job_number)
+  ), collapsed AS (
+    SELECT s.customer_name, s.financing_facility, s.customer_group, s.job_number, s.invoice_number,
+           f.min_due AS payment_due_date, f.min_invoice AS invoice_date, s.expected_payment_received_date,
+           s.currency, s.invoice_status, s.cancellation_status, s.job_status, s.vessel, s.port_name, s.assignee,
+           s.outstanding_amount, s.outstanding_amount_usd, s.invoice_amount, s.invoice_amount_usd,
+           s.amount_received_so_far, s.amount_received_so_far_usd, s.delivery_date
+    FROM stacked s
+    LEFT JOIN firsts f ON f.invoice_key = coalesce(s.invoice_number, s.job_number)
+  ), grouped AS (
+    SELECT customer_name, financing_facility, customer_group, job_number, invoice_number, payment_due_date,
+           invoice_date, expected_payment_received_date, currency, invoice_status, cancellation_status,
+           job_status, vessel, port_name, assignee,
+           sum(outstanding_amount) AS outstanding_amount, sum(outstanding_amount_usd) AS outstanding_amount_usd,
+           sum(invoice_amount) AS invoice_amount, sum(invoice_amount_usd) AS invoice_amount_usd,
+           sum(amount_received_so_far) AS amount_received_so_far,
+           sum(amount_received_so_far_usd) AS amount_received_so_far_usd, max(delivery_date) AS delivery_date
+    FROM collapsed
+    GROUP BY customer_name, financing_facility, customer_group, job_number, invoice_number, payment_due_date,
+             invoice_date, expected_payment_received_date, currency, invoice_status, cancellation_status,
+             job_status, vessel, port_name, assignee
+  )
+  SELECT customer_name, customer_group, financing_facility, job_number, invoice_number, payment_due_date,
+         invoice_date,
+         CASE WHEN job_status IN ('Booked', 'Partly Booked') THEN NULL WHEN invoice_status = 'Received' THEN 0
+              ELSE date_diff('day', payment_due_date, DATE '2025-12-31') END AS overdue_days,
+         outstanding_amount, outstanding_amount_usd, invoice_amount, invoice_amount_usd, amount_received_so_far,
+         amount_received_so_far_usd, delivery_date, expected_payment_received_date, currency, vessel, port_name,
+         assignee, invoice_status, cancellation_status, job_status,
+         coalesce(expected_payment_received_date, payment_due_date) AS filter_date
+  FROM grouped
+)
+SELECT 'seller' AS side, seller_name AS counterparty,
+       sign(sum(CASE WHEN overdue_days <= 0 THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days <= 0 THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS not_due_usd,
+       sign(sum(CASE WHEN overdue_days BETWEEN 1 AND 30 THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days BETWEEN 1 AND 30 THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS overdue_1_30_usd,
+       sign(sum(CASE WHEN overdue_days BETWEEN 31 AND 60 THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days BETWEEN 31 AND 60 THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS overdue_31_60_usd,
+       sign(sum(CASE WHEN overdue_days BETWEEN 61 AND 90 THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days BETWEEN 61 AND 90 THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS overdue_61_90_usd,
+       sign(sum(CASE WHEN overdue_days >= 91 THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days >= 91 THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS overdue_over_90_usd,
+       sign(sum(CASE WHEN overdue_days IS NULL THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days IS NULL THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS unaged_usd,
+       sign(sum(outstanding_amount_usd)) * floor(abs(sum(outstanding_amount_usd)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS total_usd,
+       count(*) AS rows, DATE '2025-12-31' AS as_of
+FROM pay GROUP BY seller_name
+UNION ALL
+SELECT 'customer' AS side, customer_name AS counterparty,
+       sign(sum(CASE WHEN overdue_days <= 0 THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days <= 0 THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS not_due_usd,
+       sign(sum(CASE WHEN overdue_days BETWEEN 1 AND 30 THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days BETWEEN 1 AND 30 THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS overdue_1_30_usd,
+       sign(sum(CASE WHEN overdue_days BETWEEN 31 AND 60 THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days BETWEEN 31 AND 60 THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS overdue_31_60_usd,
+       sign(sum(CASE WHEN overdue_days BETWEEN 61 AND 90 THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days BETWEEN 61 AND 90 THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS overdue_61_90_usd,
+       sign(sum(CASE WHEN overdue_days >= 91 THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days >= 91 THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS overdue_over_90_usd,
+       sign(sum(CASE WHEN overdue_days IS NULL THEN outstanding_amount_usd END)) * floor(abs(sum(CASE WHEN overdue_days IS NULL THEN outstanding_amount_usd END)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS unaged_usd,
+       sign(sum(outstanding_amount_usd)) * floor(abs(sum(outstanding_amount_usd)) * 100 + 0.5 + 1e-6) / 100 + 0.0 AS total_usd,
+       count(*) AS rows, DATE '2025-12-31' AS as_of
+FROM rec GROUP BY customer_name
