@@ -250,3 +250,17 @@ def test_export_sales_ledger_repeated_aed_test_and_its_correction(spark, data_di
     fixed = ledgers.sales_export_rows(Tables(spark, root), ReportConfig(fix_defects=True))
     assert fixed.where(non_aed & F.col("amount_received_usd").isNotNull()).count() > 0
     assert fixed.count() == kept.count()
+
+
+def test_line_values_and_unit_economics_rules(spark, data_dir):
+    for root in _roots(data_dir):
+        t = Tables(spark, root)
+        values = management.line_values(t)
+        # Open lines are estimates: nothing is paid on them yet.
+        assert values.where((F.col("stage") == "open") & F.col("paid_local").isNotNull()).count() == 0
+        assert values.where(~F.col("side").isin("seller", "customer")).count() == 0
+        economics = management.job_unit_economics(t)
+        cancelled = economics.where(F.col("job_status") == "Cancelled Stem")
+        for c in ("qty", "margin_per_mt", "buying_price", "selling_price"):
+            assert cancelled.where(F.col(c).isNotNull()).count() == 0
+        assert economics.count() == economics.select("job_id").distinct().count()
