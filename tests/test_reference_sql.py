@@ -44,6 +44,7 @@ KEYS = {
     "booked_payable_items": ["job_number"],
     "purchase_export": ["position"],
     "aging_buckets": ["side", "counterparty"],
+    "management_base_lines": ["line_id", "customer_invoice_number", "seller_invoice_number"],
     "open_position_by_counterparty": ["party_key"],
     "sales_export": ["position"],
     "invoiced_payable_items": ["job_number", "seller_invoice_number"],
