@@ -1,0 +1,137 @@
+-- customer_note_lines: reference result in DuckDB SQL over the raw tables, used to test the Spark job.
+WITH docs AS (
+  SELECT * FROM customer_invoices
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+), notes AS (
+  SELECT id AS n_id, line_id AS n_line, number AS n_number, type AS n_type, currency_id AS n_currency_id,
+         rate AS n_rate, price AS n_price, qty AS n_qty, subtotal AS n_subtotal, total AS n_total, paid AS n_paid,
+         settlement_type AS n_settlement_type, due_at AS n_due_at, approved_at AS n_approved_at,
+         settled_at AS n_settled_at, acknowledged_at AS n_acknowledged_at, CAST(NULL AS BIGINT) AS n_seller_id, CAST(NULL AS BIGINT) AS n_counterparty_id
+  FROM docs WHERE is_deleted = false AND type <> 0
+), perf AS (
+  WITH customer AS (
+    SELECT * FROM customer_invoices
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+  ), firsts AS (
+    SELECT merge_code, coalesce(CAST(settled_at AS DATE), CAST(acknowledged_at AS DATE)) AS receipt_date
+    FROM customer WHERE merge_code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY merge_code ORDER BY id) = 1
+  ), counted AS (
+    SELECT j.customer_id, c.id, c.merge_code, CAST(c.due_at AS DATE) AS due_date,
+           CASE WHEN c.merge_code IS NULL THEN coalesce(CAST(c.settled_at AS DATE), CAST(c.acknowledged_at AS DATE))
+                ELSE f.receipt_date END AS receipt
+    FROM customer c
+    JOIN jobs j ON j.job_id = c.job_id AND j.is_deleted = false
+    LEFT JOIN firsts f ON f.merge_code = c.merge_code
+    WHERE c.status IN (50, 60)
+  ), once AS (
+    SELECT * FROM counted
+    QUALIFY merge_code IS NULL
+         OR row_number() OVER (PARTITION BY customer_id, merge_code ORDER BY id) = 1
+  )
+  SELECT customer_id, (sign(avg(CAST(date_diff('day', due_date, receipt) AS DOUBLE))) * floor(abs(avg(CAST(date_diff('day', due_date, receipt) AS DOUBLE))) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS days_late
+  FROM once WHERE due_date IS NOT NULL AND receipt IS NOT NULL
+  GROUP BY customer_id
+), reg AS (
+  SELECT * FROM registry WHERE is_deleted = false
+), tonnes_per_unit(factor_group, factor_unit, factor) AS (
+  -- Tonnes per unit by grade group; units 0-7 are MT, KG, Litres, IG, CBM, US Gallons, Barrels, KL.
+  VALUES ('GO', 0, 1.0), ('GO', 1, 0.001), ('GO', 2, 0.00085), ('GO', 3, 0.0038641765),
+         ('GO', 4, 0.85), ('GO', 5, 0.0032), ('GO', 6, 0.134), ('GO', 7, 0.85),
+         ('FO', 0, 1.0), ('FO', 1, 0.001), ('FO', 2, 0.00094), ('FO', 3, 0.0042733246),
+         ('FO', 4, 0.94), ('FO', 5, 0.0037), ('FO', 6, 0.157), ('FO', 7, 0.94)
+), costs AS (
+  SELECT line_seller_id,
+         sum(CASE WHEN is_from_customer = true THEN amount_usd END) AS customer_cost_usd,
+         sum(CASE WHEN is_from_customer = true THEN amount END) AS customer_cost_local,
+         sum(CASE WHEN is_to_seller = true THEN amount_usd END) AS seller_cost_usd,
+         sum(CASE WHEN is_to_seller = true THEN amount END) AS seller_cost_local,
+         count(CASE WHEN is_from_customer = true THEN 1 END) AS n_c, count(CASE WHEN is_to_seller = true THEN 1 END) AS n_s
+  FROM misc_costs WHERE is_deleted = false GROUP BY line_seller_id
+), job_frame AS (
+  SELECT j.job_id, j.is_deleted AS job_deleted, j.code AS job_code, j.status AS job_status_code, j.delivery_start_at, j.customer_id,
+         v.name AS vessel, p.name AS port, tr.name AS trader, tr.code AS user_id, tr.email AS user_email,
+         b.name AS buyer, perf.days_late AS payment_performance,
+         CASE WHEN g.name = 'Meridian House' THEN 'Meridian House'
+              WHEN g.name IN ('Cargo deals', 'Cargo Deals', 'Cargo deal', 'Cargo Deal') THEN 'Cargo Deals'
+              ELSE '3rd Party' END AS customer_in_out,
+         CASE j.status WHEN 0 THEN 'Draft' WHEN 100 THEN 'Raised By Client' WHEN 200 THEN 'Pending Credit Approval'
+              WHEN 300 THEN 'Credit Rejected' WHEN 400 THEN 'Credit Approved' WHEN 500 THEN 'PreApproved'
+              WHEN 600 THEN 'Auction' WHEN 650 THEN 'Partly Booked' WHEN 700 THEN 'Partly Booked'
+              WHEN 800 THEN 'Booked' WHEN 900 THEN 'Partly Delivered' WHEN 1000 THEN 'Delivered'
+              WHEN 1500 THEN 'Lost Stem' WHEN 9000 THEN 'Cancelled Stem' WHEN 10000 THEN 'Invoiced'
+              WHEN 15000 THEN 'Closed' END AS job_status
+  FROM jobs j
+  LEFT JOIN reg v ON v.entity_id = j.vessel_id
+  LEFT JOIN reg p ON p.entity_id = j.port_id
+  LEFT JOIN reg tr ON tr.entity_id = j.trader_id
+  LEFT JOIN reg b ON b.entity_id = j.customer_id
+  LEFT JOIN reg g ON g.entity_id = b.group_id
+  LEFT JOIN perf ON perf.customer_id = j.customer_id
+  WHERE j.status IN (650, 700, 800, 900, 1000, 9000)
+), rows AS (
+  SELECT l.line_id, l.description, l.trade_type, l.unit, l.cancel_type, l.is_booked, l.is_nominated,
+         l.is_delivered, l.is_cancelled, n.*, jf.*, ls.supplier_id,
+         nm.qty_max AS nom_qty_max, nm.stem_at, nm.booked_at, d.qty AS bdn_qty, d.unit AS bdn_unit, d.delivered_at,
+         m.margin, m.rate AS margin_rate, nc.code AS n_code, dsc.code AS deal_sell_code, dbc.code AS deal_buy_code,
+         sn.name AS seller, sp.name AS supplier, gg.code AS grade_group,
+         CASE WHEN l.is_booked = true AND l.is_nominated = true AND NOT coalesce(l.is_delivered = true, false) THEN 'open'
+              WHEN l.is_booked = true AND l.is_nominated = true AND (l.is_delivered = true OR l.is_cancelled = true) THEN 'realised'
+         END AS stage
+  FROM fuel_lines l
+  JOIN notes n ON n.n_line = l.line_id
+  JOIN job_frame jf ON jf.job_id = l.job_id AND jf.job_deleted = false
+  JOIN line_sellers ls ON ls.line_id = l.line_id AND ls.seller_id = l.seller_id AND ls.is_deleted = false
+  JOIN nominations nm ON nm.line_seller_id = ls.line_seller_id AND nm.is_deleted = false
+  LEFT JOIN deliveries d ON d.line_id = l.line_id AND d.is_deleted = false
+  LEFT JOIN margins m ON m.line_seller_id = ls.line_seller_id AND m.is_deleted = false
+  LEFT JOIN registry sn ON sn.entity_id = l.seller_id
+  LEFT JOIN registry sp ON sp.entity_id = ls.supplier_id
+  LEFT JOIN reg nc ON nc.entity_id = n.n_currency_id
+  LEFT JOIN reg dsc ON dsc.entity_id = m.currency_id
+  LEFT JOIN reg dbc ON dbc.entity_id = ls.currency_id
+  LEFT JOIN reg f ON f.entity_id = l.fuel_id
+  LEFT JOIN reg gg ON gg.entity_id = f.group_id
+  WHERE l.is_deleted = false AND l.is_lost = false
+    AND (l.is_delivered = true OR l.is_cancelled = true OR jf.job_status_code = 9000)
+), valued AS (
+  SELECT rows.*, coalesce(n_qty, bdn_qty, nom_qty_max) AS q, CAST(NULL AS VARCHAR) AS payee_name
+  FROM rows
+)
+SELECT job_id, job_code, line_id, description AS fuel, trade_type,
+       CASE trade_type WHEN 0 THEN 'Spot' WHEN 1 THEN 'Contract' END AS trade_type_label,
+       seller, supplier,
+       CASE n_type WHEN 0 THEN 'Invoice' WHEN 1 THEN 'Credit Note' WHEN 2 THEN 'Debit Note' END AS invoice_type,
+       vessel, port, trader, user_id, user_email, buyer, customer_id, payment_performance, customer_in_out, job_status,
+       CASE cancel_type WHEN 0 THEN 'With Penalty' WHEN 1 THEN 'Without Penalty' END AS cancellation_status,
+       CAST(coalesce(stem_at, booked_at) AS DATE) AS stem_date,
+       CASE WHEN is_cancelled = true AND cancel_type = 0 THEN CAST(n_approved_at AS DATE)
+            ELSE CAST(delivered_at AS DATE) END AS delivery_date,
+       margin AS margin_per_mt,
+       CASE WHEN grade_group IN ('GO', 'FO') THEN CASE WHEN coalesce(bdn_unit, unit) = 0 THEN q WHEN tf.factor IS NOT NULL THEN sign(q * tf.factor) * floor(abs(q * tf.factor) * 10000 + 0.5 + 1e-6) / 10000 + 0.0 END ELSE q END AS qty,
+       n_number AS customer_invoice_number,
+       (sign(CASE WHEN coalesce(n_code, deal_sell_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) * margin_rate END) * floor(abs(CASE WHEN coalesce(n_code, deal_sell_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) * margin_rate END) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS customer_invoice_amount,
+       (sign(CASE WHEN coalesce(n_code, deal_sell_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) * n_rate END) * floor(abs(CASE WHEN coalesce(n_code, deal_sell_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) * n_rate END) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS customer_invoice_total_amount,
+       CAST(NULL AS VARCHAR) AS seller_invoice_number,
+       CAST(NULL AS DOUBLE) AS seller_invoice_amount,
+       CAST(NULL AS DOUBLE) AS seller_invoice_total_amount,
+       (sign(CASE WHEN deal_sell_code = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) * n_rate END) * floor(abs(CASE WHEN deal_sell_code = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) * n_rate END) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS amount_received,
+       CAST(NULL AS DOUBLE) AS amount_paid,
+       CAST(NULL AS VARCHAR) AS payment_status,
+       CASE WHEN stage = 'open' THEN 'Not received' WHEN stage = 'realised' THEN CASE coalesce(n_settlement_type, 0) WHEN 0 THEN 'Not received' WHEN 1 THEN 'Partly received' WHEN 2 THEN 'Received' END END AS receipt_status,
+       CAST(NULL AS DOUBLE) AS buying_price,
+       CAST(NULL AS VARCHAR) AS buying_currency,
+       CASE WHEN n_price IS NOT NULL THEN n_price * n_rate WHEN n_subtotal IS NOT NULL AND coalesce(bdn_unit, unit) IS NOT NULL THEN (sign((CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / NULLIF(coalesce(n_qty, bdn_qty, nom_qty_max), 0) * n_rate) * floor(abs((CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / NULLIF(coalesce(n_qty, bdn_qty, nom_qty_max), 0) * n_rate) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS selling_price,
+       coalesce(n_code, deal_sell_code) AS selling_currency,
+       CAST(NULL AS DOUBLE) AS total_brokerage,
+       CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END AS customer_amount_local,
+       CAST(NULL AS DOUBLE) AS seller_amount_local,
+       CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END AS received_local,
+       CAST(NULL AS DOUBLE) AS paid_local,
+       CAST(n_due_at AS DATE) AS customer_due_date,
+       CAST(coalesce(n_settled_at, n_acknowledged_at) AS DATE) AS received_date,
+       CAST(n_approved_at AS DATE) AS customer_invoice_date,
+       payee_name AS payee, 'customer_note' AS row_kind, stage,
+       n_rate AS customer_rate, CAST(NULL AS DOUBLE) AS seller_rate
+FROM valued
+LEFT JOIN tonnes_per_unit tf ON tf.factor_group = valued.grade_group AND tf.factor_unit = coalesce(valued.bdn_unit, valued.unit)
