@@ -47,6 +47,7 @@ KEYS = {
     "management_base_lines": ["line_id", "customer_invoice_number", "seller_invoice_number"],
     "customer_note_lines": ["line_id", "customer_invoice_number"],
     "seller_note_lines": ["line_id", "seller_invoice_number"],
+    "management_detail": ["line_id", "customer_invoice_number", "seller_invoice_number"],
     "open_position_by_counterparty": ["party_key"],
     "sales_export": ["position"],
     "invoiced_payable_items": ["job_number", "seller_invoice_number"],
