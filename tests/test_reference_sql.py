@@ -48,6 +48,7 @@ KEYS = {
     "customer_note_lines": ["line_id", "customer_invoice_number"],
     "seller_note_lines": ["line_id", "seller_invoice_number"],
     "management_detail": ["line_id", "customer_invoice_number", "seller_invoice_number"],
+    "management_by_job": ["job_code"],
     "open_position_by_counterparty": ["party_key"],
     "sales_export": ["position"],
     "invoiced_payable_items": ["job_number", "seller_invoice_number"],

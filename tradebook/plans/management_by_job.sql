@@ -1,0 +1,729 @@
+-- management_by_job: reference result in DuckDB SQL over the raw tables, used to test the Spark job.
+WITH base AS (
+  WITH sil AS (
+    WITH seller AS (
+      SELECT * FROM seller_invoices
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+    ), customer AS (
+      SELECT * FROM customer_invoices
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+    ), docs AS (
+      SELECT 'seller' AS side, id, job_id, line_id, merge_code, type, rate, qty, price, additional_usd,
+             discount, vat, misc_cost, subtotal, total, paid, number, currency_id, settlement_type, due_at,
+             approved_at, settled_at, acknowledged_at, CAST(NULL AS BIGINT) AS margin_id, seller_id, counterparty_id
+      FROM seller WHERE is_deleted = false
+      UNION ALL
+      SELECT 'customer' AS side, id, job_id, line_id, merge_code, type, rate, qty, price, additional_usd,
+             discount, vat, misc_cost, subtotal, total, paid, number, currency_id, settlement_type, due_at,
+             approved_at, settled_at, acknowledged_at, margin_id, CAST(NULL AS BIGINT) AS seller_id,
+             CAST(NULL AS BIGINT) AS counterparty_id
+      FROM customer WHERE is_deleted = false
+    ), inv AS (
+      SELECT d.*, l.description, d.additional_usd / d.rate AS add_lc
+      FROM docs d JOIN fuel_lines l ON l.line_id = d.line_id AND l.is_deleted = false AND l.is_lost = false
+      WHERE d.type = 0
+    ), deal_candidates AS (
+      SELECT 'seller' AS side, coalesce(m.line_seller_id, o.line_seller_id) AS line_seller_id,
+             m.buy_price AS price, o.currency_id, o.rate
+      FROM (SELECT * FROM margins WHERE is_deleted = false) m
+      FULL JOIN (SELECT * FROM line_sellers WHERE is_deleted = false) o ON o.line_seller_id = m.line_seller_id
+      UNION ALL
+      SELECT 'customer' AS side, line_seller_id, sell_price AS price, currency_id, rate
+      FROM margins WHERE is_deleted = false
+    ), deal AS (
+      -- The greatest (price, currency, rate) per line-seller, NULL fields ordered lowest.
+      SELECT * FROM deal_candidates
+      QUALIFY row_number() OVER (PARTITION BY side, line_seller_id
+                                 ORDER BY price DESC NULLS LAST, currency_id DESC NULLS LAST, rate DESC NULLS LAST) = 1
+    ), pf AS (
+      SELECT p.side, p.proforma_id AS id, p.job_id, p.line_id, p.merge_code, l.description, p.qty,
+             d.price, d.rate, p.additional_usd / d.rate AS add_lc, p.vat, CAST(NULL AS DOUBLE) AS discount,
+             CAST(NULL AS DOUBLE) AS misc_cost, p.subtotal, p.total, p.paid
+      FROM proformas p
+      JOIN fuel_lines l ON l.line_id = p.line_id AND l.is_deleted = false AND l.is_lost = false
+      LEFT JOIN deal d ON d.side = p.side AND d.line_seller_id = p.line_seller_id
+      WHERE p.is_deleted = false
+    ), both_kinds AS (
+      SELECT 'invoice' AS kind, side, id, job_id, line_id, merge_code, description, qty, price, rate, add_lc,
+             vat, discount, misc_cost, subtotal, total, paid, number, currency_id, settlement_type, due_at,
+             approved_at, settled_at, acknowledged_at, margin_id, seller_id, counterparty_id
+      FROM inv
+      UNION ALL
+      SELECT 'proforma' AS kind, side, id, job_id, line_id, merge_code, description, qty, price, rate, add_lc,
+             vat, discount, misc_cost, subtotal, total, paid, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+      FROM pf
+    ), weighted AS (
+      SELECT *, merge_code IS NOT NULL AS merged,
+             CASE WHEN merge_code IS NOT NULL THEN qty / NULLIF(sum(qty) OVER grp, 0) END AS weight
+      FROM both_kinds
+      WINDOW grp AS (PARTITION BY kind, side, job_id, merge_code, CASE WHEN merge_code IS NULL THEN id END)
+    ), allocated AS (
+      SELECT *,
+        CASE WHEN merged THEN (CASE WHEN add_lc IS NOT NULL AND add_lc <> 0 THEN add_lc ELSE max(add_lc) OVER run END) * weight
+             ELSE add_lc END AS a_add,
+        CASE WHEN merged THEN (CASE WHEN vat IS NOT NULL AND vat <> 0 THEN vat ELSE max(vat) OVER run END) * weight
+             ELSE vat END AS a_vat,
+        CASE WHEN merged THEN (CASE WHEN discount IS NOT NULL AND discount <> 0 THEN discount ELSE max(discount) OVER run END) * weight
+             ELSE discount END AS a_disc,
+        CASE WHEN paid IS NOT NULL AND paid <> 0 THEN paid ELSE max(paid) OVER run END AS p
+      FROM weighted
+      WINDOW run AS (PARTITION BY kind, side, job_id, merge_code, CASE WHEN merge_code IS NULL THEN id END
+                     ORDER BY description COLLATE "C" ASC NULLS FIRST, id ASC
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    ), rebuilt AS (
+      SELECT *,
+        coalesce(price * qty, 0) + coalesce(a_add, 0) + coalesce(misc_cost / rate, 0) - coalesce(a_disc, 0) AS rs,
+        coalesce(price * qty, 0) + coalesce(a_add, 0) + coalesce(misc_cost / rate, 0) - coalesce(a_disc, 0)
+          + coalesce(a_vat, 0) AS rt
+      FROM allocated
+    ), settled AS (
+      -- Proformas keep their stored subtotal and total unless merged; invoices use the rebuilt ones.
+      SELECT *,
+        CASE WHEN kind = 'proforma' AND NOT merged THEN subtotal ELSE rs END AS s,
+        CASE WHEN kind = 'proforma' AND NOT merged THEN total ELSE rt END AS t
+      FROM rebuilt
+    ), netted AS (
+      SELECT *,
+        CASE WHEN merged THEN (CASE WHEN s = 0 THEN 0.0 ELSE s / NULLIF(sum(s) OVER grp, 0) END) END AS share,
+        CASE WHEN merged THEN
+               CASE WHEN t = 0 THEN 0.0
+                    ELSE (p - p * (sum(t) OVER grp - sum(s) OVER grp) / NULLIF(sum(t) OVER grp, 0))
+                         * (CASE WHEN s = 0 THEN 0.0 ELSE s / NULLIF(sum(s) OVER grp, 0) END) END
+             ELSE CASE WHEN total = 0 THEN 0.0 ELSE paid - paid * (total - subtotal) / total END
+        END AS net_paid
+      FROM settled
+      WINDOW grp AS (PARTITION BY kind, side, job_id, merge_code, CASE WHEN merge_code IS NULL THEN id END)
+    ), advances AS (
+      SELECT side, line_id, sum(net_paid) AS line_advance FROM netted WHERE kind = 'proforma' GROUP BY side, line_id
+    ), invoices AS (
+      SELECT n.*, a.line_advance FROM netted n
+      LEFT JOIN advances a ON a.side = n.side AND a.line_id = n.line_id
+      WHERE n.kind = 'invoice'
+    ), pooled AS (
+      -- By default only merged customer invoices receive advances, pooled over the merge group.
+      SELECT *,
+        CASE WHEN false THEN sum(coalesce(line_advance, 0.0)) OVER grp * coalesce(share, 0.0)
+             ELSE 0.0 END AS advance,
+        CASE WHEN merged THEN rs ELSE subtotal END AS line_subtotal,
+        CASE WHEN merged THEN rt ELSE total END AS line_total
+      FROM invoices
+      WINDOW grp AS (PARTITION BY side, job_id, merge_code, CASE WHEN merge_code IS NULL THEN id END)
+    )
+    SELECT id, side, job_id, line_id, number, merge_code, currency_id, rate, price, qty, settlement_type, due_at,
+           approved_at, settled_at, acknowledged_at, margin_id, seller_id, counterparty_id,
+           line_subtotal AS subtotal, line_total AS total, net_paid, advance,
+           CASE WHEN line_total = 0 THEN 0.0 ELSE coalesce(net_paid, 0.0) + advance END AS paid
+    FROM pooled
+    WHERE side = 'seller'
+  ), cil AS (
+    WITH seller AS (
+      SELECT * FROM seller_invoices
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+    ), customer AS (
+      SELECT * FROM customer_invoices
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+    ), docs AS (
+      SELECT 'seller' AS side, id, job_id, line_id, merge_code, type, rate, qty, price, additional_usd,
+             discount, vat, misc_cost, subtotal, total, paid, number, currency_id, settlement_type, due_at,
+             approved_at, settled_at, acknowledged_at, CAST(NULL AS BIGINT) AS margin_id, seller_id, counterparty_id
+      FROM seller WHERE is_deleted = false
+      UNION ALL
+      SELECT 'customer' AS side, id, job_id, line_id, merge_code, type, rate, qty, price, additional_usd,
+             discount, vat, misc_cost, subtotal, total, paid, number, currency_id, settlement_type, due_at,
+             approved_at, settled_at, acknowledged_at, margin_id, CAST(NULL AS BIGINT) AS seller_id,
+             CAST(NULL AS BIGINT) AS counterparty_id
+      FROM customer WHERE is_deleted = false
+    ), inv AS (
+      SELECT d.*, l.description, d.additional_usd / d.rate AS add_lc
+      FROM docs d JOIN fuel_lines l ON l.line_id = d.line_id AND l.is_deleted = false AND l.is_lost = false
+      WHERE d.type = 0
+    ), deal_candidates AS (
+      SELECT 'seller' AS side, coalesce(m.line_seller_id, o.line_seller_id) AS line_seller_id,
+             m.buy_price AS price, o.currency_id, o.rate
+      FROM (SELECT * FROM margins WHERE is_deleted = false) m
+      FULL JOIN (SELECT * FROM line_sellers WHERE is_deleted = false) o ON o.line_seller_id = m.line_seller_id
+      UNION ALL
+      SELECT 'customer' AS side, line_seller_id, sell_price AS price, currency_id, rate
+      FROM margins WHERE is_deleted = false
+    ), deal AS (
+      -- The greatest (price, currency, rate) per line-seller, NULL fields ordered lowest.
+      SELECT * FROM deal_candidates
+      QUALIFY row_number() OVER (PARTITION BY side, line_seller_id
+                                 ORDER BY price DESC NULLS LAST, currency_id DESC NULLS LAST, rate DESC NULLS LAST) = 1
+    ), pf AS (
+      SELECT p.side, p.proforma_id AS id, p.job_id, p.line_id, p.merge_code, l.description, p.qty,
+             d.price, d.rate, p.additional_usd / d.rate AS add_lc, p.vat, CAST(NULL AS DOUBLE) AS discount,
+             CAST(NULL AS DOUBLE) AS misc_cost, p.subtotal, p.total, p.paid
+      FROM proformas p
+      JOIN fuel_lines l ON l.line_id = p.line_id AND l.is_deleted = false AND l.is_lost = false
+      LEFT JOIN deal d ON d.side = p.side AND d.line_seller_id = p.line_seller_id
+      WHERE p.is_deleted = false
+    ), both_kinds AS (
+      SELECT 'invoice' AS kind, side, id, job_id, line_id, merge_code, description, qty, price, rate, add_lc,
+             vat, discount, misc_cost, subtotal, total, paid, number, currency_id, settlement_type, due_at,
+             approved_at, settled_at, acknowledged_at, margin_id, seller_id, counterparty_id
+      FROM inv
+      UNION ALL
+      SELECT 'proforma' AS kind, side, id, job_id, line_id, merge_code, description, qty, price, rate, add_lc,
+             vat, discount, misc_cost, subtotal, total, paid, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+      FROM pf
+    ), weighted AS (
+      SELECT *, merge_code IS NOT NULL AS merged,
+             CASE WHEN merge_code IS NOT NULL THEN qty / NULLIF(sum(qty) OVER grp, 0) END AS weight
+      FROM both_kinds
+      WINDOW grp AS (PARTITION BY kind, side, job_id, merge_code, CASE WHEN merge_code IS NULL THEN id END)
+    ), allocated AS (
+      SELECT *,
+        CASE WHEN merged THEN (CASE WHEN add_lc IS NOT NULL AND add_lc <> 0 THEN add_lc ELSE max(add_lc) OVER run END) * weight
+             ELSE add_lc END AS a_add,
+        CASE WHEN merged THEN (CASE WHEN vat IS NOT NULL AND vat <> 0 THEN vat ELSE max(vat) OVER run END) * weight
+             ELSE vat END AS a_vat,
+        CASE WHEN merged THEN (CASE WHEN discount IS NOT NULL AND discount <> 0 THEN discount ELSE max(discount) OVER run END) * weight
+             ELSE discount END AS a_disc,
+        CASE WHEN paid IS NOT NULL AND paid <> 0 THEN paid ELSE max(paid) OVER run END AS p
+      FROM weighted
+      WINDOW run AS (PARTITION BY kind, side, job_id, merge_code, CASE WHEN merge_code IS NULL THEN id END
+                     ORDER BY description COLLATE "C" ASC NULLS FIRST, id ASC
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    ), rebuilt AS (
+      SELECT *,
+        coalesce(price * qty, 0) + coalesce(a_add, 0) + coalesce(misc_cost / rate, 0) - coalesce(a_disc, 0) AS rs,
+        coalesce(price * qty, 0) + coalesce(a_add, 0) + coalesce(misc_cost / rate, 0) - coalesce(a_disc, 0)
+          + coalesce(a_vat, 0) AS rt
+      FROM allocated
+    ), settled AS (
+      -- Proformas keep their stored subtotal and total unless merged; invoices use the rebuilt ones.
+      SELECT *,
+        CASE WHEN kind = 'proforma' AND NOT merged THEN subtotal ELSE rs END AS s,
+        CASE WHEN kind = 'proforma' AND NOT merged THEN total ELSE rt END AS t
+      FROM rebuilt
+    ), netted AS (
+      SELECT *,
+        CASE WHEN merged THEN (CASE WHEN s = 0 THEN 0.0 ELSE s / NULLIF(sum(s) OVER grp, 0) END) END AS share,
+        CASE WHEN merged THEN
+               CASE WHEN t = 0 THEN 0.0
+                    ELSE (p - p * (sum(t) OVER grp - sum(s) OVER grp) / NULLIF(sum(t) OVER grp, 0))
+                         * (CASE WHEN s = 0 THEN 0.0 ELSE s / NULLIF(sum(s) OVER grp, 0) END) END
+             ELSE CASE WHEN total = 0 THEN 0.0 ELSE paid - paid * (total - subtotal) / total END
+        END AS net_paid
+      FROM settled
+      WINDOW grp AS (PARTITION BY kind, side, job_id, merge_code, CASE WHEN merge_code IS NULL THEN id END)
+    ), advances AS (
+      SELECT side, line_id, sum(net_paid) AS line_advance FROM netted WHERE kind = 'proforma' GROUP BY side, line_id
+    ), invoices AS (
+      SELECT n.*, a.line_advance FROM netted n
+      LEFT JOIN advances a ON a.side = n.side AND a.line_id = n.line_id
+      WHERE n.kind = 'invoice'
+    ), pooled AS (
+      -- By default only merged customer invoices receive advances, pooled over the merge group.
+      SELECT *,
+        CASE WHEN merged THEN sum(coalesce(line_advance, 0.0)) OVER grp * coalesce(share, 0.0)
+             ELSE 0.0 END AS advance,
+        CASE WHEN merged THEN rs ELSE subtotal END AS line_subtotal,
+        CASE WHEN merged THEN rt ELSE total END AS line_total
+      FROM invoices
+      WINDOW grp AS (PARTITION BY side, job_id, merge_code, CASE WHEN merge_code IS NULL THEN id END)
+    )
+    SELECT id, side, job_id, line_id, number, merge_code, currency_id, rate, price, qty, settlement_type, due_at,
+           approved_at, settled_at, acknowledged_at, margin_id, seller_id, counterparty_id,
+           line_subtotal AS subtotal, line_total AS total, net_paid, advance,
+           CASE WHEN line_total = 0 THEN 0.0 ELSE coalesce(net_paid, 0.0) + advance END AS paid
+    FROM pooled
+    WHERE side = 'customer'
+  ), perf AS (
+    WITH customer AS (
+      SELECT * FROM customer_invoices
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+    ), firsts AS (
+      SELECT merge_code, coalesce(CAST(settled_at AS DATE), CAST(acknowledged_at AS DATE)) AS receipt_date
+      FROM customer WHERE merge_code IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY merge_code ORDER BY id) = 1
+    ), counted AS (
+      SELECT j.customer_id, c.id, c.merge_code, CAST(c.due_at AS DATE) AS due_date,
+             CASE WHEN c.merge_code IS NULL THEN coalesce(CAST(c.settled_at AS DATE), CAST(c.acknowledged_at AS DATE))
+                  ELSE f.receipt_date END AS receipt
+      FROM customer c
+      JOIN jobs j ON j.job_id = c.job_id AND j.is_deleted = false
+      LEFT JOIN firsts f ON f.merge_code = c.merge_code
+      WHERE c.status IN (50, 60)
+    ), once AS (
+      SELECT * FROM counted
+      QUALIFY merge_code IS NULL
+           OR row_number() OVER (PARTITION BY customer_id, merge_code ORDER BY id) = 1
+    )
+    SELECT customer_id, (sign(avg(CAST(date_diff('day', due_date, receipt) AS DOUBLE))) * floor(abs(avg(CAST(date_diff('day', due_date, receipt) AS DOUBLE))) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS days_late
+    FROM once WHERE due_date IS NOT NULL AND receipt IS NOT NULL
+    GROUP BY customer_id
+  ), reg AS (
+    SELECT * FROM registry WHERE is_deleted = false
+  ), tonnes_per_unit(factor_group, factor_unit, factor) AS (
+    -- Tonnes per unit by grade group; units 0-7 are MT, KG, Litres, IG, CBM, US Gallons, Barrels, KL.
+    VALUES ('GO', 0, 1.0), ('GO', 1, 0.001), ('GO', 2, 0.00085), ('GO', 3, 0.0038641765),
+           ('GO', 4, 0.85), ('GO', 5, 0.0032), ('GO', 6, 0.134), ('GO', 7, 0.85),
+           ('FO', 0, 1.0), ('FO', 1, 0.001), ('FO', 2, 0.00094), ('FO', 3, 0.0042733246),
+           ('FO', 4, 0.94), ('FO', 5, 0.0037), ('FO', 6, 0.157), ('FO', 7, 0.94)
+  ), costs AS (
+    SELECT line_seller_id,
+           sum(CASE WHEN is_from_customer = true THEN amount_usd END) AS customer_cost_usd,
+           sum(CASE WHEN is_from_customer = true THEN amount END) AS customer_cost_local,
+           sum(CASE WHEN is_to_seller = true THEN amount_usd END) AS seller_cost_usd,
+           sum(CASE WHEN is_to_seller = true THEN amount END) AS seller_cost_local,
+           count(CASE WHEN is_from_customer = true THEN 1 END) AS n_c, count(CASE WHEN is_to_seller = true THEN 1 END) AS n_s
+    FROM misc_costs WHERE is_deleted = false GROUP BY line_seller_id
+  ), job_frame AS (
+    SELECT j.job_id, j.code AS job_code, j.status AS job_status_code, j.delivery_start_at, j.customer_id,
+           v.name AS vessel, p.name AS port, tr.name AS trader, tr.code AS user_id, tr.email AS user_email,
+           b.name AS buyer, perf.days_late AS payment_performance,
+           CASE WHEN g.name = 'Meridian House' THEN 'Meridian House'
+                WHEN g.name IN ('Cargo deals', 'Cargo Deals', 'Cargo deal', 'Cargo Deal') THEN 'Cargo Deals'
+                ELSE '3rd Party' END AS customer_in_out,
+           CASE j.status WHEN 0 THEN 'Draft' WHEN 100 THEN 'Raised By Client' WHEN 200 THEN 'Pending Credit Approval'
+                WHEN 300 THEN 'Credit Rejected' WHEN 400 THEN 'Credit Approved' WHEN 500 THEN 'PreApproved'
+                WHEN 600 THEN 'Auction' WHEN 650 THEN 'Partly Booked' WHEN 700 THEN 'Partly Booked'
+                WHEN 800 THEN 'Booked' WHEN 900 THEN 'Partly Delivered' WHEN 1000 THEN 'Delivered'
+                WHEN 1500 THEN 'Lost Stem' WHEN 9000 THEN 'Cancelled Stem' WHEN 10000 THEN 'Invoiced'
+                WHEN 15000 THEN 'Closed' END AS job_status
+    FROM jobs j
+    LEFT JOIN reg v ON v.entity_id = j.vessel_id
+    LEFT JOIN reg p ON p.entity_id = j.port_id
+    LEFT JOIN reg tr ON tr.entity_id = j.trader_id
+    LEFT JOIN reg b ON b.entity_id = j.customer_id
+    LEFT JOIN reg g ON g.entity_id = b.group_id
+    LEFT JOIN perf ON perf.customer_id = j.customer_id
+    WHERE j.status IN (650, 700, 800, 900, 1000, 9000)
+  ), rows AS (
+    SELECT l.line_id, l.description, l.trade_type, l.unit, l.cancel_type, l.is_booked, l.is_nominated,
+           l.is_delivered, l.is_cancelled, l.seller_id, jf.*, ls.line_seller_id, ls.supplier_id,
+           n.qty_max AS nom_qty_max, n.stem_at, n.booked_at, d.qty AS bdn_qty, d.unit AS bdn_unit, d.delivered_at,
+           c.id AS c_id, c.number AS c_number, c.rate AS c_rate, c.price AS c_price, c.qty AS c_qty,
+           c.settlement_type AS c_settlement_type, c.due_at AS c_due_at, c.approved_at AS c_approved_at,
+           c.settled_at AS c_settled_at, c.acknowledged_at AS c_acknowledged_at, c.subtotal AS c_subtotal,
+           c.total AS c_total, c.paid AS c_paid, cc.code AS c_code,
+           s.id AS s_id, s.number AS s_number, s.rate AS s_rate, s.price AS s_price,
+           s.settlement_type AS s_settlement_type, s.subtotal AS s_subtotal, s.total AS s_total, s.paid AS s_paid,
+           sc.code AS s_code,
+           m.margin, m.buy_price, m.buy_price_usd, m.sell_price, m.sell_price_usd,
+           dsc.code AS deal_sell_code, dbc.code AS deal_buy_code,
+           CASE WHEN co.n_c > 0 THEN co.customer_cost_usd END AS customer_cost_usd,
+           CASE WHEN co.n_c > 0 THEN co.customer_cost_local END AS customer_cost_local,
+           CASE WHEN co.n_s > 0 THEN co.seller_cost_usd END AS seller_cost_usd,
+           CASE WHEN co.n_s > 0 THEN co.seller_cost_local END AS seller_cost_local,
+           br.seller_fee, br.seller_rate, br.seller_basis, br.customer_fee, br.customer_rate, br.customer_basis,
+           sn.name AS seller, sp.name AS supplier, gg.code AS grade_group,
+           CASE WHEN l.is_booked = true AND l.is_nominated = true AND NOT coalesce(l.is_delivered = true, false) THEN 'open'
+                WHEN l.is_booked = true AND l.is_nominated = true AND (l.is_delivered = true OR l.is_cancelled = true) THEN 'realised'
+           END AS stage
+    FROM fuel_lines l
+    JOIN job_frame jf ON jf.job_id = l.job_id
+    JOIN line_sellers ls ON ls.line_id = l.line_id AND ls.seller_id = l.seller_id AND ls.is_deleted = false
+    LEFT JOIN nominations n ON n.line_seller_id = ls.line_seller_id AND n.is_deleted = false
+    LEFT JOIN deliveries d ON d.line_id = l.line_id AND d.is_deleted = false
+    LEFT JOIN cil c ON c.line_id = l.line_id
+    LEFT JOIN sil s ON s.line_id = l.line_id
+    LEFT JOIN margins m ON m.line_seller_id = ls.line_seller_id AND m.is_deleted = false
+    LEFT JOIN costs co ON co.line_seller_id = ls.line_seller_id
+    LEFT JOIN (SELECT * FROM brokerage WHERE is_deleted = false AND (seller_fee IS NOT NULL OR customer_fee IS NOT NULL)) br
+         ON br.line_id = l.line_id
+    LEFT JOIN registry sn ON sn.entity_id = l.seller_id
+    LEFT JOIN registry sp ON sp.entity_id = ls.supplier_id
+    LEFT JOIN reg cc ON cc.entity_id = c.currency_id
+    LEFT JOIN reg sc ON sc.entity_id = s.currency_id
+    LEFT JOIN reg dsc ON dsc.entity_id = m.currency_id
+    LEFT JOIN reg dbc ON dbc.entity_id = ls.currency_id
+    LEFT JOIN reg f ON f.entity_id = l.fuel_id
+    LEFT JOIN reg gg ON gg.entity_id = f.group_id
+    WHERE l.is_deleted = false AND l.is_lost = false
+  ), coded AS (
+    SELECT rows.*, coalesce(c_code, deal_sell_code) AS sell_code, coalesce(s_code, deal_buy_code) AS buy_code,
+           coalesce(c_qty, bdn_qty, nom_qty_max) AS best_qty, coalesce(bdn_unit, unit) AS qty_unit
+    FROM rows
+  )
+  SELECT job_id, job_code, line_id, description AS fuel, trade_type,
+         CASE trade_type WHEN 0 THEN 'Spot' WHEN 1 THEN 'Contract' END AS trade_type_label,
+         seller, supplier,
+         CASE WHEN job_status_code IN (900, 1000) THEN 'Invoice' END AS invoice_type,
+         vessel, port, trader, user_id, user_email, buyer, customer_id, payment_performance, customer_in_out,
+         job_status,
+         CASE cancel_type WHEN 0 THEN 'With Penalty' WHEN 1 THEN 'Without Penalty' END AS cancellation_status,
+         CAST(coalesce(stem_at, booked_at) AS DATE) AS stem_date,
+         CASE WHEN job_status_code NOT IN (700, 800, 9000) THEN CAST(delivered_at AS DATE)
+              WHEN is_booked = true AND is_nominated = true AND is_delivered = false THEN CAST(delivery_start_at AS DATE)
+              WHEN is_booked = true AND is_nominated = true AND is_cancelled = true AND cancel_type = 0
+                   THEN CAST(c_approved_at AS DATE) END AS delivery_date,
+         (sign(margin) * floor(abs(margin) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS margin_per_mt,
+         CASE WHEN grade_group IN ('GO', 'FO') THEN CASE WHEN qty_unit = 0 THEN best_qty WHEN tf.factor IS NOT NULL THEN sign(best_qty * tf.factor) * floor(abs(best_qty * tf.factor) * 10000 + 0.5 + 1e-6) / 10000 + 0.0 END ELSE best_qty END AS qty,
+         c_number AS customer_invoice_number,
+         CASE WHEN stage = 'open' AND sell_code = 'AED' THEN (sign(nom_qty_max * (sell_price / 3.6725) + coalesce(customer_cost_usd, 0.0)) * floor(abs(nom_qty_max * (sell_price / 3.6725) + coalesce(customer_cost_usd, 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              WHEN stage = 'open' THEN (sign(nom_qty_max * sell_price_usd + coalesce(customer_cost_usd, 0.0)) * floor(abs(nom_qty_max * sell_price_usd + coalesce(customer_cost_usd, 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              WHEN stage = 'realised' AND sell_code = 'AED' THEN (sign(c_subtotal / 3.6725) * floor(abs(c_subtotal / 3.6725) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              ELSE (sign(c_subtotal * c_rate) * floor(abs(c_subtotal * c_rate) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS customer_invoice_amount,
+         CASE WHEN stage = 'open' AND sell_code = 'AED' THEN (sign(nom_qty_max * (sell_price / 3.6725) + coalesce(customer_cost_usd, 0.0)) * floor(abs(nom_qty_max * (sell_price / 3.6725) + coalesce(customer_cost_usd, 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              WHEN stage = 'open' THEN (sign(nom_qty_max * sell_price_usd + coalesce(customer_cost_usd, 0.0)) * floor(abs(nom_qty_max * sell_price_usd + coalesce(customer_cost_usd, 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              WHEN stage = 'realised' AND sell_code = 'AED' THEN (sign(c_total / 3.6725) * floor(abs(c_total / 3.6725) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              ELSE (sign(c_total * c_rate) * floor(abs(c_total * c_rate) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS customer_invoice_total_amount,
+         s_number AS seller_invoice_number,
+         CASE WHEN stage = 'open' AND buy_code = 'AED' THEN (sign(nom_qty_max * (buy_price / 3.6725) + coalesce(seller_cost_usd, 0.0)) * floor(abs(nom_qty_max * (buy_price / 3.6725) + coalesce(seller_cost_usd, 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              WHEN stage = 'open' THEN (sign(nom_qty_max * buy_price_usd + coalesce(seller_cost_usd, 0.0)) * floor(abs(nom_qty_max * buy_price_usd + coalesce(seller_cost_usd, 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              WHEN stage = 'realised' AND buy_code = 'AED' THEN (sign(s_subtotal / 3.6725) * floor(abs(s_subtotal / 3.6725) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              ELSE (sign(s_subtotal * s_rate) * floor(abs(s_subtotal * s_rate) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS seller_invoice_amount,
+         CASE WHEN stage = 'open' AND buy_code = 'AED' THEN (sign(nom_qty_max * (buy_price / 3.6725) + coalesce(seller_cost_usd, 0.0)) * floor(abs(nom_qty_max * (buy_price / 3.6725) + coalesce(seller_cost_usd, 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              WHEN stage = 'open' THEN (sign(nom_qty_max * buy_price_usd + coalesce(seller_cost_usd, 0.0)) * floor(abs(nom_qty_max * buy_price_usd + coalesce(seller_cost_usd, 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              WHEN stage = 'realised' AND buy_code = 'AED' THEN (sign(s_total / 3.6725) * floor(abs(s_total / 3.6725) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              ELSE (sign(s_total * s_rate) * floor(abs(s_total * s_rate) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS seller_invoice_total_amount,
+         CASE WHEN stage = 'open' THEN NULL
+              WHEN stage = 'realised' AND sell_code = 'AED' THEN (sign(c_paid / 3.6725) * floor(abs(c_paid / 3.6725) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              ELSE (sign(c_paid * c_rate) * floor(abs(c_paid * c_rate) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS amount_received,
+         CASE WHEN stage = 'open' THEN NULL
+              WHEN stage = 'realised' AND buy_code = 'AED' THEN (sign(s_paid / 3.6725) * floor(abs(s_paid / 3.6725) * 100 + 0.5 + 1e-6) / 100 + 0.0)
+              ELSE (sign(s_paid * s_rate) * floor(abs(s_paid * s_rate) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS amount_paid,
+         CASE WHEN stage = 'open' THEN 'Not paid' WHEN stage = 'realised' THEN CASE coalesce(s_settlement_type, 0) WHEN 0 THEN 'Not paid' WHEN 1 THEN 'Partly paid' WHEN 2 THEN 'Paid' END END AS payment_status,
+         CASE WHEN stage = 'open' THEN 'Not received' WHEN stage = 'realised' THEN CASE coalesce(c_settlement_type, 0) WHEN 0 THEN 'Not received' WHEN 1 THEN 'Partly received' WHEN 2 THEN 'Received' END END AS receipt_status,
+         (sign(coalesce(s_price * s_rate, buy_price_usd)) * floor(abs(coalesce(s_price * s_rate, buy_price_usd)) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS buying_price,
+         buy_code AS buying_currency,
+         (sign(coalesce(c_price * c_rate, sell_price)) * floor(abs(coalesce(c_price * c_rate, sell_price)) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS selling_price,
+         sell_code AS selling_currency,
+         CASE WHEN seller_fee IS NOT NULL OR customer_fee IS NOT NULL
+              THEN coalesce(CASE WHEN deal_buy_code = 'AED' THEN (CASE WHEN seller_basis = 0 THEN seller_fee * nom_qty_max WHEN seller_basis = 1 THEN seller_fee END) / 3.6725 ELSE (CASE WHEN seller_basis = 0 THEN seller_fee * nom_qty_max WHEN seller_basis = 1 THEN seller_fee END) * seller_rate END, 0.0) + coalesce(CASE WHEN deal_sell_code = 'AED' THEN (CASE WHEN customer_basis = 0 THEN customer_fee * nom_qty_max WHEN customer_basis = 1 THEN customer_fee END) / 3.6725 ELSE (CASE WHEN customer_basis = 0 THEN customer_fee * nom_qty_max WHEN customer_basis = 1 THEN customer_fee END) * customer_rate END, 0.0) END AS total_brokerage,
+         CASE WHEN stage = 'open' THEN nom_qty_max * sell_price + coalesce(customer_cost_local, 0.0)
+              ELSE c_subtotal END AS customer_amount_local,
+         CASE WHEN stage = 'open' THEN nom_qty_max * buy_price + coalesce(seller_cost_local, 0.0)
+              ELSE s_subtotal END AS seller_amount_local,
+         c_paid AS received_local, s_paid AS paid_local,
+         CAST(c_due_at AS DATE) AS customer_due_date,
+         CAST(coalesce(c_settled_at, c_acknowledged_at) AS DATE) AS received_date,
+         CAST(c_approved_at AS DATE) AS customer_invoice_date,
+         CAST(NULL AS VARCHAR) AS payee, 'line' AS row_kind, stage,
+         c_rate AS customer_rate, s_rate AS seller_rate
+  FROM coded
+  LEFT JOIN tonnes_per_unit tf ON tf.factor_group = coded.grade_group AND tf.factor_unit = coded.qty_unit
+), customer_notes AS (
+  WITH docs AS (
+    SELECT * FROM customer_invoices
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+  ), notes AS (
+    SELECT id AS n_id, line_id AS n_line, number AS n_number, type AS n_type, currency_id AS n_currency_id,
+           rate AS n_rate, price AS n_price, qty AS n_qty, subtotal AS n_subtotal, total AS n_total, paid AS n_paid,
+           settlement_type AS n_settlement_type, due_at AS n_due_at, approved_at AS n_approved_at,
+           settled_at AS n_settled_at, acknowledged_at AS n_acknowledged_at, CAST(NULL AS BIGINT) AS n_seller_id, CAST(NULL AS BIGINT) AS n_counterparty_id
+    FROM docs WHERE is_deleted = false AND type <> 0
+  ), perf AS (
+    WITH customer AS (
+      SELECT * FROM customer_invoices
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+    ), firsts AS (
+      SELECT merge_code, coalesce(CAST(settled_at AS DATE), CAST(acknowledged_at AS DATE)) AS receipt_date
+      FROM customer WHERE merge_code IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY merge_code ORDER BY id) = 1
+    ), counted AS (
+      SELECT j.customer_id, c.id, c.merge_code, CAST(c.due_at AS DATE) AS due_date,
+             CASE WHEN c.merge_code IS NULL THEN coalesce(CAST(c.settled_at AS DATE), CAST(c.acknowledged_at AS DATE))
+                  ELSE f.receipt_date END AS receipt
+      FROM customer c
+      JOIN jobs j ON j.job_id = c.job_id AND j.is_deleted = false
+      LEFT JOIN firsts f ON f.merge_code = c.merge_code
+      WHERE c.status IN (50, 60)
+    ), once AS (
+      SELECT * FROM counted
+      QUALIFY merge_code IS NULL
+           OR row_number() OVER (PARTITION BY customer_id, merge_code ORDER BY id) = 1
+    )
+    SELECT customer_id, (sign(avg(CAST(date_diff('day', due_date, receipt) AS DOUBLE))) * floor(abs(avg(CAST(date_diff('day', due_date, receipt) AS DOUBLE))) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS days_late
+    FROM once WHERE due_date IS NOT NULL AND receipt IS NOT NULL
+    GROUP BY customer_id
+  ), reg AS (
+    SELECT * FROM registry WHERE is_deleted = false
+  ), tonnes_per_unit(factor_group, factor_unit, factor) AS (
+    -- Tonnes per unit by grade group; units 0-7 are MT, KG, Litres, IG, CBM, US Gallons, Barrels, KL.
+    VALUES ('GO', 0, 1.0), ('GO', 1, 0.001), ('GO', 2, 0.00085), ('GO', 3, 0.0038641765),
+           ('GO', 4, 0.85), ('GO', 5, 0.0032), ('GO', 6, 0.134), ('GO', 7, 0.85),
+           ('FO', 0, 1.0), ('FO', 1, 0.001), ('FO', 2, 0.00094), ('FO', 3, 0.0042733246),
+           ('FO', 4, 0.94), ('FO', 5, 0.0037), ('FO', 6, 0.157), ('FO', 7, 0.94)
+  ), costs AS (
+    SELECT line_seller_id,
+           sum(CASE WHEN is_from_customer = true THEN amount_usd END) AS customer_cost_usd,
+           sum(CASE WHEN is_from_customer = true THEN amount END) AS customer_cost_local,
+           sum(CASE WHEN is_to_seller = true THEN amount_usd END) AS seller_cost_usd,
+           sum(CASE WHEN is_to_seller = true THEN amount END) AS seller_cost_local,
+           count(CASE WHEN is_from_customer = true THEN 1 END) AS n_c, count(CASE WHEN is_to_seller = true THEN 1 END) AS n_s
+    FROM misc_costs WHERE is_deleted = false GROUP BY line_seller_id
+  ), job_frame AS (
+    SELECT j.job_id, j.is_deleted AS job_deleted, j.code AS job_code, j.status AS job_status_code, j.delivery_start_at, j.customer_id,
+           v.name AS vessel, p.name AS port, tr.name AS trader, tr.code AS user_id, tr.email AS user_email,
+           b.name AS buyer, perf.days_late AS payment_performance,
+           CASE WHEN g.name = 'Meridian House' THEN 'Meridian House'
+                WHEN g.name IN ('Cargo deals', 'Cargo Deals', 'Cargo deal', 'Cargo Deal') THEN 'Cargo Deals'
+                ELSE '3rd Party' END AS customer_in_out,
+           CASE j.status WHEN 0 THEN 'Draft' WHEN 100 THEN 'Raised By Client' WHEN 200 THEN 'Pending Credit Approval'
+                WHEN 300 THEN 'Credit Rejected' WHEN 400 THEN 'Credit Approved' WHEN 500 THEN 'PreApproved'
+                WHEN 600 THEN 'Auction' WHEN 650 THEN 'Partly Booked' WHEN 700 THEN 'Partly Booked'
+                WHEN 800 THEN 'Booked' WHEN 900 THEN 'Partly Delivered' WHEN 1000 THEN 'Delivered'
+                WHEN 1500 THEN 'Lost Stem' WHEN 9000 THEN 'Cancelled Stem' WHEN 10000 THEN 'Invoiced'
+                WHEN 15000 THEN 'Closed' END AS job_status
+    FROM jobs j
+    LEFT JOIN reg v ON v.entity_id = j.vessel_id
+    LEFT JOIN reg p ON p.entity_id = j.port_id
+    LEFT JOIN reg tr ON tr.entity_id = j.trader_id
+    LEFT JOIN reg b ON b.entity_id = j.customer_id
+    LEFT JOIN reg g ON g.entity_id = b.group_id
+    LEFT JOIN perf ON perf.customer_id = j.customer_id
+    WHERE j.status IN (650, 700, 800, 900, 1000, 9000)
+  ), rows AS (
+    SELECT l.line_id, l.description, l.trade_type, l.unit, l.cancel_type, l.is_booked, l.is_nominated,
+           l.is_delivered, l.is_cancelled, n.*, jf.*, ls.supplier_id,
+           nm.qty_max AS nom_qty_max, nm.stem_at, nm.booked_at, d.qty AS bdn_qty, d.unit AS bdn_unit, d.delivered_at,
+           m.margin, m.rate AS margin_rate, nc.code AS n_code, dsc.code AS deal_sell_code, dbc.code AS deal_buy_code,
+           sn.name AS seller, sp.name AS supplier, gg.code AS grade_group,
+           CASE WHEN l.is_booked = true AND l.is_nominated = true AND NOT coalesce(l.is_delivered = true, false) THEN 'open'
+                WHEN l.is_booked = true AND l.is_nominated = true AND (l.is_delivered = true OR l.is_cancelled = true) THEN 'realised'
+           END AS stage
+    FROM fuel_lines l
+    JOIN notes n ON n.n_line = l.line_id
+    JOIN job_frame jf ON jf.job_id = l.job_id AND jf.job_deleted = false
+    JOIN line_sellers ls ON ls.line_id = l.line_id AND ls.seller_id = l.seller_id AND ls.is_deleted = false
+    JOIN nominations nm ON nm.line_seller_id = ls.line_seller_id AND nm.is_deleted = false
+    LEFT JOIN deliveries d ON d.line_id = l.line_id AND d.is_deleted = false
+    LEFT JOIN margins m ON m.line_seller_id = ls.line_seller_id AND m.is_deleted = false
+    LEFT JOIN registry sn ON sn.entity_id = l.seller_id
+    LEFT JOIN registry sp ON sp.entity_id = ls.supplier_id
+    LEFT JOIN reg nc ON nc.entity_id = n.n_currency_id
+    LEFT JOIN reg dsc ON dsc.entity_id = m.currency_id
+    LEFT JOIN reg dbc ON dbc.entity_id = ls.currency_id
+    LEFT JOIN reg f ON f.entity_id = l.fuel_id
+    LEFT JOIN reg gg ON gg.entity_id = f.group_id
+    WHERE l.is_deleted = false AND l.is_lost = false
+      AND (l.is_delivered = true OR l.is_cancelled = true OR jf.job_status_code = 9000)
+  ), valued AS (
+    SELECT rows.*, coalesce(n_qty, bdn_qty, nom_qty_max) AS q, CAST(NULL AS VARCHAR) AS payee_name
+    FROM rows
+  )
+  SELECT job_id, job_code, line_id, description AS fuel, trade_type,
+         CASE trade_type WHEN 0 THEN 'Spot' WHEN 1 THEN 'Contract' END AS trade_type_label,
+         seller, supplier,
+         CASE n_type WHEN 0 THEN 'Invoice' WHEN 1 THEN 'Credit Note' WHEN 2 THEN 'Debit Note' END AS invoice_type,
+         vessel, port, trader, user_id, user_email, buyer, customer_id, payment_performance, customer_in_out, job_status,
+         CASE cancel_type WHEN 0 THEN 'With Penalty' WHEN 1 THEN 'Without Penalty' END AS cancellation_status,
+         CAST(coalesce(stem_at, booked_at) AS DATE) AS stem_date,
+         CASE WHEN is_cancelled = true AND cancel_type = 0 THEN CAST(n_approved_at AS DATE)
+              ELSE CAST(delivered_at AS DATE) END AS delivery_date,
+         margin AS margin_per_mt,
+         CASE WHEN grade_group IN ('GO', 'FO') THEN CASE WHEN coalesce(bdn_unit, unit) = 0 THEN q WHEN tf.factor IS NOT NULL THEN sign(q * tf.factor) * floor(abs(q * tf.factor) * 10000 + 0.5 + 1e-6) / 10000 + 0.0 END ELSE q END AS qty,
+         n_number AS customer_invoice_number,
+         (sign(CASE WHEN coalesce(n_code, deal_sell_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) * margin_rate END) * floor(abs(CASE WHEN coalesce(n_code, deal_sell_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) * margin_rate END) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS customer_invoice_amount,
+         (sign(CASE WHEN coalesce(n_code, deal_sell_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) * n_rate END) * floor(abs(CASE WHEN coalesce(n_code, deal_sell_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) * n_rate END) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS customer_invoice_total_amount,
+         CAST(NULL AS VARCHAR) AS seller_invoice_number,
+         CAST(NULL AS DOUBLE) AS seller_invoice_amount,
+         CAST(NULL AS DOUBLE) AS seller_invoice_total_amount,
+         (sign(CASE WHEN deal_sell_code = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) * n_rate END) * floor(abs(CASE WHEN deal_sell_code = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) * n_rate END) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS amount_received,
+         CAST(NULL AS DOUBLE) AS amount_paid,
+         CAST(NULL AS VARCHAR) AS payment_status,
+         CASE WHEN stage = 'open' THEN 'Not received' WHEN stage = 'realised' THEN CASE coalesce(n_settlement_type, 0) WHEN 0 THEN 'Not received' WHEN 1 THEN 'Partly received' WHEN 2 THEN 'Received' END END AS receipt_status,
+         CAST(NULL AS DOUBLE) AS buying_price,
+         CAST(NULL AS VARCHAR) AS buying_currency,
+         CASE WHEN n_price IS NOT NULL THEN n_price * n_rate WHEN n_subtotal IS NOT NULL AND coalesce(bdn_unit, unit) IS NOT NULL THEN (sign((CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / NULLIF(coalesce(n_qty, bdn_qty, nom_qty_max), 0) * n_rate) * floor(abs((CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / NULLIF(coalesce(n_qty, bdn_qty, nom_qty_max), 0) * n_rate) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS selling_price,
+         coalesce(n_code, deal_sell_code) AS selling_currency,
+         CAST(NULL AS DOUBLE) AS total_brokerage,
+         CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END AS customer_amount_local,
+         CAST(NULL AS DOUBLE) AS seller_amount_local,
+         CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END AS received_local,
+         CAST(NULL AS DOUBLE) AS paid_local,
+         CAST(n_due_at AS DATE) AS customer_due_date,
+         CAST(coalesce(n_settled_at, n_acknowledged_at) AS DATE) AS received_date,
+         CAST(n_approved_at AS DATE) AS customer_invoice_date,
+         payee_name AS payee, 'customer_note' AS row_kind, stage,
+         n_rate AS customer_rate, CAST(NULL AS DOUBLE) AS seller_rate
+  FROM valued
+  LEFT JOIN tonnes_per_unit tf ON tf.factor_group = valued.grade_group AND tf.factor_unit = coalesce(valued.bdn_unit, valued.unit)
+), seller_notes AS (
+  WITH docs AS (
+    SELECT * FROM seller_invoices
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+  ), notes AS (
+    SELECT id AS n_id, line_id AS n_line, number AS n_number, type AS n_type, currency_id AS n_currency_id,
+           rate AS n_rate, price AS n_price, qty AS n_qty, subtotal AS n_subtotal, total AS n_total, paid AS n_paid,
+           settlement_type AS n_settlement_type, due_at AS n_due_at, approved_at AS n_approved_at,
+           settled_at AS n_settled_at, acknowledged_at AS n_acknowledged_at, seller_id AS n_seller_id, counterparty_id AS n_counterparty_id
+    FROM docs WHERE is_deleted = false AND type <> 0
+  ), perf AS (
+    WITH customer AS (
+      SELECT * FROM customer_invoices
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC) = 1
+    ), firsts AS (
+      SELECT merge_code, coalesce(CAST(settled_at AS DATE), CAST(acknowledged_at AS DATE)) AS receipt_date
+      FROM customer WHERE merge_code IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY merge_code ORDER BY id) = 1
+    ), counted AS (
+      SELECT j.customer_id, c.id, c.merge_code, CAST(c.due_at AS DATE) AS due_date,
+             CASE WHEN c.merge_code IS NULL THEN coalesce(CAST(c.settled_at AS DATE), CAST(c.acknowledged_at AS DATE))
+                  ELSE f.receipt_date END AS receipt
+      FROM customer c
+      JOIN jobs j ON j.job_id = c.job_id AND j.is_deleted = false
+      LEFT JOIN firsts f ON f.merge_code = c.merge_code
+      WHERE c.status IN (50, 60)
+    ), once AS (
+      SELECT * FROM counted
+      QUALIFY merge_code IS NULL
+           OR row_number() OVER (PARTITION BY customer_id, merge_code ORDER BY id) = 1
+    )
+    SELECT customer_id, (sign(avg(CAST(date_diff('day', due_date, receipt) AS DOUBLE))) * floor(abs(avg(CAST(date_diff('day', due_date, receipt) AS DOUBLE))) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS days_late
+    FROM once WHERE due_date IS NOT NULL AND receipt IS NOT NULL
+    GROUP BY customer_id
+  ), reg AS (
+    SELECT * FROM registry WHERE is_deleted = false
+  ), tonnes_per_unit(factor_group, factor_unit, factor) AS (
+    -- Tonnes per unit by grade group; units 0-7 are MT, KG, Litres, IG, CBM, US Gallons, Barrels, KL.
+    VALUES ('GO', 0, 1.0), ('GO', 1, 0.001), ('GO', 2, 0.00085), ('GO', 3, 0.0038641765),
+           ('GO', 4, 0.85), ('GO', 5, 0.0032), ('GO', 6, 0.134), ('GO', 7, 0.85),
+           ('FO', 0, 1.0), ('FO', 1, 0.001), ('FO', 2, 0.00094), ('FO', 3, 0.0042733246),
+           ('FO', 4, 0.94), ('FO', 5, 0.0037), ('FO', 6, 0.157), ('FO', 7, 0.94)
+  ), costs AS (
+    SELECT line_seller_id,
+           sum(CASE WHEN is_from_customer = true THEN amount_usd END) AS customer_cost_usd,
+           sum(CASE WHEN is_from_customer = true THEN amount END) AS customer_cost_local,
+           sum(CASE WHEN is_to_seller = true THEN amount_usd END) AS seller_cost_usd,
+           sum(CASE WHEN is_to_seller = true THEN amount END) AS seller_cost_local,
+           count(CASE WHEN is_from_customer = true THEN 1 END) AS n_c, count(CASE WHEN is_to_seller = true THEN 1 END) AS n_s
+    FROM misc_costs WHERE is_deleted = false GROUP BY line_seller_id
+  ), job_frame AS (
+    SELECT j.job_id, j.is_deleted AS job_deleted, j.code AS job_code, j.status AS job_status_code, j.delivery_start_at, j.customer_id,
+           v.name AS vessel, p.name AS port, tr.name AS trader, tr.code AS user_id, tr.email AS user_email,
+           b.name AS buyer, perf.days_late AS payment_performance,
+           CASE WHEN g.name = 'Meridian House' THEN 'Meridian House'
+                WHEN g.name IN ('Cargo deals', 'Cargo Deals', 'Cargo deal', 'Cargo Deal') THEN 'Cargo Deals'
+                ELSE '3rd Party' END AS customer_in_out,
+           CASE j.status WHEN 0 THEN 'Draft' WHEN 100 THEN 'Raised By Client' WHEN 200 THEN 'Pending Credit Approval'
+                WHEN 300 THEN 'Credit Rejected' WHEN 400 THEN 'Credit Approved' WHEN 500 THEN 'PreApproved'
+                WHEN 600 THEN 'Auction' WHEN 650 THEN 'Partly Booked' WHEN 700 THEN 'Partly Booked'
+                WHEN 800 THEN 'Booked' WHEN 900 THEN 'Partly Delivered' WHEN 1000 THEN 'Delivered'
+                WHEN 1500 THEN 'Lost Stem' WHEN 9000 THEN 'Cancelled Stem' WHEN 10000 THEN 'Invoiced'
+                WHEN 15000 THEN 'Closed' END AS job_status
+    FROM jobs j
+    LEFT JOIN reg v ON v.entity_id = j.vessel_id
+    LEFT JOIN reg p ON p.entity_id = j.port_id
+    LEFT JOIN reg tr ON tr.entity_id = j.trader_id
+    LEFT JOIN reg b ON b.entity_id = j.customer_id
+    LEFT JOIN reg g ON g.entity_id = b.group_id
+    LEFT JOIN perf ON perf.customer_id = j.customer_id
+    WHERE j.status IN (650, 700, 800, 900, 1000, 9000)
+  ), rows AS (
+    SELECT l.line_id, l.description, l.trade_type, l.unit, l.cancel_type, l.is_booked, l.is_nominated,
+           l.is_delivered, l.is_cancelled, n.*, jf.*, ls.supplier_id,
+           nm.qty_max AS nom_qty_max, nm.stem_at, nm.booked_at, d.qty AS bdn_qty, d.unit AS bdn_unit, d.delivered_at,
+           m.margin, m.rate AS margin_rate, nc.code AS n_code, dsc.code AS deal_sell_code, dbc.code AS deal_buy_code,
+           sn.name AS seller, sp.name AS supplier, gg.code AS grade_group,
+           CASE WHEN l.is_booked = true AND l.is_nominated = true AND NOT coalesce(l.is_delivered = true, false) THEN 'open'
+                WHEN l.is_booked = true AND l.is_nominated = true AND (l.is_delivered = true OR l.is_cancelled = true) THEN 'realised'
+           END AS stage
+    FROM fuel_lines l
+    JOIN notes n ON n.n_line = l.line_id
+    JOIN job_frame jf ON jf.job_id = l.job_id AND jf.job_deleted = false
+    JOIN line_sellers ls ON ls.line_id = l.line_id AND ls.seller_id = l.seller_id AND ls.is_deleted = false
+    JOIN nominations nm ON nm.line_seller_id = ls.line_seller_id AND nm.is_deleted = false
+    LEFT JOIN deliveries d ON d.line_id = l.line_id AND d.is_deleted = false
+    LEFT JOIN margins m ON m.line_seller_id = ls.line_seller_id AND m.is_deleted = false
+    LEFT JOIN registry sn ON sn.entity_id = l.seller_id
+    LEFT JOIN registry sp ON sp.entity_id = ls.supplier_id
+    LEFT JOIN reg nc ON nc.entity_id = n.n_currency_id
+    LEFT JOIN reg dsc ON dsc.entity_id = m.currency_id
+    LEFT JOIN reg dbc ON dbc.entity_id = ls.currency_id
+    LEFT JOIN reg f ON f.entity_id = l.fuel_id
+    LEFT JOIN reg gg ON gg.entity_id = f.group_id
+    WHERE l.is_deleted = false AND l.is_lost = false
+      AND (l.is_delivered = true OR l.is_cancelled = true OR jf.job_status_code = 9000)
+  ), valued AS (
+    SELECT rows.*, coalesce(n_qty, bdn_qty, nom_qty_max) AS q, CASE WHEN cp.entity_id IS NOT NULL THEN cp.name ELSE coalesce(ds.name, dl.name) END AS payee_name
+    FROM rows
+    LEFT JOIN (SELECT * FROM registry WHERE kind IN ('surveyor', 'agent', 'supplier', 'broker', 'seller')) cp
+         ON cp.entity_id = n_counterparty_id
+    LEFT JOIN (SELECT * FROM registry WHERE kind = 'seller') ds ON ds.entity_id = n_seller_id
+    LEFT JOIN fuel_lines fl2 ON fl2.line_id = rows.line_id
+    LEFT JOIN (SELECT * FROM registry WHERE kind = 'seller') dl ON dl.entity_id = fl2.seller_id
+  )
+  SELECT job_id, job_code, line_id, description AS fuel, trade_type,
+         CASE trade_type WHEN 0 THEN 'Spot' WHEN 1 THEN 'Contract' END AS trade_type_label,
+         seller, supplier,
+         CASE n_type WHEN 0 THEN 'Invoice' WHEN 1 THEN 'Credit Note' WHEN 2 THEN 'Debit Note' END AS invoice_type,
+         vessel, port, trader, user_id, user_email, buyer, customer_id, payment_performance, customer_in_out, job_status,
+         CASE cancel_type WHEN 0 THEN 'With Penalty' WHEN 1 THEN 'Without Penalty' END AS cancellation_status,
+         CAST(coalesce(stem_at, booked_at) AS DATE) AS stem_date,
+         CASE WHEN is_cancelled = true AND cancel_type = 0 THEN CAST(n_approved_at AS DATE)
+              ELSE CAST(delivered_at AS DATE) END AS delivery_date,
+         margin AS margin_per_mt,
+         CASE WHEN grade_group IN ('GO', 'FO') THEN CASE WHEN coalesce(bdn_unit, unit) = 0 THEN q WHEN tf.factor IS NOT NULL THEN sign(q * tf.factor) * floor(abs(q * tf.factor) * 10000 + 0.5 + 1e-6) / 10000 + 0.0 END ELSE q END AS qty,
+         CAST(NULL AS VARCHAR) AS customer_invoice_number,
+         CAST(NULL AS DOUBLE) AS customer_invoice_amount,
+         CAST(NULL AS DOUBLE) AS customer_invoice_total_amount,
+         n_number AS seller_invoice_number,
+         (sign(CASE WHEN coalesce(n_code, deal_buy_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) * n_rate END) * floor(abs(CASE WHEN coalesce(n_code, deal_buy_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) * n_rate END) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS seller_invoice_amount,
+         (sign(CASE WHEN coalesce(n_code, deal_buy_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) * n_rate END) * floor(abs(CASE WHEN coalesce(n_code, deal_buy_code) = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_total) ELSE n_total END) * n_rate END) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS seller_invoice_total_amount,
+         CAST(NULL AS DOUBLE) AS amount_received,
+         (sign(CASE WHEN deal_buy_code = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) * n_rate END) * floor(abs(CASE WHEN deal_buy_code = 'AED' THEN (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) / 3.6725 ELSE (CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END) * n_rate END) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS amount_paid,
+         CASE WHEN stage = 'open' THEN 'Not paid' WHEN stage = 'realised' THEN CASE coalesce(n_settlement_type, 0) WHEN 0 THEN 'Not paid' WHEN 1 THEN 'Partly paid' WHEN 2 THEN 'Paid' END END AS payment_status,
+         CAST(NULL AS VARCHAR) AS receipt_status,
+         CASE WHEN n_price IS NOT NULL THEN n_price * n_rate WHEN n_subtotal IS NOT NULL AND coalesce(bdn_unit, unit) IS NOT NULL THEN (sign((CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / NULLIF(coalesce(n_qty, bdn_qty, nom_qty_max), 0) * n_rate) * floor(abs((CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END) / NULLIF(coalesce(n_qty, bdn_qty, nom_qty_max), 0) * n_rate) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS buying_price,
+         coalesce(n_code, deal_buy_code) AS buying_currency,
+         CAST(NULL AS DOUBLE) AS selling_price,
+         CAST(NULL AS VARCHAR) AS selling_currency,
+         CAST(NULL AS DOUBLE) AS total_brokerage,
+         CAST(NULL AS DOUBLE) AS customer_amount_local,
+         CASE WHEN n_type = 1 THEN -abs(n_subtotal) ELSE n_subtotal END AS seller_amount_local,
+         CAST(NULL AS DOUBLE) AS received_local,
+         CASE WHEN n_type = 1 THEN -abs(n_paid) ELSE n_paid END AS paid_local,
+         CAST(NULL AS DATE) AS customer_due_date,
+         CAST(NULL AS DATE) AS received_date,
+         CAST(NULL AS DATE) AS customer_invoice_date,
+         payee_name AS payee, 'seller_note' AS row_kind, stage,
+         CAST(NULL AS DOUBLE) AS customer_rate, n_rate AS seller_rate
+  FROM valued
+  LEFT JOIN tonnes_per_unit tf ON tf.factor_group = valued.grade_group AND tf.factor_unit = coalesce(valued.bdn_unit, valued.unit)
+), all_rows AS (
+  SELECT * FROM base UNION ALL SELECT * FROM customer_notes UNION ALL SELECT * FROM seller_notes
+), per_job AS (
+  SELECT job_id, job_code, vessel, port, trader, user_id, user_email, buyer, customer_in_out, job_status,
+         avg(payment_performance) AS payment_performance,
+         (sign(sum(margin_per_mt * (CASE WHEN invoice_type = 'Invoice' OR job_status IN ('Booked', 'Partly Booked', 'Cancelled Stem') THEN qty END)) / NULLIF(sum(CASE WHEN invoice_type = 'Invoice' OR job_status IN ('Booked', 'Partly Booked', 'Cancelled Stem') THEN qty END), 0.0)) * floor(abs(sum(margin_per_mt * (CASE WHEN invoice_type = 'Invoice' OR job_status IN ('Booked', 'Partly Booked', 'Cancelled Stem') THEN qty END)) / NULLIF(sum(CASE WHEN invoice_type = 'Invoice' OR job_status IN ('Booked', 'Partly Booked', 'Cancelled Stem') THEN qty END), 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS margin_per_mt,
+         sum(CASE WHEN invoice_type = 'Invoice' OR job_status IN ('Booked', 'Partly Booked', 'Cancelled Stem') THEN qty END) AS qty,
+         min(stem_date) AS stem_date, min(delivery_date) AS delivery_date,
+         (sign(sum(customer_invoice_amount)) * floor(abs(sum(customer_invoice_amount)) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS customer_invoice_amount,
+         (sign(sum(customer_invoice_total_amount)) * floor(abs(sum(customer_invoice_total_amount)) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS customer_invoice_total_amount,
+         (sign(sum(seller_invoice_amount)) * floor(abs(sum(seller_invoice_amount)) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS seller_invoice_amount,
+         (sign(sum(seller_invoice_total_amount)) * floor(abs(sum(seller_invoice_total_amount)) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS seller_invoice_total_amount,
+         (sign(sum(amount_received)) * floor(abs(sum(amount_received)) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS amount_received,
+         (sign(sum(amount_paid)) * floor(abs(sum(amount_paid)) * 100 + 0.5 + 1e-6) / 100 + 0.0) AS amount_paid,
+         sum(total_brokerage) AS total_brokerage,
+         list(DISTINCT buying_currency) FILTER (WHERE buying_currency IS NOT NULL) AS buy_codes,
+         list(DISTINCT selling_currency) FILTER (WHERE selling_currency IS NOT NULL) AS sell_codes,
+         count(*) FILTER (WHERE trade_type = 1) AS n_contract,
+         count(*) FILTER (WHERE trade_type = 0) AS n_spot
+  FROM all_rows
+  GROUP BY job_id, job_code, vessel, port, trader, user_id, user_email, buyer, customer_in_out, job_status
+)
+SELECT job_code,
+       vessel,
+       port,
+       trader,
+       user_id,
+       user_email,
+       buyer,
+       payment_performance,
+       customer_in_out,
+       job_status,
+       CASE WHEN job_status <> 'Cancelled Stem' THEN margin_per_mt END AS margin_per_mt,
+       CASE WHEN job_status <> 'Cancelled Stem' THEN (sign(customer_invoice_amount / NULLIF(qty, 0.0)) * floor(abs(customer_invoice_amount / NULLIF(qty, 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS selling_price,
+       CASE WHEN job_status <> 'Cancelled Stem' THEN (sign(seller_invoice_amount / NULLIF(qty, 0.0)) * floor(abs(seller_invoice_amount / NULLIF(qty, 0.0)) * 100 + 0.5 + 1e-6) / 100 + 0.0) END AS buying_price,
+       CASE WHEN job_status <> 'Cancelled Stem' THEN qty END AS qty,
+       stem_date,
+       delivery_date,
+       customer_invoice_amount,
+       customer_invoice_total_amount,
+       seller_invoice_amount,
+       seller_invoice_total_amount,
+       amount_received,
+       amount_paid,
+       CASE WHEN coalesce((sign(amount_received) * floor(abs(amount_received) * 100 + 0.5 + 1e-6) / 100 + 0.0) >= (sign(customer_invoice_amount) * floor(abs(customer_invoice_amount) * 100 + 0.5 + 1e-6) / 100 + 0.0), false) THEN 'Received' WHEN coalesce(amount_received > 0, false) THEN 'Partly Received' ELSE 'Not Received' END AS receipt_status,
+       CASE WHEN coalesce((sign(amount_paid) * floor(abs(amount_paid) * 100 + 0.5 + 1e-6) / 100 + 0.0) >= (sign(seller_invoice_amount) * floor(abs(seller_invoice_amount) * 100 + 0.5 + 1e-6) / 100 + 0.0), false) THEN 'Paid' WHEN coalesce(amount_paid > 0, false) THEN 'Partly Paid' ELSE 'Not Paid' END AS payment_status,
+       nullif(array_to_string(list_sort(list_distinct(buy_codes)), ','), '') AS buying_currency,
+       nullif(array_to_string(list_sort(list_distinct(sell_codes)), ','), '') AS selling_currency,
+       CASE WHEN n_contract > 0 AND n_spot > 0 THEN array_to_string(list_concat(list_transform(range(n_contract), lambda x: 'Contract'), list_transform(range(n_spot), lambda x: 'Spot')), ', ') WHEN n_contract > 0 THEN 'Contract' WHEN n_spot > 0 THEN 'Spot' END AS trade_type,
+       total_brokerage
+FROM per_job
+WHERE job_status IN ('Partly Booked', 'Booked', 'Partly Delivered', 'Delivered', 'Cancelled Stem')
