@@ -3,8 +3,9 @@
 The last token of a prefix's encoding follows from the last tokens of shorter prefixes: it is the
 one token that ends there and doesn't merge differently with the token before it. Only places from
 which a longer vocabulary entry may still grow matter for what comes next, so a finite state holds
-them, each with the tokens that lead to it. What all of them share is final and is emitted. States
-and transitions are made when a text first needs them.
+them, each with the last token there. A transition gives the last token at the next byte. No place
+lies further back than the longest entry, so tokens before that are final; they are read off from
+the end of a match backwards. States and transitions are made when a text first needs them.
 """
 
 from __future__ import annotations
@@ -39,52 +40,68 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.growing = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.edges: dict[int, tuple[list, list]] = {_START: ([], [])}
         self._clear()
 
     def _clear(self) -> None:
-        start = ((b"", (_START,)),)
-        self.states, self.numbers, self.moves = [start], {start: 0}, {}
-
-    def merged(self, data: bytes) -> list[int]:
-        """Plain merging: the pair of the lowest rank first, the leftmost of equals."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranked = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
-            i = min(range(len(ranked)), key=ranked.__getitem__)
-            if ranked[i] == len(self.ranks):
-                break
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[part] for part in parts]
-
-    def _fit(self, left: int, right: int) -> bool:
-        """Whether the two tokens stay as they are side by side."""
-        if (left, right) not in self.pairs:
-            before = [] if left == _START else [left]
-            data = b"".join(self.tokens[t] for t in (*before, right))
-            self.pairs[left, right] = self.merged(data) == [*before, right]
-        return self.pairs[left, right]
-
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The next state and the tokens that are now final."""
-        places, here = [], None
-        for tail, path in self.states[state]:
-            grown = tail + bytes((byte,))
-            token = self.ranks.get(grown)
-            if here is None and token is not None and self._fit(path[-1], token):
-                here = (*path, token)
+        start = (b"", ((0, _START),))
+        self.states, self.numbers, self.moves, self.pairs = [start], {start: 0}, {}, {}
+
+    def _edge(self, token: int) -> tuple[list, list]:
+        """What stands at the token's right and left end while it is merged, each with the rank that ends it."""
+        if token not in self.edges:
+            parts = [bytes((byte,)) for byte in self.tokens[token]]
+            right, left = [], []
+            while len(parts) > 1:
+                ranked = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
+                i = min(range(len(ranked)), key=ranked.__getitem__)
+                if i == len(parts) - 2:
+                    right.append((parts[-1], ranked[i]))
+                if i == 0:
+                    left.append((parts[0], ranked[i]))
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            never = len(self.ranks)
+            self.edges[token] = [*right, (parts[0], never)], [*left, (parts[0], never)]
+        return self.edges[token]
+
+    def _fit(self, before: int, token: int) -> bool:
+        """Whether the two tokens stay as they are side by side.
+
+        They don't if, at some time, what stands at their border merges before either side merges
+        inwards. Of equal ranks the leftmost merges first.
+        """
+        right, left = self._edge(before)[0], self._edge(token)[1]
+        i = j = 0
+        while i < len(right) and j < len(left):
+            (a, a_ends), (b, b_ends) = right[i], left[j]
+            across = self.ranks.get(a + b)
+            if across is not None and across < a_ends and across <= b_ends:
+                return False
+            i, j = i + (a_ends <= b_ends), j + (b_ends <= a_ends)
+        return True
+
+    def _move(self, state: int, byte: int) -> tuple[int, int]:
+        """The next state and the last token there."""
+        tail, places = self.states[state]
+        tail, here, following = tail + bytes((byte,)), None, []
+        size = len(tail)
+        for length, last in places:
+            grown = tail[size - length - 1 :]
+            if here is None and (token := self.ranks.get(grown)) is not None:
+                pair = last << 20 | token
+                fits = self.pairs.get(pair)
+                if fits is None:
+                    fits = self.pairs[pair] = self._fit(last, token)
+                if fits:
+                    here = token
             if grown in self.growing:
-                places.append((grown, path))
-        places.append((b"", here))
-        shared = 0
-        while all(len(path) > shared + 1 and path[: shared + 2] == here[: shared + 2] for _, path in places):
-            shared += 1
-        following = tuple((tail, path[shared:]) for tail, path in places)
-        if following not in self.numbers:
-            self.numbers[following] = len(self.states)
-            self.states.append(following)
-        move = self.numbers[following], tuple(t for t in here[:shared] if t != _START)
-        self.moves[state << 8 | byte] = move
+                following.append((length + 1, last))
+        following.append((0, here))
+        new = tail[size - following[0][0] :], tuple(following)
+        number = self.numbers.setdefault(new, len(self.states))
+        if number == len(self.states):
+            self.states.append(new)
+        move = self.moves[state << 8 | byte] = number, here
         return move
 
     def encode(self, data: bytes) -> list[int]:
@@ -92,14 +109,15 @@ class Transducer:
             return [self.ranks[data]]
         if len(self.moves) > _MOST_STATES:
             self._clear()
-            self.pairs.clear()
-        state, out, moves = 0, [], self.moves
+        state, lasts, moves = 0, [], self.moves
         for byte in data:
-            state, final = moves.get(state << 8 | byte) or self._move(state, byte)
-            if final:
-                out += final
-        out += (t for t in self.states[state][-1][1] if t != _START)
-        return out
+            state, last = moves.get(state << 8 | byte) or self._move(state, byte)
+            lasts.append(last)
+        out, at = [], len(data)
+        while at:
+            out.append(lasts[at - 1])
+            at -= len(self.tokens[out[-1]])
+        return out[::-1]
 
 
 class _Matches(dict):
