@@ -25,7 +25,7 @@ STEPS = 4
 #: Groups with fewer texts than this have no scatter worth the name; their texts only face the limits.
 LEAST_ROWS = 60
 #: Squared distance beyond which a text is an outlier.
-CUTOFF = 60.0
+CUTOFF = 150.0
 #: Features and the least standard deviation taken for each. Without one, a feature that is
 #: constant in most texts would make every other value infinitely far away.
 FEATURES = {"length": 0.3, "word_length": 0.3, "symbols": 0.05, "dup_lines": 0.1, "repeats": 0.08}
