@@ -29,31 +29,11 @@ KEYS = {
     "misc_cost_totals": ["job_id", "side"],
     "open_nominations": ["nomination_id"],
     "payee_names": ["id"],
-    "purchase_ledger": ["job_code", "invoice_number"],
-    "sales_ledger": ["job_code", "invoice_number"],
-    "open_exposure": ["side", "nomination_id"],
     "counter_side_figures": ["side", "line_id", "id"],
     "sorted_report_snapshot": ["position"],
-    "payables_report": ["job_number", "seller_invoice_number"],
-    "receivables_report": ["job_number", "invoice_number"],
-    "payables_export": ["job_number", "seller_invoice_number"],
-    "receivables_export": ["job_number", "invoice_number"],
     "seller_invoice_lines": ["id"],
     "customer_invoice_lines": ["id"],
     "seller_proforma_lines": ["proforma_id"],
-    "booked_payable_items": ["job_number"],
-    "purchase_export": ["position"],
-    "aging_buckets": ["side", "counterparty"],
-    "management_base_lines": ["line_id", "customer_invoice_number", "seller_invoice_number"],
-    "customer_note_lines": ["line_id", "customer_invoice_number"],
-    "seller_note_lines": ["line_id", "seller_invoice_number"],
-    "management_detail": ["line_id", "customer_invoice_number", "seller_invoice_number"],
-    "management_by_job": ["job_code"],
-    "open_position_by_counterparty": ["party_key"],
-    "sales_export": ["position"],
-    "invoiced_payable_items": ["job_number", "seller_invoice_number"],
-    "booked_receivable_items": ["job_number"],
-    "invoiced_receivable_items": ["job_number", "invoice_number"],
     "customer_proforma_lines": ["proforma_id"],
     "load_trading_tables": ["table_name"],
     "current_seller_invoices": ["id"],

@@ -69,9 +69,8 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_purchase_ledger_fan_out_matches_brute_force_count(spark, data_dir):
-    """Rows per line are the product of its deliveries, documents, proformas, counter-side
-    invoices and brokerage rows (each at least one), as the left joins give them."""
+def test_purchase_ledger_has_a_row_per_line_and_document(spark, data_dir):
+    """Each line has one row per own document, however many deliveries it has."""
     for root in _roots(data_dir):
         t = Tables(spark, root)
         live = F.col("is_deleted") == F.lit(False)
@@ -90,7 +89,6 @@ def test_purchase_ledger_fan_out_matches_brute_force_count(spark, data_dir):
         cur_s = t.current("seller_invoices").where(live)
         cur_c = t.current("customer_invoices").where(live & (F.col("type") == 0))
         counts = {
-            "d": t.raw("deliveries").where(live),
             "s": cur_s,
             "p": t.raw("proformas").where(live & (F.col("side") == "seller")),
             "c": cur_c,
@@ -105,7 +103,7 @@ def test_purchase_ledger_fan_out_matches_brute_force_count(spark, data_dir):
         margins = t.raw("margins").where(live).groupBy("line_seller_id").agg(F.count(F.lit(1)).alias("m"))
         per_line = per_line.join(margins, "line_seller_id", "left")
         factor = F.lit(1)
-        for key in ("d", "s", "p", "c", "b", "m"):
+        for key in ("s", "p", "c", "b", "m"):
             factor = factor * F.greatest(F.coalesce(F.col(key), F.lit(0)), F.lit(1))
         expected = per_line.agg(F.sum(factor)).first()[0] or 0
         assert ledgers.purchase_ledger(t).count() == expected

@@ -49,16 +49,25 @@ def test_stream_merge_survives_restarts_and_late_files(spark, data_dir, scratch_
     assert again.exceptAll(expected).count() == 0 and again.count() == expected.count()
 
 
+def test_new_checkpoint_and_newest_first_lose_nothing(spark, data_dir, scratch_dir):
+    extract, parts = _split_extract(spark, data_dir, os.path.join(scratch_dir, "parts"), 2)
+    target, schema = os.path.join(scratch_dir, "current"), schema_of("customer_invoices")
+    for i in (1, 0):
+        final = run_document_merge(spark, parts[i], target, os.path.join(scratch_dir, f"checkpoint-{i}"), schema)
+    expected = latest_versions(extract)
+    assert final.count() == expected.count() and final.exceptAll(expected).count() == 0
+
+
 def test_merge_replay_of_a_batch_is_idempotent(spark, data_dir, scratch_dir):
     schema = schema_of("customer_invoices")
     extract = spark.read.schema(schema).parquet(os.path.join(data_dir, "odd", "customer_invoices.parquet"))
     cut = F.lit("2024-01-01").cast("timestamp_ntz")
     older, newer = extract.where(F.col("modified_at") < cut), extract.where(F.col("modified_at") >= cut)
     target = os.path.join(scratch_dir, "merge")
-    merge_into(spark, target, older, schema, version=0)
-    merge_into(spark, target, newer, schema, version=1)
+    merge_into(spark, target, older, schema)
+    merge_into(spark, target, newer, schema)
     # A replay of batch 1 after a lost executor or a restart rewrites the same snapshot.
-    merge_into(spark, target, newer, schema, version=1)
+    merge_into(spark, target, newer, schema)
     current = read_current(spark, target, schema)
     assert current.exceptAll(latest_versions(extract)).count() == 0
     assert current.count() == extract.select("id").distinct().count()

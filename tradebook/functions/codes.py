@@ -13,4 +13,4 @@ def code_number(code: Column) -> Column:
     never fails a sort.
     """
     rest = F.substring(F.rtrim(code), 2, 1 << 30)
-    return F.when(rest.rlike("^[0-9]+$"), rest.try_cast("bigint"))
+    return F.when(rest.rlike(r"^[0-9]+\z"), rest.try_cast("bigint"))

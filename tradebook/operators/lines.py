@@ -11,7 +11,7 @@ from tradebook.functions.money import to_usd
 from tradebook.functions.numeric import money
 from tradebook.functions.units import to_tonnes
 from tradebook.operators.dimensions import registry_slice
-from tradebook.operators.documents import SIDES, documents
+from tradebook.operators.documents import SIDES, documents, side_documents
 from tradebook.sources.tables import Tables, is_live
 
 
@@ -67,6 +67,28 @@ def line_tonnes(t: Tables) -> DataFrame:
     )
 
 
+def line_deliveries(t: Tables) -> DataFrame:
+    """One row per line with live deliveries: ``bdn_qty, bdn_unit, delivered_at``.
+
+    Quantities add up; if a line's deliveries differ in unit, the sum is in metric tonnes. The time
+    is that of the earliest delivery.
+    """
+    groups = with_grade_group(t.raw("fuel_lines").select("line_id", "fuel_id"), t).select("line_id", "grade_group")
+    rows = t.raw("deliveries").where(is_live()).join(groups, "line_id", "left")
+    tonnes = to_tonnes(F.col("qty"), F.col("unit"), F.col("grade_group"))
+    sums = rows.groupBy("line_id").agg(
+        F.sum("qty").alias("qty"), F.sum(tonnes).alias("tonnes"), F.min("unit").alias("unit"),
+        F.max("unit").alias("other_unit"), F.min("delivered_at").alias("delivered_at"),
+    )
+    mixed = F.col("unit") != F.col("other_unit")
+    return sums.select(
+        "line_id",
+        F.when(mixed, F.col("tonnes")).otherwise(F.col("qty")).alias("bdn_qty"),
+        F.when(mixed, F.lit(0)).otherwise(F.col("unit")).alias("bdn_unit"),
+        "delivered_at",
+    )
+
+
 def open_nominations(t: Tables) -> DataFrame:
     """Booked, nominated, live nominations whose line-seller is live and whose line is live and
     known to be neither lost, delivered nor cancelled."""
@@ -85,6 +107,14 @@ def open_nominations(t: Tables) -> DataFrame:
     )
 
 
+def uninvoiced_bookings(t: Tables, side: str) -> DataFrame:
+    """Open nominations whose line has no current live invoice on ``side``, with all their columns
+    and their ``line_id``."""
+    invoiced = side_documents(t, side).where(F.col("type") == F.lit(0)).select("line_id")
+    bookings = open_nominations(t).join(invoiced, "line_id", "left_anti").select("nomination_id", "line_id")
+    return t.raw("nominations").where(is_live()).join(bookings, "nomination_id")
+
+
 def latest_live_nomination(t: Tables) -> DataFrame:
     """Per line, the live nomination with the greatest id among the line's live line-sellers."""
     line_sellers = t.raw("line_sellers").where(is_live()).select("line_seller_id", "line_id")

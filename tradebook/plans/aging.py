@@ -32,7 +32,8 @@ from tradebook.functions.labels import (
 )
 from tradebook.functions.numeric import money, null
 from tradebook.operators.dimensions import registry_slice
-from tradebook.operators.documents import side_documents
+from tradebook.operators.documents import earliest_live_delivery, side_documents
+from tradebook.operators.lines import uninvoiced_bookings
 from tradebook.sources.tables import Tables, is_live
 
 
@@ -126,22 +127,6 @@ def job_costs_usd(t: Tables, flag: str) -> DataFrame:
     )
 
 
-def open_bookings(t: Tables) -> DataFrame:
-    """Live booked, nominated nominations on live line-sellers whose line is live, undelivered and
-    not cancelled."""
-    lines = t.raw("fuel_lines").where(
-        is_live() & (F.col("is_delivered") == F.lit(False)) & (F.col("is_cancelled") == F.lit(False))
-    )
-    line_sellers = t.raw("line_sellers").where(is_live()).join(
-        lines.select("line_id"), "line_id", "left_semi"
-    )
-    return (
-        t.raw("nominations")
-        .where(is_live() & (F.col("is_booked") == F.lit(True)) & (F.col("is_nominated") == F.lit(True)))
-        .join(line_sellers.select("line_seller_id"), "line_seller_id", "left_semi")
-    )
-
-
 def _booked_status_filter(status: Column, delivered: Column) -> Column:
     """Partly booked, booked or partly delivered jobs, or delivered jobs whose line is not."""
     return status.isin(700, 800, 900) | ((status == F.lit(1000)) & (delivered == F.lit(False)))
@@ -162,16 +147,15 @@ def _overdue(as_of: _dt.date | None, due: Column) -> Column:
 def booked_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Aging rows of open seller bookings, valued by proforma or estimate, labelled Uninvoiced."""
     peg = cfg.aed_peg
-    noms = open_bookings(t).select(
-        "nomination_id", "job_id", "line_seller_id", "qty_max", "seller_credit_days"
+    noms = uninvoiced_bookings(t, "seller").select(
+        "nomination_id", "job_id", "line_id", "line_seller_id", "qty_max", "seller_credit_days"
     )
     ls = t.raw("line_sellers").select(
         "line_seller_id", F.col("seller_id").alias("ls_seller_id"), F.col("currency_id").alias("offer_currency_id"),
         F.col("rate").alias("offer_rate"),
     )
     lines = t.raw("fuel_lines").select(
-        F.col("job_id").alias("l_job_id"), "line_id", F.col("seller_id").alias("line_seller"),
-        "is_delivered", "is_cancelled",
+        "line_id", F.col("seller_id").alias("line_seller"), "is_delivered", "is_cancelled",
     )
     margins = t.raw("margins").select("line_seller_id", "buy_price", "buy_price_usd")
     currency = registry_slice(t, None, {"offer_currency_id": "entity_id", "currency": "code"})
@@ -183,7 +167,8 @@ def booked_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataF
     rows = (
         noms.join(ls, "line_seller_id")
         .join(job_attributes(t, inner_places=False, live_customer=True), "job_id")
-        .join(lines, (F.col("l_job_id") == F.col("job_id")) & (F.col("line_seller") == F.col("ls_seller_id")))
+        .join(lines, "line_id")
+        .where(F.col("line_seller") == F.col("ls_seller_id"))
         .join(margins, "line_seller_id")
         .join(currency, "offer_currency_id")
         .join(job_costs_usd(t, "is_to_seller"), "job_id", "left")
@@ -248,7 +233,7 @@ def booked_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataF
         null("string").alias("cancellation_status"),
         decode(F.col("job_status_code"), AGING_STATUS).alias("job_status"),
         null("string").alias("payment_status"),
-    ).distinct()
+    )
 
 
 def _invoice_lines(t: Tables, side: str) -> DataFrame:
@@ -283,18 +268,20 @@ def invoiced_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> Dat
         "due_at", "invoiced_at", "approved_at", "expected_at", "balance", "total", "status", "settlement_type",
     )
     offers = t.raw("line_sellers").select(
-        F.col("job_id").alias("o_job_id"), F.col("seller_id").alias("o_seller_id"),
+        F.col("line_id").alias("o_line_id"), F.col("seller_id").alias("o_seller_id"),
         F.col("currency_id").alias("offer_currency_id"), F.col("rate").alias("offer_rate"),
     )
     currency = registry_slice(t, None, {"offer_currency_id": "entity_id", "currency": "code"})
     pf = t.raw("proformas").where(is_live() & (F.col("side") == "seller")).select(
         F.col("line_id").alias("d_line_id"), F.col("paid").alias("pf_paid")
     )
-    deliveries = t.raw("deliveries").select(F.col("line_id").alias("d_line_id"), "delivered_at")
+    deliveries = earliest_live_delivery(t).select(
+        F.col("line_id").alias("d_line_id"), F.col("first_delivered_at").alias("delivered_at")
+    )
     rows = (
         job_attributes(t, inner_places=True, live_customer=True)
         .join(_job_lines(t), F.col("l_job_id") == F.col("job_id"))
-        .join(offers, (F.col("o_job_id") == F.col("job_id")) & (F.col("o_seller_id") == F.col("line_seller")))
+        .join(offers, (F.col("o_line_id") == F.col("line_id")) & (F.col("o_seller_id") == F.col("line_seller")))
         .join(currency, "offer_currency_id")
         .join(docs, F.col("d_line_id") == F.col("line_id"), "left")
         .join(pf, "d_line_id", "left")
@@ -385,7 +372,9 @@ def booked_receivable_items(
 ) -> DataFrame:
     """Aging rows of open customer bookings, valued by proforma or estimate, labelled Uninvoiced."""
     peg = cfg.aed_peg
-    noms = open_bookings(t).select("nomination_id", "job_id", "line_seller_id", "qty_max", "customer_credit_days")
+    noms = uninvoiced_bookings(t, "customer").select(
+        "nomination_id", "job_id", "line_id", "line_seller_id", "qty_max", "customer_credit_days"
+    )
     margins = t.raw("margins").where(is_live()).select(
         "line_seller_id", "sell_price", "sell_price_usd", F.col("rate").alias("margin_rate"),
         F.col("currency_id").alias("margin_currency_id"),
@@ -395,15 +384,13 @@ def booked_receivable_items(
         "nomination_id", F.col("due_at").alias("pf_due_at"), F.col("balance").alias("pf_balance"),
         F.col("total").alias("pf_total"), F.col("paid").alias("pf_paid"),
     )
-    lines = t.raw("fuel_lines").where(is_live() & (F.col("is_lost") == F.lit(False))).select(
-        F.col("job_id").alias("l_job_id"), "is_delivered"
-    )
+    lines = t.raw("fuel_lines").select("line_id", "is_delivered")
     rows = (
         noms.join(margins, "line_seller_id")
         .join(pf, "nomination_id", "left")
         .join(job_attributes(t, inner_places=True, live_customer=False), "job_id")
         .where(F.col("customer_name").isNotNull())
-        .join(lines, F.col("l_job_id") == F.col("job_id"))
+        .join(lines, "line_id")
         .join(job_costs_usd(t, "is_from_customer"), "job_id", "left")
         .join(currency, "margin_currency_id")
     )
@@ -487,7 +474,9 @@ def invoiced_receivable_items(
     if cfg.fix_defects:
         pf = pf.where(is_live())
     pf = pf.select(F.col("line_id").alias("d_line_id"), F.col("paid").alias("pf_paid"))
-    deliveries = t.raw("deliveries").select(F.col("line_id").alias("d_line_id"), "delivered_at")
+    deliveries = earliest_live_delivery(t).select(
+        F.col("line_id").alias("d_line_id"), F.col("first_delivered_at").alias("delivered_at")
+    )
     rows = (
         job_attributes(t, inner_places=True, live_customer=False)
         .where(F.col("customer_name").isNotNull())

@@ -43,6 +43,7 @@ from tradebook.functions.numeric import money, null
 from tradebook.functions.units import UNIT_LABELS, to_tonnes
 from tradebook.operators.dimensions import registry_slice
 from tradebook.operators.documents import side_documents
+from tradebook.operators.lines import line_deliveries
 from tradebook.sources.tables import Tables, is_live
 
 LEDGER_STATUSES = (650, 700, 800, 900, 1000, 9000)
@@ -143,10 +144,11 @@ def ledger_brokerage(t: Tables, peg: float) -> DataFrame:
         usd = F.when(code == F.lit("AED"), fee / F.lit(peg)).otherwise(fee * F.col(f"{side}_rate"))
         cols += [
             F.col(f"{side}_broker_name"),
-            F.when(basis == F.lit(0), F.lit("Unit")).otherwise(F.lit("Lumpsum")).alias(f"{side}_broker_basis"),
-            F.when(basis == F.lit(1), null("string"))
-            .otherwise(decode(F.col(f"{side}_unit"), UNIT_LABEL_MAP))
-            .alias(f"{side}_broker_unit"),
+            F.when(fee.isNull(), null("string"))
+            .when(basis == F.lit(0), F.lit("Unit"))
+            .otherwise(F.lit("Lumpsum"))
+            .alias(f"{side}_broker_basis"),
+            F.when(basis == F.lit(0), decode(F.col(f"{side}_unit"), UNIT_LABEL_MAP)).alias(f"{side}_broker_unit"),
             fee.alias(f"{side}_brokerage"),
             code.alias(f"{side}_brokerage_currency"),
             money(usd).alias(f"{side}_brokerage_usd"),
@@ -250,10 +252,7 @@ def ledger_rows(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> Dat
     other = OTHER_SIDE[side]
     rows = _line_frame(t, side)
 
-    deliveries = t.raw("deliveries").where(is_live()).select(
-        F.col("line_id").alias("_dl_line"), F.col("qty").alias("bdn_qty"), F.col("unit").alias("bdn_unit_code"),
-        "delivered_at",
-    )
+    deliveries = line_deliveries(t).withColumnsRenamed({"line_id": "_dl_line", "bdn_unit": "bdn_unit_code"})
     proformas = t.raw("proformas").where(is_live() & (F.col("side") == F.lit(side))).select(
         F.col("line_id").alias("_pf_line"), F.col("paid").alias("proforma_paid")
     )
@@ -686,7 +685,7 @@ def conform_legacy(legacy: DataFrame, side: str) -> DataFrame:
     values["customer_grade_misc_cost"] = misc_total
     values["seller_grade_misc_cost"] = misc_total
     terms = F.trim(F.col("payment_terms"))
-    values["payment_terms"] = F.when(terms.rlike("^[0-9]{1,9}$"), terms.try_cast("int"))
+    values["payment_terms"] = F.when(terms.rlike(r"^[0-9]+\z"), terms.try_cast("int"))
     if purchase:
         values["seller_name"] = _legacy_text("seller_name")
         values["supplier_name"] = _legacy_text("supplier_name")

@@ -43,6 +43,7 @@ from tradebook.operators.allocation import (
 from tradebook.operators.dimensions import registry_is_small, registry_slice
 from tradebook.operators.documents import side_documents, signed, with_payee
 from tradebook.operators.lines import (
+    line_deliveries,
     drop_trade_type_counts,
     segment_of,
     stage,
@@ -229,9 +230,6 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
     noms = t.raw("nominations").where(is_live()).select(
         "line_seller_id", F.col("qty_max").alias("nom_qty_max"), "stem_at", "booked_at"
     )
-    deliveries = t.raw("deliveries").where(is_live()).select(
-        "line_id", F.col("qty").alias("bdn_qty"), F.col("unit").alias("bdn_unit"), "delivered_at"
-    )
     margins = t.raw("margins").where(is_live()).select(
         "line_seller_id", "margin", "buy_price", "buy_price_usd", "sell_price", "sell_price_usd",
         F.col("currency_id").alias("margin_currency_id"),
@@ -246,7 +244,7 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
         lines.join(_job_frame(t, cfg), "job_id", "inner")
         .join(ls, (F.col("_ls_line") == F.col("line_id")) & (F.col("_ls_seller") == F.col("seller_id")))
         .join(noms, "line_seller_id", "left")
-        .join(deliveries, "line_id", "left")
+        .join(line_deliveries(t), "line_id", "left")
         .join(cust, "line_id", "left")
         .join(sell, "line_id", "left")
         .join(margins, "line_seller_id", "left")
@@ -382,9 +380,7 @@ def _brokerage(peg: float) -> Column:
 
     def part(side: str, code: Column) -> Column:
         fee = F.col(f"{side}_fee")
-        base = F.when(F.col(f"{side}_basis") == F.lit(0), fee * F.col("nom_qty_max")).when(
-            F.col(f"{side}_basis") == F.lit(1), fee
-        )
+        base = F.when(F.col(f"{side}_basis") == F.lit(0), fee * F.col("nom_qty_max")).otherwise(fee)
         usd = F.when(code == F.lit("AED"), base / F.lit(peg)).otherwise(base * F.col(f"{side}_rate"))
         return F.coalesce(usd, F.lit(0.0))
 
@@ -425,9 +421,6 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
     noms = t.raw("nominations").where(is_live()).select(
         "line_seller_id", F.col("qty_max").alias("nom_qty_max"), "stem_at", "booked_at"
     )
-    deliveries = t.raw("deliveries").where(is_live()).select(
-        "line_id", F.col("qty").alias("bdn_qty"), F.col("unit").alias("bdn_unit"), "delivered_at"
-    )
     margins = t.raw("margins").where(is_live()).select(
         "line_seller_id", "margin", F.col("currency_id").alias("margin_currency_id"), F.col("rate").alias("margin_rate")
     )
@@ -436,7 +429,7 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
         .join(jobs, "job_id")
         .join(ls, (F.col("_ls_line") == F.col("line_id")) & (F.col("_ls_seller") == F.col("seller_id")))
         .join(noms, "line_seller_id")
-        .join(deliveries, "line_id", "left")
+        .join(line_deliveries(t), "line_id", "left")
         .join(margins, "line_seller_id", "left")
         .join(_names(t, "seller_id", "seller"), "seller_id", "left")
         .join(_names(t, "supplier_id", "supplier"), "supplier_id", "left")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tradebook.config import ReportConfig
 from tradebook.functions.numeric import money, zero_if_null
 from tradebook.operators.dimensions import registry_slice
-from tradebook.plans.aging import job_costs_usd, open_bookings, payables_report, receivables_report
+from tradebook.operators.lines import uninvoiced_bookings
+from tradebook.plans.aging import job_costs_usd, payables_report, receivables_report
 from tradebook.sources.tables import Tables, is_live
 
 # Per side: deal price columns, where the deal currency and rate come from, extra-cost flag.
@@ -32,7 +33,7 @@ def _usd(amount: Column, code: Column, rate: Column, peg: float) -> Column:
 
 
 def open_exposure(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Balance, total and paid of each open booking per side, in deal currency and USD.
+    """Balance, total and paid of each open booking that its side has not invoiced, in deal currency and USD.
 
     ``basis`` is ``proforma`` when the line has live proformas of that side (their sums are
     used; paid counts NULL as 0), else ``estimate``: total and balance are the nominated maximum
@@ -40,17 +41,17 @@ def open_exposure(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     the aging reports count them) and nothing is paid. Amounts are rounded to cents.
     """
     peg = cfg.aed_peg
-    noms = open_bookings(t).select("nomination_id", "job_id", "line_seller_id", "qty_max")
     ls = t.raw("line_sellers").select(
-        "line_seller_id", "line_id", F.col("currency_id").alias("offer_currency_id"), F.col("rate").alias("offer_rate")
+        "line_seller_id", F.col("currency_id").alias("offer_currency_id"), F.col("rate").alias("offer_rate")
     )
     margins = t.raw("margins").where(is_live()).select(
         "line_seller_id", "buy_price", "buy_price_usd", "sell_price", "sell_price_usd",
         F.col("currency_id").alias("margin_currency_id"), F.col("rate").alias("margin_rate"),
     )
-    bookings = noms.join(ls, "line_seller_id").join(margins, "line_seller_id", "left")
     out = []
     for side, (price, price_usd, source, flag) in _SIDE_TERMS.items():
+        noms = uninvoiced_bookings(t, side).select("nomination_id", "job_id", "line_id", "line_seller_id", "qty_max")
+        bookings = noms.join(ls, "line_seller_id").join(margins, "line_seller_id", "left")
         proformas = (
             t.raw("proformas")
             .where(is_live() & (F.col("side") == F.lit(side)))

@@ -58,22 +58,15 @@ def merge_into(
     target: str,
     extract: DataFrame,
     schema: StructType,
-    version: int | None = None,
     key: str = "id",
     order: str = "modified_at",
 ) -> int:
     """Upsert ``extract`` into the current table under ``target``; returns the new snapshot number.
 
-    With an explicit ``version`` (as a streaming batch id) the snapshot is built from the
-    greatest snapshot below it; a batch replayed after its snapshot was committed is skipped, so
-    the table is the same as after one uninterrupted run.
+    An extract that was merged before changes nothing, so a stream may replay its batches.
     """
     done = committed_versions(spark, target)
-    if version is None:
-        version = (done[-1] + 1) if done else 0
-    elif version in done:
-        # A replayed batch: its snapshot was rebuilt from the same inputs and committed already.
-        return version
+    version = (done[-1] + 1) if done else 0
     base = read_current(spark, target, schema, before=version)
     merged = latest_versions(base.unionByName(extract.select(*schema.fieldNames())), key, order)
     # Overwrite only replaces an uncommitted folder left by an attempt that died mid-write.

@@ -2,10 +2,8 @@
 
 Document rows arrive as Parquet files, in any order and any batch split. Each micro-batch is
 merged into the stored current table (newest ``modified_at`` per id wins) by ``foreachBatch``.
-The snapshot written for a batch is numbered by the batch id and built from the snapshot before
-it; a batch replayed after a restart finds its snapshot committed and leaves it. With the
-checkpoint, the final table equals that of one uninterrupted run, with no row lost or applied
-twice.
+A batch replayed after a restart, or read again by a new checkpoint, changes nothing when merged
+again. So the final table equals that of one uninterrupted run, with no row lost or applied twice.
 """
 
 from __future__ import annotations
@@ -43,7 +41,7 @@ def start_document_merge(
     stream = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, target, batch, schema, version=int(batch_id))
+        merge_into(batch.sparkSession, target, batch, schema)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:
