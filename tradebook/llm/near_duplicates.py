@@ -151,8 +151,11 @@ def _links(rows: DataFrame, sets: DataFrame, families: DataFrame) -> DataFrame:
         members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")), "families"
     )
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # Row numbers alone are so small that Spark can long filter the texts before it shuffles them.
+    wanted = stored(placed.select("row"), "family-rows")
     return (
         rows.select("row", "text")
+        .join(wanted, "row", "left_semi")
         .join(placed.drop("bytes"), "row")
         .withColumn("other", other)
         .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "key", "copies", "text")
