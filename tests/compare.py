@@ -8,10 +8,10 @@ import os
 
 import duckdb
 
-from tradebook.schema import TABLE_NAMES
+from tradebook.schema import SIDE_DDL, TABLE_NAMES
 
 
-def duck_rows(root: str, sql: str, tables=TABLE_NAMES):
+def duck_rows(root: str, sql: str, tables=(*TABLE_NAMES, *SIDE_DDL)):
     con = duckdb.connect()
     for name in tables:
         path = os.path.join(root, f"{name}.parquet")

@@ -38,6 +38,10 @@ KEYS = {
     "load_trading_tables": ["table_name"],
     "current_seller_invoices": ["id"],
     "customer_invoice_stream_merge": ["id"],
+    "cash_flow_calendar": ["currency_code", "week_start"],
+    "delivery_billing_match": ["line_id"],
+    "legacy_party_links": ["kind", "name"],
+    "open_balance_history": ["side", "month_end"],
 }
 
 

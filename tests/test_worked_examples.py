@@ -6,8 +6,8 @@ import os
 import pytest
 
 from tradebook.operators.lines import line_deliveries
-from tradebook.plans import aging, ledgers, management, positions
-from tradebook.schema import DDL, schema_of
+from tradebook.plans import aging, ledgers, legacy, management, positions
+from tradebook.schema import DDL, SIDE_DDL, schema_of
 from tradebook.sources.tables import Tables
 
 DAY = dt.datetime(2024, 5, 1)
@@ -48,13 +48,25 @@ TABLES = {
     "deliveries": [{"delivery_id": 1, "line_id": 100, "delivered_at": DAY + dt.timedelta(1), "qty": 60.0, "unit": 0}, {"delivery_id": 2, "line_id": 100, "delivered_at": DAY, "qty": 40_000.0, "unit": 1}],
     "seller_invoices": [_invoice(1000, "S1", 500.0, seller_id=20), _invoice(1001, "S2", 300.0, seller_id=20, line_id=103, line_seller_id=203)],
     "customer_invoices": [_invoice(2000, "C1", 600.0, margin_id=300)],
+    "facilities": [{"facility_id": 1, "name": "First"}, {"facility_id": 2, "name": "Second"}, {"facility_id": 3, "name": "Gone", "is_deleted": True}],
+    "credit_reviews": [
+        {"review_id": 1, "customer_id": 10, "facility_id": 2, "created_at": DAY, "is_deleted": True},
+        {"review_id": 3, "customer_id": 10, "facility_id": 2, "created_at": DAY},
+        {"review_id": 2, "customer_id": 10, "facility_id": 1, "created_at": DAY},
+        {"review_id": 4, "customer_id": 11, "facility_id": 3, "created_at": DAY},
+    ],
+    "legacy_purchases": [
+        {"legacy_id": 1, "source": "Old", "job_code": "H12", "seller": "Seller", "qty_max": 5.5, "date_paid": "2014-04-04 10:00:00", "payment_terms": "30", "misc_amount_1": 2.0, "misc_amount_2": 1.0, "misc_amount_3": 0.0, "misc_amount_4": 0.0, "misc_amount_5": 0.0},
+        {"legacy_id": 2, "source": "Old", "date_paid": "see mail", "payment_terms": "30 days"},
+    ],
+    "legacy_sales": [{"legacy_id": 3, "source": "Old", "customer": "Customer", "stem_at": DAY}],
 }
 
 
 @pytest.fixture(scope="module")
 def deal(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("deal"))
-    for name in DDL:
+    for name in DDL | SIDE_DDL:
         schema = schema_of(name)
         rows = [tuple({"is_deleted": False, **row}.get(field) for field in schema.fieldNames()) for row in TABLES.get(name, [])]
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
@@ -88,3 +100,16 @@ def test_invoices_appear_once_in_the_aging_items(deal):
     payables = [r.seller_invoice_number for r in aging.invoiced_payable_items(deal).collect()]
     assert payables.count("S1") == payables.count("S2") == 1
     assert [r.outstanding_amount for r in aging.invoiced_receivable_items(deal).collect()] == [600.0]
+
+
+def test_facility_of_the_earliest_live_review(deal):
+    got = {r.customer_id: r.financing_facility for r in aging.first_financing_facility(deal).collect()}
+    assert got == {10: "First", 11: None}
+
+
+def test_legacy_ledgers_take_the_live_layout(deal):
+    full, bare, sale = sorted(legacy.legacy_conformed(deal).collect(), key=lambda r: (r.side == "customer", r.job_code is None))
+    assert (full.seller_name, full.quantity_max, full.date_settled, full.payment_terms) == ("Seller", 5.5, dt.date(2014, 4, 4), 30)
+    assert full.seller_grade_misc_cost == 3.0 and full.job_number == 12
+    assert (bare.date_settled, bare.payment_terms, bare.seller_grade_misc_cost) == (None, None, None)
+    assert (sale.customer_name, sale.stem_date, sale.side) == ("Customer", DAY.date(), "customer")

@@ -383,3 +383,39 @@ def aging_buckets(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.plans.positions import aging_buckets as build
 
     return build(_t(spark, root))
+
+
+def first_financing_facility(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import aging
+
+    return aging.first_financing_facility(_t(spark, root))
+
+
+def legacy_conformed(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import legacy
+
+    return legacy.legacy_conformed(_t(spark, root))
+
+
+def legacy_party_links(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import legacy
+
+    return legacy.legacy_party_links(_t(spark, root))
+
+
+def cash_flow_calendar(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import monitoring
+
+    return monitoring.cash_flow_calendar(_t(spark, root))
+
+
+def delivery_billing_match(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import monitoring
+
+    return monitoring.delivery_billing_match(_t(spark, root))
+
+
+def open_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import monitoring
+
+    return monitoring.open_balance_history(_t(spark, root))

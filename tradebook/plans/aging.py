@@ -580,19 +580,15 @@ def receivables_export(
     return receivables_report(t, cfg.export(), facilities)
 
 
-def first_financing_facility(credit_reviews: DataFrame, t: Tables) -> DataFrame:
+def first_financing_facility(t: Tables) -> DataFrame:
     """(customer_id, financing_facility): the facility named on each customer's earliest live
-    credit review (ties broken by review id); a deleted facility gives NULL.
-
-    ``credit_reviews`` holds review_id, customer_id, facility_id, created_at, is_deleted.
-    """
+    credit review (ties broken by review id); a deleted facility gives NULL."""
     first = (
-        credit_reviews.where(is_live())
+        t.raw("credit_reviews")
+        .where(is_live())
         .groupBy("customer_id")
         .agg(F.min(F.struct("created_at", "review_id", "facility_id")).alias("f"))
         .select("customer_id", F.col("f.facility_id").alias("facility_id"))
     )
-    names = registry_slice(
-        t, None, {"facility_id": "entity_id", "financing_facility": "name", "_del": "is_deleted"}
-    ).where(F.col("_del") == F.lit(False)).drop("_del")
+    names = t.raw("facilities").where(is_live()).select("facility_id", F.col("name").alias("financing_facility"))
     return first.join(names, "facility_id", "left").select("customer_id", "financing_facility")

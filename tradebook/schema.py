@@ -105,14 +105,35 @@ DDL: dict[str, str] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(DDL)
 
+_LEGACY_COMMON = (
+    "legacy_id bigint, source string, job_code string, vessel string, port string, supplier string, "
+    "invoice_number string, job_status string, fuel string, grade_spec string, assignee string, "
+    "trade_type string, payment_terms string, stem_at timestamp_ntz, delivery_start_at timestamp_ntz, "
+    "delivered_at timestamp_ntz, invoiced_at timestamp_ntz, inquiry_at timestamp_ntz, "
+    "due_at timestamp_ntz, created_at timestamp_ntz, modified_at timestamp_ntz, qty_min double, "
+    "qty_max double, billed_qty double, sell_price double, buy_price double, margin double, "
+    "customer_total double, seller_total double, "
+    + ", ".join(f"misc_name_{i} string, misc_amount_{i} double" for i in range(1, 6))
+)
+
+# Tables that reports read beside the trading tables: credit limits, and the ledgers of earlier years.
+SIDE_DDL: dict[str, str] = {
+    "facilities": "facility_id bigint, name string, is_deleted boolean",
+    "credit_reviews": (
+        "review_id bigint, customer_id bigint, facility_id bigint, created_at timestamp_ntz, is_deleted boolean"
+    ),
+    "legacy_sales": _LEGACY_COMMON + ", customer string",
+    "legacy_purchases": _LEGACY_COMMON + ", seller string, date_paid string",
+}
+
 # Document tables: one row per document and line, re-sent in later versions.
 DOCUMENT_TABLES = ("seller_invoices", "customer_invoices")
 
 
 def schema_of(name: str) -> StructType:
-    """The declared StructType of a trading table; every column is nullable, as stored."""
+    """The declared StructType of a table; every column is nullable, as stored."""
     fields = []
-    for column in DDL[name].split(","):
+    for column in (DDL | SIDE_DDL)[name].split(","):
         col_name, col_type = column.split()
         fields.append(StructField(col_name, _TYPES[col_type], True))
     return StructType(fields)
