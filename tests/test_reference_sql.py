@@ -31,8 +31,6 @@ KEYS = {
     "payee_names": ["id"],
     "counter_side_figures": ["side", "line_id", "id"],
     "sorted_report_snapshot": ["position"],
-    "seller_invoice_lines": ["id"],
-    "customer_invoice_lines": ["id"],
     "seller_proforma_lines": ["proforma_id"],
     "customer_proforma_lines": ["proforma_id"],
     "load_trading_tables": ["table_name"],

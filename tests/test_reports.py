@@ -159,7 +159,8 @@ def test_snapshots_version_and_order(spark, scratch_dir):
     assert second.count() == latest_snapshot(spark, target).count() == df.where("k = 0").count()
     assert sorted(os.listdir(target)) == ["version=0", "version=1"]
     ordered = snapshot_sorted(df, os.path.join(scratch_dir, "sorted"), [F.col("k").desc(), F.col("id").asc()])
-    rows = ordered.collect()
+    assert "Sort" not in ordered._jdf.queryExecution().toString()
+    rows = ordered.orderBy("position").collect()
     assert [r["position"] for r in rows] == list(range(1, 1001))
     keys = [(-r["k"], r["id"]) for r in rows]
     assert keys == sorted(keys)
@@ -167,7 +168,7 @@ def test_snapshots_version_and_order(spark, scratch_dir):
 
 def test_sorted_job_register_is_in_ledger_order(spark, data_dir, scratch_dir):
     t = Tables(spark, os.path.join(data_dir, "odd"))
-    rows = refresh.sorted_job_register(t, os.path.join(scratch_dir, "register")).collect()
+    rows = refresh.sorted_job_register(t, os.path.join(scratch_dir, "register")).orderBy("position").collect()
     assert len(rows) == t.raw("jobs").count()
     undated = [r["undated_rank"] for r in rows]
     assert undated == sorted(undated)

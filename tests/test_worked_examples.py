@@ -8,6 +8,7 @@ import pytest
 from tradebook.operators.lines import line_deliveries
 from tradebook.plans import aging, ledgers, legacy, management, positions
 from tradebook.schema import DDL, SIDE_DDL, schema_of
+from tradebook.sources.loading import load_trading_tables
 from tradebook.sources.tables import Tables
 
 DAY = dt.datetime(2024, 5, 1)
@@ -42,12 +43,13 @@ TABLES = {
         for i in range(100, 104)
     ],
     "nominations": [
-        {"nomination_id": i + 300, "job_id": 1, "line_seller_id": i + 100, "qty_min": 90.0, "qty_max": 100.0, "booked_at": DAY, "nominated_at": DAY, "is_booked": True, "is_nominated": True}
+        {"nomination_id": i + 300, "job_id": 1, "line_seller_id": i + 100, "qty_min": 90.0, "qty_max": 100.0, "customer_credit_days": 30, "booked_at": DAY, "nominated_at": DAY, "is_booked": True, "is_nominated": True}
         for i in range(100, 104)
     ],
     "deliveries": [{"delivery_id": 1, "line_id": 100, "delivered_at": DAY + dt.timedelta(1), "qty": 60.0, "unit": 0}, {"delivery_id": 2, "line_id": 100, "delivered_at": DAY, "qty": 40_000.0, "unit": 1}],
-    "seller_invoices": [_invoice(1000, "S1", 500.0, seller_id=20), _invoice(1001, "S2", 300.0, seller_id=20, line_id=103, line_seller_id=203)],
+    "seller_invoices": [_invoice(1000, "S1", 500.0, seller_id=20, price=5.0, vat=7.0), _invoice(1001, "S2", 300.0, seller_id=20, line_id=103, line_seller_id=203)],
     "customer_invoices": [_invoice(2000, "C1", 600.0, margin_id=300)],
+    "proformas": [{"proforma_id": 1, "side": "seller", "job_id": 1, "line_id": 100, "line_seller_id": 200, "number": "P1", "subtotal": 50.0, "total": 50.0, "balance": 0.0, "paid": 50.0}],
     "facilities": [{"facility_id": 1, "name": "First"}, {"facility_id": 2, "name": "Second"}, {"facility_id": 3, "name": "Gone", "is_deleted": True}],
     "credit_reviews": [
         {"review_id": 1, "customer_id": 10, "facility_id": 2, "created_at": DAY, "is_deleted": True},
@@ -113,3 +115,19 @@ def test_legacy_ledgers_take_the_live_layout(deal):
     assert full.seller_grade_misc_cost == 3.0 and full.job_number == 12
     assert (bare.date_settled, bare.payment_terms, bare.seller_grade_misc_cost) == (None, None, None)
     assert (sale.customer_name, sale.stem_date, sale.side) == ("Customer", DAY.date(), "customer")
+
+
+def test_invoice_lines_show_charges_and_advances(deal):
+    got = {r.number: (r.vat, r.advance, r.paid) for r in management.invoice_lines(deal, "seller").collect()}
+    assert got == {"S1": (7.0, 50.0, 50.0), "S2": (None, 0.0, 0.0)}
+
+
+def test_detail_report_dates_open_lines(deal):
+    rows = {r.line_id: r for r in management.management_detail(deal).collect()}
+    assert rows[101].due_date == DAY.date() + dt.timedelta(30) and rows[101].settled_date is None
+    assert (rows[100].buying_currency, rows[100].selling_currency, rows[100].buying_price) == ("USD", "USD", 5.0)
+
+
+def test_empty_tables_load(spark, deal, tmp_path):
+    counts = {r.table_name: r.rows_read for r in load_trading_tables(spark, deal.root, str(tmp_path)).collect()}
+    assert counts["misc_costs"] == 0 and counts["fuel_lines"] == 4

@@ -319,7 +319,8 @@ def purchase_export(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.sources.snapshots import snapshot_sorted
 
     rows = ledgers.purchase_export_rows(_t(spark, root))
-    return snapshot_sorted(rows, work_folder(spark, "purchase_export"), ledgers.ledger_order(rows))
+    stored = snapshot_sorted(rows, work_folder(spark, "purchase_export"), ledgers.ledger_order(rows))
+    return stored.orderBy("position")
 
 
 def sales_export(spark: SparkSession, root: str) -> DataFrame:
@@ -330,8 +331,10 @@ def sales_export(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.sources.snapshots import snapshot_sorted
 
     rows = ledgers.sales_export_rows(_t(spark, root))
-    stored = snapshot_sorted(rows, work_folder(spark, "sales_export"), ledgers.ledger_order(rows))
-    return stored.drop(*ledgers.SORT_KEYS)
+    stored = snapshot_sorted(
+        rows, work_folder(spark, "sales_export"), ledgers.ledger_order(rows), schema=ledgers.ledger_schema("customer")
+    )
+    return stored.orderBy("position").drop(*ledgers.SORT_KEYS)
 
 
 def report_refresh(spark: SparkSession, root: str) -> DataFrame:

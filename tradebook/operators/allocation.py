@@ -239,27 +239,34 @@ def _build_net_payments(t: Tables, whole_group: bool) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def advances_applied(t: Tables, whole_group: bool = False) -> DataFrame:
-    """Each live current type-0 invoice row with the net proforma payments of its line added.
+def with_advances(rows: DataFrame, t: Tables, whole_group: bool = False) -> DataFrame:
+    """Adds ``advance``, the net proforma payments that count towards an invoice row.
 
-    Within a merged invoice the advances of the group's lines are pooled and shared by rebuilt
-    subtotal; an unmerged row takes its own line's advance. NULL terms count as 0, and a row whose
-    rebuilt total is 0 gets 0. Columns: side, id, job_id, line_id, merge_code, net_paid, advance,
-    paid_with_advance.
+    Needs the columns of ``with_net_paid``. See ``advances_applied`` for the rule.
     """
     advances = (
         proforma_net_payments(t, whole_group)
         .groupBy("side", "line_id")
         .agg(F.sum("net_paid").alias("line_advance"))
     )
-    rows = with_net_paid(
-        with_rebuilt_totals(with_allocated_charges(invoice_rows(t), whole_group)), whole_group
-    ).join(advances, ["side", "line_id"], "left")
+    rows = rows.join(advances, ["side", "line_id"], "left")
     pooled = F.sum(zero_if_null(F.col("line_advance"))).over(group_window()) * zero_if_null(F.col("share"))
     advance = F.when(F.col("rebuilt_total") == F.lit(0), F.lit(0.0)).when(
         _merged(), pooled
     ).otherwise(zero_if_null(F.col("line_advance")))
-    return rows.withColumn("advance", advance).select(
+    return rows.withColumn("advance", advance).drop("line_advance")
+
+
+def advances_applied(t: Tables, whole_group: bool = False) -> DataFrame:
+    """Each live current type-0 invoice row with the net proforma payments of its line added.
+
+    Within a merged invoice the advances of the group's lines are pooled and shared by rebuilt
+    subtotal; an unmerged row takes its own line's advance. NULL terms count as 0, and a row whose
+    rebuilt total is 0 gets 0. Columns: side, id, job_id, line_id, merge_code, net_paid, advance,
+    paid_with_advance.
+    """
+    rows = with_net_paid(with_rebuilt_totals(with_allocated_charges(invoice_rows(t), whole_group)), whole_group)
+    return with_advances(rows, t, whole_group).select(
         "side",
         "id",
         "job_id",

@@ -1,9 +1,7 @@
 """Lookups into the registry of master data.
 
 The registry holds every named entity (currencies, parties, fuels, ports, ...) under a unique
-``entity_id``. It is master data of fixed size, so lookups broadcast it; the broadcast is guarded
-by a row count read once per ``Tables`` object (from Parquet metadata), and a registry beyond the
-bound falls back to an ordinary shuffled join.
+``entity_id``. Lookups are plain joins: Spark broadcasts the registry as long as it is small.
 """
 
 from __future__ import annotations
@@ -13,23 +11,6 @@ from pyspark.sql import functions as F
 
 from tradebook.sources.tables import Tables
 
-# Largest registry that is broadcast to every executor (about 1 GB at worst-case row width).
-REGISTRY_BROADCAST_ROWS = 2_000_000
-
-
-# Result of the size check per (application, registry path): master data does not grow during a
-# run, so the count runs once per session and folder rather than once per report.
-_REGISTRY_SMALL: dict[tuple[str, str], bool] = {}
-
-
-def registry_is_small(t: Tables) -> bool:
-    """Whether the registry is within the broadcast bound (checked once per session and folder)."""
-    key = (t.spark.sparkContext.applicationId, t.root)
-    if key not in _REGISTRY_SMALL:
-        _REGISTRY_SMALL[key] = t.raw("registry").count() <= REGISTRY_BROADCAST_ROWS
-    return _REGISTRY_SMALL[key]
-
-
 def registry_slice(t: Tables, kinds: tuple[str, ...] | None, columns: dict[str, str]) -> DataFrame:
     """Registry rows of the given kinds (all kinds when None), deleted rows included.
 
@@ -43,8 +24,7 @@ def _build_slice(t: Tables, kinds: tuple[str, ...] | None, columns: dict[str, st
     reg = t.raw("registry")
     if kinds is not None:
         reg = reg.where(F.col("kind").isin(*kinds))
-    out = reg.select(*[F.col(src).alias(dst) for dst, src in columns.items()])
-    return F.broadcast(out) if registry_is_small(t) else out
+    return reg.select(*[F.col(src).alias(dst) for dst, src in columns.items()])
 
 
 def lookup(

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradebook.config import ReportConfig
 from tradebook.functions.codes import code_number
@@ -637,17 +638,9 @@ def _legacy_text(c: str) -> Column:
     return F.when((value == F.lit(LEGACY_MISSING)) | (value == F.lit("")), null("string")).otherwise(F.col(c))
 
 
-def conform_legacy(legacy: DataFrame, side: str) -> DataFrame:
-    """Fit loosely typed legacy ledger rows (every column text) to the live ledger layout.
-
-    Dates and numbers are parsed with ``try_cast`` (junk gives NULL), the missing marker ``N\\A``
-    reads as NULL, payment terms count only when they are whole days written in digits, the five
-    extra-cost amounts add up to the grade extra cost of both sides (NULL when any is missing),
-    margin and invoice totals are rounded to cents, and every column the legacy rows do not carry
-    is a typed NULL. Rows get the legacy sort keys (``source_rank`` 1).
-    """
-    purchase = side == "seller"
-    columns = PURCHASE_LEDGER_COLUMNS if purchase else SALES_LEDGER_COLUMNS
+def ledger_schema(side: str) -> StructType:
+    """Declared columns of a side's ledger, its sort keys last."""
+    columns = PURCHASE_LEDGER_COLUMNS if side == "seller" else SALES_LEDGER_COLUMNS
     live_types = {c: "string" for c in columns}
     for c in LEGACY_DATE_COLUMNS:
         live_types[c] = "date"
@@ -665,7 +658,21 @@ def conform_legacy(legacy: DataFrame, side: str) -> DataFrame:
     live_types["payment_terms"] = "int"
     live_types["seller_nomination_sent_on"] = "timestamp_ntz"
     live_types["customer_nomination_sent_on"] = "timestamp_ntz"
+    live_types |= {"source_rank": "int", "undated_rank": "int", "job_number": "bigint"}
+    return StructType.fromDDL(", ".join(f"{c} {live_types[c]}" for c in (*columns, *SORT_KEYS)))
+
 
+def conform_legacy(legacy: DataFrame, side: str) -> DataFrame:
+    """Fit loosely typed legacy ledger rows (every column text) to the live ledger layout.
+
+    Dates and numbers are parsed with ``try_cast`` (junk gives NULL), the missing marker ``N\\A``
+    reads as NULL, payment terms count only when they are whole days written in digits, the five
+    extra-cost amounts add up to the grade extra cost of both sides (NULL when any is missing),
+    margin and invoice totals are rounded to cents, and every column the legacy rows do not carry
+    is a typed NULL. Rows get the legacy sort keys (``source_rank`` 1).
+    """
+    purchase = side == "seller"
+    schema = ledger_schema(side)
     values: dict[str, Column] = {}
     for c in LEGACY_TEXT_COLUMNS:
         values[c] = _legacy_text(c)
@@ -695,7 +702,10 @@ def conform_legacy(legacy: DataFrame, side: str) -> DataFrame:
         values["supplier_name"] = _legacy_text("supplier_name")
     stem_date = values["stem_date"]
     return legacy.select(
-        *[values.get(c, F.lit(None)).cast(live_types[c]).alias(c) for c in columns],
+        *[
+            values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in schema if field.name not in SORT_KEYS
+        ],
         F.lit(1).alias("source_rank"),
         F.when(stem_date.isNull(), F.lit(0)).otherwise(F.lit(1)).alias("undated_rank"),
         ledger_job_number(values["job_code"]).alias("job_number"),

@@ -12,8 +12,7 @@ Invoice lines carry merged-invoice allocations (header charges, rebuilt totals a
 tax, see ``tradebook.operators.allocation``) and the proforma advances of their line.
 
 By default the figures reproduce the established reports; ``ReportConfig.fix_defects`` switches
-the known slips (advances joined by the wrong key, a backward-only header fill) to their
-corrected form.
+the known slip of a backward-only header fill to its corrected form.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.config import ReportConfig
-from tradebook.functions.dates import day
+from tradebook.functions.dates import add_days, day
 from tradebook.functions.labels import (
     CANCEL_TYPE,
     INVOICE_TYPE,
@@ -33,14 +32,14 @@ from tradebook.functions.labels import (
 from tradebook.functions.numeric import money, null, round_half_away, safe_divide, zero_if_null
 from tradebook.functions.units import to_tonnes
 from tradebook.operators.allocation import (
-    group_window,
-    proforma_net_payments,
     proforma_rows,
+    with_advances,
     with_allocated_charges,
+    with_description,
     with_net_paid,
     with_rebuilt_totals,
 )
-from tradebook.operators.dimensions import registry_is_small, registry_slice
+from tradebook.operators.dimensions import registry_slice
 from tradebook.operators.documents import side_documents, signed, with_payee
 from tradebook.operators.lines import (
     line_deliveries,
@@ -77,10 +76,9 @@ def _names(t: Tables, id_col: str, out: str, extra: dict[str, str] | None = None
 # Document lines
 
 
-def live_lines_with_description(t: Tables) -> DataFrame:
-    return t.raw("fuel_lines").where(is_live() & (F.col("is_lost") == F.lit(False))).select(
-        "line_id", "description"
-    )
+def live_lines(t: Tables) -> DataFrame:
+    """Ids of the lines that are neither deleted nor lost."""
+    return t.raw("fuel_lines").where(is_live() & (F.col("is_lost") == F.lit(False))).select("line_id")
 
 
 def invoice_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> DataFrame:
@@ -95,53 +93,31 @@ def build_invoice_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig()
     tax and the line's proforma advances added.
 
     Columns: id, side, job_id, line_id, number, merge_code, currency_id, rate, price, qty,
-    settlement_type, due_at, approved_at, settled_at, acknowledged_at, margin_id, subtotal, total,
-    net_paid, advance, paid.
+    settlement_type, due_at, approved_at, settled_at, acknowledged_at, margin_id, seller_id,
+    counterparty_id, additional, vat, discount, subtotal, total, net_paid, advance, paid.
     """
     whole = cfg.whole_group_fill or cfg.fix_defects
     docs = side_documents(t, side).where(F.col("type") == 0)
-    if side == "customer":
-        docs = docs.withColumn("seller_id", F.lit(None).cast("bigint")).withColumn(
-            "counterparty_id", F.lit(None).cast("bigint")
-        )
-    else:
-        docs = docs.withColumn("margin_id", F.lit(None).cast("bigint"))
-    rows = docs.join(live_lines_with_description(t), "line_id", "inner")
-    rows = with_rebuilt_totals(with_allocated_charges(rows, whole))
+    missing = ("seller_id", "counterparty_id") if side == "customer" else ("margin_id",)
+    docs = docs.withColumns({c: null("bigint") for c in missing})
+    rows = with_rebuilt_totals(with_allocated_charges(with_description(docs, t), whole))
+    rows = with_advances(with_net_paid(rows, whole), t, whole)
+    # Documents are shared out over all their lines before lines without a report drop out.
+    rows = rows.join(live_lines(t), "line_id", "left_semi")
     merged = F.col("merge_code").isNotNull()
-    rows = rows.withColumns(
-        {
-            "line_subtotal": F.when(merged, F.col("rebuilt_subtotal")).otherwise(F.col("subtotal")),
-            "line_total": F.when(merged, F.col("rebuilt_total")).otherwise(F.col("total")),
-        }
-    )
-    rows = with_net_paid(rows, whole)
-    advances = (
-        proforma_net_payments(t, whole)
-        .where(F.col("side") == side)
-        .groupBy("line_id")
-        .agg(F.sum("net_paid").alias("line_advance"))
-    )
-    rows = rows.join(advances, "line_id", "left")
-    # The established report joins the advance by job id against line id, so only merged customer
-    # invoices ever receive one; fix_defects joins every invoice by line.
-    merged_gets = cfg.fix_defects or side == "customer"
-    unmerged_gets = cfg.fix_defects
-    pooled = F.sum(zero_if_null(F.col("line_advance"))).over(group_window()) * zero_if_null(F.col("share"))
-    advance = F.when(merged, pooled if merged_gets else F.lit(0.0)).otherwise(
-        zero_if_null(F.col("line_advance")) if unmerged_gets else F.lit(0.0)
-    )
-    paid = F.when(F.col("line_total") == F.lit(0), F.lit(0.0)).otherwise(
-        zero_if_null(F.col("net_paid")) + advance
-    )
+    total = F.when(merged, F.col("rebuilt_total")).otherwise(F.col("total"))
+    paid = F.when(total == F.lit(0), F.lit(0.0)).otherwise(zero_if_null(F.col("net_paid")) + F.col("advance"))
     return rows.select(
         "id", "side", "job_id", "line_id", "number", "merge_code", "currency_id", "rate", "price",
         "qty", "settlement_type", "due_at", "approved_at", "settled_at", "acknowledged_at",
         "margin_id", "seller_id", "counterparty_id",
-        F.col("line_subtotal").alias("subtotal"),
-        F.col("line_total").alias("total"),
+        F.col("alloc_additional").alias("additional"),
+        F.col("alloc_vat").alias("vat"),
+        F.col("alloc_discount").alias("discount"),
+        F.when(merged, F.col("rebuilt_subtotal")).otherwise(F.col("subtotal")).alias("subtotal"),
+        total.alias("total"),
         "net_paid",
-        advance.alias("advance"),
+        "advance",
         paid.alias("paid"),
     )
 
@@ -188,10 +164,6 @@ def _build_job_frame(t: Tables, cfg: ReportConfig) -> DataFrame:
     ).where(live("_cd"))
     groups = registry_slice(t, None, {"_cg": "entity_id", "_group_name": "name", "_gd": "is_deleted"}).where(live("_gd"))
     perf = customer_payment_performance(t).withColumnRenamed("days_late", "payment_performance")
-    # One row per customer at most, and customers live in the bounded registry: broadcasting it
-    # keeps a customer that holds many jobs from landing in a single join task.
-    if registry_is_small(t):
-        perf = F.broadcast(perf)
     out = (
         jobs.join(vessels, "vessel_id", "left")
         .join(ports, "port_id", "left")
@@ -228,7 +200,7 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
         "supplier_id", F.col("currency_id").alias("offer_currency_id"), F.col("rate").alias("offer_rate"),
     )
     noms = t.raw("nominations").where(is_live()).select(
-        "line_seller_id", F.col("qty_max").alias("nom_qty_max"), "stem_at", "booked_at"
+        "line_seller_id", F.col("qty_max").alias("nom_qty_max"), "stem_at", "booked_at", "customer_credit_days"
     )
     margins = t.raw("margins").where(is_live()).select(
         "line_seller_id", "margin", "buy_price", "buy_price_usd", "sell_price", "sell_price_usd",
@@ -346,9 +318,12 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
         .alias("seller_amount_local"),
         F.col("c_paid").alias("received_local"),
         F.col("s_paid").alias("paid_local"),
-        day(F.col("c_due_at")).alias("customer_due_date"),
-        day(F.coalesce(F.col("c_settled_at"), F.col("c_acknowledged_at"))).alias("received_date"),
-        day(F.col("c_approved_at")).alias("customer_invoice_date"),
+        F.when(is_open, add_days(F.col("delivery_start_at"), F.col("customer_credit_days")))
+        .otherwise(day(F.col("c_due_at")))
+        .alias("due_date"),
+        F.when(~F.coalesce(is_open, F.lit(False)), day(F.coalesce(F.col("c_settled_at"), F.col("c_acknowledged_at"))))
+        .alias("settled_date"),
+        day(F.col("c_approved_at")).alias("invoice_date"),
         F.lit(None).cast("string").alias("payee"),
         F.lit("line").alias("row_kind"),
         "stage",
@@ -408,7 +383,7 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
         notes.select(
             "id", "line_id", "number", "type", "currency_id", "rate", "price", "qty", "subtotal", "total",
             "paid", "settlement_type", "due_at", "approved_at", "settled_at", "acknowledged_at", "seller_id",
-            "counterparty_id",
+            "counterparty_id", *([] if side == "customer" else ["invoiced_at"]),
         ),
         "n_",
     )
@@ -521,11 +496,9 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
         (null("double") if is_c else s_sub).alias("seller_amount_local"),
         (s_paid if is_c else null("double")).alias("received_local"),
         (null("double") if is_c else s_paid).alias("paid_local"),
-        (day(F.col("n_due_at")) if is_c else F.lit(None).cast("date")).alias("customer_due_date"),
-        (day(F.coalesce(F.col("n_settled_at"), F.col("n_acknowledged_at"))) if is_c else F.lit(None).cast("date")).alias(
-            "received_date"
-        ),
-        (day(F.col("n_approved_at")) if is_c else F.lit(None).cast("date")).alias("customer_invoice_date"),
+        day(F.col("n_due_at")).alias("due_date"),
+        day(F.coalesce(F.col("n_settled_at"), F.col("n_acknowledged_at"))).alias("settled_date"),
+        day(F.col("n_approved_at" if is_c else "n_invoiced_at")).alias("invoice_date"),
         F.col("payee_name").alias("payee"),
         F.lit(f"{side}_note").alias("row_kind"),
         "stage",
@@ -728,17 +701,21 @@ MANAGEMENT_DETAIL_COLUMNS = [
     "job_code", "line_id", "fuel", "invoice_type", "trade_type_label", "seller", "supplier", "payee",
     "vessel", "port", "trader", "user_id", "user_email", "buyer", "customer_in_out", "job_status",
     "cancellation_status", "stem_date", "delivery_date", "margin_per_mt", "qty",
-    "customer_invoice_number", "customer_amount_local", "customer_invoice_amount",
+    "customer_invoice_number", "selling_currency", "selling_price", "customer_amount_local", "customer_invoice_amount",
     "customer_invoice_total_amount", "received_local", "amount_received", "receipt_status",
-    "seller_invoice_number", "seller_amount_local", "seller_invoice_amount",
+    "seller_invoice_number", "buying_currency", "buying_price", "seller_amount_local", "seller_invoice_amount",
     "seller_invoice_total_amount", "paid_local", "amount_paid", "payment_status",
-    "customer_due_date", "received_date", "customer_invoice_date",
+    "total_brokerage", "due_date", "settled_date", "invoice_date",
 ]
 
 
 def management_detail(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Unaggregated management lines and notes, local currency and USD, with due, received and
-    invoice dates and the payee of seller notes (38 columns)."""
+    """Unaggregated management lines and notes, local currency and USD, with their currencies, unit
+    prices, brokerage and the payee of seller notes.
+
+    ``due_date``, ``settled_date`` and ``invoice_date`` are those of the customer's invoice, or of the
+    note on either side. An open line is due the customer's credit days after delivery starts.
+    """
     rows = management_lines(t, cfg, round_lines=True)
     return rows.where(F.col("job_status").isin(*REPORTED_LABELS)).select(*MANAGEMENT_DETAIL_COLUMNS)
 

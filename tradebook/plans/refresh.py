@@ -111,6 +111,6 @@ def job_register_order() -> list:
 
 
 def sorted_job_register(t: Tables, target: str) -> DataFrame:
-    """Store the job register laid out in ledger order under ``target`` and read it back in that
-    order (by its position column)."""
+    """Store the job register laid out in ledger order under ``target`` and read it back; its
+    position column tells the order."""
     return snapshot_sorted(job_register(t), target, job_register_order())

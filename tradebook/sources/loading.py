@@ -59,8 +59,9 @@ def flag_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_trading_tables(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Validate all twelve tables; write kept rows to ``out_root/kept/<table>`` under the schema and
-    quarantined rows to ``out_root/quarantine`` (table name, reason, raw row as JSON).
+    """Validate all twelve tables; write the rows to ``out_root/loaded/<table>``, partitioned by
+    ``quarantined``, and quarantined ones also to ``out_root/quarantine`` (table name, reason, raw row
+    as JSON).
 
     Returns one row per table: table_name, rows_read, rows_kept, rows_quarantined.
     """
@@ -70,21 +71,13 @@ def load_trading_tables(spark: SparkSession, root: str, out_root: str) -> DataFr
     counts = []
     quarantined = []
     for name in TABLE_NAMES:
-        flagged = flag_rows(spark, root, name)
-        columns = [f.name for f in schema_of(name).fields]
-        kept_path = os.path.join(out_root, "kept", name)
-        # One pass writes both outputs: rows are split by reason into two partition folders.
-        (
-            flagged.withColumn("_bad", F.col("quarantine_reason").isNotNull())
-            .write.mode("overwrite")
-            .partitionBy("_bad")
-            .parquet(os.path.join(out_root, "staged", name))
-        )
-        staged = spark.read.parquet(os.path.join(out_root, "staged", name)).withColumn(
-            "_bad", F.col("_bad").cast("boolean")
-        )
-        staged.where(~F.col("_bad")).select(*columns).to(schema_of(name)).write.mode("overwrite").parquet(kept_path)
-        bad = staged.where(F.col("_bad"))
+        columns = schema_of(name).fieldNames()
+        # Rows are split by verdict into two partition folders, so each table is written once.
+        path = os.path.join(out_root, "loaded", name)
+        flagged = flag_rows(spark, root, name).withColumn("quarantined", F.col("quarantine_reason").isNotNull())
+        flagged.write.partitionBy("quarantined").parquet(path)
+        loaded = spark.read.schema(flagged.schema).parquet(path)
+        bad = loaded.where("quarantined")
         quarantined.append(
             bad.select(
                 F.lit(name).alias("table_name"),
@@ -93,11 +86,11 @@ def load_trading_tables(spark: SparkSession, root: str, out_root: str) -> DataFr
             )
         )
         counts.append(
-            staged.groupBy()
+            loaded.groupBy()
             .agg(
                 F.count(F.lit(1)).alias("rows_read"),
-                F.count(F.when(~F.col("_bad"), 1)).alias("rows_kept"),
-                F.count(F.when(F.col("_bad"), 1)).alias("rows_quarantined"),
+                F.count(F.when(~F.col("quarantined"), 1)).alias("rows_kept"),
+                F.count(F.when(F.col("quarantined"), 1)).alias("rows_quarantined"),
             )
             .select(F.lit(name).alias("table_name"), "rows_read", "rows_kept", "rows_quarantined")
         )

@@ -56,14 +56,17 @@ def snapshot_reload(df: DataFrame, target: str, schema: StructType) -> DataFrame
     return latest_snapshot(spark, target, schema)
 
 
-def snapshot_sorted(df: DataFrame, target: str, order: list[Column], position: str = "position") -> DataFrame:
+def snapshot_sorted(
+    df: DataFrame, target: str, order: list[Column], position: str = "position", schema: StructType | None = None
+) -> DataFrame:
     """Store ``df`` laid out in ``order`` with a 1-based ``position`` column, and read it back.
 
     Rows are range-partitioned by the order and numbered without gathering them into one task
-    (``with_position``); each file holds a contiguous, sorted run of positions. A later ordered
-    read sorts on the single ``position`` column over data already in order.
+    (``with_position``); each file holds a contiguous, sorted run of positions. The rows are read
+    back without another sort; ``position`` tells their order. With a ``schema`` (of the stored
+    columns but the position) they are stored and read under it.
     """
     spark = df.sparkSession
-    laid_out = with_position(df, order, position).sortWithinPartitions(position)
+    laid_out = with_position(df if schema is None else df.to(schema), order, position).sortWithinPartitions(position)
     laid_out.write.mode("errorifexists").parquet(_next_version_path(spark, target))
-    return latest_snapshot(spark, target).orderBy(position)
+    return latest_snapshot(spark, target, laid_out.schema)
