@@ -10,8 +10,8 @@ type-0 documents only, the other side's invoice figures.
   booking time; its rows are tagged with the live source ``GS``.
 * The sales ledger joins everything with left joins, so a job without lines still shows.
 
-The joins keep the established fan-out: several deliveries, proformas or counter-side invoices
-on one line multiply its rows, and a proforma advance repeats on every document of its line.
+Deliveries of a line are added up before they are joined. A proforma advance repeats on every
+document of its line.
 
 The export profile (``ReportConfig.export()``) shows the plain delivery date, leaves proforma
 advances out of the paid amount, takes the document's own credit days as its terms and, in the
@@ -20,7 +20,7 @@ purchase ledger, drops the nomination times and user ids. Legacy ledger rows, on
 
 Plan shape: the line frame (job, line, winning line-seller, nomination, margin, extra costs) is
 built on line-seller keys, then every fact table joins on ``line_id``, so the large fact joins
-share one hash partitioning. Registry lookups broadcast the bounded registry.
+share one hash partitioning.
 """
 
 from __future__ import annotations
@@ -269,7 +269,7 @@ def ledger_rows(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> Dat
         .join(brk, F.col("_brk_line") == F.col("line_id"), "left")
     )
 
-    # Registry lookups (broadcast).
+    # Registry lookups.
     rows = (
         rows.join(_dim(t, {"vessel_id": "entity_id", "vessel_name": "name"}), "vessel_id", "left")
         .join(_dim(t, {"port_id": "entity_id", "port_name": "name"}), "port_id", "left")
