@@ -47,9 +47,13 @@ TABLES = {
         for i in range(100, 104)
     ],
     "deliveries": [{"delivery_id": 1, "line_id": 100, "delivered_at": DAY + dt.timedelta(1), "qty": 60.0, "unit": 0}, {"delivery_id": 2, "line_id": 100, "delivered_at": DAY, "qty": 40_000.0, "unit": 1}],
-    "seller_invoices": [_invoice(1000, "S1", 500.0, seller_id=20, price=5.0, vat=7.0), _invoice(1001, "S2", 300.0, seller_id=20, line_id=103, line_seller_id=203)],
+    "seller_invoices": [_invoice(1000, "S1", 500.0, seller_id=20, price=5.0, vat=7.0), _invoice(1001, "S2", 300.0, seller_id=20, line_id=103, line_seller_id=203), _invoice(1002, "S3", 40.0, seller_id=20, line_id=103, line_seller_id=203)],
     "customer_invoices": [_invoice(2000, "C1", 600.0, margin_id=300)],
-    "proformas": [{"proforma_id": 1, "side": "seller", "job_id": 1, "line_id": 100, "line_seller_id": 200, "number": "P1", "subtotal": 50.0, "total": 50.0, "balance": 0.0, "paid": 50.0}],
+    "proformas": [
+        {"proforma_id": i, "side": "seller", "job_id": 1, "line_id": 100, "line_seller_id": 200, "number": f"P{i}", "subtotal": 25.0, "total": 25.0, "balance": 0.0, "paid": 25.0}
+        for i in (1, 2)
+    ],
+    "brokerage": [{"brokerage_id": i, "job_id": 1, "line_id": 100, "seller_fee": 10.0 * i, "seller_rate": 1.0, "seller_basis": 1} for i in (1, 2)],
     "facilities": [{"facility_id": 1, "name": "First"}, {"facility_id": 2, "name": "Second"}, {"facility_id": 3, "name": "Gone", "is_deleted": True}],
     "credit_reviews": [
         {"review_id": 1, "customer_id": 10, "facility_id": 2, "created_at": DAY, "is_deleted": True},
@@ -82,9 +86,16 @@ def test_deliveries_of_a_line_add_up(deal):
 
 def test_ledgers_have_one_row_per_line_and_document(deal):
     sales = [r.invoice_number for r in ledgers.sales_ledger(deal).collect()]
-    assert sales.count("C1") == 1
-    purchases = [r.invoice_number for r in ledgers.purchase_ledger(deal).collect()]
-    assert sorted(p for p in purchases if p) == ["S1", "S2"]
+    assert sales.count("C1") == 1 and len(sales) == 3
+    purchases = {r.invoice_number: r for r in ledgers.purchase_ledger(deal).where("invoice_number IS NOT NULL").collect()}
+    assert sorted(purchases) == ["S1", "S2", "S3"]
+    assert (purchases["S1"].amount_paid, purchases["S1"].seller_brokerage, purchases["S1"].customer_invoice_subtotal) == (50.0, 20.0, 600.0)
+
+
+def test_ledger_documents_do_not_repeat(deal):
+    for ledger in (ledgers.sales_ledger, ledgers.purchase_ledger):
+        rows = ledger(deal).where("invoice_number IS NOT NULL")
+        assert rows.count() == rows.select("invoice_number").distinct().count()
 
 
 def test_management_counts_each_invoice_once(deal):
@@ -119,7 +130,7 @@ def test_legacy_ledgers_take_the_live_layout(deal):
 
 def test_invoice_lines_show_charges_and_advances(deal):
     got = {r.number: (r.vat, r.advance, r.paid) for r in management.invoice_lines(deal, "seller").collect()}
-    assert got == {"S1": (7.0, 50.0, 50.0), "S2": (None, 0.0, 0.0)}
+    assert got == {"S1": (7.0, 50.0, 50.0), "S2": (None, 0.0, 0.0), "S3": (None, 0.0, 0.0)}
 
 
 def test_detail_report_dates_open_lines(deal):

@@ -168,6 +168,13 @@ def best_known_line_values(t: Tables) -> DataFrame:
 BROKERAGE_SIDES = ("seller", "customer")
 
 
+def latest_brokerage(brk: DataFrame) -> DataFrame:
+    """The rows of ``brk`` with a fee, for each line only the one with the greatest id."""
+    charged = brk.where(F.col("seller_fee").isNotNull() | F.col("customer_fee").isNotNull())
+    latest = charged.groupBy("line_id").agg(F.max_by(F.struct(*brk.columns), "brokerage_id").alias("latest"))
+    return latest.select("latest.*")
+
+
 def brokerage_terms(t: Tables, peg: float = AED_PEG) -> DataFrame:
     """Per live brokerage row and side with a fee: broker, currency, fee, USD fee, basis, unit."""
     brk = t.raw("brokerage").where(is_live())

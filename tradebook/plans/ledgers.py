@@ -10,8 +10,8 @@ type-0 documents only, the other side's invoice figures.
   booking time; its rows are tagged with the live source ``GS``.
 * The sales ledger joins everything with left joins, so a job without lines still shows.
 
-Deliveries of a line are added up before they are joined. A proforma advance repeats on every
-document of its line.
+Deliveries, proforma advances and the other side's invoices of a line are added up before they are
+joined, so a document has one row. A proforma advance repeats on every document of its line.
 
 The export profile (``ReportConfig.export()``) shows the plain delivery date, leaves proforma
 advances out of the paid amount, takes the document's own credit days as its terms and, in the
@@ -44,7 +44,7 @@ from tradebook.functions.numeric import money, null
 from tradebook.functions.units import UNIT_LABELS, to_tonnes
 from tradebook.operators.dimensions import registry_slice
 from tradebook.operators.documents import side_documents
-from tradebook.operators.lines import line_deliveries
+from tradebook.operators.lines import latest_brokerage, line_deliveries
 from tradebook.sources.tables import Tables, is_live
 
 LEDGER_STATUSES = (650, 700, 800, 900, 1000, 9000)
@@ -126,12 +126,12 @@ def _usd_strict(amount: Column, code: Column, rate: Column, peg: float) -> Colum
 
 
 def ledger_brokerage(t: Tables, peg: float) -> DataFrame:
-    """Per live brokerage row with at least one fee: both sides' broker names, basis labels,
+    """Per line, its latest live brokerage row with a fee: both sides' broker names, basis labels,
     units (NULL for a lump sum), fees in their currency and in USD (rounded to cents)."""
-    brk = t.raw("brokerage").where(
-        is_live() & (F.col("seller_fee").isNotNull() | F.col("customer_fee").isNotNull())
-    )
-    out = brk
+    # Keep only brokerage rows of their line's own job here, on the small side, so that the
+    # ledger joins them on the line id alone and reuses the line partitioning of its facts.
+    own_job = t.raw("fuel_lines").select("line_id", "job_id")
+    out = latest_brokerage(t.raw("brokerage").where(is_live()).join(own_job, ["line_id", "job_id"], "left_semi"))
     cols = []
     for side in ("seller", "customer"):
         out = out.join(
@@ -154,10 +154,6 @@ def ledger_brokerage(t: Tables, peg: float) -> DataFrame:
             code.alias(f"{side}_brokerage_currency"),
             money(usd).alias(f"{side}_brokerage_usd"),
         ]
-    # Keep only brokerage rows of their line's own job here, on the small side, so that the
-    # ledger joins them on the line id alone and reuses the line partitioning of its facts.
-    own_job = t.raw("fuel_lines").select(F.col("line_id").alias("_bl_line"), F.col("job_id").alias("_bl_job"))
-    out = out.join(own_job, (F.col("_bl_line") == F.col("line_id")) & (F.col("_bl_job") == F.col("job_id")), "left_semi")
     return out.select(F.col("line_id").alias("_brk_line"), *cols)
 
 
@@ -185,6 +181,14 @@ def _documents(t: Tables, side: str, prefix: str, type0_only: bool) -> DataFrame
     return docs.select(*[F.col(c).alias(c if c == "line_id" else prefix + c) for c in keep])
 
 
+def _line_invoices(t: Tables, side: str) -> DataFrame:
+    """One row per line with invoices of ``side``: their amounts added up, and the latest one's price."""
+    return _documents(t, side, "o_", type0_only=True).groupBy(F.col("line_id").alias("_o_line")).agg(
+        *[F.sum(c).alias(c) for c in ("o_total", "o_subtotal", "o_additional_usd", "o_misc_cost")],
+        F.max_by("o_price", "o_id").alias("o_price"),
+    )
+
+
 def _line_frame(t: Tables, side: str) -> DataFrame:
     """Jobs of the ledger statuses with their live lines, winning line-seller, nomination, margin
     and both sides' extra costs. The purchase ledger keeps only lines with a booked, nominated
@@ -254,11 +258,12 @@ def ledger_rows(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> Dat
     rows = _line_frame(t, side)
 
     deliveries = line_deliveries(t).withColumnsRenamed({"line_id": "_dl_line", "bdn_unit": "bdn_unit_code"})
-    proformas = t.raw("proformas").where(is_live() & (F.col("side") == F.lit(side))).select(
-        F.col("line_id").alias("_pf_line"), F.col("paid").alias("proforma_paid")
+    proformas = (
+        t.raw("proformas").where(is_live() & (F.col("side") == F.lit(side)))
+        .groupBy(F.col("line_id").alias("_pf_line")).agg(F.sum("paid").alias("proforma_paid"))
     )
     own = _documents(t, side, "d_", type0_only=False).withColumnRenamed("line_id", "_d_line")
-    counter = _documents(t, other, "o_", type0_only=True).withColumnRenamed("line_id", "_o_line")
+    counter = _line_invoices(t, other)
     brk = ledger_brokerage(t, peg)
     # Fact joins, all on the line id, so they share one hash partitioning of the line frame.
     rows = (

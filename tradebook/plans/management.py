@@ -44,6 +44,7 @@ from tradebook.operators.documents import side_documents, signed, with_payee
 from tradebook.operators.lines import (
     line_deliveries,
     drop_trade_type_counts,
+    latest_brokerage,
     segment_of,
     stage,
     trade_type_counts,
@@ -208,9 +209,9 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
     )
     cust = _prefixed(invoice_lines(t, "customer", cfg), "c_")
     sell = _prefixed(invoice_lines(t, "seller", cfg), "s_")
-    brk = t.raw("brokerage").where(
-        is_live() & (F.col("seller_fee").isNotNull() | F.col("customer_fee").isNotNull())
-    ).select("line_id", "seller_fee", "seller_rate", "seller_basis", "customer_fee", "customer_rate", "customer_basis")
+    brk = latest_brokerage(t.raw("brokerage").where(is_live())).select(
+        "line_id", "seller_fee", "seller_rate", "seller_basis", "customer_fee", "customer_rate", "customer_basis"
+    )
 
     rows = (
         lines.join(_job_frame(t, cfg), "job_id", "inner")
