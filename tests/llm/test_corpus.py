@@ -160,6 +160,18 @@ def test_outliers_are_rejected_in_their_group(spark):
     assert {r.doc_id for r in got if not r.kept} == set(range(0, 300, 50))
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    """Made-up texts: a rare source of a common language, a language of rare sources, and a rare language, each with junk."""
+    rng, rows = random.Random(3), []
+    groups = [("en", "s")] * 90 + [("en", "rare")] * 5 + [("de", f"s{i % 9}") for i in range(70)] + [("fr", None)] * 5
+    for i, group in enumerate(groups):
+        junk = i in (92, 120, 167)
+        rows.append((i, " ".join(w + "#*$%" * 5 * junk for w in _words(rng.randint(80, 400), rng, 5000)), *group))
+    got = quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.distance is not None for r in got)
+    assert {r.doc_id for r in got if not r.kept} == {92, 120, 167}
+
+
 def test_licences(spark):
     apache = "Licensed under the Apache License, Version 2.0.\nYou may not use this file except in compliance with the License."
     texts = ["Text. " + apache + " All rights  reserved.", "Licensed under CC BY-NC 4.0.", "the licensed mit", "", None, apache + "\n" + apache]
