@@ -181,6 +181,59 @@ def test_licences(spark):
     assert got[2] == got[3] == got[4] == ([], 0) and got[5] == (["Apache-2.0"], 0)
 
 
+APACHE = """
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_3 = BSD_2 + """
+3. Neither the name of the University of Somewhere nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL_3 = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    You should have received a copy of the GNU General Public License
+    along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+GPL_2 = GPL_3.replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2")
+
+
+def test_wrapped_licence_texts(spark):
+    texts = {"Apache-2.0": APACHE, "MIT": MIT, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD_3, "GPL-3.0": GPL_3, "GPL-2.0": GPL_2}
+    texts["CC-BY-4.0"] = "An open line\nThis work is licensed under a Creative Commons\r\nAttribution 4.0 International License."
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    got = {r.doc_id: (r.licences, r.unmatched) for r in licences.licence_scan(docs).collect()}
+    assert got == {name: ([name], 0) for name in texts}
+
+
 def test_archives_with_records_inside_pages(spark, tmp_path):
     inner = "<p>WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n</p>"
     pages = [(i, f"http://a/{i}", f"<p>{i} é {'x' * 900}</p>") for i in range(40)]

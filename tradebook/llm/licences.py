@@ -1,7 +1,8 @@
 """Licence recognition by sentences and rules.
 
-A text is cut into sentences; normalised sentences that stand in ``SENTENCES`` become identifiers,
-and the sequence of a text's identifiers is matched against ``RULES`` in their order. A rule takes
+Normalised sentences of a text that stand in ``SENTENCES`` become identifiers. They
+may be wrapped over lines, with or without comment marks, and start and end where a line or sentence
+does. The sequence of a text's identifiers is matched against ``RULES`` in their order. A rule takes
 what it matches out of the sequence, so a full licence text isn't also read as its short notice.
 """
 
@@ -15,21 +16,39 @@ from tradebook.llm.text import whole
 #: Identifiers of known licence sentences, normalised as by :func:`normalised`.
 SENTENCES = {
     "apache-notice": "licensed under the apache license version 2 0",
+    "apache-header": "licensed under the apache license version 2 0 the license",
+    "apache-title": "apache license version 2 0 january 2004 http www apache org licenses",
     "apache-comply": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
     "mit-notice": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-keep": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl3-only": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl2-only": "you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
     "gpl3-program": "this program is licensed under the gnu general public license version 3",
     "gpl2-notice": "this work is licensed under the gnu general public license version 2",
     "gpl-received": "you should have received a copy of the gnu general public license along with this program",
+    "cc-by-notice": "this work is licensed under a creative commons attribution 4 0 international license",
+    "cc-by-title": "creative commons attribution 4 0 international public license",
     "cc-by": "licensed under cc by 4 0",
+    "cc-by-sa-notice": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc-by-sa-title": "creative commons attribution sharealike 4 0 international public license",
     "cc-by-sa": "licensed under cc by sa 4 0",
+    "cc-by-nc-notice": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-nc-title": "creative commons attribution noncommercial 4 0 international public license",
     "cc-by-nc": "licensed under cc by nc 4 0",
+    "cc-by-nd-notice": "this work is licensed under a creative commons attribution noderivatives 4 0 international license",
+    "cc-by-nd-title": "creative commons attribution noderivatives 4 0 international public license",
     "cc-by-nd": "licensed under cc by nd 4 0",
     "cc0": "licensed under cc0 1 0",
     "all-rights": "all rights reserved",
@@ -37,27 +56,38 @@ SENTENCES = {
 
 #: Licence and the sequence of identifiers that states it, tried from first to last. A comma ends each identifier.
 RULES = (
-    ("Apache-2.0", "apache-notice,(apache-comply,)?(apache-copy,)?|apache-comply,apache-copy,"),
-    ("BSD-3-Clause", "bsd-grant,bsd-source,bsd-binary,"),
-    ("MIT", "(mit-notice,|mit-licensed,)(mit-keep,)?|mit-keep,"),
-    ("GPL-3.0", "(gpl3-notice,|gpl3-program,)(gpl-received,)?"),
-    ("GPL-2.0", "gpl2-notice,(gpl-received,)?"),
+    ("Apache-2.0", "(apache-title,)?(apache-notice,|apache-header,)(apache-comply,)?(apache-copy,)?|apache-title,|apache-comply,apache-copy,"),
+    ("BSD-3-Clause", "bsd-grant,bsd-source,bsd-binary,bsd-names,"),
+    ("BSD-2-Clause", "bsd-grant,bsd-source,bsd-binary,"),
+    ("MIT", "(mit-notice,|mit-licensed,)(mit-grant,)?(mit-keep,)?|mit-grant,(mit-keep,)?|mit-keep,"),
+    ("GPL-3.0", "(gpl3-title,)?(gpl3-notice,|gpl3-program,|gpl3-terms,|gpl3-only,)(gpl-received,)?|gpl3-title,"),
+    ("GPL-2.0", "(gpl2-title,)?(gpl2-notice,|gpl2-terms,|gpl2-only,)(gpl-received,)?|gpl2-title,"),
     ("GPL", "gpl-received,"),
-    ("CC-BY-4.0", "cc-by,"),
-    ("CC-BY-SA-4.0", "cc-by-sa,"),
-    ("CC-BY-NC-4.0", "cc-by-nc,"),
-    ("CC-BY-ND-4.0", "cc-by-nd,"),
+    ("CC-BY-4.0", "cc-by(-notice|-title)?,"),
+    ("CC-BY-SA-4.0", "cc-by-sa(-notice|-title)?,"),
+    ("CC-BY-NC-4.0", "cc-by-nc(-notice|-title)?,"),
+    ("CC-BY-ND-4.0", "cc-by-nd(-notice|-title)?,"),
     ("CC0-1.0", "cc0,"),
     ("All rights reserved", "all-rights,"),
 )
 
-#: A sentence ends at a line break, or at a mark that white space follows.
-SENTENCE_END = r"\n+|(?<=[.!?;:])[\x20\x09-\x0D]+"
+#: Whose name the third BSD clause protects differs from text to text.
+HOLDER = "of the copyright holder nor"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _known_sentence() -> str:
+    """Pattern of the known sentences in a text as of :func:`normalised`, the longest first."""
+    words_apart = lambda pattern: pattern.replace(" ", r"[ \n]")
+    sentences = words_apart("|".join(sorted(SENTENCES.values(), key=len, reverse=True)))
+    either = sentences.replace(words_apart(HOLDER), r"of[ \n](?:[^ \n]+[ \n]){1,15}?nor")
+    return rf"(?<![^\n])(?:{either})(?![^\n])"
+
+
+def normalised(text: Column) -> Column:
+    """Lower case; what stands between words becomes a line break if a line or sentence may end there, else a space."""
+    ends = F.regexp_replace(F.lower(text), r"[.!?;:][\x20\x09-\x0D]", "\n")
+    spaced = F.regexp_replace(ends, r"[^\p{L}\p{N}\n]+", " ")
+    return F.trim(F.regexp_replace(spaced, r" ?\n[ \n]*", "\n"))
 
 
 def licence_scan(docs: DataFrame) -> DataFrame:
@@ -67,11 +97,9 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     sentences in text order; ``unmatched`` the number of those that no rule took. Null and empty
     texts have none of them. Repeated rows give repeated results. Every step works inside the row.
     """
-    shortest = min(map(len, SENTENCES.values()))
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    # Normalising only shortens a sentence that is known, so shorter ones needn't be tried.
-    sentences = F.filter(F.split(whole("text"), SENTENCE_END), lambda s: F.length(s) >= shortest)
-    found = F.filter(F.transform(sentences, normalised), lambda s: s.isin(*SENTENCES.values()))
+    sentences = F.regexp_extract_all(normalised(whole("text")), F.lit(_known_sentence()), F.lit(0))
+    found = F.transform(sentences, lambda s: F.regexp_replace(F.translate(s, "\n", " "), "(?<=^neither the name )of .* nor(?= the names)", HOLDER))
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(f"(?<![^,]){'(' + rule + ')'}").alias("rule")) for name, rule in RULES])
     start = F.struct(F.col("sequence").alias("rest"), F.array().cast("array<string>").alias("licences"))
 
