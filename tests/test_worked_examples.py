@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from tradebook import jobs
 from tradebook.operators.lines import line_deliveries
 from tradebook.plans import aging, ledgers, legacy, management, positions
 from tradebook.schema import DDL, SIDE_DDL, schema_of
@@ -128,6 +129,18 @@ def test_legacy_ledgers_take_the_live_layout(deal):
     assert (sale.customer_name, sale.stem_date, sale.side) == ("Customer", DAY.date(), "customer")
 
 
+def test_ledger_jobs_list_legacy_rows_after_live_ones(spark, deal):
+    for side, ledger, export, live, old in (
+        ("seller", jobs.purchase_ledger, jobs.purchase_export, ledgers.purchase_ledger, [None, "H12"]),
+        ("customer", jobs.sales_ledger, jobs.sales_export, ledgers.sales_ledger, [None]),
+    ):
+        n = live(deal).count()
+        assert ledger(spark, deal.root).count() == n + len(old), side
+        rows = [(r.data_source, r.job_code) for r in export(spark, deal.root).collect()]
+        assert all(source != "Old" for source, _ in rows[:n]), side
+        assert sorted(rows[n:], key=str) == sorted((("Old", code) for code in old), key=str), side
+
+
 def test_invoice_lines_show_charges_and_advances(deal):
     got = {r.number: (r.vat, r.advance, r.paid) for r in management.invoice_lines(deal, "seller").collect()}
     assert got == {"S1": (7.0, 50.0, 50.0), "S2": (None, 0.0, 0.0), "S3": (None, 0.0, 0.0)}

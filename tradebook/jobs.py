@@ -301,24 +301,27 @@ def job_and_fuel_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_ledger(spark: SparkSession, root: str) -> DataFrame:
-    from tradebook.plans import ledgers
+    from tradebook.plans import ledgers, legacy
 
-    return ledgers.purchase_ledger(_t(spark, root))
+    t = _t(spark, root)
+    return ledgers.purchase_ledger(t, legacy=legacy.legacy_ledger(t, "seller"))
 
 
 def sales_ledger(spark: SparkSession, root: str) -> DataFrame:
-    from tradebook.plans import ledgers
+    from tradebook.plans import ledgers, legacy
 
-    return ledgers.sales_ledger(_t(spark, root))
+    t = _t(spark, root)
+    return ledgers.sales_ledger(t, legacy=legacy.legacy_ledger(t, "customer"))
 
 
 def purchase_export(spark: SparkSession, root: str) -> DataFrame:
     """Store the export purchase ledger as a new snapshot in ledger order and read it back."""
-    from tradebook.plans import ledgers
+    from tradebook.plans import ledgers, legacy
     from tradebook.sources.checkpoints import work_folder
     from tradebook.sources.snapshots import snapshot_sorted
 
-    rows = ledgers.purchase_export_rows(_t(spark, root))
+    t = _t(spark, root)
+    rows = ledgers.purchase_export_rows(t, legacy=legacy.legacy_ledger(t, "seller"))
     stored = snapshot_sorted(rows, work_folder(spark, "purchase_export"), ledgers.ledger_order(rows))
     return stored.orderBy("position")
 
@@ -326,11 +329,12 @@ def purchase_export(spark: SparkSession, root: str) -> DataFrame:
 def sales_export(spark: SparkSession, root: str) -> DataFrame:
     """Load the export sales ledger into a declared-schema snapshot in ledger order, read it back
     in that order and hide the sort keys."""
-    from tradebook.plans import ledgers
+    from tradebook.plans import ledgers, legacy
     from tradebook.sources.checkpoints import work_folder
     from tradebook.sources.snapshots import snapshot_sorted
 
-    rows = ledgers.sales_export_rows(_t(spark, root))
+    t = _t(spark, root)
+    rows = ledgers.sales_export_rows(t, legacy=legacy.legacy_ledger(t, "customer"))
     stored = snapshot_sorted(
         rows, work_folder(spark, "sales_export"), ledgers.ledger_order(rows), schema=ledgers.ledger_schema("customer")
     )

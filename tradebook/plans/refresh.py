@@ -25,20 +25,23 @@ from tradebook.sources.tables import Tables, latest_versions
 
 
 def _reports() -> dict[str, Callable[[Tables, ReportConfig], DataFrame]]:
-    from tradebook.plans import aging, ledgers, management
+    from tradebook.plans import aging, ledgers, legacy, management
+
+    def with_legacy(ledger: Callable[..., DataFrame], side: str) -> Callable[[Tables, ReportConfig], DataFrame]:
+        return lambda t, cfg: ledger(t, cfg, legacy.legacy_ledger(t, side))
 
     return {
         "payables_report": aging.payables_report,
         "receivables_report": aging.receivables_report,
-        "purchase_ledger": ledgers.purchase_ledger,
-        "sales_ledger": ledgers.sales_ledger,
+        "purchase_ledger": with_legacy(ledgers.purchase_ledger, "seller"),
+        "sales_ledger": with_legacy(ledgers.sales_ledger, "customer"),
         "management_by_job": management.management_by_job,
         "management_by_fuel": management.management_by_fuel,
         "management_detail": management.management_detail,
         "payables_export": aging.payables_export,
         "receivables_export": aging.receivables_export,
-        "purchase_export": ledgers.purchase_export_rows,
-        "sales_export": ledgers.sales_export_rows,
+        "purchase_export": with_legacy(ledgers.purchase_export_rows, "seller"),
+        "sales_export": with_legacy(ledgers.sales_export_rows, "customer"),
     }
 
 
