@@ -121,6 +121,11 @@ def test_facility_of_the_earliest_live_review(deal):
     assert got == {10: "First", 11: None}
 
 
+def test_receivables_jobs_name_the_facility(spark, deal):
+    for job in (jobs.receivables_report, jobs.receivables_export, jobs.booked_receivable_items, jobs.invoiced_receivable_items):
+        assert {r.financing_facility for r in job(spark, deal.root).collect()} == {"First"}, job
+
+
 def test_legacy_ledgers_take_the_live_layout(deal):
     full, bare, sale = sorted(legacy.legacy_conformed(deal).collect(), key=lambda r: (r.side == "customer", r.job_code is None))
     assert (full.seller_name, full.quantity_max, full.date_settled, full.payment_terms) == ("Seller", 5.5, dt.date(2014, 4, 4), 30)

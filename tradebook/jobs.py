@@ -201,13 +201,15 @@ def payables_export(spark: SparkSession, root: str) -> DataFrame:
 def receivables_report(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.plans import aging
 
-    return aging.receivables_report(_t(spark, root))
+    t = _t(spark, root)
+    return aging.receivables_report(t, facilities=aging.first_financing_facility(t))
 
 
 def receivables_export(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.plans import aging
 
-    return aging.receivables_export(_t(spark, root))
+    t = _t(spark, root)
+    return aging.receivables_export(t, facilities=aging.first_financing_facility(t))
 
 
 def booked_payable_items(spark: SparkSession, root: str) -> DataFrame:
@@ -225,13 +227,15 @@ def invoiced_payable_items(spark: SparkSession, root: str) -> DataFrame:
 def booked_receivable_items(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.plans import aging
 
-    return aging.booked_receivable_items(_t(spark, root))
+    t = _t(spark, root)
+    return aging.booked_receivable_items(t, facilities=aging.first_financing_facility(t))
 
 
 def invoiced_receivable_items(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.plans import aging
 
-    return aging.invoiced_receivable_items(_t(spark, root))
+    t = _t(spark, root)
+    return aging.invoiced_receivable_items(t, facilities=aging.first_financing_facility(t))
 
 
 def management_by_job(spark: SparkSession, root: str) -> DataFrame:

@@ -30,16 +30,19 @@ def _reports() -> dict[str, Callable[[Tables, ReportConfig], DataFrame]]:
     def with_legacy(ledger: Callable[..., DataFrame], side: str) -> Callable[[Tables, ReportConfig], DataFrame]:
         return lambda t, cfg: ledger(t, cfg, legacy.legacy_ledger(t, side))
 
+    def with_facilities(report: Callable[..., DataFrame]) -> Callable[[Tables, ReportConfig], DataFrame]:
+        return lambda t, cfg: report(t, cfg, aging.first_financing_facility(t))
+
     return {
         "payables_report": aging.payables_report,
-        "receivables_report": aging.receivables_report,
+        "receivables_report": with_facilities(aging.receivables_report),
         "purchase_ledger": with_legacy(ledgers.purchase_ledger, "seller"),
         "sales_ledger": with_legacy(ledgers.sales_ledger, "customer"),
         "management_by_job": management.management_by_job,
         "management_by_fuel": management.management_by_fuel,
         "management_detail": management.management_detail,
         "payables_export": aging.payables_export,
-        "receivables_export": aging.receivables_export,
+        "receivables_export": with_facilities(aging.receivables_export),
         "purchase_export": with_legacy(ledgers.purchase_export_rows, "seller"),
         "sales_export": with_legacy(ledgers.sales_export_rows, "customer"),
     }
