@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from tradebook.llm import (
     byte_bpe,
     exact_duplicates,
+    importance_resampling,
     licences,
     mixing,
     near_duplicates,
+    nearest_neighbours,
     piece_counts,
     quality_classifier,
     quality_rules,
     repeated_passages,
+    token_alignment,
     warc,
 )
 from tradebook.sources.checkpoints import work_folder
@@ -98,3 +102,26 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones, as a digest."""
     kept = repeated_passages.without_repeated_passages(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the ranks of the tenth that is drawn by it."""
+    ranked = importance_resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    vectors = _table(spark, root, "embeddings")
+    return nearest_neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie over each other in every document."""
+    paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    aligned = token_alignment.aligned(_table(spark, root, "documents"), *paths, keep=_sha256)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
