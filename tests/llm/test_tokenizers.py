@@ -86,3 +86,10 @@ def test_counts_of_rows(spark):
     docs = spark.createDataFrame([(1, "one two", 5), (2, None, 5), (3, "", 5)], "doc_id long, text string, n_tokens int")
     got = {r.doc_id: r.n_tokens for r in piece_counts.count_pieces(docs, PIECES).collect()}
     assert got[1] > 0 and got[2] == got[3] == 0
+
+
+def test_long_matches_are_given_out_in_stretches(monkeypatch):
+    texts = ["x" * 5000, "ab" * 3000 + "tion" * 500, "=-" * 2000, "漢字" * 900, "antidisestablishmentarianism" * 90]
+    whole = [byte_bpe.encode_text(text, RANKS).tolist() for text in texts]
+    monkeypatch.setattr(byte_bpe, "_STRETCH", 37)
+    assert [byte_bpe.encode_text(text, RANKS).tolist() for text in texts] == whole

@@ -1,17 +1,18 @@
 """Byte-level BPE: encoding by a lazily built transducer, and streaming decoding.
 
 The last token of a prefix's encoding follows from the last tokens of shorter prefixes: it is the
-one token that ends there and doesn't merge differently with the token before it. Only places from
-which a longer vocabulary entry may still grow matter for what comes next, so a finite state holds
-them, each with the last token there. A transition gives the last token at the next byte. No place
-lies further back than the longest entry, so tokens before that are final; they are read off from
-the end of a match backwards. States and transitions are made when a text first needs them.
+one token that ends there and doesn't merge differently with the token before it. The transducer's
+state is the longest end of what was read that a vocabulary entry starts with, together with the
+last tokens at the places within it, as no later token can start before them. Its transitions are
+made when a text first needs them. A token is given out once all these places agree on it, which
+takes a bounded look ahead, so that even a very long match is never held whole.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -27,8 +28,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Stands before the first token of a match.
 _START = -1
-#: Transitions, and encodings of short matches, that a process keeps before it starts afresh.
-_MOST_STATES, _MOST_MATCHES, _SHORT = 200_000, 200_000, 64
+#: Pairs of tokens, and encodings of short matches, that a process keeps before it starts afresh.
+_MOST_PAIRS, _MOST_MATCHES, _SHORT = 400_000, 150_000, 64
+#: Bytes of a match read before its settled tokens are given out.
+_STRETCH = 1 << 16
 #: Characters of a text that are split at once.
 _BLOCK = 1 << 20
 
@@ -39,13 +42,12 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.growing = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.starts = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self.edges: dict[int, tuple[list, list]] = {_START: ([], [])}
-        self._clear()
-
-    def _clear(self) -> None:
-        start = (b"", ((0, _START),))
-        self.states, self.numbers, self.moves, self.pairs = [start], {start: 0}, {}, {}
+        self.pairs: dict[int, bool] = {}
+        #: What each state stands for, and the tokens that end there with their lengths, the longest first.
+        self.states, self.ending = [b""], [()]
+        self.numbers, self.moves = {b"": 0}, {}
 
     def _edge(self, token: int) -> tuple[list, list]:
         """What stands at the token's right and left end while it is merged, each with the rank that ends it."""
@@ -80,56 +82,78 @@ class Transducer:
             i, j = i + (a_ends <= b_ends), j + (b_ends <= a_ends)
         return True
 
-    def _move(self, state: int, byte: int) -> tuple[int, int]:
-        """The next state and the last token there."""
-        tail, places = self.states[state]
-        tail, here, following = tail + bytes((byte,)), None, []
-        size = len(tail)
-        for length, last in places:
-            grown = tail[size - length - 1 :]
-            if here is None and (token := self.ranks.get(grown)) is not None:
-                pair = last << 20 | token
-                fits = self.pairs.get(pair)
+    def _move(self, state: int, byte: int) -> int:
+        """The state after one more byte."""
+        read = self.states[state] + bytes((byte,))
+        while read not in self.starts:
+            read = read[1:]
+        number = self.numbers.setdefault(read, len(self.states))
+        if number == len(self.states):
+            self.states.append(read)
+            ends = ((len(read) - i, self.ranks.get(read[i:])) for i in range(len(read)))
+            self.ending.append(tuple((length, token) for length, token in ends if token is not None))
+        self.moves[state << 8 | byte] = number
+        return number
+
+    def _read(self, state: int, data: bytes, lasts: list[int]) -> int:
+        """Adds the last token at each further place to ``lasts``, and returns the state there."""
+        moves, ending, pairs = self.moves, self.ending, self.pairs
+        for byte in data:
+            state = moves.get(state << 8 | byte) or self._move(state, byte)
+            for length, token in ending[state]:
+                before = lasts[-length]
+                fits = pairs.get(before << 20 | token)
                 if fits is None:
-                    fits = self.pairs[pair] = self._fit(last, token)
+                    fits = pairs[before << 20 | token] = self._fit(before, token)
                 if fits:
-                    here = token
-            if grown in self.growing:
-                following.append((length + 1, last))
-        following.append((0, here))
-        new = tail[size - following[0][0] :], tuple(following)
-        number = self.numbers.setdefault(new, len(self.states))
-        if number == len(self.states):
-            self.states.append(new)
-        move = self.moves[state << 8 | byte] = number, here
-        return move
+                    lasts.append(token)
+                    break
+        return state
+
+    def _path(self, lasts: list[int], at: int) -> list[int]:
+        """The tokens that lead to a place, the last one first."""
+        out = []
+        while at:
+            out.append(lasts[at])
+            at -= len(self.tokens[out[-1]])
+        return out
+
+    def _settled(self, lasts: list[int], open_bytes: int) -> int:
+        """The last place that the tokens up to each open place, the last ``open_bytes`` of them and the end, all pass."""
+        places = set(range(len(lasts) - 1 - open_bytes, len(lasts)))
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - len(self.tokens[lasts[last]]))
+        return places.pop()
 
     def encode(self, data: bytes) -> list[int]:
         if data in self.ranks:
             return [self.ranks[data]]
-        if len(self.moves) > _MOST_STATES:
-            self._clear()
-        state, lasts, moves = 0, [], self.moves
-        for byte in data:
-            state, last = moves.get(state << 8 | byte) or self._move(state, byte)
-            lasts.append(last)
-        out, at = [], len(data)
-        while at:
-            out.append(lasts[at - 1])
-            at -= len(self.tokens[out[-1]])
-        return out[::-1]
+        if len(self.pairs) > _MOST_PAIRS:
+            self.pairs.clear()
+        out, lasts, state = [], [_START], 0
+        for start in range(0, len(data), _STRETCH):
+            state = self._read(state, data[start : start + _STRETCH], lasts)
+            if start + _STRETCH < len(data):
+                place = self._settled(lasts, len(self.states[state]))
+                out += reversed(self._path(lasts, place))
+                lasts = lasts[place:]
+        return out + self._path(lasts, len(lasts) - 1)[::-1]
 
 
 class _Matches(dict):
-    """Packed ids by match; a missing match is encoded."""
+    """Packed ids by match; a missing match is encoded. Once full, only matches that are used again stay."""
 
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, match: str) -> bytes:
-        ids = np.array(self.transducer.encode(match.encode()), dtype=np.int32).tobytes()
+        ids = self.before.get(match) or array("i", self.transducer.encode(match.encode())).tobytes()
         if len(match) <= _SHORT:
             if len(self) >= _MOST_MATCHES:
+                self.before = dict(self)
                 self.clear()
             self[match] = ids
         return ids
