@@ -247,9 +247,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, width: int =
         "vectors",
     )
     shards = distinct.groupBy("length").agg(F.ceil(F.count("*") * F.col("length") / SHARD_NUMBERS).cast("int").alias("shards"))
+    # Building takes long for few bytes, so the number of tasks is fixed lest Spark merges them.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     graphs = stored(
         distinct.join(shards, "length")
         .withColumn("shard", F.pmod(F.xxhash64("vector"), F.col("shards")).cast("int"))
+        .repartition(tasks, "length", "shard")
         .groupBy("length", "shard")
         .applyInArrow(_built, "length int, shard int, ids binary, copies binary, vectors binary, layers array<binary>"),
         "graphs",

@@ -25,7 +25,7 @@ from tradebook.llm.byte_bpe import PATTERN
 from tradebook.llm.storage import stored
 
 #: A block of documents ends at about so many bytes of text, or at so many documents.
-BLOCK_BYTES, BLOCK_DOCS = 8_000_000, 1 << 16
+BLOCK_BYTES, BLOCK_DOCS = 3_000_000, 1 << 16
 #: Groups with more links than this have equal tokens counted before they are paired.
 _LARGE = 64
 #: Bits for a token id, and for a document's place in its block.
