@@ -86,26 +86,9 @@ def test_purchase_ledger_has_a_row_per_line_and_document(spark, data_dir):
             lines.join(ls, "line_id").where(F.col("ls_seller") == F.col("seller_id"))
             .join(noms, "line_seller_id").where(F.col("nom_job") == F.col("job_id"))
         )
-        cur_s = t.current("seller_invoices").where(live)
-        cur_c = t.current("customer_invoices").where(live & (F.col("type") == 0))
-        counts = {
-            "s": cur_s,
-            "p": t.raw("proformas").where(live & (F.col("side") == "seller")),
-            "c": cur_c,
-        }
-        per_line = base.select("line_id", "job_id", "line_seller_id")
-        for key, df in counts.items():
-            per_line = per_line.join(df.groupBy("line_id").agg(F.count(F.lit(1)).alias(key)), "line_id", "left")
-        brk = t.raw("brokerage").where(live & (F.col("seller_fee").isNotNull() | F.col("customer_fee").isNotNull()))
-        per_line = per_line.join(
-            brk.groupBy("line_id", "job_id").agg(F.count(F.lit(1)).alias("b")), ["line_id", "job_id"], "left"
-        )
-        margins = t.raw("margins").where(live).groupBy("line_seller_id").agg(F.count(F.lit(1)).alias("m"))
-        per_line = per_line.join(margins, "line_seller_id", "left")
-        factor = F.lit(1)
-        for key in ("s", "p", "c", "b", "m"):
-            factor = factor * F.greatest(F.coalesce(F.col(key), F.lit(0)), F.lit(1))
-        expected = per_line.agg(F.sum(factor)).first()[0] or 0
+        documents = t.current("seller_invoices").where(live).groupBy("line_id").agg(F.count(F.lit(1)).alias("n"))
+        per_line = base.select("line_id").distinct().join(documents, "line_id", "left")
+        expected = per_line.agg(F.sum(F.coalesce("n", F.lit(1)))).first()[0] or 0
         assert ledgers.purchase_ledger(t).count() == expected
 
 

@@ -6,7 +6,8 @@ import os
 import pytest
 
 from tradebook import jobs
-from tradebook.operators.lines import line_deliveries
+from tradebook.operators.deals import line_deals
+from tradebook.operators.lines import brokerage_totals, line_deliveries
 from tradebook.plans import aging, ledgers, legacy, management, positions
 from tradebook.schema import DDL, SIDE_DDL, schema_of
 from tradebook.sources.loading import load_trading_tables
@@ -26,10 +27,12 @@ def _invoice(id_, number, total, **more):
             "status": 20, "settlement_type": 0, "approved_at": DAY, "created_at": DAY, "modified_at": DAY, **money, **more}
 
 
-#: Line 100 is delivered twice and invoiced on both sides, 101 is an open booking, 102 a lost one, 103 invoiced by its seller.
+#: Line 100 is delivered twice and invoiced once by its seller, who made two offers, and twice to the customer, with two
+#: advances; 101 is an open booking, 102 a lost one, 103 invoiced twice by its seller.
 TABLES = {
     "registry": [
         {"entity_id": 1, "kind": "currency", "code": "USD", "name": "US dollar"},
+        {"entity_id": 2, "kind": "currency", "code": "AED", "name": "Dirham"},
         {"entity_id": 5, "kind": "country", "name": "Land"}, {"entity_id": 6, "kind": "port", "name": "Port", "country_id": 5},
         {"entity_id": 7, "kind": "vessel", "name": "Ship"}, {"entity_id": 8, "kind": "trader", "name": "Trader", "code": "T"},
         {"entity_id": 9, "kind": "customer_group", "name": "Group"}, {"entity_id": 10, "kind": "customer", "name": "Customer", "group_id": 9},
@@ -38,7 +41,8 @@ TABLES = {
     ],
     "jobs": [{"job_id": 1, "code": "G100", "status": 900, "customer_id": 10, "vessel_id": 7, "port_id": 6, "trader_id": 8, "delivery_start_at": DAY, "created_at": DAY}],
     "fuel_lines": [_line(100, is_delivered=True), _line(101), _line(102, is_lost=True), _line(103)],
-    "line_sellers": [{"line_seller_id": i + 100, "job_id": 1, "line_id": i, "seller_id": 20, "currency_id": 1, "rate": 1.0} for i in range(100, 104)],
+    "line_sellers": [{"line_seller_id": i + 100, "job_id": 1, "line_id": i, "seller_id": 20, "currency_id": 1, "rate": 1.0} for i in range(100, 104)]
+    + [{"line_seller_id": 199, "job_id": 1, "line_id": 100, "seller_id": 20, "currency_id": 2, "rate": 0.27}],
     "margins": [
         {"margin_id": i + 200, "job_id": 1, "line_seller_id": i + 100, "currency_id": 1, "rate": 1.0, "buy_price": 5.0, "buy_price_usd": 5.0, "sell_price": 6.0, "sell_price_usd": 6.0, "margin": 1.0}
         for i in range(100, 104)
@@ -49,10 +53,10 @@ TABLES = {
     ],
     "deliveries": [{"delivery_id": 1, "line_id": 100, "delivered_at": DAY + dt.timedelta(1), "qty": 60.0, "unit": 0}, {"delivery_id": 2, "line_id": 100, "delivered_at": DAY, "qty": 40_000.0, "unit": 1}],
     "seller_invoices": [_invoice(1000, "S1", 500.0, seller_id=20, price=5.0, vat=7.0), _invoice(1001, "S2", 300.0, seller_id=20, line_id=103, line_seller_id=203), _invoice(1002, "S3", 40.0, seller_id=20, line_id=103, line_seller_id=203)],
-    "customer_invoices": [_invoice(2000, "C1", 600.0, margin_id=300)],
+    "customer_invoices": [_invoice(2000, "C1", 600.0, margin_id=300, price=6.0), _invoice(2001, "C2", 150.0, margin_id=300, price=3.0, qty=50.0)],
     "proformas": [
-        {"proforma_id": i, "side": "seller", "job_id": 1, "line_id": 100, "line_seller_id": 200, "number": f"P{i}", "subtotal": 25.0, "total": 25.0, "balance": 0.0, "paid": 25.0}
-        for i in (1, 2)
+        {"proforma_id": i, "side": "seller", "job_id": 1, "line_id": 100, "line_seller_id": 200, "number": f"P{i}", "subtotal": paid, "total": paid, "balance": 0.0, "paid": paid}
+        for i, paid in ((1, 25.0), (2, 10.0))
     ],
     "brokerage": [{"brokerage_id": i, "job_id": 1, "line_id": 100, "seller_fee": 10.0 * i, "seller_rate": 1.0, "seller_basis": 1} for i in (1, 2)],
     "facilities": [{"facility_id": 1, "name": "First"}, {"facility_id": 2, "name": "Second"}, {"facility_id": 3, "name": "Gone", "is_deleted": True}],
@@ -87,10 +91,10 @@ def test_deliveries_of_a_line_add_up(deal):
 
 def test_ledgers_have_one_row_per_line_and_document(deal):
     sales = [r.invoice_number for r in ledgers.sales_ledger(deal).collect()]
-    assert sales.count("C1") == 1 and len(sales) == 3
+    assert sales.count("C1") == sales.count("C2") == 1 and len(sales) == 4
     purchases = {r.invoice_number: r for r in ledgers.purchase_ledger(deal).where("invoice_number IS NOT NULL").collect()}
     assert sorted(purchases) == ["S1", "S2", "S3"]
-    assert (purchases["S1"].amount_paid, purchases["S1"].seller_brokerage, purchases["S1"].customer_invoice_subtotal) == (50.0, 20.0, 600.0)
+    assert (purchases["S1"].amount_paid, purchases["S1"].seller_brokerage, purchases["S1"].customer_invoice_subtotal) == (35.0, 20.0, 750.0)
 
 
 def test_ledger_documents_do_not_repeat(deal):
@@ -101,7 +105,11 @@ def test_ledger_documents_do_not_repeat(deal):
 
 def test_management_counts_each_invoice_once(deal):
     rows = [r for r in management.management_base_lines(deal).collect() if r.line_id == 100]
-    assert len(rows) == 1 and rows[0].customer_invoice_amount == 600.0 and rows[0].seller_invoice_amount == 500.0
+    assert [(r.customer_invoice_amount, r.seller_invoice_amount, r.amount_paid) for r in rows] == [(750.0, 500.0, 35.0)]
+    assert (rows[0].customer_invoice_number, rows[0].selling_price, rows[0].buying_currency) == ("C1, C2", 5.0, "USD")
+    job = management.management_by_job(deal).collect()[0]
+    # Lines 101 and 103 are open: 100 tonnes each, bought at 5 and sold at 6.
+    assert (job.customer_invoice_amount, job.seller_invoice_amount, job.amount_paid) == (1950.0, 1500.0, 35.0)
 
 
 def test_only_open_uninvoiced_bookings_are_exposed(deal):
@@ -113,7 +121,14 @@ def test_only_open_uninvoiced_bookings_are_exposed(deal):
 def test_invoices_appear_once_in_the_aging_items(deal):
     payables = [r.seller_invoice_number for r in aging.invoiced_payable_items(deal).collect()]
     assert payables.count("S1") == payables.count("S2") == 1
-    assert [r.outstanding_amount for r in aging.invoiced_receivable_items(deal).collect()] == [600.0]
+    assert sorted(r.outstanding_amount for r in aging.invoiced_receivable_items(deal).collect()) == [150.0, 600.0]
+    owed = {r.seller_invoice_number: (r.outstanding_amount, r.amount_paid_so_far) for r in aging.payables_report(deal).collect()}
+    assert owed["S1"] == (500.0, 35.0) and owed["S2"] == (300.0, 0.0)
+
+
+def test_the_deal_of_a_line_is_the_booked_offer(deal):
+    got = {r.line_id: r.line_seller_id for r in line_deals(deal).collect()}
+    assert got == {100: 200, 101: 201, 102: 202, 103: 203}
 
 
 def test_facility_of_the_earliest_live_review(deal):
@@ -148,15 +163,53 @@ def test_ledger_jobs_list_legacy_rows_after_live_ones(spark, deal):
 
 def test_invoice_lines_show_charges_and_advances(deal):
     got = {r.number: (r.vat, r.advance, r.paid) for r in management.invoice_lines(deal, "seller").collect()}
-    assert got == {"S1": (7.0, 50.0, 50.0), "S2": (None, 0.0, 0.0), "S3": (None, 0.0, 0.0)}
+    assert got == {"S1": (7.0, 35.0, 35.0), "S2": (None, 0.0, 0.0), "S3": (None, 0.0, 0.0)}
 
 
 def test_detail_report_dates_open_lines(deal):
     rows = {r.line_id: r for r in management.management_detail(deal).collect()}
     assert rows[101].due_date == DAY.date() + dt.timedelta(30) and rows[101].settled_date is None
     assert (rows[100].buying_currency, rows[100].selling_currency, rows[100].buying_price) == ("USD", "USD", 5.0)
+    assert (rows[101].selling_price_local, rows[101].buying_price_local) == (6.0, 5.0)
 
 
 def test_empty_tables_load(spark, deal, tmp_path):
     counts = {r.table_name: r.rows_read for r in load_trading_tables(spark, deal.root, str(tmp_path)).collect()}
     assert counts["misc_costs"] == 0 and counts["fuel_lines"] == 4
+
+
+def test_brokerage_follows_the_deals_of_each_side(spark, tmp_path):
+    """Each row breaks one rule; the figures are worked out by hand."""
+    tables = {
+        "registry": [{"entity_id": 1, "kind": "currency", "code": "USD"}, {"entity_id": 2, "kind": "currency", "code": "AED"}],
+        "fuel_lines": [_line(i) for i in (1, 2, 3)],
+        "line_sellers": [
+            {"line_seller_id": 11, "line_id": 1, "seller_id": 20, "currency_id": 2},
+            {"line_seller_id": 12, "line_id": 1, "seller_id": 20, "currency_id": 1},
+            {"line_seller_id": 13, "line_id": 1, "seller_id": 99, "currency_id": 1},
+            {"line_seller_id": 21, "line_id": 2, "seller_id": 20, "currency_id": 1, "is_deleted": True},
+            {"line_seller_id": 31, "line_id": 3, "seller_id": 20, "currency_id": 1},
+        ],
+        "margins": [
+            {"margin_id": 1, "line_seller_id": 11, "currency_id": 1}, {"margin_id": 2, "line_seller_id": 12, "currency_id": 2, "is_deleted": True},
+            {"margin_id": 3, "line_seller_id": 13, "currency_id": 2},
+        ],
+        "nominations": [
+            {"nomination_id": 1, "line_seller_id": 11, "qty_max": 10.0}, {"nomination_id": 2, "line_seller_id": 12, "qty_max": 20.0},
+            {"nomination_id": 3, "line_seller_id": 12, "qty_max": 70.0, "is_deleted": True}, {"nomination_id": 4, "line_seller_id": 13, "qty_max": 90.0},
+        ],
+        "brokerage": [
+            # The seller's deal is in AED and the margin in USD; 20 is the most a live nomination of the seller has.
+            {"brokerage_id": 1, "line_id": 1, "seller_fee": 3.6725, "seller_rate": 9.0, "seller_basis": 0, "customer_fee": 2.0, "customer_rate": 3.0, "customer_basis": 1},
+            {"brokerage_id": 2, "line_id": 2, "seller_fee": 5.0, "seller_rate": 1.0},  # its only offer is deleted
+            {"brokerage_id": 3, "line_id": 3, "seller_fee": 5.0, "seller_rate": 2.0, "customer_fee": 7.0, "customer_rate": 1.0},  # no margin
+            {"brokerage_id": 4, "line_id": 3, "seller_fee": 5.0, "seller_rate": 2.0, "seller_basis": 0},  # no nomination
+            {"brokerage_id": 5, "line_id": 3, "seller_fee": 5.0},  # no rate
+        ],
+    }
+    for name, rows in tables.items():
+        schema = schema_of(name)
+        values = [tuple({"is_deleted": False, **row}.get(field) for field in schema.fieldNames()) for row in rows]
+        spark.createDataFrame(values, schema).write.parquet(os.path.join(tmp_path, f"{name}.parquet"))
+    got = {r.brokerage_id: r.brokerage_usd for r in brokerage_totals(Tables(spark, str(tmp_path))).collect()}
+    assert got == {1: pytest.approx(26.0), 2: 0.0, 3: 10.0, 4: 0.0, 5: 0.0}

@@ -12,6 +12,7 @@ from tradebook.functions.numeric import money
 from tradebook.functions.units import to_tonnes
 from tradebook.operators.dimensions import registry_slice
 from tradebook.operators.documents import SIDES, documents, side_documents
+from tradebook.operators.stacking import stacked
 from tradebook.sources.tables import Tables, is_live
 
 
@@ -211,53 +212,47 @@ def brokerage_terms(t: Tables, peg: float = AED_PEG) -> DataFrame:
     )
 
 
-def line_deal_currency(t: Tables) -> DataFrame:
-    """(line_id, deal_currency_code): code of the selling currency of the line's margin with the
-    greatest id."""
-    margins = t.raw("margins").join(
-        t.raw("line_sellers").select("line_seller_id", "line_id"), "line_seller_id"
+def _brokered_deals(t: Tables) -> DataFrame:
+    """Per line, over its live offers by the line's seller: the greatest nominated quantity, and the
+    currency codes of the first offer and of the latest live margin."""
+    offers = t.raw("line_sellers").where(is_live()).select("line_seller_id", "line_id", "seller_id", "currency_id")
+    offers = offers.join(t.raw("fuel_lines").select("line_id", "seller_id"), ["line_id", "seller_id"], "left_semi")
+    parts = {
+        "offer": offers.drop("seller_id"),
+        "nomination": t.raw("nominations").where(is_live()).select("line_seller_id", "qty_max"),
+        "margin": t.raw("margins").where(is_live()).select("line_seller_id", "margin_id", "currency_id"),
+    }
+    per_offer = stacked("line_seller_id", parts).agg(
+        F.max("offer").alias("offer"), F.max("nomination.qty_max").alias("qty_max"), F.max("margin").alias("margin")
     )
-    best = margins.groupBy("line_id").agg(
-        F.max(F.struct("margin_id", "currency_id")).alias("m")
-    ).select("line_id", F.col("m.currency_id").alias("deal_currency_id"))
-    codes = registry_slice(t, None, {"deal_currency_id": "entity_id", "deal_currency_code": "code"})
-    return best.join(codes, "deal_currency_id", "left").drop("deal_currency_id")
-
-
-def nominated_maximum(t: Tables) -> DataFrame:
-    """(line_id, nominated_max): greatest qty_max over live nominations on live line-sellers."""
-    line_sellers = t.raw("line_sellers").where(is_live()).select("line_seller_id", "line_id")
-    return (
-        t.raw("nominations")
-        .where(is_live())
-        .join(line_sellers, "line_seller_id")
-        .groupBy("line_id")
-        .agg(F.max("qty_max").alias("nominated_max"))
+    per_line = (
+        per_offer.where("offer IS NOT NULL")
+        .groupBy(F.col("offer.line_id").alias("line_id"))
+        .agg(
+            F.max("qty_max").alias("nominated_max"),
+            F.min(F.struct("line_seller_id", "offer.currency_id"))["currency_id"].alias("seller_currency"),
+            F.max("margin")["currency_id"].alias("customer_currency"),
+        )
     )
+    for side in BROKERAGE_SIDES:
+        codes = registry_slice(t, None, {f"{side}_currency": "entity_id", f"{side}_deal_code": "code"})
+        per_line = per_line.join(codes, f"{side}_currency", "left")
+    return per_line.select("line_id", "nominated_max", *[f"{side}_deal_code" for side in BROKERAGE_SIDES])
 
 
 def brokerage_part(side: str, peg: float = AED_PEG) -> Column:
-    """USD brokerage of one side; 0 without a fee. A per-unit fee multiplies the nominated
-    maximum. The peg is chosen by the deal's currency, not the fee's."""
-    fee = F.col(f"{side}_fee")
+    """USD brokerage of one side. A per-unit fee multiplies the nominated maximum. The currency of
+    the side's deal decides how to convert, not the fee's own; whatever lacks makes the part 0."""
+    fee, code = F.col(f"{side}_fee"), F.col(f"{side}_deal_code")
     base = F.when(F.col(f"{side}_basis") == F.lit(0), fee * F.col("nominated_max")).otherwise(fee)
-    usd = F.when(F.col("deal_currency_code") == F.lit("AED"), base / F.lit(peg)).otherwise(
-        base * F.col(f"{side}_rate")
-    )
-    return F.when(fee.isNull(), F.lit(0.0)).otherwise(usd)
-
-
-def with_brokerage_total(brk: DataFrame, t: Tables, peg: float = AED_PEG) -> DataFrame:
-    """Adds ``brokerage_usd`` to brokerage rows (unrounded)."""
-    out = brk.join(line_deal_currency(t), "line_id", "left").join(
-        nominated_maximum(t), "line_id", "left"
-    )
-    return out.withColumn("brokerage_usd", brokerage_part("seller", peg) + brokerage_part("customer", peg))
+    return F.coalesce(to_usd(base, code, F.col(f"{side}_rate"), strict=True, peg=peg), F.lit(0.0))
 
 
 def brokerage_totals(t: Tables, peg: float = AED_PEG) -> DataFrame:
-    brk = t.raw("brokerage").where(is_live())
-    return with_brokerage_total(brk, t, peg).select("brokerage_id", "line_id", "brokerage_usd")
+    """Brokerage of both sides in USD per live brokerage row, unrounded."""
+    rows = t.raw("brokerage").where(is_live()).join(_brokered_deals(t), "line_id", "left")
+    total = brokerage_part("seller", peg) + brokerage_part("customer", peg)
+    return rows.select("brokerage_id", "line_id", total.alias("brokerage_usd"))
 
 
 def misc_cost_totals(t: Tables) -> DataFrame:

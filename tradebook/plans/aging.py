@@ -9,8 +9,8 @@ Each report stacks two kinds of rows:
 
 Payables sums the stacked rows over 19 attributes; receivables takes them as a set and collapses
 them per invoice, aged from the earliest due date. Both are sorted by job number, descending.
-The joins follow the established reports, fan-out included: a booking joins every line of its
-job that has the same seller, and a proforma advance repeats on every document of its line.
+Each booking and document counts once: a line's advances are added up before they are joined, and
+a line has one deal with its seller.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from tradebook.functions.labels import (
     decode,
 )
 from tradebook.functions.numeric import money, null
+from tradebook.operators.deals import line_deals
 from tradebook.operators.dimensions import registry_slice
 from tradebook.operators.documents import earliest_live_delivery, side_documents
 from tradebook.operators.lines import uninvoiced_bookings
@@ -116,6 +117,16 @@ def job_attributes(t: Tables, inner_places: bool, live_customer: bool) -> DataFr
     return jobs.drop("_group", "_c_del", "_g_del", "vessel_id", "port_name_id", "assignee_id")
 
 
+def _advances(t: Tables, side: str, key: str, live_only: bool = True) -> DataFrame:
+    """The proforma advances of one side added up per ``key``, with the earliest due date."""
+    advances = t.raw("proformas").where(F.col("side") == side)
+    if live_only:
+        advances = advances.where(is_live())
+    return advances.groupBy(key).agg(
+        F.min("due_at").alias("pf_due_at"), *[F.sum(c).alias(f"pf_{c}") for c in ("balance", "total", "paid")]
+    )
+
+
 def job_costs_usd(t: Tables, flag: str) -> DataFrame:
     """(job_id, job_cost_usd): USD extra costs per job on one side, deleted rows included, as
     the aging reports have always counted them."""
@@ -159,21 +170,20 @@ def booked_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataF
     )
     margins = t.raw("margins").select("line_seller_id", "buy_price", "buy_price_usd")
     currency = registry_slice(t, None, {"offer_currency_id": "entity_id", "currency": "code"})
-    pf = t.raw("proformas").where(is_live() & (F.col("side") == "seller")).select(
-        "line_id", F.col("due_at").alias("pf_due_at"), F.col("balance").alias("pf_balance"),
-        F.col("total").alias("pf_total"), F.col("paid").alias("pf_paid"),
+    brokers = t.raw("brokerage").where(is_live() & F.col("seller_broker_id").isNotNull()).groupBy("line_id").agg(
+        F.max_by("seller_broker_id", "brokerage_id").alias("broker_name_id")
     )
-    brk = t.raw("brokerage").where(is_live()).select("line_id", F.col("seller_broker_id").alias("broker_name_id"))
     rows = (
-        noms.join(ls, "line_seller_id")
+        noms.join(line_deals(t).select("line_seller_id"), "line_seller_id", "left_semi")
+        .join(ls, "line_seller_id")
         .join(job_attributes(t, inner_places=False, live_customer=True), "job_id")
         .join(lines, "line_id")
         .where(F.col("line_seller") == F.col("ls_seller_id"))
         .join(margins, "line_seller_id")
         .join(currency, "offer_currency_id")
         .join(job_costs_usd(t, "is_to_seller"), "job_id", "left")
-        .join(pf, "line_id", "left")
-        .join(brk, "line_id", "left")
+        .join(_advances(t, "seller", "line_id"), "line_id", "left")
+        .join(brokers, "line_id", "left")
         .join(_names(t, "broker_name", live_only=True), "broker_name_id", "left")
         .join(_names(t, "seller_name"), F.col("line_seller") == F.col("seller_name_id"), "left")
     )
@@ -267,14 +277,12 @@ def invoiced_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> Dat
         F.col("line_id").alias("d_line_id"), F.col("seller_id").alias("d_seller_id"), "counterparty_id", "number",
         "due_at", "invoiced_at", "approved_at", "expected_at", "balance", "total", "status", "settlement_type",
     )
-    offers = t.raw("line_sellers").select(
+    offers = line_deals(t).select(
         F.col("line_id").alias("o_line_id"), F.col("seller_id").alias("o_seller_id"),
-        F.col("currency_id").alias("offer_currency_id"), F.col("rate").alias("offer_rate"),
+        F.col("offer.currency_id").alias("offer_currency_id"), F.col("offer.rate").alias("offer_rate"),
     )
     currency = registry_slice(t, None, {"offer_currency_id": "entity_id", "currency": "code"})
-    pf = t.raw("proformas").where(is_live() & (F.col("side") == "seller")).select(
-        F.col("line_id").alias("d_line_id"), F.col("paid").alias("pf_paid")
-    )
+    advances = _advances(t, "seller", "line_id").select(F.col("line_id").alias("d_line_id"), "pf_paid")
     deliveries = earliest_live_delivery(t).select(
         F.col("line_id").alias("d_line_id"), F.col("first_delivered_at").alias("delivered_at")
     )
@@ -284,7 +292,7 @@ def invoiced_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> Dat
         .join(offers, (F.col("o_line_id") == F.col("line_id")) & (F.col("o_seller_id") == F.col("line_seller")))
         .join(currency, "offer_currency_id")
         .join(docs, F.col("d_line_id") == F.col("line_id"), "left")
-        .join(pf, "d_line_id", "left")
+        .join(advances, "d_line_id", "left")
         .join(deliveries, "d_line_id", "left")
         .join(_names(t, "seller_name"), F.col("d_seller_id") == F.col("seller_name_id"), "left")
         .join(_names(t, "broker_name", live_only=True), F.col("counterparty_id") == F.col("broker_name_id"), "left")
@@ -380,14 +388,10 @@ def booked_receivable_items(
         F.col("currency_id").alias("margin_currency_id"),
     )
     currency = registry_slice(t, None, {"margin_currency_id": "entity_id", "currency_code": "code"})
-    pf = t.raw("proformas").where(is_live() & (F.col("side") == "customer")).select(
-        "nomination_id", F.col("due_at").alias("pf_due_at"), F.col("balance").alias("pf_balance"),
-        F.col("total").alias("pf_total"), F.col("paid").alias("pf_paid"),
-    )
     lines = t.raw("fuel_lines").select("line_id", "is_delivered")
     rows = (
         noms.join(margins, "line_seller_id")
-        .join(pf, "nomination_id", "left")
+        .join(_advances(t, "customer", "nomination_id"), "nomination_id", "left")
         .join(job_attributes(t, inner_places=True, live_customer=False), "job_id")
         .where(F.col("customer_name").isNotNull())
         .join(lines, "line_id")
@@ -470,10 +474,7 @@ def invoiced_receivable_items(
         F.col("currency_id").alias("margin_currency_id"),
     )
     currency = registry_slice(t, None, {"margin_currency_id": "entity_id", "currency_code": "code"})
-    pf = t.raw("proformas").where(F.col("side") == "customer")
-    if cfg.fix_defects:
-        pf = pf.where(is_live())
-    pf = pf.select(F.col("line_id").alias("d_line_id"), F.col("paid").alias("pf_paid"))
+    advances = _advances(t, "customer", "line_id", live_only=cfg.fix_defects).select(F.col("line_id").alias("d_line_id"), "pf_paid")
     deliveries = earliest_live_delivery(t).select(
         F.col("line_id").alias("d_line_id"), F.col("first_delivered_at").alias("delivered_at")
     )
@@ -484,7 +485,7 @@ def invoiced_receivable_items(
         .join(docs, F.col("d_line_id") == F.col("line_id"))
         .join(margins, (F.col("m_margin_id") == F.col("margin_id")) & (F.col("m_job_id") == F.col("job_id")))
         .join(currency, "margin_currency_id")
-        .join(pf, "d_line_id", "left")
+        .join(advances, "d_line_id", "left")
         .join(deliveries, "d_line_id", "left")
     )
     rows = _with_facility(rows, facilities)

@@ -42,6 +42,7 @@ from tradebook.functions.labels import (
 from tradebook.functions.money import to_usd
 from tradebook.functions.numeric import money, null
 from tradebook.functions.units import UNIT_LABELS, to_tonnes
+from tradebook.operators.deals import live_line_deals
 from tradebook.operators.dimensions import registry_slice
 from tradebook.operators.documents import side_documents
 from tradebook.operators.lines import latest_brokerage, line_deliveries
@@ -206,10 +207,10 @@ def _line_frame(t: Tables, side: str) -> DataFrame:
         F.col("qty_min").alias("line_qty_min"), F.col("qty_max").alias("line_qty_max"),
         "is_cancelled", "cancel_type",
     )
-    ls = t.raw("line_sellers").where(is_live()).select(
-        "line_seller_id", F.col("job_id").alias("_ls_job"), F.col("line_id").alias("_ls_line"),
-        F.col("seller_id").alias("_ls_seller"), F.col("supplier_id").alias("ls_supplier_id"),
-        F.col("currency_id").alias("offer_currency_id"), F.col("rate").alias("offer_rate"),
+    ls = live_line_deals(t).select(
+        "line_seller_id", F.col("offer.job_id").alias("_ls_job"), F.col("line_id").alias("_ls_line"),
+        F.col("seller_id").alias("_ls_seller"), F.col("offer.supplier_id").alias("ls_supplier_id"),
+        F.col("offer.currency_id").alias("offer_currency_id"), F.col("offer.rate").alias("offer_rate"),
     )
     noms = t.raw("nominations").where(is_live())
     if purchase:

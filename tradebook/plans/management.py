@@ -3,9 +3,10 @@
 The reports stack two kinds of rows over jobs that are partly booked, booked, partly delivered,
 delivered or cancelled (status 650, 700, 800, 900, 1000, 9000):
 
-* base lines -- one per live fuel line and combination of its nomination, delivery, customer
-  invoice line and seller invoice line, valued per side (open lines at maximum quantity times deal
-  price plus the deal's extra cost, realised lines at their invoice's rebuilt figures);
+* base lines -- one per live fuel line with a deal, valued per side (open lines at maximum quantity
+  times deal price plus the deal's extra cost, realised lines at their invoices' rebuilt figures).
+  A line's invoices of both sides, deliveries and brokerage are added up in one pass, so none of
+  them counts twice;
 * notes -- customer and seller credit and debit notes, signed and priced.
 
 Invoice lines carry merged-invoice allocations (header charges, rebuilt totals and payments net of
@@ -39,8 +40,9 @@ from tradebook.operators.allocation import (
     with_net_paid,
     with_rebuilt_totals,
 )
+from tradebook.operators.deals import live_line_deals
 from tradebook.operators.dimensions import registry_slice
-from tradebook.operators.documents import side_documents, signed, with_payee
+from tradebook.operators.documents import documents, side_documents, signed, with_payee
 from tradebook.operators.lines import (
     line_deliveries,
     drop_trade_type_counts,
@@ -52,6 +54,7 @@ from tradebook.operators.lines import (
 )
 from tradebook.operators.performance import customer_payment_performance
 from tradebook.operators.rollups import settlement_status
+from tradebook.operators.stacking import stacked
 from tradebook.sources.tables import Tables, is_live
 
 MANAGED_STATUSES = (650, 700, 800, 900, 1000, 9000)
@@ -83,13 +86,17 @@ def live_lines(t: Tables) -> DataFrame:
 
 
 def invoice_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Allocated type-0 invoice lines of one side (see ``build_invoice_lines``), built once per
-    ``Tables`` object."""
-    return t.memo(("invoice_lines", side, cfg), lambda: build_invoice_lines(t, side, cfg))
+    """Allocated type-0 invoice lines of one side (see ``build_invoice_lines``)."""
+    return all_invoice_lines(t, cfg).where(F.col("side") == side)
 
 
-def build_invoice_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Type-0 invoice rows of one side on live, not-lost lines, with header charges allocated,
+def all_invoice_lines(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Allocated type-0 invoice lines of both sides, built once per ``Tables`` object."""
+    return t.memo(("invoice_lines", cfg), lambda: build_invoice_lines(t, cfg))
+
+
+def build_invoice_lines(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Type-0 invoice rows of both sides on live, not-lost lines, with header charges allocated,
     subtotal and total rebuilt for merged invoices (stored for unmerged ones), the payment net of
     tax and the line's proforma advances added.
 
@@ -98,9 +105,7 @@ def build_invoice_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig()
     counterparty_id, additional, vat, discount, subtotal, total, net_paid, advance, paid.
     """
     whole = cfg.whole_group_fill or cfg.fix_defects
-    docs = side_documents(t, side).where(F.col("type") == 0)
-    missing = ("seller_id", "counterparty_id") if side == "customer" else ("margin_id",)
-    docs = docs.withColumns({c: null("bigint") for c in missing})
+    docs = documents(t).where(F.col("type") == 0)
     rows = with_rebuilt_totals(with_allocated_charges(with_description(docs, t), whole))
     rows = with_advances(with_net_paid(rows, whole), t, whole)
     # Documents are shared out over all their lines before lines without a report drop out.
@@ -178,17 +183,81 @@ def _build_job_frame(t: Tables, cfg: ReportConfig) -> DataFrame:
     return out.drop("vessel_id", "port_id", "trader_id", "_cg", "_group_name", "_vd", "_pd", "_td", "_cd", "_gd")
 
 
-def _side_costs(t: Tables, flag: str, out: str) -> DataFrame:
-    return (
-        t.raw("misc_costs")
-        .where(is_live() & (F.col(flag) == F.lit(True)))
-        .groupBy("line_seller_id")
-        .agg(F.sum("amount_usd").alias(out), F.sum("amount").alias(out.replace("_usd", "_local")))
+def _prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    return df.select(*[F.col(c).alias(c if c in keep else prefix + c) for c in df.columns])
+
+
+def _line_facts(t: Tables, cfg: ReportConfig) -> DataFrame:
+    """One row per line with its deliveries, latest brokerage and the invoices of both sides, added up once.
+
+    The figures of customer invoices start with ``c_``, those of seller invoices with ``s_``.
+    """
+    paid_alone = F.when(F.col("total") == F.lit(0), F.lit(0.0)).otherwise(
+        zero_if_null(F.col("net_paid")) + F.when(F.col("merge_code").isNotNull(), F.col("advance")).otherwise(F.lit(0.0))
+    )
+    invoices = (
+        all_invoice_lines(t, cfg)
+        .join(_live_codes(t, "currency_id", "code"), "currency_id", "left")
+        .select(
+            "line_id", "side", "id", "number", "code", "rate", "price", "qty", "subtotal", "total",
+            paid_alone.alias("paid"),
+            # Every unmerged invoice of a line shows the line's whole advance.
+            F.when(F.col("merge_code").isNull() & (F.col("total") != F.lit(0)), F.col("advance")).alias("line_advance"),
+            F.coalesce("settlement_type", F.lit(0)).alias("settlement_type"),
+            "due_at", "approved_at", F.coalesce("settled_at", "acknowledged_at").alias("settled_at"),
+        )
+    )
+    brokerage = latest_brokerage(t.raw("brokerage").where(is_live())).select(
+        "line_id", "seller_fee", "seller_rate", "seller_basis", "customer_fee", "customer_rate", "customer_basis"
     )
+    parts = {"invoice": invoices, "delivery": line_deliveries(t), "brokerage": brokerage}
+    facts = stacked("line_id", parts).agg(
+        F.max("delivery").alias("delivery"),
+        F.max("brokerage").alias("brokerage"),
+        *_invoice_sums("customer", "c_", cfg.aed_peg),
+        *_invoice_sums("seller", "s_", cfg.aed_peg),
+    )
+    return facts.select("*", "delivery.*", "brokerage.*").drop("delivery", "brokerage")
 
 
-def _prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    return df.select(*[F.col(c).alias(c if c in keep else prefix + c) for c in df.columns])
+def _invoice_sums(side: str, prefix: str, peg: float) -> list[Column]:
+    """Aggregates over the invoices of one side of a line.
+
+    Amounts in USD convert each invoice by its own currency. ``_if_aed`` takes invoices of unknown
+    currency as AED, for deals in AED. Local amounts are null if the invoices differ in currency.
+    A price is the invoice's own, or weighted by quantity over several.
+    """
+    own = F.col("invoice.side") == F.lit(side)
+    of = lambda name: F.when(own, F.col(f"invoice.{name}"))
+    count, code, rate, qty = F.count(of("id")), F.col("invoice.code"), F.col("invoice.rate"), of("qty")
+    one_currency = F.coalesce(F.min(of("code")) == F.max(of("code")), F.lit(True))
+
+    def total(name: str, convert) -> Column:
+        out = F.sum(convert(of(name)))
+        return out + zero_if_null(F.avg(convert(of("line_advance")))) if name == "paid" else out
+
+    def price(convert) -> Column:
+        each = convert(of("price"))
+        return F.when(count == 1, F.max(each)).otherwise(safe_divide(F.sum(each * qty), F.sum(F.when(each.isNotNull(), qty))))
+
+    joined = lambda name, mark: F.nullif(F.array_join(F.array_sort(F.collect_set(of(name))), mark), F.lit(""))
+    settlement = of("settlement_type")
+    sums = {
+        "code": joined("code", ","),
+        "number": joined("number", ", "),
+        "qty": F.sum(qty),
+        "price": F.when(one_currency, price(lambda x: x)),
+        "price_usd": price(lambda x: x * rate),
+        "settlement_type": F.when(F.min(settlement) == F.max(settlement), F.min(settlement)).when(count > 0, F.lit(1)),
+        "due_at": F.min(of("due_at")),
+        "approved_at": F.min(of("approved_at")),
+        "settled_at": F.when(F.count(of("settled_at")) == count, F.max(of("settled_at"))),
+    }
+    for name in ("subtotal", "total", "paid"):
+        sums[name] = F.when(one_currency, total(name, lambda x: x))
+        sums[f"{name}_usd"] = total(name, lambda x: _usd(x, code, rate, peg))
+        sums[f"{name}_usd_if_aed"] = total(name, lambda x: _usd(x, F.coalesce(code, F.lit("AED")), rate, peg))
+    return [column.alias(prefix + name) for name, column in sums.items()]
 
 
 def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_lines: bool = True) -> DataFrame:
@@ -196,53 +265,36 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
     peg = cfg.aed_peg
     rnd = money if round_lines else (lambda c: c)
     lines = t.raw("fuel_lines").where(is_live() & (F.col("is_lost") == F.lit(False)))
-    ls = t.raw("line_sellers").where(is_live()).select(
-        "line_seller_id", F.col("line_id").alias("_ls_line"), F.col("seller_id").alias("_ls_seller"),
-        "supplier_id", F.col("currency_id").alias("offer_currency_id"), F.col("rate").alias("offer_rate"),
-    )
-    noms = t.raw("nominations").where(is_live()).select(
-        "line_seller_id", F.col("qty_max").alias("nom_qty_max"), "stem_at", "booked_at", "customer_credit_days"
-    )
-    margins = t.raw("margins").where(is_live()).select(
-        "line_seller_id", "margin", "buy_price", "buy_price_usd", "sell_price", "sell_price_usd",
-        F.col("currency_id").alias("margin_currency_id"),
+    deals = live_line_deals(t).select(
+        "line_id", "seller_id", "offer.supplier_id", F.col("offer.currency_id").alias("offer_currency_id"),
+        F.col("nomination.qty_max").alias("nom_qty_max"), "nomination.stem_at", "nomination.booked_at",
+        "nomination.customer_credit_days", "margin.margin", "margin.buy_price", "margin.buy_price_usd",
+        "margin.sell_price", "margin.sell_price_usd", F.col("margin.currency_id").alias("margin_currency_id"),
+        "customer_cost_local", "customer_cost_usd", "seller_cost_local", "seller_cost_usd",
     )
-    cust = _prefixed(invoice_lines(t, "customer", cfg), "c_")
-    sell = _prefixed(invoice_lines(t, "seller", cfg), "s_")
-    brk = latest_brokerage(t.raw("brokerage").where(is_live())).select(
-        "line_id", "seller_fee", "seller_rate", "seller_basis", "customer_fee", "customer_rate", "customer_basis"
-    )
-
     rows = (
         lines.join(_job_frame(t, cfg), "job_id", "inner")
-        .join(ls, (F.col("_ls_line") == F.col("line_id")) & (F.col("_ls_seller") == F.col("seller_id")))
-        .join(noms, "line_seller_id", "left")
-        .join(line_deliveries(t), "line_id", "left")
-        .join(cust, "line_id", "left")
-        .join(sell, "line_id", "left")
-        .join(margins, "line_seller_id", "left")
-        .join(_side_costs(t, "is_from_customer", "customer_cost_usd"), "line_seller_id", "left")
-        .join(_side_costs(t, "is_to_seller", "seller_cost_usd"), "line_seller_id", "left")
-        .join(brk, "line_id", "left")
+        .join(deals, ["line_id", "seller_id"])
+        .join(_line_facts(t, cfg), "line_id", "left")
         .join(_names(t, "seller_id", "seller"), "seller_id", "left")
         .join(_names(t, "supplier_id", "supplier"), "supplier_id", "left")
-        .join(_live_codes(t, "c_currency_id", "c_code"), "c_currency_id", "left")
-        .join(_live_codes(t, "s_currency_id", "s_code"), "s_currency_id", "left")
         .join(_live_codes(t, "margin_currency_id", "deal_sell_code"), "margin_currency_id", "left")
         .join(_live_codes(t, "offer_currency_id", "deal_buy_code"), "offer_currency_id", "left")
     )
     rows = _with_grade_group(rows, t)
     st = stage()
-    is_open, realised = st == F.lit("open"), st == F.lit("realised")
+    is_open = st == F.lit("open")
     sell_code = F.coalesce(F.col("c_code"), F.col("deal_sell_code"))
     buy_code = F.coalesce(F.col("s_code"), F.col("deal_buy_code"))
 
-    def side_value(code: Column, open_aed: Column, open_other: Column, invoiced: Column, rate: Column) -> Column:
+    def invoiced(name: str, deal_code: Column) -> Column:
+        return F.when(deal_code == F.lit("AED"), F.col(f"{name}_usd_if_aed")).otherwise(F.col(f"{name}_usd"))
+
+    def side_value(code: Column, open_aed: Column, open_other: Column, name: str, deal_code: Column) -> Column:
         return (
             F.when(is_open & (code == F.lit("AED")), rnd(open_aed))
             .when(is_open, rnd(open_other))
-            .when(realised & (code == F.lit("AED")), rnd(invoiced / F.lit(peg)))
-            .otherwise(rnd(invoiced * rate))
+            .otherwise(rnd(invoiced(name, deal_code)))
         )
 
     qmax = F.col("nom_qty_max")
@@ -252,10 +304,7 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
     s_open_aed = qmax * (F.col("buy_price") / F.lit(peg)) + s_cost
     s_open = qmax * F.col("buy_price_usd") + s_cost
 
-    def received(code: Column, paid: Column, rate: Column) -> Column:
-        return F.when(is_open, null("double")).when(realised & (code == F.lit("AED")), rnd(paid / F.lit(peg))).otherwise(
-            rnd(paid * rate)
-        )
+    deal_sell, deal_buy = F.col("deal_sell_code"), F.col("deal_buy_code")
 
     penalty = (F.col("is_cancelled") == F.lit(True)) & (F.col("cancel_type") == F.lit(0))
     booked = (F.col("is_booked") == F.lit(True)) & (F.col("is_nominated") == F.lit(True))
@@ -268,8 +317,8 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
     qty_unit = F.coalesce(F.col("bdn_unit"), F.col("unit"))
     brokerage = _brokerage(peg)
     labelled = rows.withColumn("stage", st)
-    pay_label = settlement_label_for(labelled, "seller", "s_settlement_type", "s_id")
-    rec_label = settlement_label_for(labelled, "customer", "c_settlement_type", "c_id")
+    pay_label = settlement_label_for(labelled, "seller", "s_settlement_type")
+    rec_label = settlement_label_for(labelled, "customer", "c_settlement_type")
     return labelled.select(
         "job_id",
         "job_code",
@@ -296,18 +345,20 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
         (money(F.col("margin")) if round_lines else F.col("margin")).alias("margin_per_mt"),
         to_tonnes(best_qty, qty_unit, F.col("grade_group")).alias("qty"),
         F.col("c_number").alias("customer_invoice_number"),
-        side_value(sell_code, c_open_aed, c_open, F.col("c_subtotal"), F.col("c_rate")).alias("customer_invoice_amount"),
-        side_value(sell_code, c_open_aed, c_open, F.col("c_total"), F.col("c_rate")).alias("customer_invoice_total_amount"),
+        side_value(sell_code, c_open_aed, c_open, "c_subtotal", deal_sell).alias("customer_invoice_amount"),
+        side_value(sell_code, c_open_aed, c_open, "c_total", deal_sell).alias("customer_invoice_total_amount"),
         F.col("s_number").alias("seller_invoice_number"),
-        side_value(buy_code, s_open_aed, s_open, F.col("s_subtotal"), F.col("s_rate")).alias("seller_invoice_amount"),
-        side_value(buy_code, s_open_aed, s_open, F.col("s_total"), F.col("s_rate")).alias("seller_invoice_total_amount"),
-        received(sell_code, F.col("c_paid"), F.col("c_rate")).alias("amount_received"),
-        received(buy_code, F.col("s_paid"), F.col("s_rate")).alias("amount_paid"),
+        side_value(buy_code, s_open_aed, s_open, "s_subtotal", deal_buy).alias("seller_invoice_amount"),
+        side_value(buy_code, s_open_aed, s_open, "s_total", deal_buy).alias("seller_invoice_total_amount"),
+        F.when(~F.coalesce(is_open, F.lit(False)), rnd(invoiced("c_paid", deal_sell))).alias("amount_received"),
+        F.when(~F.coalesce(is_open, F.lit(False)), rnd(invoiced("s_paid", deal_buy))).alias("amount_paid"),
         pay_label.alias("payment_status"),
         rec_label.alias("receipt_status"),
-        money(F.coalesce(F.col("s_price") * F.col("s_rate"), F.col("buy_price_usd"))).alias("buying_price"),
+        money(F.coalesce(F.col("s_price_usd"), F.col("buy_price_usd"))).alias("buying_price"),
+        money(F.coalesce(F.col("s_price"), F.col("buy_price"))).alias("buying_price_local"),
         buy_code.alias("buying_currency"),
-        money(F.coalesce(F.col("c_price") * F.col("c_rate"), F.col("sell_price"))).alias("selling_price"),
+        money(F.coalesce(F.col("c_price_usd"), F.col("sell_price_usd"))).alias("selling_price"),
+        money(F.coalesce(F.col("c_price"), F.col("sell_price"))).alias("selling_price_local"),
         sell_code.alias("selling_currency"),
         brokerage.alias("total_brokerage"),
         # Local-currency figures and dates for the detail report.
@@ -322,18 +373,16 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
         F.when(is_open, add_days(F.col("delivery_start_at"), F.col("customer_credit_days")))
         .otherwise(day(F.col("c_due_at")))
         .alias("due_date"),
-        F.when(~F.coalesce(is_open, F.lit(False)), day(F.coalesce(F.col("c_settled_at"), F.col("c_acknowledged_at"))))
+        F.when(~F.coalesce(is_open, F.lit(False)), day(F.col("c_settled_at")))
         .alias("settled_date"),
         day(F.col("c_approved_at")).alias("invoice_date"),
         F.lit(None).cast("string").alias("payee"),
         F.lit("line").alias("row_kind"),
         "stage",
-        F.col("c_rate").alias("customer_rate"),
-        F.col("s_rate").alias("seller_rate"),
     )
 
 
-def settlement_label_for(df: DataFrame, side: str, type_col: str, id_col: str) -> Column:
+def settlement_label_for(df: DataFrame, side: str, type_col: str) -> Column:
     code = F.coalesce(F.col(type_col), F.lit(0))
     labels = {"seller": ("Not paid", "Partly paid", "Paid"), "customer": ("Not received", "Partly received", "Received")}[side]
     realised = F.when(code == 0, F.lit(labels[0])).when(code == 1, F.lit(labels[1])).when(code == 2, F.lit(labels[2]))
@@ -390,23 +439,16 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
     )
     lines = t.raw("fuel_lines").where(is_live() & (F.col("is_lost") == F.lit(False)))
     jobs = _job_frame(t, cfg).where(F.col("job_deleted") == F.lit(False))
-    ls = t.raw("line_sellers").where(is_live()).select(
-        "line_seller_id", F.col("line_id").alias("_ls_line"), F.col("seller_id").alias("_ls_seller"), "supplier_id",
-        F.col("currency_id").alias("offer_currency_id"), F.col("rate").alias("offer_rate"),
-    )
-    noms = t.raw("nominations").where(is_live()).select(
-        "line_seller_id", F.col("qty_max").alias("nom_qty_max"), "stem_at", "booked_at"
-    )
-    margins = t.raw("margins").where(is_live()).select(
-        "line_seller_id", "margin", F.col("currency_id").alias("margin_currency_id"), F.col("rate").alias("margin_rate")
+    deals = live_line_deals(t).where("nomination IS NOT NULL").select(
+        "line_id", "seller_id", "offer.supplier_id", F.col("offer.currency_id").alias("offer_currency_id"),
+        F.col("nomination.qty_max").alias("nom_qty_max"), "nomination.stem_at", "nomination.booked_at",
+        "margin.margin", F.col("margin.currency_id").alias("margin_currency_id"), F.col("margin.rate").alias("margin_rate"),
     )
     rows = (
         lines.join(notes, "line_id")
         .join(jobs, "job_id")
-        .join(ls, (F.col("_ls_line") == F.col("line_id")) & (F.col("_ls_seller") == F.col("seller_id")))
-        .join(noms, "line_seller_id")
+        .join(deals, ["line_id", "seller_id"])
         .join(line_deliveries(t), "line_id", "left")
-        .join(margins, "line_seller_id", "left")
         .join(_names(t, "seller_id", "seller"), "seller_id", "left")
         .join(_names(t, "supplier_id", "supplier"), "supplier_id", "left")
         .join(_live_codes(t, "n_currency_id", "n_code"), "n_currency_id", "left")
@@ -442,16 +484,13 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
     paid_usd = rnd(_usd(s_paid, deal_code, F.col("n_rate"), peg))
     best_qty = F.coalesce(F.col("n_qty"), F.col("bdn_qty"), F.col("nom_qty_max"))
     unit_known = F.coalesce(F.col("bdn_unit"), F.col("unit")).isNotNull()
-    price = F.when(F.col("n_price").isNotNull(), F.col("n_price") * F.col("n_rate")).when(
-        F.col("n_subtotal").isNotNull() & unit_known,
-        money(safe_divide(s_sub, best_qty) * F.col("n_rate")),
-    )
+    by_qty = F.when(F.col("n_subtotal").isNotNull() & unit_known, safe_divide(s_sub, best_qty))
+    price = F.coalesce(F.col("n_price") * F.col("n_rate"), money(by_qty * F.col("n_rate")))
+    price_local = F.coalesce(F.col("n_price"), money(by_qty))
     penalty = (F.col("is_cancelled") == F.lit(True)) & (F.col("cancel_type") == F.lit(0))
     delivery = F.when(penalty, day(F.col("n_approved_at"))).otherwise(day(F.col("delivered_at")))
-    rows = rows.withColumn("stage", stage()).withColumn("n_id_present", F.col("n_id"))
-    label = settlement_label_for(
-        rows, side, "n_settlement_type", "n_id"
-    )
+    rows = rows.withColumn("stage", stage())
+    label = settlement_label_for(rows, side, "n_settlement_type")
     is_c = side == "customer"
     return rows.select(
         "job_id",
@@ -489,8 +528,10 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
         (null("string") if is_c else label).alias("payment_status"),
         (label if is_c else null("string")).alias("receipt_status"),
         (null("double") if is_c else price).alias("buying_price"),
+        (null("double") if is_c else price_local).alias("buying_price_local"),
         (null("string") if is_c else code).alias("buying_currency"),
         (price if is_c else null("double")).alias("selling_price"),
+        (price_local if is_c else null("double")).alias("selling_price_local"),
         (code if is_c else null("string")).alias("selling_currency"),
         null("double").alias("total_brokerage"),
         (s_sub if is_c else null("double")).alias("customer_amount_local"),
@@ -503,8 +544,6 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
         F.col("payee_name").alias("payee"),
         F.lit(f"{side}_note").alias("row_kind"),
         "stage",
-        (F.col("n_rate") if is_c else null("double")).alias("customer_rate"),
-        (null("double") if is_c else F.col("n_rate")).alias("seller_rate"),
     )
 
 
@@ -550,7 +589,8 @@ def _currency_sets() -> list[Column]:
 
 def _code_list(codes: Column) -> Column:
     """Distinct codes sorted in binary order, joined by ','; NULL instead of an empty list."""
-    return F.nullif(F.array_join(F.array_sort(F.array_distinct(codes)), ","), F.lit(""))
+    single = F.split(F.array_join(codes, ","), ",")  # an entry lists several if a line's invoices differ
+    return F.nullif(F.array_join(F.array_sort(F.array_distinct(single)), ","), F.lit(""))
 
 
 def _unit_economics(sum_fn, rounding) -> list[Column]:
@@ -624,11 +664,11 @@ def line_values(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """
     base = management_base_lines(t, cfg, round_lines=True)
     sides = []
-    for side, amount, total, paid, local, paid_local, number, currency, rate in (
+    for side, amount, total, paid, local, paid_local, number, currency in (
         ("customer", "customer_invoice_amount", "customer_invoice_total_amount", "amount_received",
-         "customer_amount_local", "received_local", "customer_invoice_number", "selling_currency", "customer_rate"),
+         "customer_amount_local", "received_local", "customer_invoice_number", "selling_currency"),
         ("seller", "seller_invoice_amount", "seller_invoice_total_amount", "amount_paid",
-         "seller_amount_local", "paid_local", "seller_invoice_number", "buying_currency", "seller_rate"),
+         "seller_amount_local", "paid_local", "seller_invoice_number", "buying_currency"),
     ):
         sides.append(
             base.select(
@@ -702,17 +742,17 @@ MANAGEMENT_DETAIL_COLUMNS = [
     "job_code", "line_id", "fuel", "invoice_type", "trade_type_label", "seller", "supplier", "payee",
     "vessel", "port", "trader", "user_id", "user_email", "buyer", "customer_in_out", "job_status",
     "cancellation_status", "stem_date", "delivery_date", "margin_per_mt", "qty",
-    "customer_invoice_number", "selling_currency", "selling_price", "customer_amount_local", "customer_invoice_amount",
+    "customer_invoice_number", "selling_currency", "selling_price_local", "selling_price", "customer_amount_local", "customer_invoice_amount",
     "customer_invoice_total_amount", "received_local", "amount_received", "receipt_status",
-    "seller_invoice_number", "buying_currency", "buying_price", "seller_amount_local", "seller_invoice_amount",
+    "seller_invoice_number", "buying_currency", "buying_price_local", "buying_price", "seller_amount_local", "seller_invoice_amount",
     "seller_invoice_total_amount", "paid_local", "amount_paid", "payment_status",
     "total_brokerage", "due_date", "settled_date", "invoice_date",
 ]
 
 
 def management_detail(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Unaggregated management lines and notes, local currency and USD, with their currencies, unit
-    prices, brokerage and the payee of seller notes.
+    """Unaggregated management lines and notes with their currencies, unit prices and amounts in local
+    currency and USD, brokerage and the payee of seller notes.
 
     ``due_date``, ``settled_date`` and ``invoice_date`` are those of the customer's invoice, or of the
     note on either side. An open line is due the customer's credit days after delivery starts.
