@@ -40,6 +40,12 @@ KEYS = {
     "delivery_billing_match": ["line_id"],
     "legacy_party_links": ["kind", "name"],
     "open_balance_history": ["side", "month_end"],
+    "seller_balance_stream": ["seller_id"],
+    "trading_result_cube": ["level", "month", "trader_id", "port_id"],
+    "job_result_refresh": ["job_id"],
+    "peak_customer_exposure": ["customer_id"],
+    "purchase_price_benchmark": ["nomination_id"],
+    "legacy_name_suggestions": ["kind", "name", "entity_id"],
 }
 
 

@@ -166,24 +166,36 @@ def current_seller_invoices(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.schema import schema_of
     from tradebook.sources.checkpoints import work_folder
     from tradebook.sources.tables import read_table
-    from tradebook.sources.upsert import current_table, merge_into
+    from tradebook.sources.upsert import CurrentTable
 
-    target = work_folder(spark, "current_seller_invoices")
-    schema = schema_of("seller_invoices")
-    merge_into(spark, target, read_table(spark, root, "seller_invoices"), schema)
-    return current_table(spark, target, schema)
+    current = CurrentTable(spark, work_folder(spark, "current_seller_invoices"), schema_of("seller_invoices"))
+    current.merge(read_table(spark, root, "seller_invoices"))
+    return current.read()
 
 
 def customer_invoice_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     """Stream the customer document rows into an upserted current table and read it back."""
+    from tradebook.schema import schema_of
     from tradebook.sources.checkpoints import work_folder
     from tradebook.sources.tables import table_path
+    from tradebook.sources.upsert import CurrentTable
     from tradebook.streaming.invoice_merge import run_document_merge
 
     run = work_folder(spark, "customer_invoice_stream_merge")
-    return run_document_merge(
-        spark, table_path(root, "customer_invoices"), f"{run}/current", f"{run}/checkpoint"
-    )
+    current = CurrentTable(spark, f"{run}/current", schema_of("customer_invoices"))
+    return run_document_merge(table_path(root, "customer_invoices"), current, f"{run}/checkpoint").read()
+
+
+def seller_balance_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the seller document rows and keep the open balance owed to each seller current."""
+    from tradebook.sources.checkpoints import work_folder
+    from tradebook.sources.tables import table_path
+    from tradebook.streaming.balances import open_balances, seller_balance_table
+    from tradebook.streaming.invoice_merge import run_document_merge
+
+    run = work_folder(spark, "seller_balance_stream")
+    current = seller_balance_table(_t(spark, root), f"{run}/current")
+    return open_balances(run_document_merge(table_path(root, "seller_invoices"), current, f"{run}/checkpoint"))
 
 
 def payables_report(spark: SparkSession, root: str) -> DataFrame:
@@ -430,3 +442,49 @@ def open_balance_history(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.plans import monitoring
 
     return monitoring.open_balance_history(_t(spark, root))
+
+
+def job_result_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import results
+    from tradebook.sources.checkpoints import work_folder
+
+    return results.job_result_refresh(_t(spark, root), work_folder(spark, "job_results"))
+
+
+def trading_result_cube(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import results
+
+    return results.trading_result_cube(_t(spark, root))
+
+
+def exchange_gains(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import exposure
+
+    return exposure.exchange_gains(_t(spark, root))
+
+
+def peak_customer_exposure(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import exposure
+
+    return exposure.peak_customer_exposure(_t(spark, root))
+
+
+def purchase_price_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import exposure
+
+    return exposure.purchase_price_benchmark(_t(spark, root))
+
+
+def legacy_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import legacy
+
+    return legacy.legacy_name_suggestions(_t(spark, root))
+
+
+def payment_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Store the payment delays of every customer and month as summaries, and answer whole years from them."""
+    from tradebook.sources.checkpoints import work_folder
+    from tradebook.sources.snapshots import snapshot_replace
+
+    monthly = performance.monthly_payment_delays(_t(spark, root))
+    return performance.yearly_payment_delays(snapshot_replace(monthly, work_folder(spark, "payment_delays")))

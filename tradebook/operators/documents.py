@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradebook.config import AED_PEG
 from tradebook.functions.dates import add_days, as_of_date, day
 from tradebook.functions.money import to_usd
-from tradebook.functions.numeric import money, safe_divide
+from tradebook.functions.numeric import money, safe_divide, zero_if_null
 from tradebook.operators.dimensions import currency_codes, registry_slice
 from tradebook.sources.tables import Tables, is_live
 
@@ -42,6 +42,16 @@ def signed(amount, doc_type):
     return F.when(doc_type == F.lit(1), -F.abs(amount)).otherwise(amount)
 
 
+def with_usd(docs: DataFrame, t: Tables, amounts: dict[str, str]) -> DataFrame:
+    """``docs`` with further columns in USD, named by the keys of ``amounts``, of its amount columns.
+
+    Credit notes are negative. A missing rate or amount gives 0.
+    """
+    codes = registry_slice(t, None, {"currency_id": "entity_id", "_code": "code"})
+    usd = lambda amount: zero_if_null(to_usd(signed(F.col(amount), F.col("type")), F.col("_code"), F.col("rate")))
+    return docs.join(codes, "currency_id", "left").withColumns({k: usd(v) for k, v in amounts.items()}).drop("_code")
+
+
 def signed_note_amounts(t: Tables) -> DataFrame:
     """Signed subtotal and total of every live current credit or debit note of both sides."""
     notes = documents(t).where(F.col("type").isin(1, 2))

@@ -69,3 +69,39 @@ def build_payment_performance(t: Tables) -> DataFrame:
         .agg(F.avg(F.col("days").cast("double")).alias("days_late"))
         .select("customer_id", round_half_away(F.col("days_late"), 2).alias("days_late"))
     )
+
+
+#: Size of a summary of delays. Its ranks are then off by less than half a percent as a rule.
+SUMMARY_SIZE = 800
+
+
+def monthly_payment_delays(t: Tables) -> DataFrame:
+    """``customer_id, month, documents, delays``: a summary of the days that each customer paid late, by month of receipt.
+
+    Counts settled invoices with a total, so a merged one counts once, by its header row. The
+    summaries can be merged over any months and customers, see :func:`payment_delays`.
+    """
+    jobs = t.raw("jobs").where(F.col("customer_id").isNotNull()).select("job_id", "customer_id")
+    late = F.datediff(receipt_date(), day(F.col("due_at")))
+    return (
+        t.current("customer_invoices")
+        .where(is_live() & (F.col("type") == 0) & F.col("status").isin(50, 60) & (F.col("total") != 0))
+        .join(jobs, "job_id")
+        .withColumns({"late": late.cast("bigint"), "month": F.trunc(receipt_date(), "month")})
+        .where("late IS NOT NULL")
+        .groupBy("customer_id", "month")
+        .agg(F.count(F.lit(1)).alias("documents"), F.kll_sketch_agg_bigint("late", SUMMARY_SIZE).alias("delays"))
+    )
+
+
+def payment_delays(monthly: DataFrame, *keys) -> DataFrame:
+    """Number of documents, median and 90th percentile of the days late per ``keys``, from monthly summaries alone."""
+    merged = monthly.groupBy(*keys).agg(
+        F.sum("documents").alias("documents"), F.kll_merge_agg_bigint("delays", SUMMARY_SIZE).alias("delays")
+    )
+    at = lambda share: F.kll_sketch_get_quantile_bigint("delays", F.lit(share)).cast("int")
+    return merged.withColumns({"median_days": at(0.5), "p90_days": at(0.9)}).drop("delays")
+
+
+def yearly_payment_delays(monthly: DataFrame) -> DataFrame:
+    return payment_delays(monthly, "customer_id", F.year("month").alias("year"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.plans import ledgers
@@ -52,23 +52,28 @@ def _spelling(name: str) -> Column:
     return F.regexp_replace(F.trim(F.lower(F.col(name))), " +", " ")
 
 
-def legacy_party_links(t: Tables) -> DataFrame:
-    """Every party, vessel and port name of the legacy ledgers with the master-data row of that name.
-
-    ``candidates`` counts the rows that match; a live one is preferred, then the smallest id.
-    Names without a match have no ``entity_id``.
-    """
+def _names_in_use(t: Tables) -> DataFrame:
+    """``kind, name, legacy_rows, _spelling``: every party, vessel and port name of the legacy ledgers."""
     names = [
         t.raw(table).select(*kinds).unpivot([], kinds, "kind", "name")
         for table, kinds in (("legacy_sales", _SALES_KINDS), ("legacy_purchases", _PURCHASE_KINDS))
     ]
-    used = (
+    return (
         names[0].unionByName(names[1])
         .where(F.col("name").isNotNull())
         .groupBy("kind", "name")
         .agg(F.count(F.lit(1)).alias("legacy_rows"))
         .withColumn("_spelling", _spelling("name"))
     )
+
+
+def legacy_party_links(t: Tables) -> DataFrame:
+    """Every party, vessel and port name of the legacy ledgers with the master-data row of that name.
+
+    ``candidates`` counts the rows that match; a live one is preferred, then the smallest id.
+    Names without a match have no ``entity_id``.
+    """
+    used = _names_in_use(t)
     known = (
         t.raw("registry")
         .groupBy("kind", _spelling("name").alias("_spelling"))
@@ -81,3 +86,36 @@ def legacy_party_links(t: Tables) -> DataFrame:
         "kind", "name", "legacy_rows", F.coalesce("candidates", F.lit(0)).alias("candidates"),
         F.col("best.entity_id").alias("entity_id"),
     )
+
+
+def _sequences(spelling: str) -> Column:
+    """The distinct runs of three characters of a name; none if it is shorter."""
+    starts = F.sequence(F.lit(1), F.length(spelling) - 2)
+    runs = F.array_distinct(F.transform(starts, lambda i: F.substring(F.col(spelling), i, F.lit(3))))
+    return F.when(F.length(spelling) >= 3, runs).otherwise(F.array().cast("array<string>"))
+
+
+def legacy_name_suggestions(t: Tables, least: float = 0.3) -> DataFrame:
+    """Master data that may be meant by the legacy names without an exact match, most similar first.
+
+    Similarity is the share of runs of three characters that two names have in common. An index from
+    runs to registry names finds all that share one; the registry doesn't grow with the ledgers,
+    and each spelling is looked up once.
+    """
+    known = t.raw("registry").where(F.col("name").isNotNull()).select("kind", "entity_id", _spelling("name").alias("_spelling"))
+    names = _names_in_use(t).join(known, ["kind", "_spelling"], "left_anti")
+    wanted = names.select("kind", "_spelling").distinct().withColumn("runs", _sequences("_spelling"))
+    index = known.withColumn("runs", _sequences("_spelling")).select(
+        "kind", "entity_id", F.size("runs").alias("known_runs"), F.explode("runs").alias("run")
+    )
+    shared = (
+        wanted.select("kind", "_spelling", F.size("runs").alias("own_runs"), F.explode("runs").alias("run"))
+        .join(index, ["kind", "run"])
+        .groupBy("kind", "_spelling", "own_runs", "entity_id", "known_runs")
+        .agg(F.count(F.lit(1)).alias("both"))
+        .withColumn("similarity", F.col("both") / (F.col("own_runs") + F.col("known_runs") - F.col("both")))
+        .where(F.col("similarity") >= least)
+    )
+    best = Window.partitionBy("kind", "_spelling").orderBy(F.desc("similarity"), "entity_id")
+    ranked = shared.select("kind", "_spelling", "entity_id", "similarity", F.row_number().over(best).alias("rank"))
+    return names.join(ranked, ["kind", "_spelling"]).select("kind", "name", "entity_id", "similarity", "rank")

@@ -9,27 +9,17 @@ stay in place; nothing under the target is deleted.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradebook.operators.ordering import with_position
-from tradebook.sources.upsert import committed_versions, hadoop_fs
-
-_VERSION = re.compile(r"^version=(\d+)$")
+from tradebook.sources.upsert import committed_versions, next_version
 
 
 def _next_version_path(spark: SparkSession, target: str) -> str:
     """A version folder numbered above every existing one, committed or not."""
-    fs, hpath = hadoop_fs(spark, target)
-    taken = [-1]
-    if fs.exists(hpath):
-        for status in fs.listStatus(hpath):
-            m = _VERSION.match(status.getPath().getName())
-            if m:
-                taken.append(int(m.group(1)))
-    return os.path.join(target, f"version={max(taken) + 1}")
+    return os.path.join(target, f"version={next_version(spark, target)}")
 
 
 def latest_snapshot(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:

@@ -8,20 +8,16 @@ again. So the final table equals that of one uninterrupted run, with no row lost
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tradebook.schema import schema_of
-from tradebook.sources.upsert import hadoop_fs, current_table, merge_into
+from tradebook.sources.upsert import CurrentTable, hadoop_fs
 
 
 def start_document_merge(
-    spark: SparkSession,
     source: str,
-    target: str,
+    target: CurrentTable,
     checkpoint: str,
-    schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -30,9 +26,8 @@ def start_document_merge(
     ``source`` is a folder of Parquet files, or one Parquet file, in which case its folder is
     watched for files of that name only.
     """
-    schema = schema or schema_of("customer_invoices")
-    reader = spark.readStream.schema(schema)
-    fs, hpath = hadoop_fs(spark, source)
+    reader = target.spark.readStream.schema(target.schema)
+    fs, hpath = hadoop_fs(target.spark, source)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         reader = reader.option("pathGlobFilter", hpath.getName())
         source = hpath.getParent().toString()
@@ -41,7 +36,7 @@ def start_document_merge(
     stream = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, target, batch, schema)
+        target.merge(batch)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:
@@ -51,13 +46,10 @@ def start_document_merge(
     return writer.start()
 
 
-def run_document_merge(
-    spark: SparkSession, source: str, target: str, checkpoint: str, schema: StructType | None = None
-) -> DataFrame:
-    """Process everything available in ``source`` and return the current table."""
-    schema = schema or schema_of("customer_invoices")
-    query = start_document_merge(spark, source, target, checkpoint, schema)
+def run_document_merge(source: str, target: CurrentTable, checkpoint: str) -> CurrentTable:
+    """Process everything available in ``source`` and return ``target``."""
+    query = start_document_merge(source, target, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current_table(spark, target, schema)
+    return target
