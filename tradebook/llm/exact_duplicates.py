@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.llm.storage import fresh, stored
+from tradebook.llm.storage import fresh, numbered, stored
 from tradebook.llm.text import one_spaced
 
 PREFIX_CHARS = 256
@@ -21,13 +21,14 @@ def exact_copies(docs: DataFrame, row_id: str | None = None) -> DataFrame:
 
     Of equal texts the row with the smallest ``doc_id`` stays; a null id counts as the largest, and
     of rows that repeat an id and text the first one read stays. A null text counts as empty, and
-    empty texts are copies of each other. ``docs`` must come from a stored table, so that rows keep
-    their order; ``row_id`` names a column that numbers them already. Other columns are ignored.
+    empty texts are copies of each other. Texts may be of any length, and an empty table gives no rows.
+    ``row_id`` names a column that numbers the rows already. Other columns are ignored.
     """
-    number = F.col(row_id) if row_id else F.monotonically_increasing_id()
+    if not row_id:  # the numbers are stored with the keys, so they needn't be told again
+        docs, row_id = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id")), "row_id"
     normalised = one_spaced("text")
     keys = stored(
-        docs.select(number.alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), normalised.alias("text"))
+        docs.select(F.col(row_id).alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), normalised.alias("text"))
         .select(
             "row_id",
             "doc_id",
@@ -60,6 +61,6 @@ def exact_copies(docs: DataFrame, row_id: str | None = None) -> DataFrame:
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns."""
     row_id = fresh("row_id", docs.columns)
-    numbered = docs.withColumn(row_id, F.monotonically_increasing_id())
-    dropped = exact_copies(numbered, row_id).where("NOT kept").select(F.col("row_id").alias(row_id))
-    return numbered.join(stored(dropped, "copies"), row_id, "left_anti").drop(row_id)
+    rows = numbered(docs, row_id)
+    dropped = exact_copies(rows, row_id).where("NOT kept").select(F.col("row_id").alias(row_id))
+    return rows.join(stored(dropped, "copies"), row_id, "left_anti").drop(row_id)

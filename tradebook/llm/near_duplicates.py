@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tradebook.llm.components import components
 from tradebook.llm.hashes import run_hashes, word_hashes
-from tradebook.llm.storage import fresh, stored
+from tradebook.llm.storage import fresh, numbered, stored
 
 RUN = 5
 SIMILARITY = 0.8
@@ -170,12 +170,15 @@ def near_copies(docs: DataFrame, recall: float = RECALL, row_id: str | None = No
     ``n_links`` counts the other documents of at least ``SIMILARITY`` that were found, equal ones
     included. Documents that links connect are a class, named by its smallest ``doc_id``; the first
     row with that id is the one kept. Null and empty texts have no links and a class of their own.
-    ``docs`` must come from a stored table, so that its rows keep their order.
+    Texts may be of any length, and an empty table gives no rows. ``row_id`` names a column that
+    numbers the rows already.
     """
     depth = depth_for(recall)
+    if not row_id:
+        docs, row_id = numbered(docs.select("doc_id", "text"), "row"), "row"
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        (F.col(row_id) if row_id else F.monotonically_increasing_id()).alias("row"),
+        F.col(row_id).alias("row"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     signed = stored(
@@ -215,6 +218,6 @@ def near_copies(docs: DataFrame, recall: float = RECALL, row_id: str | None = No
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each class of :func:`near_copies`, with all its columns."""
     row_id = fresh("row_id", docs.columns)
-    numbered = docs.withColumn(row_id, F.monotonically_increasing_id())
-    dropped = near_copies(numbered, row_id=row_id).where("NOT kept").select(F.col("row_id").alias(row_id))
-    return numbered.join(stored(dropped, "copies"), row_id, "left_anti").drop(row_id)
+    rows = numbered(docs, row_id)
+    dropped = near_copies(rows, row_id=row_id).where("NOT kept").select(F.col("row_id").alias(row_id))
+    return rows.join(stored(dropped, "copies"), row_id, "left_anti").drop(row_id)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.llm.hashes import mixed, run_hashes, word_hashes
+from tradebook.llm.storage import numbered
 
 PASSAGE = 50
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
@@ -118,13 +119,13 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A word goes if a window of ``PASSAGE`` words around it also stands in a document with a smaller
     ``doc_id``, as the texts came in. Null ids count as the largest; documents that share an id take
-    nothing from each other. Null texts have no words. ``docs`` must come from a stored table, so
-    that its rows keep their order.
+    nothing from each other. Null texts have no words. Texts may be of any length, and an empty table
+    gives no rows.
     """
-    rows = docs.select(
+    rows = numbered(docs.select("doc_id", "text"), "row").select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
-        F.monotonically_increasing_id().alias("row"),
+        "row",
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     anchors = _places(rows, _anchors, "least < most")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradebook.llm.storage import stored
+from tradebook.llm.storage import same_splits, stored
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
@@ -146,6 +146,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Digests are taken anew from the payloads, for revisits from their header; ``intact`` says
     whether header and payload agree. Files may be of any size, as Spark splits them.
     """
+    with same_splits(spark):  # pieces are looked up again by their place in a split
+        return _read(spark, path)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
     whole = F.octet_length("value") == F.col("head_bytes") + F.col("block_bytes") + len(END)
     seen = stored(
         _pieces(spark, path)
@@ -166,7 +171,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("successor", F.col("offset") + len(MAGIC) + F.col("head_bytes") + F.col("block_bytes") + len(END))
     )
     found = stored(_records(placed), "records")
-    return _output(found.where("is_record AND whole")).unionByName(_output(_rejoined(spark, path, found)))
+    return _output(found.where("is_record AND whole")).unionByName(stored(_output(_rejoined(spark, path, found)), "rejoined"))
 
 
 def _rejoined(spark: SparkSession, path: str, found: DataFrame) -> DataFrame:
