@@ -41,6 +41,7 @@ KEYS = {
     "legacy_party_links": ["kind", "name"],
     "open_balance_history": ["side", "month_end"],
     "seller_balance_stream": ["seller_id"],
+    "aging_history": ["as_of", "side", "party_id"],
     "trading_result_cube": ["level", "month", "trader_id", "port_id"],
     "job_result_refresh": ["job_id"],
     "peak_customer_exposure": ["customer_id"],

@@ -4,13 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradebook import jobs
 from tradebook.operators.deals import line_deals
 from tradebook.operators.lines import brokerage_totals, line_deliveries
 from tradebook.plans import aging, ledgers, legacy, management, positions
 from tradebook.schema import DDL, SIDE_DDL, schema_of
-from tradebook.sources.loading import load_trading_tables
+from tradebook.sources.loading import kept_rows, load_trading_tables
 from tradebook.sources.tables import Tables
 
 DAY = dt.datetime(2024, 5, 1)
@@ -176,6 +177,8 @@ def test_detail_report_dates_open_lines(deal):
 def test_empty_tables_load(spark, deal, tmp_path):
     counts = {r.table_name: r.rows_read for r in load_trading_tables(spark, deal.root, str(tmp_path)).collect()}
     assert counts["misc_costs"] == 0 and counts["fuel_lines"] == 4
+    kept = kept_rows(spark, str(tmp_path), "fuel_lines")
+    assert kept.schema == schema_of("fuel_lines") and kept.count() == 4
 
 
 def test_brokerage_follows_the_deals_of_each_side(spark, tmp_path):
@@ -213,3 +216,17 @@ def test_brokerage_follows_the_deals_of_each_side(spark, tmp_path):
         spark.createDataFrame(values, schema).write.parquet(os.path.join(tmp_path, f"{name}.parquet"))
     got = {r.brokerage_id: r.brokerage_usd for r in brokerage_totals(Tables(spark, str(tmp_path))).collect()}
     assert got == {1: pytest.approx(26.0), 2: 0.0, 3: 10.0, 4: 0.0, 5: 0.0}
+
+
+def test_reports_show_what_was_known(spark, deal, tmp_path):
+    """An invoice of 500 is paid on 1 June; in May it was still open."""
+    for name in DDL | SIDE_DDL:
+        rows = deal.raw(name)
+        if name == "seller_invoices":
+            paid = rows.where("id = 1000").withColumns({"modified_at": F.lit(dt.datetime(2024, 6, 1)), "balance": F.lit(0.0)})
+            rows = rows.unionByName(paid.select(*rows.columns).to(rows.schema))
+        rows.write.parquet(os.path.join(tmp_path, f"{name}.parquet"))
+    for known, owed in ((dt.date(2024, 5, 31), 500.0), (dt.date(2024, 6, 1), 0.0), (None, 0.0)):
+        t = Tables(spark, str(tmp_path), known)
+        got = {r.seller_invoice_number: r.outstanding_amount for r in aging.payables_report(t).collect()}
+        assert got["S1"] == owed

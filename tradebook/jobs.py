@@ -488,3 +488,9 @@ def payment_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
     monthly = performance.monthly_payment_delays(_t(spark, root))
     return performance.yearly_payment_delays(snapshot_replace(monthly, work_folder(spark, "payment_delays")))
+
+
+def aging_history(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans import history
+
+    return history.aging_history(_t(spark, root))

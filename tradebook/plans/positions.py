@@ -142,7 +142,8 @@ AGING_BUCKETS = (
 )
 
 
-def _bucket(days: Column, first: int | None, last: int | None) -> Column:
+def in_bucket(days: Column, first: int | None, last: int | None) -> Column:
+    """Whether ``days`` lies from ``first`` to ``last``; None leaves that end open."""
     cond = days.isNotNull()
     if first is not None:
         cond = cond & (days >= F.lit(first))
@@ -163,7 +164,7 @@ def aging_buckets(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
         days, amount = F.col("overdue_days"), F.col("outstanding_amount_usd")
         parts.append(
             report.groupBy(F.lit(side).alias("side"), F.col(name).alias("counterparty")).agg(
-                *[F.sum(F.when(_bucket(days, a, b), amount)).alias(col) for a, b, col in AGING_BUCKETS],
+                *[F.sum(F.when(in_bucket(days, a, b), amount)).alias(col) for a, b, col in AGING_BUCKETS],
                 F.sum(F.when(days.isNull(), amount)).alias("unaged_usd"),
                 F.sum(amount).alias("total_usd"),
                 F.count(F.lit(1)).alias("rows"),

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tradebook.schema import TABLE_NAMES, key_of, schema_of
 from tradebook.sources.tables import table_path
@@ -20,6 +21,9 @@ from tradebook.sources.tables import table_path
 # Reference columns and the table whose key they must name, in checking order.
 PARENTS = (("job_id", "jobs"), ("line_id", "fuel_lines"), ("line_seller_id", "line_sellers"))
 
+#: The verdict on rows without a fault; that on others is their reason.
+KEPT = "kept"
+
 
 class SchemaMismatch(ValueError):
     """A table file whose columns differ from the declared schema."""
@@ -58,10 +62,20 @@ def flag_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.withColumn("quarantine_reason", reason).drop(*helper)
 
 
+def _loaded(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    schema = StructType([*schema_of(name), StructField("verdict", StringType())])
+    return spark.read.schema(schema).parquet(os.path.join(out_root, "loaded", name))
+
+
+def kept_rows(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """The rows of a table that a load below ``out_root`` kept."""
+    return _loaded(spark, out_root, name).where(F.col("verdict") == KEPT).drop("verdict")
+
+
 def load_trading_tables(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Validate all twelve tables; write the rows to ``out_root/loaded/<table>``, partitioned by
-    ``quarantined``, and quarantined ones also to ``out_root/quarantine`` (table name, reason, raw row
-    as JSON).
+    """Validate all twelve tables; write the rows to ``out_root/loaded/<table>``, under the table's own
+    schema in folders by ``verdict``, and quarantined ones also to ``out_root/quarantine`` (table name,
+    reason, raw row as JSON). :func:`kept_rows` reads what was kept.
 
     Returns one row per table: table_name, rows_read, rows_kept, rows_quarantined.
     """
@@ -72,16 +86,17 @@ def load_trading_tables(spark: SparkSession, root: str, out_root: str) -> DataFr
     quarantined = []
     for name in TABLE_NAMES:
         columns = schema_of(name).fieldNames()
-        # Rows are split by verdict into two partition folders, so each table is written once.
+        # Rows are split by verdict into partition folders, so each table is written once.
         path = os.path.join(out_root, "loaded", name)
-        flagged = flag_rows(spark, root, name).withColumn("quarantined", F.col("quarantine_reason").isNotNull())
-        flagged.write.partitionBy("quarantined").parquet(path)
-        loaded = spark.read.schema(flagged.schema).parquet(path)
-        bad = loaded.where("quarantined")
+        flagged = flag_rows(spark, root, name).withColumn("verdict", F.coalesce("quarantine_reason", F.lit(KEPT)))
+        flagged.drop("quarantine_reason").write.partitionBy("verdict").parquet(path)
+        loaded = _loaded(spark, out_root, name)
+        quarantined_row = F.col("verdict") != KEPT
+        bad = loaded.where(quarantined_row)
         quarantined.append(
             bad.select(
                 F.lit(name).alias("table_name"),
-                F.col("quarantine_reason").alias("reason"),
+                F.col("verdict").alias("reason"),
                 F.to_json(F.struct(*columns)).alias("raw_row"),
             )
         )
@@ -89,8 +104,8 @@ def load_trading_tables(spark: SparkSession, root: str, out_root: str) -> DataFr
             loaded.groupBy()
             .agg(
                 F.count(F.lit(1)).alias("rows_read"),
-                F.count(F.when(~F.col("quarantined"), 1)).alias("rows_kept"),
-                F.count(F.when(F.col("quarantined"), 1)).alias("rows_quarantined"),
+                F.count(F.when(~quarantined_row, 1)).alias("rows_kept"),
+                F.count(F.when(quarantined_row, 1)).alias("rows_quarantined"),
             )
             .select(F.lit(name).alias("table_name"), "rows_read", "rows_kept", "rows_quarantined")
         )

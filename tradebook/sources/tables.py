@@ -8,6 +8,7 @@ built from the same object shares one plan fragment (and Spark reuses its exchan
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,11 +47,16 @@ def latest_versions(df: DataFrame, key: str = "id", version: str = "modified_at"
 
 
 class Tables:
-    """The trading tables under one root folder."""
+    """The trading tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``known_at``, documents are current as of the end of that day: later versions don't count,
+    so reports made from the tables show what was known then.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, known_at: datetime.date | None = None):
         self.spark = spark
         self.root = root
+        self.known_at = known_at
         self._raw: dict[str, DataFrame] = {}
         self._current: dict[str, DataFrame] = {}
         self._memo: dict[object, DataFrame] = {}
@@ -65,7 +71,11 @@ class Tables:
         if name not in DOCUMENT_TABLES:
             return self.raw(name)
         if name not in self._current:
-            self._current[name] = latest_versions(self.raw(name))
+            versions = self.raw(name)
+            if self.known_at:
+                after = F.lit(self.known_at + datetime.timedelta(1)).cast("timestamp_ntz")
+                versions = versions.where(F.col("modified_at") < after)
+            self._current[name] = latest_versions(versions)
         return self._current[name]
 
     def memo(self, key: object, build) -> DataFrame:
