@@ -275,3 +275,32 @@ def test_empty_tables(spark):
         mixing.mixed, quality_rules.quality_rules, licences.licence_scan,
     ):
         assert operator(empty).count() == 0, operator
+
+
+#: Notices as projects write them, and the licence each states.
+NOTICES = {
+    "This project is licensed under the MIT License.": "MIT",
+    "This project is licensed under the MIT License - see the LICENSE file for details": "MIT",
+    "This file is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "# SPDX-License-Identifier: MIT\nimport os": "MIT",
+    "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/.": "MPL-2.0",
+    "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 3 of the License, or (at your option) any later version.": "LGPL-3.0",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "AGPL-3.0",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/": "EPL-2.0",
+    "This is free and unencumbered software released into the public domain.": "Unlicense",
+    "The MIT License is short.": None,
+    "We asked whether this project is licensed under the MIT License or not.": None,
+    "SPDX-License-Identifier is a tag. MIT is a university.": None,
+}
+
+
+def test_licence_notices(spark):
+    texts = list(NOTICES)
+    table = [(i, text, "x") for i, text in enumerate(texts)] + [(100, "word " * 200_000 + "\n" + texts[0], "x"), (101, None, None), (102, "neither the name of " * 9000, None)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, licences string")
+    got = {r.doc_id: r.licences for r in licences.licence_scan(docs).collect()}
+    assert {texts[i]: (got[i] or [None])[0] for i in range(len(texts))} == NOTICES and all(len(got[i]) < 2 for i in got)
+    assert got[100] == ["MIT"] and got[101] == got[102] == []
+    assert licences.licence_scan(docs.limit(0)).count() == 0
