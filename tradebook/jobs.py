@@ -483,11 +483,14 @@ def legacy_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Store the payment delays of every customer and month as summaries, and answer whole years from them."""
+    from pyspark.sql.types import StructType
+
     from tradebook.sources.checkpoints import work_folder
-    from tradebook.sources.snapshots import snapshot_replace
+    from tradebook.sources.snapshots import snapshot_reload
 
     monthly = performance.monthly_payment_delays(_t(spark, root))
-    return performance.yearly_payment_delays(snapshot_replace(monthly, work_folder(spark, "payment_delays")))
+    schema = StructType.fromDDL(performance.MONTHLY_DELAYS)
+    return performance.yearly_payment_delays(snapshot_reload(monthly, work_folder(spark, "payment_delays"), schema))
 
 
 def aging_history(spark: SparkSession, root: str) -> DataFrame:

@@ -27,28 +27,6 @@ def _build_slice(t: Tables, kinds: tuple[str, ...] | None, columns: dict[str, st
     return reg.select(*[F.col(src).alias(dst) for dst, src in columns.items()])
 
 
-def lookup(
-    df: DataFrame,
-    t: Tables,
-    key: str,
-    kinds: tuple[str, ...] | None,
-    columns: dict[str, str],
-    live_only: bool = False,
-) -> DataFrame:
-    """Left-join registry columns onto ``df`` by ``df[key] == entity_id``.
-
-    With ``live_only`` a deleted registry row gives NULLs but keeps the fact row.
-    """
-    cols = dict(columns)
-    cols["_lookup_id"] = "entity_id"
-    if live_only:
-        cols["_lookup_deleted"] = "is_deleted"
-    dim = registry_slice(t, kinds, cols)
-    if live_only:
-        dim = dim.where(F.col("_lookup_deleted") == F.lit(False)).drop("_lookup_deleted")
-    return df.join(dim, df[key] == dim["_lookup_id"], "left").drop("_lookup_id")
-
-
 def currency_codes(t: Tables) -> DataFrame:
     """(currency_id, currency_code): the registry code of every id, deleted rows included."""
     return registry_slice(t, None, {"currency_id": "entity_id", "currency_code": "code"})

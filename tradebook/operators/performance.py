@@ -73,6 +73,8 @@ def build_payment_performance(t: Tables) -> DataFrame:
 
 #: Size of a summary of delays. Its ranks are then off by less than half a percent as a rule.
 SUMMARY_SIZE = 800
+#: Under which summaries are stored.
+MONTHLY_DELAYS = "customer_id bigint, month date, documents bigint, delays binary"
 
 
 def monthly_payment_delays(t: Tables) -> DataFrame:
