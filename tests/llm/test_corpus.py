@@ -304,3 +304,19 @@ def test_licence_notices(spark):
     assert {texts[i]: (got[i] or [None])[0] for i in range(len(texts))} == NOTICES and all(len(got[i]) < 2 for i in got)
     assert got[100] == ["MIT"] and got[101] == got[102] == []
     assert licences.licence_scan(docs.limit(0)).count() == 0
+
+
+def test_partners_at_the_least_similarity_meet(spark):
+    """Made-up texts in pairs just above 0.8, half of them beside a crowd of closer copies."""
+    rng, rows, pairs = random.Random(5), [], []
+    for i in range(300):
+        words = [f"p{i}x{j}" for j in range(204)]
+        other = [*words[:182], *(f"q{i}x{j}" for j in range(22))]  # 178 of 222 runs are shared
+        pairs.append((len(rows), len(rows) + 1))
+        rows += [" ".join(words), " ".join(other)]
+        for _ in range(rng.randrange(1, 12) if i % 2 else 0):
+            at = rng.randrange(204)
+            rows.append(" ".join([*words[:at], "changed", *words[at + 1 :]]))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_copies(docs).collect()}
+    assert sum(got[a] == got[b] for a, b in pairs) >= 0.99 * len(pairs)

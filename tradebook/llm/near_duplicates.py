@@ -1,19 +1,20 @@
 """Near copies: a join of documents whose sets of five-word runs are alike by Jaccard similarity.
 
-Signatures of minimal hashes stand in a forest of prefix tries. Documents that share a long enough
-prefix in any trie are candidates; the prefix is shortened from the deepest level up until the
-expected share of true pairs that meet reaches the target. Candidates that hang together form a
-family, in which every pair is compared exactly, block by block.
+Signatures of minimal hashes stand in a forest of prefix tries. Each document's matched prefixes are
+shortened, more where few others share them, until the expected share of its partners that it meets
+reaches the target. Documents that meet in this way hang together as a family, in which every pair is
+compared exactly, block by block.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.llm.components import components
@@ -47,39 +48,60 @@ def runs(text: str) -> np.ndarray:
     return np.unique(run_hashes(words, min(RUN, max(len(words), 1))))
 
 
-def _signature(found: np.ndarray, depth: int) -> bytes:
-    """For each trie, the labels down to ``depth``: the top bits of minimal hashes."""
-    factors = _FACTORS.reshape(TREES, LEVELS)[:, :depth].reshape(-1, 1)
-    least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
+def _signature(found: np.ndarray) -> bytes:
+    """For each trie, the labels from its root to its leaf: bits of minimal hashes."""
+    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
     for start in range(0, len(found), 2048):
-        mixed = found[start : start + 2048] * factors
+        mixed = found[start : start + 2048] * _FACTORS
         least = np.minimum(least, (mixed ^ (mixed >> np.uint64(29))).min(axis=1))
     # The least of many values has zeros on top, so labels come from the bits below.
     return (least * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - 8 * _LABEL)).astype(np.uint16).tobytes()
 
 
-def _signed(depth: int):
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, signatures = [], []
-            for text in batch.column("text"):
-                found = runs(text.as_py())
-                keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                signatures.append(_signature(found, depth) if len(found) else None)
-            columns = [batch.column("doc_id"), batch.column("row"), batch.column("bytes"), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "bytes", "key", "signature"])
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, signatures = [], []
+        for text in batch.column("text"):
+            found = runs(text.as_py())
+            keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
+            signatures.append(_signature(found) if len(found) else None)
+        columns = [batch.column("doc_id"), batch.column("row"), batch.column("bytes"), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "bytes", "key", "signature"])
 
-    return signed
 
+def _candidates(sets: DataFrame, recall: float) -> DataFrame:
+    """``node, root``: sets that meet in the forest, each with the least set of a prefix they share.
 
-def _candidates(sets: DataFrame, depth: int) -> DataFrame:
-    """``node, root``: each set with the least one that shares a prefix with it."""
-    width = _LABEL * depth
-    prefixes = sets.select("key", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature").select(
-        "key", "tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("prefix")
+    A set's prefixes are shortened step by step, the least crowded first and the longest of those,
+    until ``recall`` of its partners of the least similarity are expected to share one. Prefixes that
+    no other set has count for nothing, so a set with few partners goes down to the shortest length in
+    every trie, while one in a crowd stops at longer prefixes.
+    """
+    shortest = max(depth_for(recall) - 1, 1)
+    width = _LABEL * LEVELS
+    paths = sets.select("key", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature").select(
+        "key", "tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("path")
+    )
+    # Most sets share not even the shortest prefixes. They leave before the tries are built.
+    trunks = paths.withColumn("trunk", F.substring("path", 1, _LABEL * shortest))
+    shared = trunks.groupBy("tree", "trunk").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    met = stored(trunks.join(shared, ["tree", "trunk"]).select("key", "tree", "path"), "paths")
+
+    steps = met.select("key", "tree", "path", F.explode(F.sequence(F.lit(shortest), F.lit(LEVELS))).alias("depth")).select(
+        "key", "tree", "depth", F.expr(f"substring(path, 1, {_LABEL} * depth)").alias("prefix")
     )
-    least = prefixes.groupBy("tree", "prefix").agg(F.min("key").alias("root"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return prefixes.join(least, ["tree", "prefix"]).select(F.col("key").alias("node"), "root")
+    node = ["tree", "depth", "prefix"]
+    nodes = steps.groupBy(*node).agg(F.min("key").alias("root"), F.count("*").alias("n")).where("n > 1")
+    reached = stored(steps.join(nodes, node), "trie-nodes")
+
+    # Missing a partner in all tries multiplies the chances of missing it in each, so their logarithms add up.
+    found = lambda depth: -F.log(1 - F.pow(F.lit(SIMILARITY), depth))
+    gain = found(F.col("depth")) - F.when(F.col("depth") < LEVELS, found(F.col("depth") + 1)).otherwise(0.0)
+    crowd = F.floor(F.log2("n") / 3)
+    before = Window.partitionBy("key").orderBy(crowd, F.desc("depth"), "tree").rowsBetween(Window.unboundedPreceding, -1)
+    taken = reached.withColumn("found", F.coalesce(F.sum(gain).over(before), F.lit(0.0))).where(F.col("found") < -math.log(1 - recall))
+    # A prefix that one set takes brings in all that share it.
+    return reached.join(taken.select(*node).distinct(), node, "left_semi").select(F.col("key").alias("node"), "root").distinct()
 
 
 def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -173,7 +195,6 @@ def near_copies(docs: DataFrame, recall: float = RECALL, row_id: str | None = No
     Texts may be of any length, and an empty table gives no rows. ``row_id`` names a column that
     numbers the rows already.
     """
-    depth = depth_for(recall)
     if not row_id:
         docs, row_id = numbered(docs.select("doc_id", "text"), "row"), "row"
     rows = docs.select(
@@ -184,7 +205,7 @@ def near_copies(docs: DataFrame, recall: float = RECALL, row_id: str | None = No
     signed = stored(
         rows.withColumn("bytes", F.octet_length("text").cast("long"))
         .select("doc_id", "row", "bytes", "text")
-        .mapInArrow(_signed(depth), "doc_id long, row long, bytes long, key binary, signature binary"),
+        .mapInArrow(_signed, "doc_id long, row long, bytes long, key binary, signature binary"),
         "signatures",
     )
     sets = stored(
@@ -194,7 +215,7 @@ def near_copies(docs: DataFrame, recall: float = RECALL, row_id: str | None = No
         .select("key", "copies", "one.*"),
         "sets",
     )
-    links = stored(_links(rows, sets, components(_candidates(sets, depth))), "links")
+    links = stored(_links(rows, sets, components(_candidates(sets, recall))), "links")
     classes = components(links.select("node", "root"))
     found = links.groupBy(F.col("node").alias("key")).agg(F.sum("links").alias("links"))
     marked = (
