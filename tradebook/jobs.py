@@ -372,6 +372,13 @@ def sorted_report_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return sorted_job_register(_t(spark, root), work_folder(spark, "sorted_report_snapshot"))
 
 
+def growing_job_register(spark: SparkSession, root: str) -> DataFrame:
+    from tradebook.plans.refresh import growing_job_register as build
+    from tradebook.sources.checkpoints import work_folder
+
+    return build(_t(spark, root), work_folder(spark, "growing_job_register"))
+
+
 def open_exposure(spark: SparkSession, root: str) -> DataFrame:
     from tradebook.plans.positions import open_exposure as build
 

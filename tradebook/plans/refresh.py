@@ -21,6 +21,7 @@ from tradebook.functions.dates import day
 from tradebook.functions.labels import LEDGER_STATUS, decode
 from tradebook.schema import DOCUMENT_TABLES
 from tradebook.sources.snapshots import snapshot_replace, snapshot_sorted
+from tradebook.sources.sorted_table import SortedTable
 from tradebook.sources.tables import Tables, latest_versions
 
 
@@ -120,3 +121,24 @@ def sorted_job_register(t: Tables, target: str) -> DataFrame:
     """Store the job register laid out in ledger order under ``target`` and read it back; its
     position column tells the order."""
     return snapshot_sorted(job_register(t), target, job_register_order())
+
+
+def growing_job_register(t: Tables, target: str) -> DataFrame:
+    """The job register in ledger order, as it stands after the newest quarter's jobs were inserted.
+
+    The jobs created before are stored first. The insert rewrites only the parts of the order that new
+    jobs fall into, and the positions equal those of a full sort. Repeated rows of a job count once.
+    """
+    register = job_register(t)
+    key = F.struct(
+        "undated_rank",
+        F.coalesce(-F.unix_date("delivery_start_date"), F.lit(2**31 - 1)).alias("newest_first"),
+        F.coalesce(-F.col("job_number"), F.lit(2**63 - 1)).alias("highest_first"),
+        "job_id",
+    )
+    table = SortedTable(t.spark, target, register.schema, key)
+    created = t.raw("jobs").select("job_id", F.date_trunc("quarter", "created_at").alias("quarter"))
+    newest = created.where(F.col("quarter") == created.agg(F.max("quarter")).scalar())
+    table.insert(register.join(newest, "job_id", "left_anti"))
+    table.insert(register.join(newest, "job_id", "left_semi"))
+    return table.read()
