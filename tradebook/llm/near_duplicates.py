@@ -31,7 +31,7 @@ BLOCK_DOCS, BLOCK_BYTES = 400, 8_000_000
 _LABEL = 2
 
 _rng = np.random.default_rng(40)
-_FACTORS = _rng.integers(0, 2**63, (TREES * LEVELS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _rng.integers(0, 2**31, (TREES * LEVELS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def depth_for(recall: float, similarity: float = SIMILARITY) -> int:
@@ -50,12 +50,15 @@ def runs(text: str) -> np.ndarray:
 
 def _signature(found: np.ndarray) -> bytes:
     """For each trie, the labels from its root to its leaf: bits of minimal hashes."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
+    # Half of each hash is enough here, and takes far less time to multiply.
+    found = (found >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(_FACTORS), np.iinfo(np.uint32).max, dtype=np.uint32)
     for start in range(0, len(found), 2048):
         mixed = found[start : start + 2048] * _FACTORS
-        least = np.minimum(least, (mixed ^ (mixed >> np.uint64(29))).min(axis=1))
-    # The least of many values has zeros on top, so labels come from the bits below.
-    return (least * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - 8 * _LABEL)).astype(np.uint16).tobytes()
+        mixed ^= mixed >> np.uint32(15)
+        least = np.minimum(least, mixed.min(axis=1))
+    # The least of many values has zeros on top, so labels are mixed from all bits.
+    return (least * np.uint32(0x9E3779B1) >> np.uint32(32 - 8 * _LABEL)).astype(np.uint16).tobytes()
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
