@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradebook.config import ReportConfig
+from tradebook.operators.allocation import merged_payment_allocation
 from tradebook.plans import aging, ledgers, management, positions, refresh
 from tradebook.sources.snapshots import latest_snapshot, snapshot_replace, snapshot_sorted
 from tradebook.sources.tables import Tables
@@ -41,6 +42,13 @@ def test_report_plan_has_no_python_or_cartesian_step(spark, data_dir, name):
         assert op not in plan, f"{name} plans {op}"
 
 
+def test_merged_invoices_are_shuffled_once(spark, data_dir):
+    """All windows of the allocation share one partitioning of the documents."""
+    plan = _plan(merged_payment_allocation(Tables(spark, os.path.join(data_dir, "sf0.001"))))
+    shuffles = [line for line in plan.split("== Initial Plan ==")[-1].splitlines() if "Exchange hashpartitioning(side#" in line]
+    assert len(shuffles) == 1
+
+
 def test_ledger_scans_prune_columns(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(ledgers.purchase_ledger(t))

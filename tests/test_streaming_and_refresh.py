@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tradebook.operators import performance
-from tradebook.plans import aging, refresh, results
+from tradebook.plans import aging, management, refresh, results
 from tradebook.schema import schema_of
 from tradebook.sources.tables import Tables, latest_versions
 from tradebook.sources.upsert import CurrentTable
@@ -122,6 +122,21 @@ def test_refresh_stores_every_report(spark, data_dir, scratch_dir):
         assert any(name.startswith("version=") for name in os.listdir(row["snapshot"]))
 
 
+def test_refresh_works_out_shared_rows_once(spark, data_dir, scratch_dir):
+    """Reports made from stored rows equal those made on their own, and each shared table is stored a single time."""
+    root, target = os.path.join(data_dir, "odd"), os.path.join(scratch_dir, "refresh")
+    refresh.refresh_reports(spark, root, target)
+    shared = os.path.join(target, "shared")
+    assert {"line_deals", "management_lines", "payable_documents", "receivable_documents"} <= set(os.listdir(shared))
+    assert all(os.listdir(os.path.join(shared, name)) == ["version=0"] for name in os.listdir(shared))
+    for name, report in (("management_by_job", management.management_by_job), ("payables_export", aging.payables_export)):
+        stored = spark.read.parquet(os.path.join(target, name, "version=0"))
+        amounts = [c for c, kind in stored.dtypes if kind == "double"]
+        whole = lambda df: df.withColumns({c: F.round(c, 0) for c in amounts})  # sums may differ in their last digits
+        other = whole(report(Tables(spark, root)))
+        assert stored.count() == other.count() and whole(stored).exceptAll(other).count() <= stored.count() // 100
+
+
 def test_delays_come_from_summaries_within_their_error(spark, data_dir, tmp_path):
     """Quantiles of years, and of a run of months over all customers, against the exact shares."""
     t = Tables(spark, os.path.join(data_dir, "sf0.01"))

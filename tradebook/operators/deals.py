@@ -40,7 +40,7 @@ def line_deals(t: Tables) -> DataFrame:
     and prices (of several, a booked one first, then the greatest id; null without), and the costs
     add up what the deal's live extra costs charge either side.
     """
-    return t.memo("line_deals", lambda: _build_line_deals(t))
+    return t.shared("line_deals", lambda: _build_line_deals(t))
 
 
 def _build_line_deals(t: Tables) -> DataFrame:

@@ -270,9 +270,12 @@ def _job_lines(t: Tables) -> DataFrame:
     )
 
 
-def invoiced_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Distinct aging rows of seller documents on booked, delivered or penalty-cancelled jobs."""
-    peg = cfg.aed_peg
+def _with_penalty() -> Column:
+    return F.coalesce(F.col("cancel_type") == F.lit(0), F.lit(False))
+
+
+def _payable_documents(t: Tables) -> DataFrame:
+    """Seller documents on booked, delivered or penalty-cancelled jobs, with all that either payables report shows."""
     docs = _invoice_lines(t, "seller").select(
         F.col("line_id").alias("d_line_id"), F.col("seller_id").alias("d_seller_id"), "counterparty_id", "number",
         "due_at", "invoiced_at", "approved_at", "expected_at", "balance", "total", "status", "settlement_type",
@@ -302,8 +305,18 @@ def invoiced_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> Dat
         F.col("d_seller_id") == F.col("_sid"),
         "left",
     ).join(_names(t, "seller_group"), F.col("_seller_group_id") == F.col("seller_group_id"), "left")
-    penalty = F.coalesce(F.col("cancel_type") == F.lit(0), F.lit(False))
-    rows = rows.where(_invoiced_status_filter(F.col("job_status_code"), penalty))
+    return rows.where(_invoiced_status_filter(F.col("job_status_code"), _with_penalty())).select(
+        "seller_name", "customer_group", "broker_name", "seller_group", "job_number", "number", "due_at", "invoiced_at",
+        "approved_at", "expected_at", "delivered_at", "balance", "total", "pf_paid", "currency", "offer_rate", "vessel",
+        "port_name", "assignee", "status", "settlement_type", "job_status_code", "is_cancelled", "cancel_type",
+    )
+
+
+def invoiced_payable_items(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Distinct aging rows of seller documents on booked, delivered or penalty-cancelled jobs."""
+    peg = cfg.aed_peg
+    rows = t.shared("payable_documents", lambda: _payable_documents(t))
+    penalty = _with_penalty()
     code, rate = F.col("currency"), F.col("offer_rate")
     settled = F.coalesce(F.col("total") - F.col("balance"), F.lit(0.0))
     paid = F.when(F.col("pf_paid").isNotNull(), F.col("pf_paid") + settled).otherwise(settled)
@@ -460,11 +473,8 @@ def _with_facility(rows: DataFrame, facilities: DataFrame | None) -> DataFrame:
     return rows.join(facilities.select("customer_id", "financing_facility"), "customer_id", "left")
 
 
-def invoiced_receivable_items(
-    t: Tables, cfg: ReportConfig = ReportConfig(), facilities: DataFrame | None = None
-) -> DataFrame:
-    """Distinct aging rows of customer documents on booked, delivered or penalty-cancelled jobs."""
-    peg = cfg.aed_peg
+def _receivable_documents(t: Tables, live_advances: bool) -> DataFrame:
+    """Customer documents on booked, delivered or penalty-cancelled jobs, with all that either receivables report shows."""
     docs = _invoice_lines(t, "customer").select(
         F.col("line_id").alias("d_line_id"), F.col("job_id").alias("d_job_id"), "margin_id", "number", "due_at",
         "approved_at", "expected_at", "balance", "total", "status", "type",
@@ -474,7 +484,7 @@ def invoiced_receivable_items(
         F.col("currency_id").alias("margin_currency_id"),
     )
     currency = registry_slice(t, None, {"margin_currency_id": "entity_id", "currency_code": "code"})
-    advances = _advances(t, "customer", "line_id", live_only=cfg.fix_defects).select(F.col("line_id").alias("d_line_id"), "pf_paid")
+    advances = _advances(t, "customer", "line_id", live_only=live_advances).select(F.col("line_id").alias("d_line_id"), "pf_paid")
     deliveries = earliest_live_delivery(t).select(
         F.col("line_id").alias("d_line_id"), F.col("first_delivered_at").alias("delivered_at")
     )
@@ -488,9 +498,21 @@ def invoiced_receivable_items(
         .join(advances, "d_line_id", "left")
         .join(deliveries, "d_line_id", "left")
     )
+    return rows.where(_invoiced_status_filter(F.col("job_status_code"), _with_penalty())).select(
+        "customer_id", "customer_name", "customer_group", "job_number", "number", "due_at", "approved_at", "expected_at",
+        "delivered_at", "balance", "total", "pf_paid", "currency_code", "margin_rate", "vessel", "port_name", "assignee",
+        "status", "type", "job_status_code", "is_cancelled", "cancel_type",
+    )
+
+
+def invoiced_receivable_items(
+    t: Tables, cfg: ReportConfig = ReportConfig(), facilities: DataFrame | None = None
+) -> DataFrame:
+    """Distinct aging rows of customer documents on booked, delivered or penalty-cancelled jobs."""
+    peg = cfg.aed_peg
+    rows = t.shared("receivable_documents", lambda: _receivable_documents(t, cfg.fix_defects), cfg.fix_defects)
     rows = _with_facility(rows, facilities)
-    penalty = F.coalesce(F.col("cancel_type") == F.lit(0), F.lit(False))
-    rows = rows.where(_invoiced_status_filter(F.col("job_status_code"), penalty))
+    penalty = _with_penalty()
     code, rate = F.col("currency_code"), F.col("margin_rate")
     settled = F.coalesce(F.col("total"), F.lit(0.0)) - F.coalesce(F.col("balance"), F.lit(0.0))
     received = F.when(F.col("pf_paid").isNotNull(), settled + F.col("pf_paid")).otherwise(settled)

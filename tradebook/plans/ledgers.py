@@ -249,13 +249,8 @@ def _line_frame(t: Tables, side: str) -> DataFrame:
     return rows
 
 
-def ledger_rows(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Live ledger rows of one side (``seller`` for purchases, ``customer`` for sales), with the
-    ledger-order sort keys ``source_rank``, ``undated_rank`` and ``job_number``."""
-    purchase = side == "seller"
-    export = cfg.profile == "export"
-    peg = cfg.aed_peg
-    other = OTHER_SIDE[side]
+def _line_facts(t: Tables, side: str, peg: float) -> DataFrame:
+    """The line frame with deliveries, own documents, proformas, the other side's invoices and brokerage."""
     rows = _line_frame(t, side)
 
     deliveries = line_deliveries(t).withColumnsRenamed({"line_id": "_dl_line", "bdn_unit": "bdn_unit_code"})
@@ -264,10 +259,10 @@ def ledger_rows(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> Dat
         .groupBy(F.col("line_id").alias("_pf_line")).agg(F.sum("paid").alias("proforma_paid"))
     )
     own = _documents(t, side, "d_", type0_only=False).withColumnRenamed("line_id", "_d_line")
-    counter = _line_invoices(t, other)
+    counter = _line_invoices(t, OTHER_SIDE[side])
     brk = ledger_brokerage(t, peg)
     # Fact joins, all on the line id, so they share one hash partitioning of the line frame.
-    rows = (
+    return (
         rows.join(deliveries, F.col("_dl_line") == F.col("line_id"), "left")
         .join(own, F.col("_d_line") == F.col("line_id"), "left")
         .join(proformas, F.col("_pf_line") == F.col("line_id"), "left")
@@ -275,6 +270,15 @@ def ledger_rows(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> Dat
         .join(brk, F.col("_brk_line") == F.col("line_id"), "left")
     )
 
+
+def ledger_rows(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Live ledger rows of one side (``seller`` for purchases, ``customer`` for sales), with the
+    ledger-order sort keys ``source_rank``, ``undated_rank`` and ``job_number``."""
+    purchase = side == "seller"
+    export = cfg.profile == "export"
+    peg = cfg.aed_peg
+    rows = t.shared(f"{side}_line_facts", lambda: _line_facts(t, side, peg), peg)
+
     # Registry lookups.
     rows = (
         rows.join(_dim(t, {"vessel_id": "entity_id", "vessel_name": "name"}), "vessel_id", "left")

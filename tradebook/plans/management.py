@@ -37,6 +37,7 @@ from tradebook.operators.allocation import (
     with_advances,
     with_allocated_charges,
     with_description,
+    with_line_advances,
     with_net_paid,
     with_rebuilt_totals,
 )
@@ -106,10 +107,12 @@ def build_invoice_lines(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFr
     """
     whole = cfg.whole_group_fill or cfg.fix_defects
     docs = documents(t).where(F.col("type") == 0)
-    rows = with_rebuilt_totals(with_allocated_charges(with_description(docs, t), whole))
-    rows = with_advances(with_net_paid(rows, whole), t, whole)
+    # All that a document takes from its line is joined first, while the documents lie by line.
+    reported = live_lines(t).distinct().withColumn("_reported", F.lit(True))
+    rows = with_line_advances(with_description(docs, t), t, whole).join(reported, "line_id", "left")
+    rows = with_advances(with_net_paid(with_rebuilt_totals(with_allocated_charges(rows, whole)), whole))
     # Documents are shared out over all their lines before lines without a report drop out.
-    rows = rows.join(live_lines(t), "line_id", "left_semi")
+    rows = rows.where("_reported")
     merged = F.col("merge_code").isNotNull()
     total = F.when(merged, F.col("rebuilt_total")).otherwise(F.col("total"))
     paid = F.when(total == F.lit(0), F.lit(0.0)).otherwise(zero_if_null(F.col("net_paid")) + F.col("advance"))
@@ -148,17 +151,26 @@ def proforma_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig()) ->
 # Base lines
 
 
-def _job_frame(t: Tables, cfg: ReportConfig) -> DataFrame:
-    """Jobs in the managed statuses with names of vessel, port, trader, buyer and segment."""
-    return t.memo(("management_job_frame", cfg), lambda: _build_job_frame(t, cfg))
+def _job_frame(t: Tables) -> DataFrame:
+    """Jobs in the managed statuses with their customer's payment performance."""
+    return t.memo("management_job_frame", lambda: _build_job_frame(t))
 
 
-def _build_job_frame(t: Tables, cfg: ReportConfig) -> DataFrame:
+def _build_job_frame(t: Tables) -> DataFrame:
     jobs = t.raw("jobs").where(F.col("status").isin(*MANAGED_STATUSES)).select(
         "job_id", F.col("code").alias("job_code"), F.col("status").alias("job_status_code"),
         "delivery_start_at", "customer_id", "vessel_id", "port_id", "trader_id",
         F.col("is_deleted").alias("job_deleted"),
     )
+    perf = customer_payment_performance(t).withColumnRenamed("days_late", "payment_performance")
+    return jobs.join(perf, "customer_id", "left")
+
+
+def _with_job_names(rows: DataFrame, t: Tables, cfg: ReportConfig) -> DataFrame:
+    """Rows of ``_job_frame`` with the names of vessel, port, trader and buyer, the segment and the status label.
+
+    Names are long, so they are added once the rows need not be moved or sorted any more.
+    """
     live = lambda c: F.col(c) == F.lit(False)
     vessels = registry_slice(t, None, {"vessel_id": "entity_id", "vessel": "name", "_vd": "is_deleted"}).where(live("_vd"))
     ports = registry_slice(t, None, {"port_id": "entity_id", "port": "name", "_pd": "is_deleted"}).where(live("_pd"))
@@ -169,14 +181,12 @@ def _build_job_frame(t: Tables, cfg: ReportConfig) -> DataFrame:
         t, None, {"customer_id": "entity_id", "buyer": "name", "_cg": "group_id", "_cd": "is_deleted"}
     ).where(live("_cd"))
     groups = registry_slice(t, None, {"_cg": "entity_id", "_group_name": "name", "_gd": "is_deleted"}).where(live("_gd"))
-    perf = customer_payment_performance(t).withColumnRenamed("days_late", "payment_performance")
     out = (
-        jobs.join(vessels, "vessel_id", "left")
+        rows.join(vessels, "vessel_id", "left")
         .join(ports, "port_id", "left")
         .join(traders, "trader_id", "left")
         .join(buyers, "customer_id", "left")
         .join(groups, "_cg", "left")
-        .join(perf, "customer_id", "left")
         .withColumn("customer_in_out", segment_of(F.col("_group_name"), cfg.in_house_group, cfg.cargo_deal_groups))
         .withColumn("job_status", decode(F.col("job_status_code"), MANAGEMENT_STATUS))
     )
@@ -273,7 +283,7 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
         "customer_cost_local", "customer_cost_usd", "seller_cost_local", "seller_cost_usd",
     )
     rows = (
-        lines.join(_job_frame(t, cfg), "job_id", "inner")
+        lines.join(_job_frame(t), "job_id", "inner")
         .join(deals, ["line_id", "seller_id"])
         .join(_line_facts(t, cfg), "line_id", "left")
         .join(_names(t, "seller_id", "seller"), "seller_id", "left")
@@ -281,7 +291,7 @@ def management_base_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_l
         .join(_live_codes(t, "margin_currency_id", "deal_sell_code"), "margin_currency_id", "left")
         .join(_live_codes(t, "offer_currency_id", "deal_buy_code"), "offer_currency_id", "left")
     )
-    rows = _with_grade_group(rows, t)
+    rows = _with_job_names(_with_grade_group(rows, t), t, cfg)
     st = stage()
     is_open = st == F.lit("open")
     sell_code = F.coalesce(F.col("c_code"), F.col("deal_sell_code"))
@@ -438,7 +448,7 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
         "n_",
     )
     lines = t.raw("fuel_lines").where(is_live() & (F.col("is_lost") == F.lit(False)))
-    jobs = _job_frame(t, cfg).where(F.col("job_deleted") == F.lit(False))
+    jobs = _job_frame(t).where(F.col("job_deleted") == F.lit(False))
     deals = live_line_deals(t).where("nomination IS NOT NULL").select(
         "line_id", "seller_id", "offer.supplier_id", F.col("offer.currency_id").alias("offer_currency_id"),
         F.col("nomination.qty_max").alias("nom_qty_max"), "nomination.stem_at", "nomination.booked_at",
@@ -460,7 +470,7 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
             | (F.col("job_status_code") == F.lit(9000))
         )
     )
-    rows = _with_grade_group(rows, t)
+    rows = _with_job_names(_with_grade_group(rows, t), t, cfg)
     if side == "seller":
         lines_seller = t.raw("fuel_lines").select("line_id", F.col("seller_id").alias("line_seller_of_line"))
         rows = with_payee(
@@ -547,13 +557,24 @@ def note_lines(t: Tables, side: str, cfg: ReportConfig = ReportConfig(), round_l
     )
 
 
+# Amounts in USD of a management line or note.
+LINE_AMOUNTS = (
+    "customer_invoice_amount", "customer_invoice_total_amount", "seller_invoice_amount",
+    "seller_invoice_total_amount", "amount_received", "amount_paid",
+)
+
+
 def management_lines(t: Tables, cfg: ReportConfig = ReportConfig(), round_lines: bool = True) -> DataFrame:
-    """Base lines and both sides' notes, stacked."""
-    return t.memo(("management_lines", cfg, round_lines), lambda: (
-        management_base_lines(t, cfg, round_lines)
-        .unionByName(note_lines(t, "customer", cfg, round_lines))
-        .unionByName(note_lines(t, "seller", cfg, round_lines))
-    ))
+    """Base lines and both sides' notes, stacked. Rounded lines come from the same rows as unrounded ones."""
+    rows = t.shared("management_lines", lambda: (
+        management_base_lines(t, cfg, round_lines=False)
+        .unionByName(note_lines(t, "customer", cfg, round_lines=False))
+        .unionByName(note_lines(t, "seller", cfg, round_lines=False))
+    ), cfg)
+    if not round_lines:
+        return rows
+    margin = F.when(F.col("row_kind") == F.lit("line"), money(F.col("margin_per_mt"))).otherwise(F.col("margin_per_mt"))
+    return rows.withColumns({"margin_per_mt": margin, **{c: money(F.col(c)) for c in LINE_AMOUNTS}})
 
 
 # ---------------------------------------------------------------------------------------------

@@ -3,7 +3,8 @@
 The refresh first stores the current version of both document tables (newest ``modified_at``
 per row id) once, and every report reads those stored tables, so the de-duplication of the
 extracts runs once instead of once per report and each report's lineage starts at a stored
-table. Each report is then written as the next snapshot version under its own folder; the
+table. What several reports share, such as each line's deal or the management lines, is stored by
+the first that needs it and read by the others. Each report is then written as the next snapshot version under its own folder; the
 export ledgers are laid out in ledger order with a position column.
 """
 
@@ -79,6 +80,7 @@ def refresh_reports(spark: SparkSession, root: str, target: str, cfg: ReportConf
 
     t = Tables(spark, root)
     store_current_documents(t, os.path.join(target, "current"))
+    t.store_shared(lambda name, rows: snapshot_replace(rows, os.path.join(target, "shared", name)))
     done = []
     for name, build in _reports().items():
         df = build(t, cfg)
