@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tradebook.config import ReportConfig
 from tradebook.operators.allocation import merged_payment_allocation
+from tradebook.operators.lines import line_deliveries
 from tradebook.plans import aging, ledgers, management, positions, refresh
 from tradebook.sources.snapshots import latest_snapshot, snapshot_replace, snapshot_sorted
 from tradebook.sources.tables import Tables
@@ -49,6 +50,12 @@ def test_merged_invoices_are_shuffled_once(spark, data_dir):
     assert len(shuffles) == 1
 
 
+def test_deliveries_are_added_up_without_sorting_all_lines(spark, data_dir):
+    """Joining deliveries with all lines would hold both sorted in the task that adds them up."""
+    plan = _plan(line_deliveries(Tables(spark, os.path.join(data_dir, "sf0.001"))))
+    assert "Join [fuel_id" in plan and "Join [line_id" not in plan
+
+
 def test_ledger_scans_prune_columns(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(ledgers.purchase_ledger(t))

@@ -9,7 +9,7 @@ from tradebook.config import AED_PEG, CARGO_DEAL_GROUPS, IN_HOUSE_GROUP
 from tradebook.functions.labels import SETTLEMENT_LABELS, TRADE_TYPE, decode
 from tradebook.functions.money import to_usd
 from tradebook.functions.numeric import money
-from tradebook.functions.units import to_tonnes
+from tradebook.functions.units import TONNES_PER_UNIT, to_tonnes
 from tradebook.operators.dimensions import registry_slice
 from tradebook.operators.documents import SIDES, documents, side_documents
 from tradebook.operators.stacking import stacked
@@ -74,17 +74,31 @@ def line_deliveries(t: Tables) -> DataFrame:
     Quantities add up; if a line's deliveries differ in unit, the sum is in metric tonnes. The time
     is that of the earliest delivery.
     """
-    groups = with_grade_group(t.raw("fuel_lines").select("line_id", "fuel_id"), t).select("line_id", "grade_group")
-    rows = t.raw("deliveries").where(is_live()).join(groups, "line_id", "left")
-    tonnes = to_tonnes(F.col("qty"), F.col("unit"), F.col("grade_group"))
-    sums = rows.groupBy("line_id").agg(
-        F.sum("qty").alias("qty"), F.sum(tonnes).alias("tonnes"), F.min("unit").alias("unit"),
-        F.max("unit").alias("other_unit"), F.min("delivered_at").alias("delivered_at"),
+    return t.shared("line_deliveries", lambda: _build_line_deliveries(t))
+
+
+def _build_line_deliveries(t: Tables) -> DataFrame:
+    # Stacked rather than joined with their lines: sorting all lines takes more memory than adding up
+    # the tonnes of every grade group and picking the line's own.
+    grades = {group: i for i, group in enumerate(TONNES_PER_UNIT)}
+    grade = F.coalesce(*[F.when(F.col("grade_group") == F.lit(group), i) for group, i in grades.items()])
+    parts = {
+        "line": with_grade_group(t.raw("fuel_lines").select("line_id", "fuel_id"), t).select("line_id", grade.alias("grade")),
+        "delivery": t.raw("deliveries").where(is_live()).select("line_id", "qty", "unit", "delivered_at"),
+    }
+    qty, unit = F.col("delivery.qty"), F.col("delivery.unit")
+    sums = stacked("line_id", parts).agg(
+        F.count("delivery").alias("deliveries"), F.max("line.grade").alias("grade"), F.sum(qty).alias("qty"),
+        *[F.sum(to_tonnes(qty, unit, F.lit(group))).alias(f"tonnes_{i}") for group, i in grades.items()],
+        F.min(unit).alias("unit"), F.max(unit).alias("other_unit"), F.min("delivery.delivered_at").alias("delivered_at"),
     )
+    tonnes = F.when(F.col("grade").isNull(), F.col("qty"))
+    for i in grades.values():
+        tonnes = tonnes.when(F.col("grade") == i, F.col(f"tonnes_{i}"))
     mixed = F.col("unit") != F.col("other_unit")
-    return sums.select(
+    return sums.where("deliveries > 0").select(
         "line_id",
-        F.when(mixed, F.col("tonnes")).otherwise(F.col("qty")).alias("bdn_qty"),
+        F.when(mixed, tonnes).otherwise(F.col("qty")).alias("bdn_qty"),
         F.when(mixed, F.lit(0)).otherwise(F.col("unit")).alias("bdn_unit"),
         "delivered_at",
     )
